@@ -40,7 +40,7 @@ def delete_records(db: Database, deletions: dict[str, DataFrame]) -> Change:
 
     ``deletions`` maps an entity's key column to requests that have a ``request_id``, a ``kind`` and that column.
     """
-    verdicts = concurrently(db.spark, lambda key: materialize(_judge_deletions(db, deletions[key], key)), deletions)
+    verdicts = concurrently(db.spark, lambda key: materialize(judge_deletions(db, deletions[key], key)), deletions)
     remaining = {}
     for key, outcomes in verdicts.items():
         table = ENTITY_BY_KEY[key].name
@@ -54,7 +54,8 @@ def delete_unreferenced(db: Database, requests: DataFrame) -> Change:
     return delete_records(db, {key: typed_requests(requests, kind) for key, kind in GUARDED_DELETIONS.items()})
 
 
-def _judge_deletions(db: Database, requests: DataFrame, key: str) -> DataFrame:
+def judge_deletions(db: Database, requests: DataFrame, key: str) -> DataFrame:
+    """The outcomes of requests to delete records of one entity, with how many rows point at each."""
     children = [child.name for child in children_of(key)]
     flagged = db.flag_stored(flag_repeats(requests, [key]), key)
     uses = F.when(missing(key), 0).otherwise(sum(map(F.col, children))).cast("long")

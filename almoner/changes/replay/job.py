@@ -6,211 +6,20 @@ database sequence, ids that staff choose by hand do not move the count, and a ne
 been taken that way is refused as ``id_taken``.
 """
 
-from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.changes.change import OUTCOMES_SUFFIX, Change, recorded, succeeded, undecided
-from almoner.changes.deletions import delete_records
-from almoner.changes.judging import accepted, decide, flag_repeats, is_kind, typed_requests
-from almoner.changes.replay import campaigns, volunteers
-from almoner.changes.replay.outcome import resulting_tables
-from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, flag_in_use, mentions
-from almoner.database import Database
-from almoner.functions.logic import is_true
-from almoner.model.requests import FIELDS_BY_KIND, READ_KINDS
-from almoner.model.tables import ENTITY_BY_KEY
-from almoner.operators.frames import stack
-from almoner.operators.ordering import serial_numbers
-from almoner.operators.skew import lookup
-from almoner.session import together
-from almoner.sources.scratch import materialize, scratch_scope
+from almoner.changes.change import OUTCOMES_SUFFIX, earlier_outcomes, recorded, undecided
+from almoner.changes.replay.stages import replay_requests
+from almoner.sources.scratch import scratch_scope
 from almoner.sources.warehouse import Warehouse, open_output, read_requests
 
-LEDGER = "replay" + OUTCOMES_SUFFIX
+JOB = "replay"
+LEDGER = JOB + OUTCOMES_SUFFIX
 DEFAULT_REQUESTS_PER_BATCH = 500_000_000
 
-WRITE_KINDS = tuple(kind for kind in FIELDS_BY_KIND if kind not in READ_KINDS)
-EVENTS = ("add_event", "setup_event")
-
-# The ids that the log issues, and the kinds of request that get one.
-ISSUED = {
-    "campaign_id": ("create_campaign",),
-    "event_id": EVENTS,
-    "volunteer_id": volunteers.REGISTER,
-    "deposit_id": ("add_donation",),
-    "expense_id": ("add_expense", "create_campaign"),
-}
-
-
-def replay_requests(db: Database, requests: DataFrame, last_issued: Mapping[str, int] | None = None) -> Change:
-    """Apply requests of all kinds in order. An outcome has the ``issued_id`` of the record that it created.
-
-    ``last_issued`` is the ``progress`` of the batch before, if this one is to continue its counts.
-    """
-    replay = _Replay(db, requests, last_issued)
-    on_campaigns = replay.campaign_requests()
-    campaign_history = Timeline(campaigns.KEY, on_campaigns)
-    dependants, money, on_members = together(
-        db.spark,
-        lambda: replay.with_campaign(on_campaigns, campaign_history),
-        lambda: replay.with_money_ids(on_campaigns),
-        lambda: delete_records(db, {"member_id": replay.of_kind("delete_member")}).outcomes,
-    )
-    new_events = replay.new_events(dependants)
-    holds = materialize(stack([replay.stored_links("holds", campaign_history), accepted(new_events)]).select(*_HOLDS))
-    on_volunteers = replay.volunteer_requests(dependants, new_events, holds, campaign_history)
-    volunteer_history = Timeline(volunteers.KEY, on_volunteers)
-    on_events = materialize(replay.event_deletions(new_events, holds, on_volunteers))
-
-    decided = materialize(
-        stack(
-            [
-                money.withColumnRenamed("record", "campaign"),
-                new_events,
-                _after_event_deletions(on_volunteers, on_events).withColumnRenamed("record", "volunteer"),
-                on_events,
-                on_members.withColumnRenamed("record_id", "member_id"),
-            ]
-        )
-        .select("request_id", "kind", "status", "campaign", "volunteer", "donor_id", "member_id", "new_id", *ISSUED)
-        .join(replay.log.select("request_id", *_CONTENT), "request_id")
-    )
-    applied = decided.where(succeeded())
-    update = resulting_tables(db, applied, campaign_history, volunteer_history)
-    issued_id = F.coalesce(*(F.when(is_kind(*kinds) & succeeded(), F.col(key)) for key, kinds in ISSUED.items()))
-    outcomes = stack([decided.select("request_id", "kind", "status", issued_id.alias("issued_id")), _not_writes(requests)])
-    counted, used = replay.last_ids(decided)
-    return Change(outcomes, replace(update, issued_ids=used, progress=counted))
-
-
-_HOLDS = ("event_id", "campaign", "since", "until")
-_CONTENT = ("name", "contact_info", "location", "description", "purpose", "expense_type", "payment_method")
-_CONTENT += ("amount", "num_participated_in", "start_date", "end_date", "event_time", "expense_date", "deposit_date")
-
-
-class _Replay:
-    """The stages of one batch. Each takes what the stages before it have settled."""
-
-    def __init__(self, db: Database, requests: DataFrame, last_issued: Mapping[str, int] | None):
-        self.db = db
-        self.log, self.last_stored = together(
-            db.spark, lambda: materialize(typed_requests(requests, *WRITE_KINDS)), lambda: db.last_ids(*ISSUED)
-        )
-        self.last_issued = last_issued or {key: self.last_stored[ENTITY_BY_KEY[key].name] for key in ISSUED}
-
-    def of_kind(self, *kinds: str) -> DataFrame:
-        return self.log.where(is_kind(*kinds))
-
-    def campaign_requests(self) -> DataFrame:
-        creations = self._numbered(self.of_kind("create_campaign"), "campaign_id", ~F.col("bad_value"), "new_campaign_id")
-        others = self.of_kind(*campaigns.KINDS).where(~is_kind("create_campaign"))
-        verdicts = campaigns.settle_campaigns(self.db, stack([creations, others]))
-        return verdicts.withColumn("campaign_id", F.coalesce("campaign_id", "new_campaign_id"))
-
-    def with_money_ids(self, on_campaigns: DataFrame) -> DataFrame:
-        donations = is_kind(*ISSUED["deposit_id"])
-        deposits = self._numbered(on_campaigns.where(donations), "deposit_id", succeeded())
-        others = self._numbered(on_campaigns.where(~donations), "expense_id", succeeded() & is_kind(*ISSUED["expense_id"]))
-        return stack([deposits, others])
-
-    def with_campaign(self, on_campaigns: DataFrame, history: Timeline) -> DataFrame:
-        """The requests that hang on a campaign, with the record that it is at their moment and its end."""
-        requests = self.of_kind(*EVENTS, *volunteers.ENROLL, *volunteers.REGISTER)
-        requests = _inheriting(requests, on_campaigns.where(is_kind("create_campaign")), "campaign_id")
-        resolved = history.resolve(requests, mentions(self.db, requests, "campaign_id"))
-        lasting = history.with_end(resolved.withColumn("since", F.col("request_id")))
-        return materialize(lasting.withColumnRenamed("record", "campaign").drop("occupant"))
-
-    def new_events(self, dependants: DataFrame) -> DataFrame:
-        judged = decide(
-            dependants.where(is_kind(*EVENTS)),
-            bad_value=F.col("bad_value"),
-            no_parent=F.col("no_parent"),
-            unknown_campaign=F.col("campaign").isNull(),
-        )
-        return self._numbered(judged, "event_id", succeeded())
-
-    def stored_links(self, relationship: str, history: Timeline) -> DataFrame:
-        return history.spans(self.db[relationship].distinct()).withColumnRenamed("record", "campaign")
-
-    def volunteer_requests(
-        self, dependants: DataFrame, new_events: DataFrame, holds: DataFrame, history: Timeline
-    ) -> DataFrame:
-        is_sound = ~F.col("bad_value") & ~F.col("no_parent")
-        registering = dependants.where(is_kind(*volunteers.REGISTER))
-        scheduling = _inheriting(self.of_kind(*volunteers.SCHEDULE), new_events.where(is_kind("setup_event")), "event_id")
-        requests = [
-            self._numbered(registering, "volunteer_id", is_sound, "new_volunteer_id"),
-            dependants.where(is_kind(*volunteers.ENROLL)),
-            self._flag_no_event(scheduling, new_events),
-            self.of_kind(*volunteers.EDITS),
-        ]
-        return volunteers.settle_volunteers(self.db, stack(requests), self.stored_links("participates_in", history), holds)
-
-    def event_deletions(self, new_events: DataFrame, holds: DataFrame, on_volunteers: DataFrame) -> DataFrame:
-        """Nothing can link to an event that has lost its last campaign, so the first request to find it unused deletes it."""
-        stored = stack([self.db.scheduled_for, self.db.supports]).select("event_id", F.lit(BEFORE_LOG).alias("since"))
-        scheduled = accepted(on_volunteers).where(is_kind(*volunteers.SCHEDULE)).select("event_id", "since")
-        uses = stack([holds, stack([stored, scheduled]).withColumn("until", F.lit(AFTER_LOG))])
-        asked = materialize(flag_in_use(self._flag_no_event(self.of_kind("delete_event"), new_events), uses, "event_id"))
-        return decide(
-            flag_repeats(asked, ["event_id", "no_event", "in_use"]),
-            not_found=F.col("no_event") | (~F.col("in_use") & F.col("repeated")),
-            referenced=F.col("in_use"),
-            otherwise="deleted",
-        )
-
-    def last_ids(self, decided: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
-        """Where the count of each key stands now, and the largest id that each table has ever had."""
-        chosen = {"campaign_id": campaigns.MOVES, "volunteer_id": volunteers.EDITS}
-        largest = decided.agg(
-            *(F.max(F.when(is_kind(*kinds), F.col(key))).alias(key) for key, kinds in ISSUED.items()),
-            *(F.max(F.when(is_kind(*kinds) & succeeded(), F.col("new_id"))).alias(f"new_{key}") for key, kinds in chosen.items()),
-        ).first()
-        found = {name: value for name, value in largest.asDict().items() if value is not None}
-        counted = {key: found.get(key, self.last_issued[key]) for key in ISSUED}
-        used = {}
-        for key, count in counted.items():
-            table = ENTITY_BY_KEY[key].name
-            used[table] = max(count, self.last_stored[table], found.get(f"new_{key}", count))
-        return counted, used
-
-    def _numbered(self, requests: DataFrame, key: str, where: Column, name: str | None = None) -> DataFrame:
-        numbered = serial_numbers(requests, ["request_id"], "_serial", where)
-        return numbered.withColumn(name or key, F.col("_serial") + self.last_issued[key]).drop("_serial")
-
-    def _flag_no_event(self, requests: DataFrame, new_events: DataFrame) -> DataFrame:
-        """Add ``no_event``: the event is neither stored nor added by an earlier request."""
-        added = accepted(new_events).select("event_id", F.col("request_id").alias("added"))
-        flagged = self.db.flag_stored(lookup(requests, added, "event_id", "left"), "event_id")
-        return flagged.withColumn("no_event", ~F.col("event_id_stored") & ~is_true(F.col("added") < F.col("request_id")))
-
-
-def _inheriting(requests: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Give each set-up step the id of its accepted, earlier parent, and add ``no_parent`` where it has none."""
-    ids = accepted(parents).select(F.col("request_id").alias("parent_request_id"), F.col(key).alias("inherited"))
-    inherited = F.when(F.col("parent_request_id") < F.col("request_id"), F.col("inherited"))
-    no_parent = F.col("kind").startswith("setup_") & inherited.isNull()
-    matched = lookup(requests, ids, "parent_request_id", "left")
-    return matched.withColumns({key: F.coalesce(key, inherited), "no_parent": no_parent}).drop("inherited")
-
-
-def _after_event_deletions(on_volunteers: DataFrame, on_events: DataFrame) -> DataFrame:
-    """A request for a deleted event found nobody available; its true reason is that the event is gone."""
-    deleted = on_events.where(succeeded()).select("event_id", F.col("request_id").alias("event_deleted"))
-    status = F.when(F.col("event_deleted") < F.col("request_id"), "unknown_event").otherwise(F.col("status"))
-    return lookup(on_volunteers, deleted, "event_id", "left").withColumns(
-        {"status": status, "volunteer_id": F.coalesce("volunteer_id", "new_volunteer_id")}
-    )
-
-
-def _not_writes(requests: DataFrame) -> DataFrame:
-    others = requests.where(~is_true(is_kind(*WRITE_KINDS))).select("request_id", "kind").distinct()
-    return decide(others, read_only=is_kind(*READ_KINDS), otherwise="invalid_choice")
-
 
 def replay_next_batch(warehouse: Warehouse, requests: DataFrame, size: int) -> bool:
     """Apply and publish the lowest ``size`` or so of the undecided requests. Returns whether more are left."""
@@ -227,7 +36,8 @@ def replay_next_batch(warehouse: Warehouse, requests: DataFrame, size: int) -> b
     version = warehouse.version
     last_issued = version.progress if version.progress.get(LEDGER) == version.number else None
     with scratch_scope(warehouse.spark):
-        update = recorded(replay_requests(warehouse.database, batch, last_issued), batch, LEDGER)
+        change = replay_requests(warehouse.database, batch, earlier_outcomes(warehouse, JOB), last_issued)
+        update = recorded(change, batch, LEDGER)
         warehouse.publish(replace(update, progress={**update.progress, LEDGER: version.number + 1}))
     return until != last_id
 

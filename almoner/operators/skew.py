@@ -29,8 +29,10 @@ def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
     """The hashes of the keys that would overload a task, each with the number of tasks it needs.
 
     A key is hot if it has more than half of one task's fair share, so there are at most twice as many
-    as there are shuffle partitions, however large the table.
+    as there are shuffle partitions, however large the table. Small inputs are not examined.
     """
+    if _has_small_input(rows):
+        return {}
     slots = 2 * shuffle_partitions(rows.sparkSession)
     threshold = _hot_key_rows(rows)
     fraction = min(1.0, _SIGHTINGS / threshold)

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs repeat more distinct stages than the default cache of compiled code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every column expression costs several extra calls to the JVM to record its call site.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

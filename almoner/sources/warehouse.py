@@ -40,6 +40,7 @@ class Written:
 
     schema: dict
     folders: Sequence[str] = ()
+    folder_per: str | None = None
     extends_export: bool = False
     layers: Sequence[str] = ()
     upsert_key: Sequence[str] = ()
@@ -51,11 +52,12 @@ class Written:
 
     def only(self, value: object) -> "Written":
         """Of rows written with a folder per value, those that had this value."""
-        return replace(self, folders=[folder for folder in self.folders if folder.endswith(f"={value}")])
+        chosen = [folder for folder in self.folders if folder.endswith(f"/{self.folder_per}={value}")]
+        return replace(self, folders=chosen, folder_per=None)
 
     def without(self, value: object) -> "Written":
         """Of rows written with a folder per value, those that had any other."""
-        return replace(self, folders=[folder for folder in self.folders if not folder.endswith(f"={value}")])
+        return replace(self, folders=[folder for folder in self.folders if folder not in self.only(value).folders])
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,7 @@ class Warehouse:
             return Written(rows.schema.jsonValue(), [folder])
         rows.write.partitionBy(folder_per).parquet(folder)
         made = [child for child in Location(self.spark, folder).child_names() if child.startswith(f"{folder_per}=")]
-        return Written(rows.drop(folder_per).schema.jsonValue(), [f"{folder}/{child}" for child in sorted(made)])
+        return Written(rows.drop(folder_per).schema.jsonValue(), [f"{folder}/{child}" for child in sorted(made)], folder_per)
 
     def read(self, written: Written) -> DataFrame:
         """The rows that ``write`` put down, published or not."""
@@ -162,7 +164,7 @@ class Warehouse:
             return replace(tables[name], folders=self.write(name, self.read(tables[name]).hint("rebalance")).folders)
 
         tables = self.version.tables
-        scattered = [name for name, table in tables.items() if len(table.folders) > 1]
+        scattered = [name for name, table in tables.items() if len(table.folders) > 1 and not table.folder_per]
         self.publish(Update(replace=concurrently(self.spark, rewritten, scattered)))
 
     def _refuse_export_folder(self) -> None:

@@ -39,6 +39,14 @@ def match_steps(steps: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def _counted_on(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """A batch's counters, continued from the stored ones where a volunteer already has a row."""
+    added = F.col("new_enrollments")
+    before = stored.select("volunteer_id", F.struct("new_enrollments", "num_participated_in").alias("before"))
+    continued = {name: F.coalesce(F.col("before")[name] + added, name) for name in ("new_enrollments", "num_participated_in")}
+    return batch.join(before, "volunteer_id", "left").withColumns(continued).drop("before")
+
+
 def _requests(spark: SparkSession, data_dir: str, files_per_batch: int | None, *kinds: str) -> DataFrame:
     return stream_table(spark, data_dir, "requests", files_per_batch).where(F.col("kind").isin(*kinds))
 
@@ -86,9 +94,7 @@ def run_stream_volunteer_counters(
         raised = materialize(apply_participation(db.volunteers, enrolments).where(F.col("new_enrollments") > 0))
 
         counters = raised.select("volunteer_id", "new_enrollments", "num_participated_in", "tier")
-        before = warehouse.table(COUNTERS, like=counters).select("volunteer_id", F.col("new_enrollments").alias("before"))
-        so_far = F.col("new_enrollments") + F.coalesce("before", F.lit(0))
-        counters = counters.join(before, "volunteer_id", "left").withColumn("new_enrollments", so_far).drop("before")
+        counters = _counted_on(warehouse.table(COUNTERS, like=counters), counters)
         return Update(
             append={"participates_in": enrolments},
             upsert={"volunteers": Upsert(storable(raised), ["volunteer_id"]), COUNTERS: Upsert(counters, ["volunteer_id"])},
