@@ -4,7 +4,8 @@ WITH typed AS (
                 THEN TRY_CAST(round(TRY_CAST(trim(amount, ' ') AS DECIMAL(38, 20)), 2) AS DECIMAL(15, 2)) END AS money,
            CASE WHEN trim(expense_date, ' ') = 't' THEN submitted_at::DATE::TIMESTAMP
                 WHEN expense_date SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND expense_date NOT LIKE '%0000-%' THEN TRY_CAST(trim(expense_date, ' ') AS TIMESTAMP) END AS booked,
+                     AND expense_date NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(expense_date, ' ') AS TIMESTAMP) END AS booked,
            CASE WHEN amount IS NOT NULL AND money IS NULL OR expense_date IS NOT NULL AND booked IS NULL
                      OR length(expense_type) > 75 THEN 'bad_value'
                 WHEN campaign_id IN (SELECT campaign_id FROM campaigns) THEN 'accepted'

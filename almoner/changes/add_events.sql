@@ -1,7 +1,8 @@
 WITH typed AS (
     SELECT *,
            CASE WHEN event_time SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND event_time NOT LIKE '%0000-%' THEN TRY_CAST(trim(event_time, ' ') AS TIMESTAMP) END AS held,
+                     AND event_time NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(event_time, ' ') AS TIMESTAMP) END AS held,
            CASE WHEN event_time IS NOT NULL AND held IS NULL OR length(name) > 200 OR length(location) > 100
                 THEN 'bad_value'
                 WHEN campaign_id IN (SELECT campaign_id FROM campaigns) THEN 'accepted'

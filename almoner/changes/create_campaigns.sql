@@ -3,12 +3,15 @@ WITH typed AS (
            CASE WHEN amount SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)? *'
                 THEN TRY_CAST(round(TRY_CAST(trim(amount, ' ') AS DECIMAL(38, 20)), 2) AS DECIMAL(15, 2)) END AS cost,
            CASE WHEN start_date SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND start_date NOT LIKE '%0000-%' THEN TRY_CAST(trim(start_date, ' ') AS TIMESTAMP) END AS starts,
+                     AND start_date NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(start_date, ' ') AS TIMESTAMP) END AS starts,
            CASE WHEN end_date SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND end_date NOT LIKE '%0000-%' THEN TRY_CAST(trim(end_date, ' ') AS TIMESTAMP) END AS ends,
+                     AND end_date NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(end_date, ' ') AS TIMESTAMP) END AS ends,
            CASE WHEN trim(expense_date, ' ') = 't' THEN submitted_at::DATE::TIMESTAMP
                 WHEN expense_date SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND expense_date NOT LIKE '%0000-%' THEN TRY_CAST(trim(expense_date, ' ') AS TIMESTAMP) END AS booked,
+                     AND expense_date NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(expense_date, ' ') AS TIMESTAMP) END AS booked,
            if(amount IS NOT NULL AND cost IS NULL OR start_date IS NOT NULL AND starts IS NULL
               OR end_date IS NOT NULL AND ends IS NULL OR expense_date IS NOT NULL AND booked IS NULL
               OR length(name) > 200 OR length(expense_type) > 75, 'bad_value', 'accepted') AS status

@@ -27,10 +27,11 @@ def delete_campaigns(db: Database, requests: DataFrame) -> Change:
     key, children = "campaign_id", ["funds", "holds", "participates_in", "updates", "manages", "incurs"]
     flagged = db.flag_stored(flag_repeats(typed_requests(requests, "delete_campaign"), [key]), key)
     judged = decide(with_usage(db, flagged, key), not_found=missing(key) | F.col("repeated"), otherwise="deleted")
-    removed = [F.when(F.col("status") == "deleted", F.col(name)).otherwise(0).alias(f"{name}_removed") for name in children]
+    is_deleted = F.col("status") == "deleted"
+    removed = [F.when(is_deleted, F.col(name)).otherwise(0).alias(f"{name}_removed") for name in children]
     outcomes = materialize(judged.select("request_id", key, "status", *removed))
 
-    doomed = outcomes.where(F.col("status") == "deleted").select(key)
+    doomed = outcomes.where(is_deleted).select(key)
     remaining = {name: lookup(db[name], doomed, key, "left_anti") for name in ("campaigns", *children)}
     return Change(outcomes, Update(replace=remaining, issued_ids=db.last_ids(key)))
 

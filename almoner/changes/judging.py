@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.database import Database
-from almoner.functions.logic import first_that_applies, is_true
+from almoner.functions.logic import first_that_applies
 from almoner.functions.parsing import parse_field
 from almoner.model.requests import FIELDS_BY_KIND, REQUESTS
 from almoner.model.tables import TABLES, children_of
 from almoner.operators.frames import stack
 from almoner.operators.ordering import serial_numbers
-from almoner.operators.skew import lookup
+from almoner.operators.skew import lookup, with_group_values
+from almoner.sources.scratch import materialize_if_large
 
 
 def typed_requests(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -24,7 +25,7 @@ def typed_requests(requests: DataFrame, *kinds: str) -> DataFrame:
     users = {name: [kind for kind in kinds if name in FIELDS_BY_KIND[kind]] for name in REQUESTS.columns}
     used = {name: F.when(is_kind(*users[name]), F.col(name)).alias(name) for name in users if users[name]}
     parsed = {name: parse_field(name, F.col(name)) for name in used}
-    return (
+    return materialize_if_large(
         requests.where(is_kind(*kinds))
         .select(*header, *used.values())
         .distinct()
@@ -69,10 +70,9 @@ def dangling(key: str) -> Column:
 
 
 def flag_repeats(requests: DataFrame, keys: Sequence[str], name: str = "repeated") -> DataFrame:
-    """Add whether a lower request id has the same non-null keys."""
-    firsts = requests.groupBy(*keys).agg(F.min("request_id").alias("_first"))
-    flagged = lookup(requests, firsts, keys, "left").withColumn(name, is_true(F.col("_first") < F.col("request_id")))
-    return flagged.drop("_first")
+    """Add whether a lower request id has the same keys."""
+    flagged = with_group_values(requests, keys, _first=F.min("request_id"))
+    return flagged.withColumn(name, F.col("_first") < F.col("request_id")).drop("_first")
 
 
 def issue_ids(db: Database, decided: DataFrame, *tables: str) -> DataFrame:

@@ -41,9 +41,9 @@ def screen_rows(db: Database, table: Table, rows: DataFrame) -> DataFrame:
         rows = numbered.withColumn(first.name, F.col(first.name) + db.last_id(table.name))
     rows = conform(rows, table.schema)
 
-    flagged = db.flag_stored(_flag_surplus(table, rows), *table.foreign_keys)
+    flagged = db.flag_stored(_flag_surplus(table, rows), *table.foreign_keys, source=rows)
     if table.key:
-        flagged = flag_matches(flagged, db[table.name].select(*table.key).distinct(), table.key, "taken")
+        flagged = flag_matches(flagged, db[table.name].select(*table.key).distinct(), table.key, "taken", rows)
     reasons = {
         **row_rules(table),
         **{f"unknown_{key}": dangling(key) for key in table.foreign_keys},
@@ -71,7 +71,9 @@ def bulk_load(warehouse: Warehouse, db: Database, batches: Mapping[str, DataFram
         for name in wave:
             loaded[name] = written[name].only("loaded").narrowed(TABLES[name].columns)
             rows = warehouse.read(loaded[name])
-            db = db.with_tables({name: stack([db[name], assign_volunteer_tier(rows) if name == "volunteers" else rows])})
+            if name == "volunteers":
+                rows = assign_volunteer_tier(rows)
+            db = db.with_tables({name: stack([db[name], rows])})
 
     replaced = {SUMMARY: warehouse.write(SUMMARY, _summary(warehouse, written))}
     if loaded.pop("volunteers", None):
@@ -116,8 +118,11 @@ def _settle_rivals(table: Table, rows: DataFrame, judged: DataFrame) -> DataFram
 
 
 def _summary(warehouse: Warehouse, written: Mapping[str, Written]) -> DataFrame:
-    tallies = [warehouse.spark.range(1).select(F.explode(F.lit(list(written))).alias("table_name"), F.lit(0).alias("copies"))]
-    tallies += [warehouse.read(rows).select(F.lit(name).alias("table_name"), "copies", "reason") for name, rows in written.items()]
+    # A row of no copies for each table keeps the empty ones in the summary.
+    names = F.explode(F.lit(list(written))).alias("table_name")
+    tallies = [warehouse.spark.range(1).select(names, F.lit(0).alias("copies"))]
+    for name, rows in written.items():
+        tallies.append(warehouse.read(rows).select(F.lit(name).alias("table_name"), "copies", "reason"))
     copies, is_loaded = F.col("copies"), F.col("reason").isNull()
     return (
         stack(tallies)

@@ -8,7 +8,8 @@ WITH received AS (
            CASE WHEN amount SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)? *'
                 THEN TRY_CAST(round(TRY_CAST(trim(amount, ' ') AS DECIMAL(38, 20)), 2) AS DECIMAL(15, 2)) END AS money,
            CASE WHEN typed_date SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND typed_date NOT LIKE '%0000-%' THEN TRY_CAST(trim(typed_date, ' ') AS TIMESTAMP) END AS dated
+                     AND typed_date NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(typed_date, ' ') AS TIMESTAMP) END AS dated
     FROM (SELECT DISTINCT * FROM requests WHERE kind IN ('add_donation', 'add_expense'))
 ), batch AS (
     SELECT campaign_id,

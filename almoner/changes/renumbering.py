@@ -58,7 +58,8 @@ def _judge_moves(db: Database, requests: DataFrame, key: str) -> DataFrame:
         )
     )
     rivals = flag_repeats(flag_repeats(accepted(screened), [key], "old_repeated"), ["new_id"], "new_repeated")
-    judged = stack([decide(rivals, conflict=F.col("old_repeated") | F.col("new_repeated")), screened.where(~is_accepted())])
+    settled = decide(rivals, conflict=F.col("old_repeated") | F.col("new_repeated"))
+    judged = stack([settled, screened.where(~is_accepted())])
     rewritten = F.when(is_accepted(), following).otherwise(0).cast("long").alias("links_rewritten")
     return judged.select("request_id", "kind", F.col(key).alias("old_id"), "new_id", "status", rewritten)
 

@@ -17,7 +17,7 @@ from almoner.sources.warehouse import Update
 
 
 def resulting_tables(db: Database, applied: DataFrame, campaigns: Timeline, volunteers: Timeline) -> Update:
-    """``applied`` has the successful requests with their fields, their ids, and their ``campaign`` and ``volunteer``."""
+    """``applied`` has the successful requests with their fields, their ids and the records that they act on."""
 
     def made_by(*kinds: str) -> DataFrame:
         return applied.where(is_kind(*kinds))
@@ -28,7 +28,8 @@ def resulting_tables(db: Database, applied: DataFrame, campaigns: Timeline, volu
     def without_deleted(rows: DataFrame, kind: str, key: str) -> DataFrame:
         return rows.join(made_by(kind).select(key), key, "left_anti")
 
-    events, costs, enrolments = made_by("add_event", "setup_event"), made_by("create_campaign", "add_expense"), made_by(*ENROLL)
+    events, enrolments = made_by("add_event", "setup_event"), made_by(*ENROLL)
+    costs = made_by("create_campaign", "add_expense")
     tables = {
         "campaigns": with_campaigns("campaigns", made_by("create_campaign").withColumn("cost", F.col("amount"))),
         "funds": with_campaigns("funds", made_by("add_donation")),
@@ -58,7 +59,8 @@ def _volunteers(db: Database, applied: DataFrame, timeline: Timeline) -> DataFra
     saves = stack([as_newcomers(applied.where(is_kind(*REGISTER))), applied.where(is_kind("save_volunteer"))])
     last_saved = saves.groupBy("volunteer").agg(F.max("request_id").alias("saved"))
     latest = saves.join(last_saved.select(F.col("saved").alias("request_id")), "request_id")
-    unsaved = db.volunteers.withColumn("volunteer", record_named("volunteer_id")).join(last_saved, "volunteer", "left_anti")
+    stored = db.volunteers.withColumn("volunteer", record_named("volunteer_id"))
+    unsaved = stored.join(last_saved, "volunteer", "left_anti")
 
     renumbered = applied.where(is_kind("renumber_volunteer")).select("volunteer").distinct()
     tier = F.when(F.col("renumbered"), volunteer_tier(F.col("num_participated_in"))).otherwise(F.col("tier"))

@@ -89,7 +89,8 @@ class _Batch:
         return self.log.where(is_kind(*kinds))
 
     def settle_campaigns(self) -> DataFrame:
-        creations = self._with_ids(self.of_kind("create_campaign"), "campaign_id", ~F.col("bad_value"), "new_campaign_id")
+        is_sound = ~F.col("bad_value")
+        creations = self._with_ids(self.of_kind("create_campaign"), "campaign_id", is_sound, "new_campaign_id")
         others = self.of_kind(*campaigns.KINDS).where(~is_kind("create_campaign"))
         verdicts = campaigns.settle_campaigns(self.db, stack([creations, others]))
         return verdicts.withColumn("campaign_id", F.coalesce("campaign_id", "new_campaign_id"))
@@ -107,7 +108,8 @@ class _Batch:
 
         dependants = self._with_campaign(on_campaigns, history)
         new_events = self._judge_new_events(dependants.where(is_kind(*EVENTS)))
-        holds = materialize(stack([stored_links("holds"), accepted(new_events)]).select("event_id", "campaign", "since", "until"))
+        all_holds = stack([stored_links("holds"), accepted(new_events)])
+        holds = materialize(all_holds.select("event_id", "campaign", "since", "until"))
         requests = self._volunteer_requests(dependants, new_events)
         on_volunteers = volunteers.settle_volunteers(self.db, requests, stored_links("participates_in"), holds)
         on_volunteers = on_volunteers.withColumn("volunteer_id", F.coalesce("volunteer_id", "new_volunteer_id"))
@@ -116,10 +118,12 @@ class _Batch:
     def last_ids(self, decided: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
         """Where the count of each key stands now, and the largest id that each table has ever had."""
         issued = [F.max(F.when(is_kind(*kinds), F.col(key))).alias(key) for key, kinds in ISSUED.items()]
-        chosen = [F.max(F.when(is_kind(*kinds) & succeeded(), F.col("new_id"))).alias(f"new_{key}") for key, kinds in CHOSEN.items()]
-        found = {name: value for name, value in decided.agg(*issued, *chosen).first().asDict().items() if value is not None}
+        moved_to = F.when(succeeded(), F.col("new_id"))
+        chosen = [F.max(F.when(is_kind(*kinds), moved_to)).alias(f"new_{key}") for key, kinds in CHOSEN.items()]
+        maxima = decided.agg(*issued, *chosen).first().asDict()
+        found = {name: value for name, value in maxima.items() if value is not None}
         counts = {key: found.get(key, self.last_issued[key]) for key in ISSUED}
-        largest = {key: max(count, self.last_stored[key], found.get(f"new_{key}", count)) for key, count in counts.items()}
+        largest = {key: max(last, self.last_stored[key], found.get(f"new_{key}", last)) for key, last in counts.items()}
         return counts, {ENTITY_BY_KEY[key].name: value for key, value in largest.items()}
 
     def _with_campaign(self, on_campaigns: DataFrame, history: Timeline) -> DataFrame:
@@ -141,10 +145,11 @@ class _Batch:
 
     def _volunteer_requests(self, dependants: DataFrame, new_events: DataFrame) -> DataFrame:
         is_sound = ~F.col("bad_value") & ~F.col("no_parent")
+        registering = dependants.where(is_kind(*volunteers.REGISTER))
         scheduling = self._inheriting(self.of_kind(*volunteers.SCHEDULE), new_events, "setup_event", "event_id")
         return stack(
             [
-                self._with_ids(dependants.where(is_kind(*volunteers.REGISTER)), "volunteer_id", is_sound, "new_volunteer_id"),
+                self._with_ids(registering, "volunteer_id", is_sound, "new_volunteer_id"),
                 dependants.where(is_kind(*volunteers.ENROLL)),
                 self._flag_no_event(scheduling, new_events),
                 self.of_kind(*volunteers.EDITS),
@@ -156,7 +161,8 @@ class _Batch:
         stored = stack([self.db.scheduled_for, self.db.supports]).select("event_id", F.lit(BEFORE_LOG).alias("since"))
         scheduled = accepted(on_volunteers).where(is_kind(*volunteers.SCHEDULE)).select("event_id", "since")
         uses = stack([holds, stack([stored, scheduled]).withColumn("until", F.lit(AFTER_LOG))])
-        asked = materialize(flag_in_use(self._flag_no_event(self.of_kind("delete_event"), new_events), uses, "event_id"))
+        deletions = self._flag_no_event(self.of_kind("delete_event"), new_events)
+        asked = flag_in_use(deletions, uses, "event_id")
         return decide(
             flag_repeats(asked, ["event_id", "no_event", "in_use"]),
             not_found=F.col("no_event") | (~F.col("in_use") & F.col("repeated")),
@@ -179,7 +185,8 @@ class _Batch:
         parents = verdicts.withColumnRenamed(key, "issued_id")
         if self.earlier is not None:
             parents = stack([parents, self.earlier])
-        ids = accepted(parents).where(is_kind(parent_kind)).select(F.col("request_id").alias("parent_request_id"), "issued_id")
+        parents = accepted(parents).where(is_kind(parent_kind))
+        ids = parents.select(F.col("request_id").alias("parent_request_id"), "issued_id")
         inherited = F.when(F.col("parent_request_id") < F.col("request_id"), F.col("issued_id"))
         no_parent = F.col("kind").startswith("setup_") & inherited.isNull()
         matched = lookup(requests, ids, "parent_request_id", "left")

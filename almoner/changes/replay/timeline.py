@@ -59,7 +59,8 @@ def flag_in_use(deletions: DataFrame, uses: DataFrame, key: str) -> DataFrame:
     starts = uses.groupBy(key, F.col("since").alias("request_id")).agg(F.max("until").alias("_until"))
     merged = stack([deletions, lookup(starts, deletions.select(key).distinct(), key, "left_semi")])
     swept = max_before(merged, [key], ["request_id"], F.col("_until"), "_used_until")
-    flagged = swept.where(F.col("_until").isNull()).withColumn("in_use", is_true(F.col("_used_until") > F.col("request_id")))
+    in_use = is_true(F.col("_used_until") > F.col("request_id"))
+    flagged = swept.where(F.col("_until").isNull()).withColumn("in_use", in_use)
     return flagged.drop("_until", "_used_until")
 
 
@@ -93,7 +94,8 @@ class Timeline:
 
     def with_adopter(self, stored_rows: DataFrame) -> DataFrame:
         """Add the ``record`` that takes a row's id while no record has had it yet, and ``since`` when."""
-        adopters = self._first_handovers().where("arrives").select(self.key, "record", F.col("request_id").alias("since"))
+        arrivals = self._first_handovers().where("arrives")
+        adopters = arrivals.select(self.key, "record", F.col("request_id").alias("since"))
         return lookup(stored_rows, adopters, self.key, "left")
 
     def spans(self, stored_rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from almoner.operators.ordering import sum_before
 from almoner.operators.skew import fan_out, flag_matches, lookup
 from almoner.plans.facts import restricted_to
 from almoner.session import together
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 
 KEY = "volunteer_id"
 REGISTER = ("register_volunteer", "setup_register")
@@ -95,8 +95,9 @@ def _staffable(pools: DataFrame, enrolments: DataFrame, shifts: DataFrame) -> Da
     Both numbers are running counts: one per campaign, marked by a null event, and one per campaign and event.
     """
     pool = ["campaign", "event_id"]
-    working = fan_out(pools.select(pool).distinct(), shifts.select("event_id", "record", "since"), "event_id")
-    both = lookup(working, enrolments.select("campaign", "record", F.col("since").alias("enrolled")), ["campaign", "record"])
+    working = lookup(shifts.select("event_id", "record", "since"), pools.select(pool).distinct(), "event_id")
+    enrolled = enrolments.select("campaign", "record", F.col("since").alias("enrolled"))
+    both = lookup(working, enrolled, ["campaign", "record"])
     steps = stack(
         [
             restricted_to(enrolments, "campaign", pools).select("campaign", "since", F.lit(1).alias("step")),
@@ -104,10 +105,10 @@ def _staffable(pools: DataFrame, enrolments: DataFrame, shifts: DataFrame) -> Da
         ]
     )
     counted = steps.groupBy(*pool, F.col("since").alias("request_id")).agg(F.sum("step").alias("step"))
-    merged = materialize(stack([counted, pools, pools.drop("event_id")]))
+    merged = materialize_if_large(stack([counted, pools, pools.drop("event_id")]))
     # A request sorts before the step that it causes itself.
     order = ["request_id", F.asc_nulls_first("step")]
-    swept = sum_before(merged, pool, order, F.col("step"), "so_far").where(F.col("step").isNull())
+    swept = sum_before(merged, pool, order, F.col("step"), "so_far", source=merged).where(F.col("step").isNull())
     free = swept.groupBy("request_id", "campaign").agg(F.sum("so_far").alias("free"))
     return free.where(F.col("free") > 0).select("request_id").distinct()
 

@@ -4,13 +4,17 @@ WITH typed AS (
            CASE WHEN amount SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)? *'
                 THEN TRY_CAST(round(TRY_CAST(trim(amount, ' ') AS DECIMAL(38, 20)), 2) AS DECIMAL(15, 2)) END AS money,
            CASE WHEN start_date SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND start_date NOT LIKE '%0000-%' THEN TRY_CAST(trim(start_date, ' ') AS TIMESTAMP) END AS starts,
+                     AND start_date NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(start_date, ' ') AS TIMESTAMP) END AS starts,
            CASE WHEN end_date SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND end_date NOT LIKE '%0000-%' THEN TRY_CAST(trim(end_date, ' ') AS TIMESTAMP) END AS ends,
+                     AND end_date NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(end_date, ' ') AS TIMESTAMP) END AS ends,
            CASE WHEN expense_date SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND expense_date NOT LIKE '%0000-%' THEN TRY_CAST(trim(expense_date, ' ') AS TIMESTAMP) END AS booked,
+                     AND expense_date NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(expense_date, ' ') AS TIMESTAMP) END AS booked,
            CASE WHEN event_time SIMILAR TO ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)? *'
-                     AND event_time NOT LIKE '%0000-%' THEN TRY_CAST(trim(event_time, ' ') AS TIMESTAMP) END AS held
+                     AND event_time NOT LIKE '%0000-%'
+                THEN TRY_CAST(trim(event_time, ' ') AS TIMESTAMP) END AS held
     FROM (SELECT DISTINCT * FROM requests WHERE kind = 'create_campaign' OR kind LIKE 'setup%')
 ), created AS (
     SELECT request_id, kind,

@@ -38,9 +38,8 @@ def register_volunteers(db: Database, requests: DataFrame) -> Change:
 def enroll_volunteers(db: Database, requests: DataFrame) -> Change:
     """Enrol volunteers in campaigns. An outcome shows the counter and the tier as of that request."""
     pair = ["volunteer_id", "campaign_id"]
-    typed = db.flag_stored(flag_repeats(typed_requests(requests, "enroll_volunteer"), pair), *pair)
     judged = decide(
-        flag_matches(typed, db.pairs("participates_in"), pair, "linked"),
+        _flag_pairs(db, typed_requests(requests, "enroll_volunteer"), "participates_in"),
         unknown_volunteer=missing("volunteer_id"),
         unknown_campaign=missing("campaign_id"),
         duplicate=F.col("linked") | F.col("repeated"),
@@ -48,9 +47,9 @@ def enroll_volunteers(db: Database, requests: DataFrame) -> Change:
     decided = materialize(judged.select("request_id", *pair, "status"))
     enrolments = accepted(decided)
 
-    queued = position(enrolments, ["volunteer_id"], ["request_id"], "earlier")
+    queued = position(enrolments, ["volunteer_id"], ["request_id"], "earlier", source=enrolments)
     counter = F.col("num_participated_in") + F.col("earlier") + 1
-    counted = lookup(queued, db.volunteers, "volunteer_id").select(
+    counted = lookup(queued, db.volunteers, "volunteer_id", source=enrolments).select(
         *decided.columns, counter.alias("num_participated_in"), volunteer_tier(counter).alias("tier")
     )
     update = Update(
@@ -66,9 +65,9 @@ def schedule_volunteers(db: Database, requests: DataFrame) -> Change:
     """
     pair = ["volunteer_id", "event_id"]
     typed = typed_requests(requests, "schedule_volunteer")
-    flagged = flag_matches(db.flag_stored(flag_repeats(typed, pair), *pair), db.pairs("scheduled_for"), pair, "linked")
+    flagged = _flag_pairs(db, typed, "scheduled_for")
     judged = decide(
-        flag_matches(flagged, events_with_available_volunteers(db, typed), "event_id", "staffable"),
+        flag_matches(flagged, events_with_available_volunteers(db, typed), "event_id", "staffable", source=typed),
         unknown_event=missing("event_id"),
         nobody_available=~F.col("staffable"),
         unknown_volunteer=missing("volunteer_id"),
@@ -103,6 +102,13 @@ def upsert_volunteers(db: Database, requests: DataFrame, earlier: DataFrame | No
     return Change(outcomes, Update(replace={"volunteers": merged}))
 
 
+def _flag_pairs(db: Database, typed: DataFrame, relationship: str) -> DataFrame:
+    """Add whether each side is stored, whether the pair is ``linked`` already, and whether it is ``repeated``."""
+    pair = db[relationship].columns
+    flagged = db.flag_stored(flag_repeats(typed, pair), *pair, source=typed)
+    return flag_matches(flagged, db.pairs(relationship), pair, "linked", source=typed)
+
+
 def _saved(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("status").isin("inserted", "updated"))
 

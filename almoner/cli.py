@@ -29,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
-        command.add_argument("--result-dir", help="write the result as Parquet to this new folder instead of showing it")
+        command.add_argument("--result-dir", help="write the result as Parquet to this new folder, not to the screen")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show (default: %(default)s)")
         command.set_defaults(job=job)
     return parser

@@ -62,20 +62,26 @@ class Database:
         """An entity's key column with its name."""
         return self[ENTITY_BY_KEY[key].name].select(key, F.col("name").alias(alias))
 
-    def pairs(self, relationship: str) -> DataFrame:
-        """The distinct pairs of a relationship in which neither side is null."""
-        return self[relationship].dropna().distinct()
+    def pairs(self, relationship: str, *stored: str) -> DataFrame:
+        """The distinct pairs of a relationship in which no side is null and those named are stored."""
+        return self.only_stored(self[relationship].dropna().distinct(), *stored, source=self[relationship])
 
-    def only_stored(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """The rows in which each of the key columns names a stored record."""
+    def pairs_with(self, relationship: str, table: DataFrame, key: str) -> DataFrame:
+        """The distinct pairs of a relationship, each with the row of ``table`` that its ``key`` finds."""
+        return lookup(self.pairs(relationship), table, key, source=self[relationship])
+
+    def only_stored(self, rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+        """The rows in which each of the key columns names a stored record. ``source`` is as in ``lookup``."""
+        source = rows if source is None else source
         for key in keys:
-            rows = lookup(rows, self.ids(key), key, "left_semi")
+            rows = lookup(rows, self.ids(key), key, "left_semi", source)
         return rows
 
-    def flag_stored(self, rows: DataFrame, *keys: str) -> DataFrame:
+    def flag_stored(self, rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
         """Add ``<key>_stored`` for each key column: whether it names a stored record."""
+        source = rows if source is None else source
         for key in keys:
-            rows = flag_matches(rows, self.ids(key), key, f"{key}_stored")
+            rows = flag_matches(rows, self.ids(key), key, f"{key}_stored", source)
         return rows
 
     def last_id(self, table: str) -> int:

@@ -30,7 +30,8 @@ def predict_donor_lapse(db: Database, cutoff: date) -> DataFrame:
         probability = 1 / (1 + F.exp(stays - lapse))
     else:
         probability = F.lit((lapses + 1) / (examples + 2))
-    return donors.where(F.col("seen_from") == cutoff).select("donor_id", "lapsed", probability.alias("lapse_probability"))
+    active = donors.where(F.col("seen_from") == cutoff)
+    return active.select("donor_id", "lapsed", probability.alias("lapse_probability"))
 
 
 def _donors_at_both_dates(db: Database, cutoff: date, features: dict[str, Column]) -> DataFrame:

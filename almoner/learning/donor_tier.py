@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.database import Database
 from almoner.functions.tiers import DONOR_TIERS
-from almoner.learning.models import fit_class_scores, is_held_out
+from almoner.learning.models import fit_class_scores, is_held_out, summable
 from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import open_database
 
@@ -18,12 +18,13 @@ def predict_donor_tier(db: Database) -> DataFrame:
         "total": F.log1p(F.sum("amount")),
         "largest": F.log1p(F.max("amount")),
         "smallest": F.log1p(F.min("amount")),
-        "typical": F.avg(F.log1p("amount").cast("decimal(8,4)")).cast("double"),
+        "typical": F.avg(summable(F.log1p("amount"))),
     }
     giving = db.funds.where(F.col("amount") > 0).groupBy("donor_id")
     tier = F.when(F.col("tier").isin(*DONOR_TIERS), F.col("tier"))
     donors = materialize(
-        db.donors.select("donor_id", tier.alias("known_tier"), (tier.isNotNull() & is_held_out("donor_id")).alias("held_out"))
+        db.donors.select("donor_id", tier.alias("known_tier"))
+        .withColumn("held_out", F.col("known_tier").isNotNull() & is_held_out("donor_id"))
         .join(giving.agg(*(feature.alias(name) for name, feature in features.items())), "donor_id", "left")
         .fillna(0.0, list(features))
     )

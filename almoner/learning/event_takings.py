@@ -43,7 +43,8 @@ def predict_event_takings(db: Database, cutoff: date) -> DataFrame:
         predicted = model.transform(encoder.transform(events.where(~is_past)))
 
     within_experience = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return predicted.select("event_id", "fundraised_amount", F.round(F.expm1(within_experience), 2).alias("predicted_amount"))
+    amount = F.round(F.expm1(within_experience), 2)
+    return predicted.select("event_id", "fundraised_amount", amount.alias("predicted_amount"))
 
 
 def run_predict_event_takings(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

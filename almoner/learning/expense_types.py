@@ -36,7 +36,8 @@ def classify_expense_types(db: Database) -> DataFrame:
     type_list = F.lit(types).cast("array<string>")
 
     if len(types) > 1:
-        encoded = HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="clues", outputCol="features").transform(expenses)
+        encoder = HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="clues", outputCol="features")
+        encoded = encoder.transform(expenses)
         examples = encoded.where(is_example).withColumn("label", F.array_position(type_list, F.col("known_type")) - 1)
         predicted = NaiveBayes(smoothing=SMOOTHING).fit(examples.where(F.col("label") >= 0)).transform(encoded)
     else:

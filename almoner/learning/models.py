@@ -17,6 +17,11 @@ def is_held_out(record_id: str) -> Column:
     return F.xxhash64(record_id, F.lit("held out")) / 2.0**64 + 0.5 < HELD_OUT_SHARE
 
 
+def summable(value: Column) -> Column:
+    """The value rounded to a multiple of 1/1024. Such numbers add up exactly, so the order of rows cannot matter."""
+    return F.rint(value * 1024) / 1024
+
+
 def fit_class_scores(training: DataFrame, features: Sequence[str], label: Column) -> list[Column]:
     """Fit a logistic model to labels 0, 1, ... and return each class's linear score as an expression.
 

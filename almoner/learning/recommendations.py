@@ -16,7 +16,7 @@ from almoner.operators.frames import repeat_rows, stack
 from almoner.operators.ordering import serial_numbers
 from almoner.operators.skew import lookup
 from almoner.plans.facts import gifts
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 from almoner.sources.warehouse import open_database
 
 DEFAULT_CUTOFF = date(2025, 1, 1)
@@ -35,15 +35,16 @@ def recommend_campaigns(db: Database, cutoff: date, picks: int = 3) -> DataFrame
     """
     earlier = gifts(db).where(F.col("deposit_date") < instant(cutoff))
     first_gifts = earlier.groupBy("donor_id", "campaign_id").agg(F.min("deposit_date").alias("since"))
-    history = materialize(db.only_stored(first_gifts, "campaign_id", "donor_id"))
+    history = materialize(db.only_stored(first_gifts, "campaign_id", "donor_id", source=earlier))
     audiences = history.groupBy("campaign_id").agg(F.count("*").alias("audience"))
 
     running = db.campaigns.where(instant(cutoff).between(F.col("start_date"), F.col("end_date"))).select("campaign_id")
     by_popularity = [F.desc_nulls_last("audience"), "campaign_id"]
     chart = serial_numbers(running.join(audiences, "campaign_id", "left"), by_popularity, "place").drop("audience")
+    supported = materialize_if_large(lookup(history, chart, "campaign_id"))
     latest = F.when(F.col("place").isNotNull(), F.struct("since", "campaign_id"))
     donors = materialize(
-        lookup(history, chart, "campaign_id", "left")
+        stack([history.select("donor_id").distinct(), supported])
         .groupBy("donor_id")
         .agg(F.max_by("place", latest).alias("place"), (F.count("place") + picks).alias("chart_depth"))
     )
@@ -52,11 +53,11 @@ def recommend_campaigns(db: Database, cutoff: date, picks: int = 3) -> DataFrame
     share = F.call_function("div", F.col("count") * MILLION, F.col("audience"))
     leads = lookup(votes, audiences, "campaign_id").select("campaign_id", "place", share.alias("score"))
     followed = lookup(history, materialize(leads.where(F.col("score") >= MIN_SHARE)), "campaign_id")
-    popular = repeat_rows(donors.drop("place"), "chart_depth", "index").select("donor_id", (F.col("index") + 1).alias("place"))
-    supported = lookup(history, chart, "campaign_id").withColumn("supported", F.lit(True))
+    chart_lines = repeat_rows(donors.drop("place"), "chart_depth", "line")
+    popular = chart_lines.select("donor_id", (F.col("line") + 1).alias("place"))
 
     candidates = (
-        stack([followed, popular, supported])
+        stack([followed, popular, supported.withColumn("supported", F.lit(True))])
         .groupBy("donor_id", "place")
         .agg(F.sum("score").alias("score"), F.count("supported").alias("supported"))
         .where((F.col("supported") == 0) & (F.col("place") <= chart.count()))

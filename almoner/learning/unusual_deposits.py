@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from almoner.database import Database
 from almoner.functions.logic import first_that_applies
 from almoner.functions.tiers import DONOR_TIERS
+from almoner.learning.models import summable
 from almoner.operators.ordering import serial_numbers
 from almoner.operators.skew import lookup
 from almoner.sources.scratch import materialize
@@ -23,9 +24,6 @@ SPREAD_PRIOR = 8
 # Even a donor who always gives the same is allowed to vary by about a tenth.
 MIN_VARIANCE = 0.01
 
-# Sums of decimals are exact, so scores do not depend on the order of rows.
-_EXACT = "decimal(12,6)"
-
 
 def score_unusual_deposits(db: Database, threshold: float = 4.0) -> DataFrame:
     """Every deposit with its usual amount, its score in standard deviations and its rank for review.
@@ -36,16 +34,17 @@ def score_unusual_deposits(db: Database, threshold: float = 4.0) -> DataFrame:
     donors = materialize(_donor_histories(db, deposits))
     within, between = _variances(donors)
     # One row for each valid tier and one for all others.
-    tiers = donors.groupBy("tier").agg(F.avg((F.col("sum") / F.col("count")).cast(_EXACT)).alias("tier_level"))
+    tiers = donors.groupBy("tier").agg(F.avg(summable(F.col("sum") / F.col("count"))).alias("tier_level"))
     described = lookup(deposits, donors.join(F.broadcast(tiers), "tier"), "donor_id", "left")
 
-    own = F.col("excess").cast("double")
+    own = F.col("excess")
     others = F.coalesce(F.col("count") - 1, F.lit(0))
     others_sum = F.coalesce(F.col("sum") - own, F.lit(0.0))
     others_scatter = F.when(others > 1, F.col("squares") - own * own - others_sum * others_sum / others).otherwise(0.0)
     prior = within / between
-    expected = (others_sum + prior * F.coalesce(F.col("tier_level").cast("double"), F.lit(0.0))) / (others + prior)
-    spread = (F.greatest(others_scatter, F.lit(0.0)) + SPREAD_PRIOR * within) / (F.greatest(others - 1, F.lit(0)) + SPREAD_PRIOR)
+    expected = (others_sum + prior * F.coalesce("tier_level", F.lit(0.0))) / (others + prior)
+    freedom = F.greatest(others - 1, F.lit(0))
+    spread = (F.greatest(others_scatter, F.lit(0.0)) + SPREAD_PRIOR * within) / (freedom + SPREAD_PRIOR)
     departure = (own - expected) / F.sqrt(spread + within / (others + prior))
 
     scored = described.withColumn("departure", departure).select(
@@ -56,27 +55,31 @@ def score_unusual_deposits(db: Database, threshold: float = 4.0) -> DataFrame:
         F.round(F.greatest(F.expm1(F.col("level") + expected), F.lit(0.0)), 2).alias("usual_amount"),
         F.round(F.abs("departure"), 4).alias("score"),
         first_that_applies(
-            {"larger_than_usual": F.col("departure") >= threshold, "smaller_than_usual": F.col("departure") <= -threshold}
+            {
+                "larger_than_usual": F.col("departure") >= threshold,
+                "smaller_than_usual": F.col("departure") <= -threshold,
+            }
         ).alias("finding"),
     )
     return serial_numbers(scored, [F.desc("score"), "deposit_id"], "review_rank", where=F.col("score").isNotNull())
 
 
 def _size() -> Column:
-    return F.log1p(F.abs("amount")).cast(_EXACT)
+    return summable(F.log1p(F.abs("amount")))
 
 
 def _against_campaign_level(db: Database) -> DataFrame:
     """Each deposit with its campaign's ``level`` and its own ``excess`` over that."""
-    sums = materialize(db.funds.groupBy("campaign_id").agg(F.sum(_size()).alias("sum"), F.count("amount").alias("count")))
+    per_campaign = db.funds.groupBy("campaign_id")
+    sums = materialize(per_campaign.agg(F.sum(_size()).alias("sum"), F.count("amount").alias("count")))
     size_sum, count = sums.agg(F.sum("sum"), F.sum("count")).first()
-    overall = float(size_sum / count) if count else 0.0
+    overall = size_sum / count if count else 0.0
     level = (F.col("sum") + CAMPAIGN_PRIOR * overall) / (F.col("count") + CAMPAIGN_PRIOR)
     levels = sums.join(db.ids("campaign_id"), "campaign_id", "left_semi").select("campaign_id", level.alias("level"))
     return (
         lookup(db.funds.select("deposit_id", "donor_id", "campaign_id", "amount"), levels, "campaign_id", "left")
         .fillna(overall, "level")
-        .withColumn("excess", (_size() - F.col("level")).cast(_EXACT))
+        .withColumn("excess", summable(_size() - F.col("level")))
     )
 
 
@@ -84,8 +87,8 @@ def _donor_histories(db: Database, deposits: DataFrame) -> DataFrame:
     excess = F.col("excess")
     histories = deposits.dropna(subset="excess").groupBy("donor_id").agg(
         F.count("*").alias("count"),
-        F.sum(excess).cast("double").alias("sum"),
-        F.sum(excess * excess).cast("double").alias("squares"),
+        F.sum(excess).alias("sum"),
+        F.sum(excess * excess).alias("squares"),
     )
     tier = F.when(F.col("tier").isin(*DONOR_TIERS), F.col("tier")).otherwise("none")
     return histories.join(db.donors.select("donor_id", tier.alias("tier")), "donor_id")

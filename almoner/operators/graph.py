@@ -1,9 +1,9 @@
 """Graph algorithms as repeated joins. Each step is written out, so a lost executor repeats one step at most."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from almoner.operators.skew import lookup
+from almoner.operators.skew import lookup, repeated_lookups
 from almoner.sources.scratch import materialize
 
 
@@ -20,10 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         leaders = materialize(_leaders(remaining, seed=len(steps)))
         steps.append(leaders)
+        contracted = remaining
         for end in ("source", "target"):
-            renamed = leaders.toDF(end, "leader")
-            remaining = lookup(remaining, renamed, end).withColumn(end, F.col("leader")).drop("leader")
-        remaining = materialize(_undirected(remaining))
+            matched = lookup(contracted, leaders.toDF(end, "leader"), end, source=remaining)
+            contracted = matched.withColumn(end, F.col("leader")).drop("leader")
+        remaining = materialize(_undirected(contracted))
 
     components = remaining.toDF("node", "component")
     for leaders in reversed(steps):
@@ -45,11 +46,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
     even_share = 1 / node_count
-    for _ in range(iterations):
-        passing = lookup(shares, received.toDF("source", "received"), "source", "left")
-        passed = F.col("share") * (F.coalesce("received", F.lit(0.0)) + even_share)
-        received = materialize(passing.groupBy(F.col("target").alias("node")).agg(F.sum(passed).alias("received")))
-        even_share = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / node_count
+    with repeated_lookups(shares, "source") as with_received:
+        for _ in range(iterations):
+            passed = F.col("share") * (F.coalesce("received", F.lit(0.0)) + even_share)
+            passing = with_received(received.toDF("source", "received"))
+            summed = passing.groupBy(F.col("target").alias("node")).agg(F.sum(passed).alias("received"))
+            written = Observation()
+            received = materialize(summed.observe(written, F.sum("received").alias("mass")))
+            even_share = (1 - (written.get["mass"] or 0)) / node_count
 
     score = F.coalesce("received", F.lit(0.0)) + even_share
     return nodes.join(received, "node", "left").select("node", score.alias("score"))

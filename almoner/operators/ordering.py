@@ -2,7 +2,8 @@
 
 A window function sorts each group in one task. Here that is left to ordinary groups only. A hot group
 is cut into consecutive ranges of its order; each range is worked on its own and then takes over a
-single carried value from the ranges before it.
+single carried value from the ranges before it. A ``source`` is a cheaper table in which to look for
+the hot groups, as in ``lookup``.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,43 +11,57 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from almoner.operators.skew import lookup, split_hot_groups
+from almoner.operators.skew import split_hot_groups
 from almoner.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
-def sum_before(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+def sum_before(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str, source: DataFrame | None = None
+) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the group; 0 for the first. ``order`` has no ties."""
-    return _accumulate(rows, keys, order, value, name, F.sum, _add)
+    return _accumulate(*split_hot_groups(rows, keys, source), keys, order, value, name, F.sum, _add)
 
 
-def max_before(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+def max_before(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str, source: DataFrame | None = None
+) -> DataFrame:
     """Add the greatest non-null ``value`` among the earlier rows of the group. ``order`` has no ties.
 
     With a struct that starts with the order's columns, that is the latest earlier value.
     """
-    return _accumulate(rows, keys, order, value, name, F.max, F.greatest)
+    return _accumulate(*split_hot_groups(rows, keys, source), keys, order, value, name, F.max, F.greatest)
 
 
-def position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def position(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, source: DataFrame | None = None
+) -> DataFrame:
     """Add the row's place in its group, counting from 0. ``order`` has no ties."""
-    return sum_before(rows, keys, order, F.lit(1), name)
+    return sum_before(rows, keys, order, F.lit(1), name, source)
 
 
-def rank(rows: DataFrame, keys: Sequence[str], by: str, name: str, descending: bool = False) -> DataFrame:
+def rank(
+    rows: DataFrame, keys: Sequence[str], by: str, name: str, descending: bool = False, source: DataFrame | None = None
+) -> DataFrame:
     """Add 1 plus the number of the group's rows that are strictly ahead. Nulls come first either way."""
-    order = [F.desc_nulls_first(by) if descending else F.asc_nulls_first(by)]
-    ordinary, hot = split_hot_groups(rows, keys)
-    ranked = ordinary.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    order = F.desc_nulls_first(by) if descending else F.asc_nulls_first(by)
+    ordinary, hot = split_hot_groups(rows, keys, source)
+    ranked = ordinary.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(order)).cast("long"))
     if hot is None:
         return ranked
-    # No range can part equal values, so each tie is ranked as one row. A struct lets null match null.
-    tie = F.struct(*keys, by).alias("_tie")
-    ties = hot.groupBy(*keys, by).agg(F.count("*").alias("_rows"))
-    ahead = _accumulate_in_ranges(ties, keys, order, F.col("_rows"), "_ahead", F.sum, _add)
-    ranks = ahead.select(tie, (F.col("_ahead") + 1).alias(name))
-    return ranked.unionByName(lookup(hot.select("*", tie), ranks, "_tie").drop("_tie"))
+
+    # A hash lets even one huge tie span several ranges. Its rows in earlier ranges are not ahead, so they
+    # are taken off again. Only a value at the edge of a range can do so, and there are few of those.
+    ranges, tie = _cut_into_ranges(hot, keys, [order, F.xxhash64(*hot.columns)]), F.struct(*keys, by)
+    edges = ranges.groupBy(*keys, "_range").agg(F.array(F.min(tie), F.max(tie)).alias("edges"))
+    edge_ties = F.broadcast(edges.select(F.explode("edges").alias("_tie")))
+    at_edges = ranges.join(edge_ties, tie == F.col("_tie"), "left_semi")
+    counted = _with_carried(ranges, ranges, keys, F.lit(1), F.sum, "_earlier")
+    counted = _with_carried(counted, at_edges, [*keys, by], F.lit(-1), F.sum, "_tied")
+    within_range = F.rank().over(Window.partitionBy(*keys, "_range").orderBy(order))
+    spliced = counted.withColumn(name, _add(F.col("_earlier"), F.col("_tied")) + within_range)
+    return ranked.unionByName(spliced.select(ranked.columns))
 
 
 def serial_numbers(rows: DataFrame, order: Order, name: str, where: Column | None = None) -> DataFrame:
@@ -72,7 +87,8 @@ def serial_numbers(rows: DataFrame, order: Order, name: str, where: Column | Non
 
 
 def _accumulate(
-    rows: DataFrame,
+    ordinary: DataFrame,
+    hot: DataFrame | None,
     keys: Sequence[str],
     order: Order,
     value: Column,
@@ -80,36 +96,35 @@ def _accumulate(
     aggregate: Callable[[Column], Column],
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    ordinary, hot = split_hot_groups(rows, keys)
     result = ordinary.withColumn(name, merge(F.lit(None), aggregate(value).over(_earlier_rows(keys, order))))
     if hot is None:
         return result
-    return result.unionByName(_accumulate_in_ranges(hot, keys, order, value, name, aggregate, merge))
+    ranges = _cut_into_ranges(hot, keys, order)
+    spliced = merge(F.col("_carried"), aggregate(value).over(_earlier_rows([*keys, "_range"], order)))
+    carrying = _with_carried(ranges, ranges, keys, value, aggregate, "_carried")
+    return result.unionByName(carrying.withColumn(name, spliced).select(result.columns))
 
 
-def _accumulate_in_ranges(
+def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    # Range bounds differ from one evaluation to the next, so the ranges are written before they are used.
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+
+
+def _with_carried(
     rows: DataFrame,
+    ranges: DataFrame,
     keys: Sequence[str],
-    order: Order,
     value: Column,
-    name: str,
     aggregate: Callable[[Column], Column],
-    merge: Callable[[Column, Column], Column],
+    name: str,
 ) -> DataFrame:
-    # Range bounds differ from one evaluation to the next, so the ranges are written before they are used.
-    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    """Add the aggregate over what the row's group has in earlier ``ranges``, null if it has nothing there."""
     piece = F.struct(*keys, "_range").alias("_piece")
     subtotals = ranges.groupBy(*keys, "_range").agg(aggregate(value).alias("_subtotal"))
     from_earlier_ranges = aggregate(F.col("_subtotal")).over(_earlier_rows(keys, ["_range"]))
     # Only a range's first group can have begun in an earlier range: at most one row per partition.
-    carried = subtotals.select(piece, from_earlier_ranges.alias("_carried")).where(F.col("_carried").isNotNull())
-    within_range = aggregate(value).over(_earlier_rows([*keys, "_range"], order))
-    return (
-        ranges.select("*", piece)
-        .join(F.broadcast(carried), "_piece", "left")
-        .withColumn(name, merge(F.col("_carried"), within_range))
-        .drop("_piece", "_range", "_carried")
-    )
+    carried = subtotals.select(piece, from_earlier_ranges.alias(name)).dropna(subset=name)
+    return rows.select("*", piece).join(F.broadcast(carried), "_piece", "left").drop("_piece")
 
 
 def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:

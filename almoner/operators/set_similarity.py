@@ -71,6 +71,6 @@ def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     """Each shared member of each set, with the set's size and how many members stand behind it."""
     sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     frequencies = memberships.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
-    described = lookup(lookup(memberships, frequencies, "member"), sizes, "set_id")
-    listed = position(described, ["set_id"], [F.desc("sets"), F.desc("member")], "behind")
+    described = lookup(lookup(memberships, frequencies, "member"), sizes, "set_id", source=memberships)
+    listed = position(described, ["set_id"], [F.desc("sets"), F.desc("member")], "behind", source=memberships)
     return listed.select("member", "set_id", "size", "behind")

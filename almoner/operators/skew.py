@@ -8,12 +8,15 @@ hot affects only where a row is processed, never the result.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.session import shuffle_partitions
+from almoner.sources.scratch import materialize
+from almoner.sources.sizes import has_small_input, will_be_broadcast
 
 # A key with fewer rows than this setting is never worth splitting.
 HOT_KEY_ROWS = "spark.almoner.hotKeyRows"
@@ -31,7 +34,7 @@ def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
     A key is hot if it has more than half of one task's fair share, so there are at most twice as many
     as there are shuffle partitions, however large the table. Small inputs are not examined.
     """
-    if _has_small_input(rows):
+    if has_small_input(rows):
         return {}
     slots = 2 * shuffle_partitions(rows.sparkSession)
     threshold = _hot_key_rows(rows)
@@ -43,25 +46,49 @@ def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
     return {key: math.ceil(count / per_slot) for key, count in heaviest.items() if count > per_slot}
 
 
-def split_hot_groups(rows: DataFrame, keys: Keys) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and the rows of hot groups if there are any."""
-    hot = hot_keys(rows, keys)
+def split_hot_groups(
+    rows: DataFrame, keys: Keys, source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and the rows of hot groups if there are any. ``source`` is as in ``lookup``."""
+    hot = hot_keys(rows if source is None else source, keys)
     if not hot:
         return rows, None
     is_hot = _key_hash(keys).isin(list(hot))
+    if source is not rows:
+        rows = materialize(rows)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+def with_group_values(rows: DataFrame, keys: Keys, source: DataFrame | None = None, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's whole group: by a window, except that hot groups stay where they are."""
+    ordinary, hot = split_hot_groups(rows, keys, source)
+    group = Window.partitionBy(*_names(keys))
+    result = ordinary.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+    if hot is None:
+        return result
+    # One row per hot key is broadcast. A struct lets null match null.
+    key = F.struct(*_names(keys)).alias("_group")
+    values = hot.groupBy(*_names(keys)).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    matched = hot.select("*", key).join(F.broadcast(values.select(key, *aggregates)), "_group")
+    return result.unionByName(matched.drop("_group"))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
     """Join rows, whose keys may be hot, to a table that has one row or a few per key.
 
     Spark broadcasts the table if its size is under the session's threshold. Beyond that, the rows of a
     hot key are salted and the table's row for that key is repeated once per salt. Null is a key like
     any other here, so a mass of null keys is spread too.
+
+    Finding the hot keys takes a pass over the key column. If the rows are costly to compute, name the
+    table that they were derived from as ``source``, and that is read instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps only rows of its left side, so it cannot be a {how} join")
-    hot = {} if _has_small_input(rows) or _will_be_broadcast(table) else hot_keys(rows, on)
+    source = rows if source is None else source
+    hot = {} if has_small_input(source) or will_be_broadcast(table) else hot_keys(source, on)
     if not hot:
         return rows.join(table, _names(on), how)
     slices = _slices(on, hot)
@@ -71,10 +98,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     return salted.join(repeated, [*_names(on), "_salt"], how).drop("_salt")
 
 
-def flag_matches(rows: DataFrame, table: DataFrame, on: Keys, name: str) -> DataFrame:
+@contextmanager
+def repeated_lookups(rows: DataFrame, on: Keys) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A left lookup of the same rows in one table after another, for which the rows are shuffled only once."""
+    slices, cell = _slices(on, hot_keys(rows, on)), [*_names(on), "_salt"]
+    salted = rows.withColumn("_salt", _own_slice(rows, slices))
+    placed = salted.repartition(shuffle_partitions(rows.sparkSession), *cell).sortWithinPartitions(*cell).persist()
+    try:
+        yield lambda table: placed.join(table.withColumn("_salt", _each_slice(slices)), cell, "left").drop("_salt")
+    finally:
+        placed.unpersist()
+
+
+def flag_matches(rows: DataFrame, table: DataFrame, on: Keys, name: str, source: DataFrame | None = None) -> DataFrame:
     """Add a boolean that says whether the row's key is in ``table``, which has each key at most once."""
     marked = table.select(*_names(on), F.lit(True).alias(name))
-    return lookup(rows, marked, on, "left").withColumn(name, F.col(name).isNotNull())
+    return lookup(rows, marked, on, "left", source).withColumn(name, F.col(name).isNotNull())
 
 
 def fan_out(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
@@ -142,17 +181,3 @@ def _key_hash(keys: Keys) -> Column:
 
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _has_small_input(rows: DataFrame) -> bool:
-    """Whether all the files behind the rows together are small enough for any one executor."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size())) <= _broadcast_limit(rows)
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(table)

@@ -9,7 +9,7 @@ depends on its length and not on the size of its block, and no match is missed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.skew import fan_out, lookup
+from almoner.operators.skew import fan_out, lookup, with_group_values
 from almoner.session import shuffle_partitions
 from almoner.sources.scratch import materialize
 
@@ -52,9 +52,8 @@ def _by_remainder(texts: DataFrame) -> DataFrame:
     at most as many stand-ins as there are places for gaps.
     """
     remainders = _remainders(texts)
-    spans = remainders.groupBy("remainder").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    common = spans.where(F.col("low") < F.col("high")).select("remainder")
-    shared = materialize(lookup(remainders, materialize(common), "remainder", "left_semi"))
+    counted = with_group_values(remainders, "remainder", source=remainders, low=F.min("node"), high=F.max("node"))
+    shared = materialize(counted.where(F.col("low") < F.col("high")).select(remainders.columns))
 
     stand_ins = shared.groupBy("remainder", "gaps").agg(F.min("node").alias("target"))
     to_stand_in = lookup(shared, stand_ins, ["remainder", "gaps"]).select(F.col("node").alias("source"), "target")
@@ -78,4 +77,4 @@ def _remainders(texts: DataFrame) -> DataFrame:
         .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0)))))
     )
     remainder = F.xxhash64("block", without(without(F.col("text"), "later"), "earlier"))
-    return gaps.select("node", remainder.alias("remainder"), F.struct("earlier", "later").alias("gaps"))
+    return gaps.select("node", remainder.alias("remainder"), F.xxhash64("earlier", "later").alias("gaps"))

@@ -15,6 +15,7 @@ from almoner.functions.times import DEFAULT_AS_OF, day_of, instant
 from almoner.operators.ordering import rank
 from almoner.operators.skew import lookup
 from almoner.plans.facts import held_events, restricted_to
+from almoner.sources.scratch import materialize_if_large
 from almoner.sources.warehouse import open_database
 
 
@@ -66,8 +67,9 @@ def past_events(db: Database, as_of: datetime) -> DataFrame:
 def _agenda(db: Database, campaigns: DataFrame, is_listed: Column) -> DataFrame:
     campaigns = campaigns.select("campaign_id", F.col("name").alias("campaign_name"))
     events = campaign_events(db).where(is_listed).withColumnRenamed("name", "event_name")
-    listed = rank(lookup(events, campaigns, "campaign_id"), ["campaign_id"], "event_time", "event_rank")
-    idle = campaigns.join(events.select("campaign_id").distinct(), "campaign_id", "left_anti")
+    named = materialize_if_large(lookup(events, campaigns, "campaign_id", source=db.holds))
+    listed = rank(named, ["campaign_id"], "event_time", "event_rank", source=named)
+    idle = campaigns.join(named.select("campaign_id").distinct(), "campaign_id", "left_anti")
     return listed.unionByName(idle, allowMissingColumns=True).select(
         "campaign_id",
         "campaign_name",

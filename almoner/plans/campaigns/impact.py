@@ -13,6 +13,7 @@ from almoner.functions.times import day_of
 from almoner.operators.frames import stack
 from almoner.operators.skew import lookup
 from almoner.plans.facts import daily_deposits, held_events
+from almoner.sources.scratch import materialize_if_large
 from almoner.sources.warehouse import open_database
 
 
@@ -46,7 +47,7 @@ def attribute_deposits_to_events(db: Database, days_after: int = 14) -> DataFram
 def post_giving_lift(db: Database, days: int = 7) -> DataFrame:
     """A campaign's giving in the ``days`` before each post about it, and in as many from the post's day on."""
     dated = db.website_posts.select("post_id", day_of("posted_time").alias("day")).dropna()
-    posts = db.only_stored(lookup(db.pairs("updates"), dated, "post_id"), "campaign_id")
+    posts = materialize_if_large(lookup(db.pairs("updates", "campaign_id"), dated, "post_id", source=db.updates))
     post_days = posts.select("campaign_id", "day", F.lit(True).alias("has_post")).distinct()
     timeline = stack([daily_deposits(db.funds).dropna(subset="day"), post_days])
 

@@ -6,23 +6,24 @@ from pyspark.sql import functions as F
 from almoner.database import Database
 from almoner.operators.frames import stack
 from almoner.operators.ordering import sum_before
-from almoner.operators.skew import fan_out, lookup
-from almoner.sources.scratch import materialize
+from almoner.operators.skew import fan_out, lookup, with_group_values
+from almoner.sources.scratch import materialize, materialize_if_large
 from almoner.sources.warehouse import open_database
 
 
 def managed_events(db: Database) -> DataFrame:
     """One row of names for each manager, campaign and event of that campaign."""
-    managers = lookup(db.pairs("manages"), db.names_by("employee_id", "employee_name"), "employee_id")
-    managed = lookup(managers, db.names_by("campaign_id", "campaign_name"), "campaign_id")
-    events = lookup(db.pairs("holds"), db.names_by("event_id", "event_name"), "event_id")
-    return fan_out(managed, events, "campaign_id").select("employee_name", "campaign_name", "event_name")
+    managers = db.pairs_with("manages", db.names_by("employee_id", "employee_name"), "employee_id")
+    managed = lookup(managers, db.names_by("campaign_id", "campaign_name"), "campaign_id", source=db.manages)
+    events = db.pairs_with("holds", db.names_by("event_id", "event_name"), "event_id")
+    named = fan_out(materialize_if_large(managed), materialize_if_large(events), "campaign_id")
+    return named.select("employee_name", "campaign_name", "event_name")
 
 
 def manager_workload(db: Database) -> DataFrame:
     """Per employee: their campaigns, the distinct events and volunteers in them, and the most run at once."""
     dates = db.campaigns.select("campaign_id", "start_date", "end_date")
-    managed = materialize(lookup(db.pairs("manages"), dates, "campaign_id"))
+    managed = materialize(db.pairs_with("manages", dates, "campaign_id"))
     measures = (
         stack([managed.select("employee_id", "campaign_id"), _linked_records(db, managed), _running_at_once(managed)])
         .groupBy("employee_id")
@@ -50,9 +51,9 @@ def _linked_records(db: Database, managed: DataFrame) -> DataFrame:
         )
     )
     sized = lookup(managed, linked.groupBy(*campaign).agg(F.count("*").alias("records")), "campaign_id")
-    largest = sized.groupBy("employee_id", "link").agg(F.max(F.struct("records", "campaign_id")).alias("largest"))
+    with_largest = with_group_values(sized, ["employee_id", "link"], largest=F.max(F.struct("records", "campaign_id")))
     compared = materialize(
-        lookup(sized, largest, ["employee_id", "link"]).select(
+        with_largest.select(
             "employee_id", *campaign, "records", F.col("largest.campaign_id").alias("largest_id")
         )
     )

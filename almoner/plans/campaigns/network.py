@@ -20,7 +20,7 @@ def donor_moves(db: Database) -> DataFrame:
     """How often a gift to the ``source`` campaign was followed by the same donor's gift to ``target``."""
     given = db.only_stored(gifts(db), "campaign_id", "donor_id").drop("amount", "payment_method")
     order = ["deposit_date", "deposit_id"]
-    sequenced = max_before(given, ["donor_id"], order, F.struct(*order, "campaign_id"), "previous")
+    sequenced = max_before(given, ["donor_id"], order, F.struct(*order, "campaign_id"), "previous", source=db.funds)
     steps = sequenced.select(F.col("previous.campaign_id").alias("source"), F.col("campaign_id").alias("target"))
     return steps.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("weight"))
 
@@ -37,7 +37,8 @@ def campaign_flow_rank(db: Database, iterations: int = 20, damping: float = 0.85
 
 def similar_campaigns(db: Database, min_jaccard: Fraction = DEFAULT_MIN_JACCARD, min_shared: int = 5) -> DataFrame:
     """Every pair of campaigns whose shared donors are numerous enough and a large enough share of all theirs."""
-    donors = db.only_stored(db.funds.select("campaign_id", "donor_id").dropna().distinct(), "campaign_id")
+    given = db.funds.select("campaign_id", "donor_id").dropna()
+    donors = db.only_stored(given.distinct(), "campaign_id", source=given)
     pairs = similar_sets(donors.toDF("set_id", "member"), min_jaccard, min_shared)
     return pairs.toDF("campaign_a", "campaign_b", "shared_donors", "jaccard")
 

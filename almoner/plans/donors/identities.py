@@ -8,7 +8,7 @@ from almoner.functions.logic import is_true
 from almoner.functions.text import normalised
 from almoner.operators.frames import stack
 from almoner.operators.graph import connected_components
-from almoner.operators.skew import lookup
+from almoner.operators.skew import lookup, with_group_values
 from almoner.operators.spelling import link_close_texts
 from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import open_database
@@ -34,7 +34,10 @@ def resolve_supporter_identities(db: Database) -> DataFrame:
     matched = lookup(records.where(can_match), _persons_by_spelling(records.where(can_match)), ["block", "text"])
     alone = records.where(~can_match).withColumns({"person": F.col("record"), "record_count": F.lit(1)})
     return matched.unionByName(alone).select(
-        "record.*", F.col("person.role").alias("person_role"), F.col("person.record_id").alias("person_id"), "record_count"
+        "record.*",
+        F.col("person.role").alias("person_role"),
+        F.col("person.record_id").alias("person_id"),
+        "record_count",
     )
 
 
@@ -44,8 +47,8 @@ def _persons_by_spelling(records: DataFrame) -> DataFrame:
     spellings = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     components = materialize(connected_components(link_close_texts(spellings)))
     grouped = spellings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    persons = grouped.groupBy("component").agg(F.min("record").alias("person"), F.sum("records").alias("record_count"))
-    return lookup(grouped, persons, "component").select("block", "text", "person", "record_count")
+    persons = with_group_values(grouped, "component", person=F.min("record"), record_count=F.sum("records"))
+    return persons.select("block", "text", "person", "record_count")
 
 
 def run_resolve_supporter_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from almoner.sources.warehouse import open_database
 
 
 def donor_retention_cohorts(db: Database) -> DataFrame:
-    """For the donors who first gave in each year: how many gave in each year, and how many of them the year before too."""
+    """Per year of first gift and later year: the donors who gave, and those of them who gave the year before too."""
     years = giving_by_donor(db, gifts(db), F.year("deposit_date").alias("gift_year"))
     history = Window.partitionBy("donor_id").orderBy("gift_year")
     followed = years.withColumns(

@@ -37,7 +37,7 @@ def top_donors_per_campaign(db: Database, places: int = 5) -> DataFrame:
     it shuffles, so neither a huge campaign nor a huge tie is gathered in one place.
     """
     sums = db.funds.groupBy("campaign_id", "donor_id").agg(total("amount").alias("total")).where(F.col("total") > 0)
-    totals = materialize(db.only_stored(sums, "campaign_id", "donor_id"))
+    totals = materialize(db.only_stored(sums, "campaign_id", "donor_id", source=db.funds))
     downwards = Window.partitionBy("campaign_id").orderBy(F.desc("total"))
     best_totals = (
         totals.groupBy("campaign_id", "total")
@@ -50,7 +50,7 @@ def top_donors_per_campaign(db: Database, places: int = 5) -> DataFrame:
     )
     placed = lookup(totals, best_totals, ["campaign_id", "total"])
     share = F.col("total").cast("double") / F.col("income").cast("double")
-    return lookup(placed, db.names_by("donor_id", "donor_name"), "donor_id").select(
+    return lookup(placed, db.names_by("donor_id", "donor_name"), "donor_id", source=totals).select(
         "campaign_id", "donor_id", "donor_name", "total", "donor_rank", share.alias("share")
     )
 
@@ -70,7 +70,8 @@ def donor_rfm_scores(db: Database) -> DataFrame:
 
     scored = donors
     for name, measure in SCORED_MEASURES.items():
-        scored = lookup(scored, ranked.dropna(subset=measure).select(measure, score.alias(name)), measure)
+        score_by_value = ranked.dropna(subset=measure).select(measure, score.alias(name))
+        scored = lookup(scored, score_by_value, measure, source=donors)
     return scored.select(*donors.columns, *SCORED_MEASURES)
 
 

@@ -7,6 +7,7 @@ from almoner.database import Database
 from almoner.operators.ordering import rank
 from almoner.operators.skew import lookup
 from almoner.plans.facts import requests_of, restricted_to
+from almoner.sources.scratch import materialize_if_large
 from almoner.sources.warehouse import open_database, read_requests
 
 
@@ -18,9 +19,9 @@ def donor_directory(db: Database) -> DataFrame:
 def donor_history(db: Database, donor_ids: DataFrame | None = None) -> DataFrame:
     """Each donor's deposits to stored campaigns, ranked with undated ones first and then the newest."""
     deposits = restricted_to(db.funds.dropna(subset="donor_id"), "donor_id", donor_ids)
-    named = lookup(deposits, db.names_by("campaign_id", "campaign_name"), "campaign_id")
+    named = lookup(deposits, db.names_by("campaign_id", "campaign_name"), "campaign_id", source=db.funds)
     listed = named.select("deposit_id", "donor_id", "amount", "deposit_date", "campaign_name")
-    return rank(listed, ["donor_id"], "deposit_date", "deposit_rank", descending=True)
+    return rank(listed, ["donor_id"], "deposit_date", "deposit_rank", descending=True, source=db.funds)
 
 
 def donor_members(db: Database) -> DataFrame:
@@ -33,16 +34,17 @@ def donor_members(db: Database) -> DataFrame:
 
 def multi_campaign_donors(db: Database) -> DataFrame:
     """The distinct pairs of donor name and campaign name, for donors who gave under several campaign ids."""
-    supported = db.funds.select("donor_id", "campaign_id").dropna().distinct()
+    supported = materialize_if_large(db.funds.select("donor_id", "campaign_id").dropna().distinct())
     several = supported.groupBy("donor_id").count().where(F.col("count") > 1)
     donors = db.names_by("donor_id", "donor_name").join(several, "donor_id", "left_semi")
-    named = lookup(lookup(supported, donors, "donor_id"), db.names_by("campaign_id", "donated_campaigns"), "campaign_id")
+    campaigns = db.names_by("campaign_id", "donated_campaigns")
+    named = lookup(lookup(supported, donors, "donor_id"), campaigns, "campaign_id", source=supported)
     return named.select("donor_name", "donated_campaigns").distinct()
 
 
 def donors_supporting_events(db: Database) -> DataFrame:
     """Donors who gave to a campaign and, going by their exact name, support events but do not volunteer."""
-    support = lookup(db.only_stored(db.pairs("supports"), "event_id"), db.names_by("member_id"), "member_id")
+    support = lookup(db.pairs("supports", "event_id"), db.names_by("member_id"), "member_id", source=db.supports)
     volunteer_names = db.volunteers.select("name", F.lit(True).alias("volunteers"))
     supporters = (
         support.unionByName(volunteer_names, allowMissingColumns=True)
@@ -52,7 +54,7 @@ def donors_supporting_events(db: Database) -> DataFrame:
     )
     gave = db.only_stored(db.funds.select("campaign_id", "donor_id"), "campaign_id").select("donor_id").distinct()
     givers = db.names_by("donor_id").join(gave, "donor_id", "left_semi")
-    return lookup(givers, supporters, "name").select("donor_id", "name", "events_supported")
+    return lookup(givers, supporters, "name", source=db.donors).select("donor_id", "name", "events_supported")
 
 
 def run_donor_directory(spark: SparkSession, data_dir: str) -> DataFrame:

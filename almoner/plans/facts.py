@@ -22,7 +22,7 @@ def giving_by_donor(db: Database, given: DataFrame, *periods: Column) -> DataFra
     summed = given.groupBy("donor_id", *periods).agg(
         F.max("deposit_date").alias("last_gift"), F.count("*").alias("gift_count"), total("amount").alias("total")
     )
-    return db.only_stored(summed, "donor_id")
+    return summed.join(db.ids("donor_id"), "donor_id", "left_semi")
 
 
 def daily_deposits(funds: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def flows_by(movements: DataFrame, *keys: Column | str) -> DataFrame:
 
 def held_events(db: Database, *columns: str) -> DataFrame:
     """Each distinct pair of campaign id and stored event, with the named columns of the event."""
-    return lookup(db.pairs("holds"), db.org_events.select("event_id", *columns), "event_id")
+    return db.pairs_with("holds", db.org_events.select("event_id", *columns), "event_id")
 
 
 def requests_of(requests: DataFrame, kind: str, *columns: str) -> DataFrame:

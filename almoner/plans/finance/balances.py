@@ -77,7 +77,8 @@ def reconcile_campaign_money(db: Database) -> DataFrame:
 def campaign_daily_ledger(db: Database) -> DataFrame:
     """Each campaign's inflow, outflow and closing balance for every day on which its money moved."""
     dated = cash_movements(db).dropna(subset=["campaign_id", "time"])
-    days = flows_by(dated, "campaign_id", day_of("time").alias("ledger_date")).join(db.ids("campaign_id"), "campaign_id")
+    flows = flows_by(dated, "campaign_id", day_of("time").alias("ledger_date"))
+    days = flows.join(db.ids("campaign_id"), "campaign_id")
     to_date = Window.partitionBy("campaign_id").orderBy("ledger_date")
     return days.withColumn("closing_balance", or_zero(F.sum(difference("inflow", "outflow")).over(to_date)))
 
@@ -96,7 +97,7 @@ def monthly_cash_flow(db: Database) -> DataFrame:
     spans = active.withColumn("until", before_next).select(
         "inflow",
         "outflow",
-        F.posexplode(F.sequence("month_start", "until", F.make_ym_interval(months=F.lit(1)))).alias("gap", "month_start"),
+        F.posexplode(F.sequence("month_start", "until", F.expr("INTERVAL 1 MONTH"))).alias("gap", "month_start"),
     )
     months = spans.select(
         "month_start", *(or_zero(F.when(F.col("gap") == 0, F.col(flow))).alias(flow) for flow in ("inflow", "outflow"))

@@ -7,7 +7,6 @@ from almoner.database import Database
 from almoner.functions.money import TOTAL, or_zero, total, total_or_null
 from almoner.operators.frames import stack
 from almoner.operators.ordering import position
-from almoner.operators.skew import lookup
 from almoner.plans.facts import booked_expenses
 from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import open_database
@@ -39,11 +38,14 @@ def office_overhead(db: Database) -> DataFrame:
     booked = booked_expenses(db)
     own_costs = booked.dropna(subset="employee_id").groupBy("employee_id").agg(F.sum("amount").alias("own_costs"))
     employees = db.employees.select("employee_id", "salary").join(own_costs, "employee_id", "left")
-    staff = lookup(db.pairs("works_at"), employees, "employee_id")
+    staff = db.pairs_with("works_at", employees, "employee_id")
     sums = (
         stack([staff, booked.dropna(subset="location").select("location", "amount")])
         .groupBy("location")
-        .agg(F.count("employee_id").alias("staff"), *(F.sum(name).alias(name) for name in ("salary", "amount", "own_costs")))
+        .agg(
+            F.count("employee_id").alias("staff"),
+            *(F.sum(name).alias(name) for name in ("salary", "amount", "own_costs")),
+        )
     )
     return db.offices.join(sums, "location", "left").select(
         "location",

@@ -23,24 +23,35 @@ def giving_cube(db: Database) -> DataFrame:
     """Deposits, distinct donors and totals by year, donor tier and payment method, with every subtotal.
 
     ``rollup_level`` says what a row leaves out: 4 for the year, 2 for the tier and 1 for the method.
-    Deposits are summed per donor before the cube multiplies the rows by eight.
+    A donor has one tier, so donors are made distinct only for the four levels of year and method, all
+    within one partitioning by donor. The other four levels are plain sums of those.
     """
     attributes = ["deposit_year", "tier", "payment_method"]
-    per_donor = db.funds.groupBy("donor_id", F.year("deposit_date").alias("deposit_year"), "payment_method").agg(
-        F.count("*").alias("deposits"), F.sum("amount").alias("amount")
+    sums = [F.sum("deposit_count").alias("deposit_count"), total("total").alias("total")]
+    per_donor = (
+        db.funds.groupBy("donor_id", F.year("deposit_date").alias("deposit_year"), "payment_method")
+        .agg(F.count("*").alias("deposit_count"), F.sum("amount").alias("total"))
+        .repartition("donor_id")
+        .join(db.donors.select("donor_id", "tier"), "donor_id", "left")
+        .withColumns({"payment_method": normalised("payment_method"), "rollup_level": F.lit(0)})
     )
-    described = lookup(per_donor, db.donors.select("donor_id", "tier"), "donor_id", "left")
-    cube = (
-        described.withColumn("payment_method", normalised("payment_method"))
-        .cube(*attributes)
-        .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
-            F.sum("deposits").alias("deposit_count"),
-            F.count_distinct("donor_id").alias("donor_count"),
-            total("amount").alias("total"),
-        )
+    per_tier = (
+        _with_and_without(_with_and_without(per_donor, "deposit_year", 4), "payment_method", 1)
+        .groupBy("donor_id", "rollup_level", *attributes)
+        .agg(*sums)
+        .groupBy("rollup_level", *attributes)
+        .agg(*sums, F.count("donor_id").alias("donor_count"))
     )
-    return cube.select("rollup_level", *attributes, "deposit_count", "donor_count", "total")
+    cube = _with_and_without(per_tier, "tier", 2).groupBy("rollup_level", *attributes)
+    return cube.agg(sums[0], F.sum("donor_count").alias("donor_count"), sums[1])
+
+
+def _with_and_without(rows: DataFrame, attribute: str, level: int) -> DataFrame:
+    """Each row as it is, and again with the attribute left out and ``rollup_level`` raised."""
+    step = F.col("step")
+    doubled = rows.withColumn("step", F.explode(F.lit([0, level])))
+    changed = {attribute: F.when(step == 0, F.col(attribute)), "rollup_level": F.col("rollup_level") + step}
+    return doubled.withColumns(changed).drop("step")
 
 
 def approx_gift_quantiles(db: Database) -> DataFrame:
@@ -84,9 +95,10 @@ def sample_deposits_for_audit(db: Database, large_from: int = 1000, one_in: int
         .withColumn("size", F.sum("count").over(year))
         .withColumn("quota", F.call_function("div", F.col("size") + one_in - 1, F.lit(one_in)))
     )
+    by_lot = Window.partitionBy("band").orderBy(lot, "deposit_id")
     drawn = (
         lookup(small, materialize(bands.where(F.col("ahead") < F.col("quota"))), "band")
-        .withColumn("place", F.col("ahead") + F.row_number().over(Window.partitionBy("band").orderBy(lot, "deposit_id")))
+        .withColumn("place", F.col("ahead") + F.row_number().over(by_lot))
         .where(F.col("place") <= F.col("quota"))
         .select(*deposits.columns, (F.col("size") / F.col("quota")).alias("weight"))
     )

@@ -34,7 +34,7 @@ def volunteers_per_campaign(db: Database) -> DataFrame:
 def campaign_roster(db: Database, campaign_ids: DataFrame | None = None) -> DataFrame:
     """The volunteers enrolled in each campaign, with their contact details."""
     enrolled = restricted_to(db.pairs("participates_in"), "campaign_id", campaign_ids)
-    described = lookup(enrolled, volunteer_directory(db), "volunteer_id")
+    described = lookup(enrolled, volunteer_directory(db), "volunteer_id", source=db.participates_in)
     return described.select("campaign_id", "volunteer_id", "name", "contact_info")
 
 
@@ -48,10 +48,9 @@ def volunteer_history(db: Database, keys: DataFrame) -> DataFrame:
     volunteers = db.names_by("volunteer_id", "volunteer_name")
     by_id = lookup(keys.where(is_id).withColumn("volunteer_id", key.try_cast("long")), volunteers, "volunteer_id")
     by_name = lookup(volunteers, keys.where(~is_id).withColumn("volunteer_name", key), "volunteer_name")
-    enrolments = lookup(db.pairs("participates_in"), by_id.unionByName(by_name), "volunteer_id")
-    return lookup(enrolments, db.names_by("campaign_id", "campaign_name"), "campaign_id").select(
-        "lookup_key", "volunteer_id", "volunteer_name", "campaign_id", "campaign_name"
-    )
+    enrolments = db.pairs_with("participates_in", by_id.unionByName(by_name), "volunteer_id")
+    named = lookup(enrolments, db.names_by("campaign_id", "campaign_name"), "campaign_id", source=db.participates_in)
+    return named.select("lookup_key", "volunteer_id", "volunteer_name", "campaign_id", "campaign_name")
 
 
 def run_volunteer_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from almoner.database import Database
 from almoner.functions.times import SECONDS_PER_HOUR, elapsed, instant
 from almoner.operators.graph import connected_components
-from almoner.operators.skew import fan_out, lookup
+from almoner.operators.skew import fan_out, lookup, with_group_values
 from almoner.plans.facts import restricted_to
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 from almoner.sources.warehouse import open_database
 
 
@@ -23,7 +23,7 @@ def available_volunteers(db: Database, event_ids: DataFrame | None = None) -> Da
     # One aggregate both removes repeats and strikes out those already scheduled.
     marked = enrolled.unionAll(db.scheduled_for.select(*pair, F.lit(False)))
     free = marked.groupBy(*pair).agg(F.every("free").alias("free")).where("free")
-    return lookup(free, details, "volunteer_id").select("event_id", *details.columns)
+    return lookup(free, details, "volunteer_id", source=db.participates_in).select("event_id", *details.columns)
 
 
 def events_with_available_volunteers(db: Database, event_ids: DataFrame | None = None) -> DataFrame:
@@ -31,8 +31,8 @@ def events_with_available_volunteers(db: Database, event_ids: DataFrame | None =
 
     An event has somebody if one of its campaigns has more volunteers than are scheduled for it.
     """
-    held = restricted_to(db.pairs("holds"), "event_id", event_ids)
-    enrolled = db.only_stored(db.pairs("participates_in"), "volunteer_id")
+    held = materialize_if_large(restricted_to(db.pairs("holds"), "event_id", event_ids))
+    enrolled = materialize_if_large(db.pairs("participates_in", "volunteer_id"))
     scheduled = fan_out(held, db.pairs("scheduled_for"), "event_id")
     busy = lookup(scheduled, enrolled, ["campaign_id", "volunteer_id"]).groupBy("campaign_id", "event_id").count()
     sized = lookup(held, enrolled.groupBy("campaign_id").agg(F.count("*").alias("enrolled")), "campaign_id")
@@ -47,7 +47,7 @@ def volunteer_schedule_clashes(db: Database, event_hours: int = 4) -> DataFrame:
     Shifts in one slot all clash, so the work is in proportion to the clashes found.
     """
     event_seconds = event_hours * SECONDS_PER_HOUR
-    timed = lookup(db.pairs("scheduled_for"), db.org_events.select("event_id", "event_time").dropna(), "event_id")
+    timed = db.pairs_with("scheduled_for", db.org_events.select("event_id", "event_time").dropna(), "event_id")
     slot = elapsed(instant(date.min), F.col("event_time"), event_seconds)
     shifts = materialize(
         db.only_stored(timed, "volunteer_id").select(
@@ -56,7 +56,9 @@ def volunteer_schedule_clashes(db: Database, event_hours: int = 4) -> DataFrame:
     )
     reaching = shifts.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
     near = fan_out(
-        reaching.withColumnRenamed("shift", "first"), shifts.withColumnRenamed("shift", "second"), ["volunteer_id", "slot"]
+        reaching.withColumnRenamed("shift", "first"),
+        shifts.withColumnRenamed("shift", "second"),
+        ["volunteer_id", "slot"],
     )
     clashes = near.where(F.col("first") < F.col("second")).select(
         "volunteer_id",
@@ -72,7 +74,7 @@ def volunteer_crews(db: Database) -> DataFrame:
 
     Linking each volunteer to the lowest id at the event connects the same people as linking all pairs.
     """
-    shifts = materialize(db.only_stored(db.pairs("scheduled_for"), "volunteer_id", "event_id"))
+    shifts = materialize(db.pairs("scheduled_for", "volunteer_id", "event_id"))
     anchors = shifts.groupBy("event_id").agg(F.min("volunteer_id").alias("target"))
     edges = lookup(shifts, anchors, "event_id").select(F.col("volunteer_id").alias("source"), "target")
     anchored_events = anchors.groupBy(F.col("target").alias("volunteer_id")).agg(F.count("*").alias("events"))
@@ -82,12 +84,15 @@ def volunteer_crews(db: Database) -> DataFrame:
         .join(anchored_events, "volunteer_id", "left")
         .withColumn("component", F.coalesce("component", "volunteer_id"))
     )
-    crews = grouped.groupBy("component").agg(
-        F.min("volunteer_id").alias("crew_id"),
-        F.count("*").alias("crew_size"),
-        F.coalesce(F.sum("events"), F.lit(0)).alias("crew_events"),
+    crews = with_group_values(
+        grouped,
+        "component",
+        source=grouped,
+        crew_id=F.min("volunteer_id"),
+        crew_size=F.count("*"),
+        crew_events=F.sum("events"),
     )
-    return lookup(grouped, crews, "component").select("volunteer_id", "crew_id", "crew_size", "crew_events")
+    return crews.select("volunteer_id", "crew_id", "crew_size", "crew_events").fillna(0, "crew_events")
 
 
 def run_available_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def staff_upcoming_events(db: Database, as_of: datetime, crew_size: int = 5) ->
     A volunteer must be enrolled in one of the event's campaigns and have no other event on that day.
     """
     events = db.org_events.select("event_id", "event_time", day_of("event_time").alias("event_date"))
-    shifts = db.only_stored(db.pairs("scheduled_for"), "volunteer_id")
+    shifts = db.pairs("scheduled_for", "volunteer_id")
     from_today = events.where(F.col("event_time") >= instant(as_of.date()))
     booked = materialize(lookup(shifts, from_today, "event_id").select("event_id", *WORKDAY))
 
@@ -63,27 +63,28 @@ def staff_upcoming_events(db: Database, as_of: datetime, crew_size: int = 5) ->
 def _open_seats(db: Database, events: DataFrame, booked: DataFrame, crew_size: int) -> DataFrame:
     """Each unfilled seat of each event, once for every campaign that holds the event."""
     staffed = events.join(booked.groupBy("event_id").count(), "event_id", "left").fillna(0, "count")
-    short = lookup(db.pairs("holds"), staffed.where(F.col("count") < crew_size), "event_id")
+    short = db.pairs_with("holds", staffed.where(F.col("count") < crew_size), "event_id")
     return short.select(*POOL, "event_id", F.explode(F.sequence("count", F.lit(crew_size - 1))).alias("seat"))
 
 
 def _rosters(db: Database, seats: DataFrame) -> DataFrame:
     """The volunteers of the campaigns that have seats, each on a numbered ``line``."""
     hiring = seats.select("campaign_id").distinct()
-    enrolled = db.only_stored(lookup(db.pairs("participates_in"), hiring, "campaign_id"), "volunteer_id")
+    enrolled = db.only_stored(db.pairs_with("participates_in", hiring, "campaign_id"), "volunteer_id")
     return position(enrolled, ["campaign_id"], ["volunteer_id"], "line")
 
 
 def _free_volunteers(pools: DataFrame, rosters: DataFrame, working: DataFrame) -> DataFrame:
     """Those on each pool's stretch who are free on its day. Each day starts elsewhere, to share out the work."""
     start = F.pmod(F.xxhash64(*POOL), "roster_size")
-    lines = repeat_rows(pools, "stretch", "step").select(*POOL, F.pmod(start + F.col("step"), "roster_size").alias("line"))
+    line = F.pmod(start + F.col("step"), "roster_size").alias("line")
+    lines = repeat_rows(pools, "stretch", "step").select(*POOL, line)
     named = lookup(lines, rosters, ["campaign_id", "line"]).drop("line")
     return lookup(named, working.select(WORKDAY).distinct(), WORKDAY, "left_anti")
 
 
 def _seat(free: DataFrame, seats: DataFrame, attempt: int) -> DataFrame:
-    """Each volunteer answers one pool per day, a pool deals out its seats, and a seat dealt twice takes the lower id."""
+    """Each volunteer answers one pool per day, each pool deals out its seats, and the lower id wins a shared seat."""
     preference = F.struct(F.xxhash64(*POOL, "volunteer_id", F.lit(attempt)), "campaign_id")
     answers = free.groupBy(*WORKDAY).agg(F.min_by("campaign_id", preference).alias("campaign_id"))
     queue = position(answers, POOL, ["volunteer_id"], "turn")

@@ -8,7 +8,7 @@ from almoner.functions.logic import is_true
 from almoner.functions.times import day_of
 from almoner.model.tables import MONEY, TABLES
 from almoner.operators.frames import stack
-from almoner.operators.skew import lookup
+from almoner.operators.skew import with_group_values
 from almoner.plans.facts import booked_expenses, held_events
 from almoner.sources.warehouse import open_database
 
@@ -52,17 +52,11 @@ def find_double_entered_deposits(db: Database) -> DataFrame:
 
     Donor, amount and date must be known. A missing campaign or payment method matches another missing one.
     """
-    entry = F.struct("donor_id", "amount", "deposit_date", "campaign_id", "payment_method").alias("entry")
     comparable = db.funds.dropna(subset=["donor_id", "amount", "deposit_date"])
-    repeated = (
-        comparable.groupBy(comparable.drop("deposit_id").columns)
-        .agg(F.min("deposit_id").alias("original_deposit_id"), F.count("*").alias("entries"))
-        .where(F.col("entries") > 1)
-    )
-    matched = lookup(comparable.select("deposit_id", entry), repeated.select("original_deposit_id", entry), "entry")
-    return matched.where(F.col("deposit_id") != F.col("original_deposit_id")).select(
-        "deposit_id", "original_deposit_id", "entry.donor_id", "entry.amount"
-    )
+    entry = ["donor_id", "amount", "deposit_date", "campaign_id", "payment_method"]
+    matched = with_group_values(comparable, entry, source=comparable, original_deposit_id=F.min("deposit_id"))
+    repeats = matched.where(F.col("deposit_id") != F.col("original_deposit_id"))
+    return repeats.select("deposit_id", "original_deposit_id", "donor_id", "amount")
 
 
 def audit_campaign_dates(db: Database) -> DataFrame:

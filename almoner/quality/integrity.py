@@ -39,7 +39,10 @@ def check_foreign_keys(db: Database) -> DataFrame:
         counted = used.dropna().groupBy("table_name", key).agg(F.count("*").alias("row_count"))
         findings.append(
             counted.join(db.ids(key), key, "left_anti").select(
-                "table_name", F.lit(key).alias("column_name"), F.col(key).cast("string").alias("missing_key"), "row_count"
+                "table_name",
+                F.lit(key).alias("column_name"),
+                F.col(key).cast("string").alias("missing_key"),
+                "row_count",
             )
         )
     return stack(findings)

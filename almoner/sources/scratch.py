@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.sources.files import Location, TemporaryFolder
+from almoner.sources.sizes import has_small_input
 
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -39,6 +40,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For rows that are used several times. Small ones are cheaper to compute again than to write."""
+    return rows if has_small_input(rows) else materialize(rows)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the tables materialized in the block when it ends, rather than when the process does."""

@@ -134,7 +134,8 @@ class Warehouse:
             return Written(rows.schema.jsonValue(), [folder])
         rows.write.partitionBy(folder_per).parquet(folder)
         made = [child for child in Location(self.spark, folder).child_names() if child.startswith(f"{folder_per}=")]
-        return Written(rows.drop(folder_per).schema.jsonValue(), [f"{folder}/{child}" for child in sorted(made)], folder_per)
+        folders = [f"{folder}/{child}" for child in sorted(made)]
+        return Written(rows.drop(folder_per).schema.jsonValue(), folders, folder_per)
 
     def read(self, written: Written) -> DataFrame:
         """The rows that ``write`` put down, published or not."""

@@ -41,9 +41,9 @@ def match_steps(steps: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def _counted_on(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """A batch's counters, continued from the stored ones where a volunteer already has a row."""
-    added = F.col("new_enrollments")
-    before = stored.select("volunteer_id", F.struct("new_enrollments", "num_participated_in").alias("before"))
-    continued = {name: F.coalesce(F.col("before")[name] + added, name) for name in ("new_enrollments", "num_participated_in")}
+    counts, added = ["new_enrollments", "num_participated_in"], F.col("new_enrollments")
+    before = stored.select("volunteer_id", F.struct(*counts).alias("before"))
+    continued = {name: F.coalesce(F.col("before")[name] + added, name) for name in counts}
     return batch.join(before, "volunteer_id", "left").withColumns(continued).drop("before")
 
 
@@ -72,7 +72,8 @@ def run_stream_donation_intake(
         last_id += accepted(change.outcomes).count()
         return recorded(change, requests, DONATIONS)
 
-    follow(warehouse, "donation_intake", _requests(spark, data_dir, files_per_batch, "add_donation"), update_for, poll_every)
+    stream = _requests(spark, data_dir, files_per_batch, "add_donation")
+    follow(warehouse, "donation_intake", stream, update_for, poll_every)
     return accepted(warehouse.table(DONATIONS)).drop("status")
 
 
@@ -97,7 +98,10 @@ def run_stream_volunteer_counters(
         counters = _counted_on(warehouse.table(COUNTERS, like=counters), counters)
         return Update(
             append={"participates_in": enrolments},
-            upsert={"volunteers": Upsert(storable(raised), ["volunteer_id"]), COUNTERS: Upsert(counters, ["volunteer_id"])},
+            upsert={
+                "volunteers": Upsert(storable(raised), ["volunteer_id"]),
+                COUNTERS: Upsert(counters, ["volunteer_id"]),
+            },
         )
 
     stream = _requests(spark, data_dir, files_per_batch, "enroll_volunteer").select(pair)
@@ -127,7 +131,7 @@ def run_stream_setup_steps(
 
         no_step = F.lit(None).cast("long").alias("step_request_id")
         matched = matches.select("campaign_request_id", no_step).distinct()
-        created = arrivals.where(F.col("kind") == "create_campaign").select(F.col("request_id").alias("campaign_request_id"))
+        created = arrivals.where(F.col("kind") == "create_campaign").select("request_id").toDF("campaign_request_id")
         rows = stack([matches, created.join(matched, "campaign_request_id", "left_anti")])
         return Update(append={SETUP_REQUESTS: arrivals}, upsert={SETUP_STEPS: Upsert(rows, matched.columns, matched)})
 

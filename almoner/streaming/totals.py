@@ -29,7 +29,11 @@ def weeks_touched(stored_days: DataFrame, changed_days: DataFrame) -> DataFrame:
     windows = (
         current.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy(F.date_sub("day", "age").alias("window_start"), "payment_method")
-        .agg(F.sum("deposit_count").alias("deposit_count"), total("total").alias("total"), F.some("changed").alias("changed"))
+        .agg(
+            F.sum("deposit_count").alias("deposit_count"),
+            total("total").alias("total"),
+            F.some("changed").alias("changed"),
+        )
     )
     return windows.where("changed").drop("changed")
 
@@ -46,7 +50,11 @@ def run_stream_fund_balance(
     inflows = (
         stream_table(spark, data_dir, "funds", files_per_batch)
         .groupBy("campaign_id")
-        .agg(F.count("*").alias("deposit_count"), total("amount").alias("inflow"), F.max("deposit_date").alias("last_deposit"))
+        .agg(
+            F.count("*").alias("deposit_count"),
+            total("amount").alias("inflow"),
+            F.max("deposit_date").alias("last_deposit"),
+        )
     )
 
     def update_for(changed: DataFrame) -> Update:

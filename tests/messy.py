@@ -12,9 +12,11 @@ from almoner.model.tables import ENTITIES, LINKS, MONEY, RELATIONSHIP_NAMES, TIM
 SIZES = {"campaigns": 24, "org_events": 50, "volunteers": 40, "members": 25, "donors": 40, "employees": 8}
 SIZES |= {"website_posts": 20, "offices": 6, "expenses": 60, "funds": 900}
 
+KINDS = [*FIELDS_BY_KIND] * 3 + ["enroll_volunteer", "schedule_volunteer"] * 4 + ["help", None]
 NAMES = ["Ada Lind", "ada lind", " Ada Lind ", "Ada Lund", "Ida Lunde", "Bo Ek", "Bo Eke", "Zoë", "Zoe\u0308", "007"]
 NAMES += ["", " ", "Cy Moor", "Di Park", "Ed Quay", "Flo Rye", "ÅSA ÖST", "åsa öst", "🌱" * 200, "n" * 201]
-PROSE = ["", " ", 'a "quote", a comma', "two\nlines\r\n", "back\\slash\\", "\\N", "100%0A", "#tag", "\t\0", "\ufeff🌱", '"']
+PROSE = ["", " ", 'a "quote", a comma', "two\nlines\r\n", "back\\slash\\", "\\N", "100%0A", "#tag", "\t\0"]
+PROSE += ["﻿🌱", '"']
 TEXTS = {
     "name": NAMES,
     "contact_info": ["a@mail.test", " A@MAIL.TEST", "555-0100", "555-0101", "b@mail.test", "n/a", "", "c" * 51],
@@ -102,10 +104,10 @@ class _Generator:
         def typed(usual: str, unusual: list[str]) -> str | None:
             return self.random.choice([None, *unusual]) if self.random.random() < 0.25 else usual
 
-        kind = self.random.choice([*FIELDS_BY_KIND] * 3 + ["enroll_volunteer", "schedule_volunteer"] * 4 + ["help", None])
+        kind = self.random.choice(KINDS)
         parent_kind = "setup_event" if kind == "setup_schedule" else "create_campaign"
         parents = [request["request_id"] for request in earlier if request["kind"] == parent_kind][-2:]
-        entered = datetime(2025, 6, 1) + timedelta(minutes=request_id // 30 * 20, seconds=self.random.choice([0, 0, 0.5]))
+        delay = timedelta(minutes=request_id // 30 * 20, seconds=self.random.choice([0, 0, 0.5]))
         volunteer = str(self._id("volunteer_id"))
         return (
             self._row(REQUESTS)
@@ -114,7 +116,7 @@ class _Generator:
             | {f"new_{key}": self._new_id(key) for key in ("campaign_id", "volunteer_id")}
             | {
                 "request_id": request_id,
-                "submitted_at": entered,
+                "submitted_at": datetime(2025, 6, 1) + delay,
                 "kind": kind,
                 "parent_request_id": self.random.choice(parents * 5 + [None, request_id + 3, request_id - 3]),
                 "amount": typed(self.random.choice(AMOUNTS), TYPED_AMOUNTS),
@@ -128,7 +130,8 @@ class _Generator:
         )
 
     def _new_id(self, key: str) -> int | None:
-        return self.random.choice([None, self._id(key, reach=1), *[max(self.ids[key]) + self.random.randint(-8, 9)] * 5])
+        near_the_top = max(self.ids[key]) + self.random.randint(-8, 9)
+        return self.random.choice([None, self._id(key, reach=1), *[near_the_top] * 5])
 
     def _with_copies(self, rows: list[dict]) -> list[dict]:
         delivered = rows + self.random.choices(rows, k=len(rows) // 10)

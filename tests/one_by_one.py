@@ -115,10 +115,12 @@ class OneByOne:
     def add_donation(self, campaign_id, donor_id, **fields):
         require(campaign_id is None or self.stored("campaign_id", campaign_id), "unknown_campaign")
         require(donor_id is None or self.stored("donor_id", donor_id), "unknown_donor")
-        self.insert("funds", deposit_id=self.next_id("deposit_id"), campaign_id=campaign_id, donor_id=donor_id, **fields)
+        deposit_id = self.next_id("deposit_id")
+        self.insert("funds", deposit_id=deposit_id, campaign_id=campaign_id, donor_id=donor_id, **fields)
 
     def register_volunteer(self, **fields):
-        self.retier(self.insert("volunteers", volunteer_id=self.next_id("volunteer_id"), num_participated_in=0, **fields))
+        volunteer_id = self.next_id("volunteer_id")
+        self.retier(self.insert("volunteers", volunteer_id=volunteer_id, num_participated_in=0, **fields))
 
     def save_volunteer(self, volunteer_id, **fields):
         require(volunteer_id is not None, "missing_id")

@@ -143,7 +143,8 @@ def test_a_strict_job_publishes_nothing_if_it_would_refuse_a_request(spark, expo
 def test_participation_is_counted_once_and_in_any_batches(spark, export, output):
     folder = export(campaigns=[(1,), (2,)], volunteers=[(1, "A", 1), (2, "B", None)], participates_in=[(1, 1), (1, 2)])
     counters.run_apply_participation(spark, folder, output)
-    add_file(folder, "links", [{"kind": "participates_in", "campaign_id": number, "volunteer_id": 1} for number in (1, 2)])
+    enrolment = {"kind": "participates_in", "volunteer_id": 1}
+    add_file(folder, "links", [{**enrolment, "campaign_id": number} for number in (1, 2)])
     for _ in range(2):
         counters.run_apply_participation(spark, folder, output)
         stored = tuples(open_database(spark, output).volunteers, "volunteer_id", "num_participated_in", "tier")

@@ -29,7 +29,8 @@ def many_deposits(spark):
 
 def test_distinct_donors(spark, any_export):
     exact = sql_tuples(
-        any_export, "SELECT campaign_id, count(*), count(DISTINCT donor_id) FROM funds GROUP BY 1 ORDER BY 1 NULLS FIRST"
+        any_export,
+        "SELECT campaign_id, count(*), count(DISTINCT donor_id) FROM funds GROUP BY 1 ORDER BY 1 NULLS FIRST",
     )
     estimated = tuples(reach.run_approx_distinct_donors(spark, any_export))
     assert estimated == [(campaign, deposits, about(donors)) for campaign, deposits, donors in exact]
@@ -53,7 +54,8 @@ def test_rolling_donors_come_from_the_stored_summaries(spark, any_export, output
         any_export,
         """WITH g AS (SELECT donor_id, date_trunc('month', deposit_date)::DATE AS m FROM funds
                       WHERE amount > 0 AND donor_id IS NOT NULL)
-           SELECT w.m, count(*) FILTER (g.m = w.m), count(DISTINCT donor_id) FILTER (g.m = w.m), count(DISTINCT donor_id)
+           SELECT w.m, count(*) FILTER (g.m = w.m), count(DISTINCT donor_id) FILTER (g.m = w.m),
+                  count(DISTINCT donor_id)
            FROM (SELECT DISTINCT m FROM g) w JOIN g ON g.m BETWEEN w.m - INTERVAL 11 MONTH AND w.m
            GROUP BY 1 ORDER BY 1""",
     )
@@ -87,7 +89,8 @@ def test_gift_quantiles(spark, any_export):
 
 
 def test_audit_sample_has_each_stratum_at_its_size_and_weight(spark, any_export):
-    deposits = sql_tuples(any_export, "SELECT deposit_id, year(deposit_date), (abs(amount) >= 1000) IS TRUE, amount FROM funds")
+    strata = "SELECT deposit_id, year(deposit_date), (abs(amount) >= 1000) IS TRUE, amount FROM funds"
+    deposits = sql_tuples(any_export, strata)
     sizes = Counter((year, large) for _, year, large, _ in deposits)
     quotas = {(year, large): size if large else math.ceil(size / 100) for (year, large), size in sizes.items()}
     drawn = tuples(giving.run_sample_deposits_for_audit(spark, any_export))

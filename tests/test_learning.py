@@ -73,7 +73,8 @@ def test_tiers(db):
     assert sum(known == guess for known, guess in held_out) >= commonest + 0.08 * len(held_out)
 
     wrong = F.when(is_held_out("donor_id") & F.col("tier").isin(*DONOR_TIERS), "GOLD").otherwise(F.col("tier"))
-    assert [row[3] for row in tuples(predict_donor_tier(altered(db, "donors", tier=wrong)))] == [row[3] for row in predicted]
+    misled = tuples(predict_donor_tier(altered(db, "donors", tier=wrong)))
+    assert [row[3] for row in misled] == [row[3] for row in predicted]
 
 
 def test_a_tier_is_suggested_even_with_nothing_to_learn_from(database):
@@ -107,7 +108,8 @@ def test_event_takings(db, sample):
 
 
 def test_unnamed_events_are_predicted_at_the_usual_takings(database):
-    events = [(1, None, None, None, "2023-01-01", 0), (2, None, None, None, "2023-01-01", 99), (3, "Fair", None, None, "2025-01-01")]
+    events = [(1, None, None, None, "2023-01-01", 0), (2, None, None, None, "2023-01-01", 99)]
+    events.append((3, "Fair", None, None, "2025-01-01"))
     assert tuples(predict_event_takings(database(org_events=events), MID_2024)) == [(3, None, 9.0)]
 
 
@@ -167,8 +169,9 @@ def test_recommendations_beat_the_most_popular_campaigns(db, sample):
     running, before, after = giving_around_the_cutoff(sample)
     picks = tuples(recommend_campaigns(db, START_2025))
     audience = Counter(campaign for campaigns in before.values() for campaign in campaigns)
+    chart = sorted(running, key=lambda campaign: (-audience[campaign], campaign))
     popular_hits = sum(
-        bool(after[donor].intersection(sorted(running - given, key=lambda campaign: (-audience[campaign], campaign))[:3]))
+        bool(after[donor].intersection([campaign for campaign in chart if campaign not in given][:3]))
         for donor, given in before.items()
     )
     assert len({donor for donor, _, campaign in picks if campaign in after[donor]}) >= 1.5 * popular_hits

@@ -37,7 +37,7 @@ def test_flow_rank(spark, any_export):
 
 def test_crews(spark, any_export):
     shifts = sql_tuples(any_export, SHIFTS)
-    volunteers = [volunteer for (volunteer,) in sql_tuples(any_export, "SELECT volunteer_id FROM volunteers ORDER BY 1")]
+    volunteers = [number for (number,) in sql_tuples(any_export, "SELECT volunteer_id FROM volunteers ORDER BY 1")]
     crews = brute_force.groups(volunteers, [(a, b) for (a, one), (b, other) in combinations(shifts, 2) if one == other])
     assert tuples(run_volunteer_crews(spark, any_export)) == [
         (volunteer, min(crew), len(crew), len({event for worker, event in shifts if worker in crew}))
@@ -49,7 +49,7 @@ def test_identities(spark, any_export):
     people = {
         (role, number): ((name or "").strip(" ").lower(), (contact or "").strip(" ").lower())
         for role in ("donor", "member", "volunteer")
-        for number, name, contact in sql_tuples(any_export, f"SELECT {role}_id, name, contact_info FROM {role}s ORDER BY 1")
+        for number, name, contact in sql_tuples(any_export, f"SELECT {role}_id, name, contact_info FROM {role}s")
     }
     matches = [
         (a, b)
@@ -58,7 +58,7 @@ def test_identities(spark, any_export):
         if brute_force.edit_distance(name, other_name) <= 2
     ]
     expected = [(*record, *min(person), len(person)) for record, person in brute_force.groups(people, matches).items()]
-    assert tuples(run_resolve_supporter_identities(spark, any_export)) == expected
+    assert tuples(run_resolve_supporter_identities(spark, any_export)) == sorted(expected)
 
 
 def assert_staffing_is_valid_and_complete(folder, proposals):
@@ -66,7 +66,8 @@ def assert_staffing_is_valid_and_complete(folder, proposals):
     enrolled = sql_tuples(
         folder,
         """SELECT h.event_id, v.volunteer_id FROM links h JOIN links p USING (campaign_id)
-           JOIN volunteers v ON v.volunteer_id = p.volunteer_id WHERE h.kind = 'holds' AND p.kind = 'participates_in'""",
+           JOIN volunteers v ON v.volunteer_id = p.volunteer_id
+           WHERE h.kind = 'holds' AND p.kind = 'participates_in'""",
     )
     possible = {(event, who) for event, who in enrolled if times.get(event, datetime.min) >= datetime(2025, 7, 1, 12)}
     shifts = sql_tuples(folder, SHIFTS)

@@ -133,8 +133,10 @@ def test_page_rank_with_a_dead_end_and_an_isolated_node(spark, any_size):
 @pytest.mark.parametrize("threshold, min_shared", [(Fraction(3, 10), 5), (Fraction(1, 2), 1)])
 def test_similar_sets_misses_no_pair(spark, any_size, threshold, min_shared):
     draw = random.Random(0)
-    sets = [{0, *draw.sample(range(number % 3 * 15, number % 3 * 15 + 25), draw.randint(0, 18))} for number in range(70)]
-    memberships = frame(spark, [(n, member) for n, members in enumerate(sets) for member in members], "set_id", "member")
+    circles = [range(start, start + 25) for start in (0, 15, 30)]
+    sets = [{0, *draw.sample(circles[number % 3], draw.randint(0, 18))} for number in range(70)]
+    rows = [(number, member) for number, members in enumerate(sets) for member in members]
+    memberships = frame(spark, rows, "set_id", "member")
     expected = [
         (a, b, len(first & second), len(first & second) / len(first | second))
         for (a, first), (b, second) in combinations(enumerate(sets), 2)

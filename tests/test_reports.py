@@ -16,7 +16,10 @@ from tests.support import records, sql_file, sql_rows, sql_tuples, tuples, write
 
 # Everyone and everything in this charity is made up.
 CHARITY = {
-    "campaigns": [(1, 1200, "Ponds", "", "2024-03-01", "2024-04-10"), (2, 4000, "Owls", "", "2024-05-01", "2024-07-01")],
+    "campaigns": [
+        (1, 1200, "Ponds", "", "2024-03-01", "2024-04-10"),
+        (2, 4000, "Owls", "", "2024-05-01", "2024-07-01"),
+    ],
     "org_events": [
         (1, "Dig", "Marsh", "", "2024-03-09 10:00", 450),
         (2, "Count", "Marsh", "", "2024-03-23 09:00", 0),
@@ -46,7 +49,13 @@ ANSWERS = {
     "Q1": [("Owls", 6100), ("Ponds", 450)],
     "Q2": [("Owls", 4000)],
     "Q3": [("Di",)],
-    "Q4": [("Gus", "Owls", "Dinner"), *[("Gus", "Ponds", "Count")] * 2, ("Gus", "Ponds", "Dig"), ("Hal", "Owls", "Dinner")],
+    "Q4": [
+        ("Gus", "Owls", "Dinner"),
+        ("Gus", "Ponds", "Count"),
+        ("Gus", "Ponds", "Count"),
+        ("Gus", "Ponds", "Dig"),
+        ("Hal", "Owls", "Dinner"),
+    ],
     "Q5": [("Mill Ltd", 4500)],
     "Q6": [("Owls", 3), ("Ponds", 2)],
     "Q7": [("Dig", 450), ("Dinner", 6100)],
@@ -129,7 +138,7 @@ def test_durations_are_cut_toward_zero_and_ignore_clock_changes(database):
     assert tuples(overview.campaign_durations(db)) == [("0", 0), ("1", -1), ("2", 1)]
 
 
-@pytest.mark.parametrize("overhead, shares", [("1.00", ["0.34", "0.33", "0.33"]), ("-1.00", ["-0.33", "-0.33", "-0.34"])])
+@pytest.mark.parametrize("overhead, shares", [(1, ["0.34", "0.33", "0.33"]), (-1, ["-0.33", "-0.33", "-0.34"])])
 def test_spare_cents_of_overhead_go_to_the_lower_ids(database, overhead, shares):
     db = database(
         campaigns=[(1,), (2,), (3,)],
@@ -158,7 +167,8 @@ def test_report_requests_are_served_from_written_views(spark, any_export, output
         name: len(sql_rows(any_export, sql_file(report).read_text(encoding="utf-8")))
         for name, report in views.STANDARD_REPORTS.items()
     }
-    asked = sql_tuples(any_export, "SELECT DISTINCT request_id, upper(lookup_key) FROM requests WHERE kind = 'run_report'")
+    typed = "SELECT DISTINCT request_id, upper(lookup_key) FROM requests WHERE kind = 'run_report'"
+    asked = sql_tuples(any_export, typed)
     assert served == [
         (number, "served", name, sizes[name]) if name in sizes else (number, "unknown_report", None, None)
         for number, name in sorted(asked)
