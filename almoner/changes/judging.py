@@ -86,6 +86,6 @@ def with_usage(db: Database, requests: DataFrame, key: str) -> DataFrame:
     children = [child.name for child in children_of(key)]
     if not children:
         return requests
-    rows = stack(db[child].select(key, F.lit(child).alias("_table")) for child in children).dropna()
-    usage = rows.groupBy(key).agg(*(F.count_if(F.col("_table") == child).alias(child) for child in children))
+    rows = stack(db.scans(children_of(key)).values()).dropna(subset=key)
+    usage = rows.groupBy(key).agg(*(F.count_if(F.col("table_name") == child).alias(child) for child in children))
     return lookup(requests, usage, key, "left").fillna(0, children)

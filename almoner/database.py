@@ -1,15 +1,17 @@
 """The set of tables that every report and change works on."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.model.tables import ENTITY_BY_KEY, ID, REQUIRED_NAMES, TABLES
+from almoner.model.tables import ENTITY_BY_KEY, ID, LINKS, REQUIRED_NAMES, TABLES, Table
 from almoner.operators.frames import conform, empty
 from almoner.operators.skew import flag_matches, lookup
 from almoner.session import concurrently
+from almoner.sources.scratch import materialize
+from almoner.sources.sizes import has_small_input, will_be_broadcast
 
 
 class Database:
@@ -25,10 +27,13 @@ class Database:
         read: Callable[[str], DataFrame],
         names: Sequence[str] = REQUIRED_NAMES,
         issued_ids: Mapping[str, int] | None = None,
+        in_links: Iterable[str] = (),
     ):
+        """``in_links`` names the relationships that ``read`` also gives, stacked, as the table ``links``."""
         self.spark = spark
         self.names = tuple(names)
         self.issued_ids = dict(issued_ids or {})
+        self._in_links = frozenset(in_links)
         self._read = cache(read)
 
     @classmethod
@@ -49,11 +54,28 @@ class Database:
         replaced = {name: conform(rows, TABLES[name].schema) for name, rows in tables.items()}
         return Database(
             self.spark,
-            lambda name: replaced[name] if name in replaced else self[name],
+            lambda name: replaced[name] if name in replaced else self._read(name),
             [name for name in TABLES if name in self.names or name in replaced],
             {**self.issued_ids, **(issued_ids or {})},
+            self._in_links - replaced.keys(),
         )
 
+    def scans(self, tables: Sequence[Table]) -> dict[tuple[Table, ...], DataFrame]:
+        """The rows of several tables, each with its ``table_name``, in as few scans as possible.
+
+        Those stored in ``links`` share one scan, in which the columns that a row's table lacks are null.
+        """
+        shared = tuple(table for table in tables if table.name in self._in_links)
+        separate = [table for table in tables if table not in shared]
+        scans = {(table,): self[table.name].withColumn("table_name", F.lit(table.name)) for table in separate}
+        if shared:
+            kind = F.col("kind")
+            users = {column: [table.name for table in shared if column in table.columns] for column in LINKS.columns}
+            values = [F.when(kind.isin(names), F.col(column)).alias(column) for column, names in users.items() if names]
+            links = self._read(LINKS.name).where(kind.isin([table.name for table in shared]))
+            scans[shared] = links.select(*values, kind.alias("table_name"))
+        return scans
+
     def ids(self, key: str) -> DataFrame:
         """The stored values of an entity's key column."""
         return self[ENTITY_BY_KEY[key].name].select(key)
@@ -71,17 +93,28 @@ class Database:
         return lookup(self.pairs(relationship), table, key, source=self[relationship])
 
     def only_stored(self, rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
-        """The rows in which each of the key columns names a stored record. ``source`` is as in ``lookup``."""
-        source = rows if source is None else source
-        for key in keys:
-            rows = lookup(rows, self.ids(key), key, "left_semi", source)
-        return rows
+        """The rows in which each of the key columns names a stored record."""
+        kept = self.flag_stored(rows, *keys, source=source)
+        for flag in (f"{key}_stored" for key in keys):
+            kept = kept.where(flag).drop(flag)
+        return kept
 
     def flag_stored(self, rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
-        """Add ``<key>_stored`` for each key column: whether it names a stored record."""
+        """Add ``<key>_stored`` for each key column: whether it names a stored record.
+
+        ``source`` is a table that is cheaper to read than the rows and has all their keys. When the stored
+        ids are too many to broadcast, the unknown ones are listed first. They are usually few enough, and
+        then the rows need not be shuffled at all.
+        """
         source = rows if source is None else source
         for key in keys:
-            rows = flag_matches(rows, self.ids(key), key, f"{key}_stored", source)
+            flag, stored = f"{key}_stored", self.ids(key)
+            if has_small_input(source) or will_be_broadcast(stored):
+                rows = flag_matches(rows, stored, key, flag, source)
+            else:
+                unknown = materialize(source.select(key).dropna().distinct().join(stored, key, "left_anti"))
+                rows = flag_matches(rows, unknown, key, flag, source)
+                rows = rows.withColumn(flag, F.col(key).isNotNull() & ~F.col(flag))
         return rows
 
     def last_id(self, table: str) -> int:

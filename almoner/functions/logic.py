@@ -1,6 +1,8 @@
 """Conditions over columns that may be null."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +13,16 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first condition that is true."""
     names = [F.when(condition, name) for name, condition in conditions.items()]
     return F.coalesce(*names, F.lit(otherwise).cast("string"))
+
+
+def choose_by(selector: str, choices: Mapping[str, Column]) -> Column:
+    """The choice that the column ``selector`` names, null if it names none."""
+    return F.coalesce(*(F.when(F.col(selector) == name, choice) for name, choice in choices.items()), F.lit(None))

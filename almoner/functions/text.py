@@ -22,5 +22,5 @@ def normalised(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """Every run of letters in the text, in lower case; none for null."""
-    return F.regexp_extract_all(lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    """Every run of letters in the text, in one case however it was typed; none for null."""
+    return F.regexp_extract_all(upper(lower(F.coalesce(text, F.lit("")))), F.lit(r"[\p{L}\p{M}]+"), 0)

@@ -7,6 +7,7 @@ from almoner.database import Database
 from almoner.operators.frames import stack
 from almoner.operators.ordering import sum_before
 from almoner.operators.skew import fan_out, lookup, with_group_values
+from almoner.plans.facts import campaign_links
 from almoner.sources.scratch import materialize, materialize_if_large
 from almoner.sources.warehouse import open_database
 
@@ -44,12 +45,7 @@ def _linked_records(db: Database, managed: DataFrame) -> DataFrame:
     what they add. A huge campaign with many managers is thus never listed once for each of them.
     """
     campaign = ["link", "campaign_id"]
-    linked = materialize(
-        stack(
-            db.pairs(name).toDF("campaign_id", "record_id").withColumn("link", F.lit(name))
-            for name in ("holds", "participates_in")
-        )
-    )
+    linked = materialize(campaign_links(db, "holds", "participates_in"))
     sized = lookup(managed, linked.groupBy(*campaign).agg(F.count("*").alias("records")), "campaign_id")
     with_largest = with_group_values(sized, ["employee_id", "link"], largest=F.max(F.struct("records", "campaign_id")))
     compared = materialize(

@@ -9,7 +9,7 @@ from almoner.functions.times import SECONDS_PER_DAY, elapsed
 from almoner.operators.frames import stack
 from almoner.operators.skew import lookup
 from almoner.plans.campaigns.events import campaign_events
-from almoner.plans.facts import booked_expenses, requests_of, restricted_to
+from almoner.plans.facts import booked_expenses, campaign_links, requests_of, restricted_to
 from almoner.plans.volunteers.records import campaign_roster
 from almoner.sources.warehouse import Update, open_database, open_output, read_requests
 
@@ -72,9 +72,8 @@ def campaign_scorecard(db: Database) -> DataFrame:
         F.count("*").alias("deposits"), F.sum("amount").alias("inflow")
     )
     costs = booked_expenses(db).select("campaign_id", F.col("amount").alias("outflow"))
-    links = [db.pairs(name).select("campaign_id", F.lit(name).alias("link")) for name in LINK_COUNTS.values()]
     measures = (
-        stack([per_donor, costs, *links])
+        stack([per_donor, costs, campaign_links(db, *LINK_COUNTS.values())])
         .groupBy("campaign_id")
         .agg(
             F.sum("deposits").alias("deposit_count"),

@@ -8,7 +8,7 @@ from almoner.functions.money import TOTAL, total, total_or_null
 from almoner.operators.ordering import sum_before
 from almoner.operators.skew import lookup
 from almoner.plans.facts import gifts, giving_by_donor
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 from almoner.sources.warehouse import open_database
 
 # Each score and the measure that it rates.
@@ -24,7 +24,7 @@ def top_donors(db: Database) -> DataFrame:
     """
     if db.funds.isEmpty():
         return db.donors.select("name", F.lit(None).cast(TOTAL).alias("total_donated"))
-    totals = db.funds.groupBy("donor_id").agg(total_or_null("amount").alias("total_donated"))
+    totals = materialize_if_large(db.funds.groupBy("donor_id").agg(total_or_null("amount").alias("total_donated")))
     best = totals.agg(F.when(F.count("total_donated") == F.count("*"), F.max("total_donated"))).scalar()
     leaders = totals.where(F.col("total_donated") == best)
     return leaders.join(db.names_by("donor_id"), "donor_id").select("name", "total_donated")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from almoner.database import Database
 from almoner.functions.money import total
 from almoner.functions.times import day_of
+from almoner.model.tables import TABLES
+from almoner.operators.frames import stack
 from almoner.operators.skew import lookup
 
 
@@ -61,6 +63,13 @@ def held_events(db: Database, *columns: str) -> DataFrame:
     return db.pairs_with("holds", db.org_events.select("event_id", *columns), "event_id")
 
 
+def campaign_links(db: Database, *relationships: str) -> DataFrame:
+    """The distinct ``(link, campaign_id, record_id)`` of some relationships between campaigns and other records."""
+    linked = stack(db.scans([TABLES[name] for name in relationships]).values())
+    other_end = F.coalesce(*linked.drop("table_name", "campaign_id").columns).alias("record_id")
+    return linked.select(F.col("table_name").alias("link"), "campaign_id", other_end).dropna().distinct()
+
+
 def requests_of(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
     """The distinct values of some columns among the requests of one kind."""
     return requests.where(F.col("kind") == kind).select(*columns).distinct()

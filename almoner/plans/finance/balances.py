@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.database import Database
 from almoner.functions.money import balance_label, bar_length, difference, or_zero, total
-from almoner.functions.times import day_of, month_of
+from almoner.functions.times import day_of, month_number, month_of
 from almoner.operators.frames import stack
 from almoner.plans.facts import booked_expenses, cash_movements, flows_by, held_events
 from almoner.sources.warehouse import open_database
@@ -93,14 +93,15 @@ def monthly_cash_flow(db: Database) -> DataFrame:
     active = flows_by(stack([deposits, costs]).dropna(subset="month_start"), "month_start")
 
     in_order = Window.orderBy("month_start")
-    before_next = F.coalesce(F.add_months(F.lead("month_start").over(in_order), -1), "month_start")
-    spans = active.withColumn("until", before_next).select(
-        "inflow",
-        "outflow",
-        F.posexplode(F.sequence("month_start", "until", F.expr("INTERVAL 1 MONTH"))).alias("gap", "month_start"),
-    )
-    months = spans.select(
-        "month_start", *(or_zero(F.when(F.col("gap") == 0, F.col(flow))).alias(flow) for flow in ("inflow", "outflow"))
+    empty_months = month_number(F.lead("month_start").over(in_order)) - month_number("month_start") - 1
+    gap = F.col("gap")
+    months = (
+        active.withColumn("gap", F.coalesce(empty_months, F.lit(0)))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), gap)))
+        .select(
+            F.add_months("month_start", gap).alias("month_start"),
+            *(or_zero(F.when(gap == 0, F.col(flow))).alias(flow) for flow in ("inflow", "outflow")),
+        )
     )
     return months.withColumn("net", difference("inflow", "outflow")).withColumns(
         {

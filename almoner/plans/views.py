@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.database import Database
+from almoner.functions.logic import choose_by
 from almoner.functions.text import upper
 from almoner.plans.campaigns import events, managers, overview
 from almoner.plans.donors import rankings
@@ -63,7 +64,7 @@ def run_serve_report_requests(spark: SparkSession, data_dir: str, output_dir: st
 
     sizes = concurrently(spark, lambda name: warehouse.table(name).count(), wanted)
     report = F.col("report")
-    row_count = F.coalesce(*(F.when(report == name, size) for name, size in sizes.items()), F.lit(None))
+    row_count = choose_by("report", {name: F.lit(size) for name, size in sizes.items()})
     status = F.when(report.isNull(), "unknown_report").otherwise("served")
     return asked.select("request_id", status.alias("status"), report, row_count.cast("long").alias("row_count"))
 

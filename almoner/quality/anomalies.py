@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.database import Database
-from almoner.functions.logic import is_true
+from almoner.functions.logic import any_of, is_true
 from almoner.functions.times import day_of
 from almoner.model.tables import MONEY, TABLES
 from almoner.operators.frames import stack
@@ -30,7 +30,7 @@ def find_unlinked_records(db: Database) -> DataFrame:
     for table, (relationship, money_column) in OWNERSHIP.items():
         (key,) = TABLES[table].key
         owners = [column for column in TABLES[relationship].foreign_keys if column != key]
-        has_owner = F.array_contains(F.array(*(f"{owner}_stored" for owner in owners)), True)
+        has_owner = any_of(F.col(f"{owner}_stored") for owner in owners)
         links = db.flag_stored(db[relationship], *owners).groupBy(key)
         summary = links.agg(F.count("*").alias("links"), F.some(has_owner).alias("owned"))
         findings.append(

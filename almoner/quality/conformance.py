@@ -1,11 +1,12 @@
 """A field-by-field account of what staff typed, which tells why a request had a bad value."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.functions.logic import choose_by
 from almoner.functions.parsing import parse_field
 from almoner.model.requests import NUMBER_FIELDS, REQUESTS, TIME_FIELDS
-from almoner.model.tables import MONEY, TIME
+from almoner.model.tables import MONEY
 from almoner.sources.warehouse import read_requests
 
 CHECKED_FIELDS = (*NUMBER_FIELDS, *TIME_FIELDS, *(field.name for field in REQUESTS.fields if field.max_length))
@@ -16,16 +17,13 @@ def conform_types(requests: DataFrame) -> DataFrame:
     fields = requests.select("request_id", "submitted_at", *CHECKED_FIELDS).distinct()
     filled = fields.unpivot(["request_id", "submitted_at"], CHECKED_FIELDS, "field", "typed").dropna(subset="typed")
     parsed = {name: parse_field(name, F.col("typed")) for name in CHECKED_FIELDS}
-
-    def by_field(columns: dict[str, Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("field") == name, column) for name, column in columns.items()))
-
+    problem = choose_by("field", {name: field.problem for name, field in parsed.items()})
     return filled.select(
         "request_id",
         "field",
-        F.coalesce(by_field({name: field.problem for name, field in parsed.items()}), F.lit("ok")).alias("outcome"),
-        by_field({name: parsed[name].value.cast(MONEY) for name in NUMBER_FIELDS}).alias("number_value"),
-        by_field({name: parsed[name].value.cast(TIME) for name in TIME_FIELDS}).alias("time_value"),
+        F.coalesce(problem, F.lit("ok")).alias("outcome"),
+        choose_by("field", {name: parsed[name].value.cast(MONEY) for name in NUMBER_FIELDS}).alias("number_value"),
+        choose_by("field", {name: parsed[name].value for name in TIME_FIELDS}).alias("time_value"),
     )
 
 

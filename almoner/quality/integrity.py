@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.database import Database
+from almoner.functions.logic import any_of, choose_by, first_that_applies
 from almoner.model.tables import ENTITY_BY_KEY, TABLES, children_of
 from almoner.operators.frames import stack
 from almoner.operators.skew import lookup
@@ -13,39 +14,36 @@ from almoner.sources.warehouse import open_database
 
 def check_primary_keys(db: Database) -> DataFrame:
     """Each key value that holds a null or occurs more than once, as text, with its number of rows."""
-    findings = []
-    for table in (TABLES[name] for name in db.names if TABLES[name].key):
-        has_null = F.array_contains(F.array(*map(F.isnull, table.key)), True)
-        counted = db[table.name].groupBy(*table.key).agg(F.count("*").alias("row_count"))
-        findings.append(
-            counted.where(has_null | (F.col("row_count") > 1)).select(
-                F.lit(table.name).alias("table_name"),
-                *(F.col(column).cast("string").alias(f"key_{n}") for n, column in enumerate(table.key, 1)),
-                F.when(has_null, "null_key").otherwise("repeated_key").alias("rule"),
-                "row_count",
-            )
-        )
-    return stack(findings).select("table_name", "key_1", "key_2", "rule", "row_count")
+    counted = []
+    for tables, rows in db.scans([TABLES[name] for name in db.names if TABLES[name].key]).items():
+        columns = sorted({column for table in tables for column in table.key})
+        as_text = {table.name: F.array(*(F.col(column).cast("string") for column in table.key)) for table in tables}
+        has_null = {table.name: any_of(F.isnull(column) for column in table.key) for table in tables}
+        rule = first_that_applies({"null_key": choose_by("table_name", has_null), "repeated_key": F.col("count") > 1})
+        broken = rows.groupBy("table_name", *columns).count().withColumn("rule", rule).dropna(subset="rule")
+        counted.append(broken.select("table_name", choose_by("table_name", as_text).alias("key"), "rule", "count"))
+    first, second = F.get("key", 0).alias("key_1"), F.get("key", 1).alias("key_2")
+    return stack(counted).select("table_name", first, second, "rule", F.col("count").alias("row_count"))
 
 
 def check_foreign_keys(db: Database) -> DataFrame:
     """Each non-null foreign key value that has no parent, as text, with its number of rows.
 
-    Values are counted before they are looked up, and each parent is read once for all its children.
+    Values are counted first, so only the distinct ones are turned into text and looked for among the parents.
     """
-    findings = []
-    for key in (key for key in ENTITY_BY_KEY if children_of(key)):
-        used = stack(db[child.name].select(F.lit(child.name).alias("table_name"), key) for child in children_of(key))
-        counted = used.dropna().groupBy("table_name", key).agg(F.count("*").alias("row_count"))
-        findings.append(
-            counted.join(db.ids(key), key, "left_anti").select(
-                "table_name",
-                F.lit(key).alias("column_name"),
-                F.col(key).cast("string").alias("missing_key"),
-                "row_count",
-            )
-        )
-    return stack(findings)
+    counted = []
+    for tables, rows in db.scans([table for table in TABLES.values() if table.foreign_keys]).items():
+        keys = sorted({key for table in tables for key in table.foreign_keys})
+        counts = rows.groupingSets([["table_name", key] for key in keys], "table_name", *keys).count()
+        as_text = counts.withColumns({key: F.col(key).cast("string") for key in keys})
+        counted.append(as_text.unpivot(["table_name", "count"], keys, "column_name", "missing_key").dropna())
+    parents = stack(
+        db.ids(key).select(F.lit(key).alias("column_name"), F.col(key).cast("string").alias("missing_key"))
+        for key in ENTITY_BY_KEY
+        if children_of(key)
+    )
+    orphans = stack(counted).join(parents, parents.columns, "left_anti")
+    return orphans.select("table_name", *parents.columns, F.col("count").alias("row_count"))
 
 
 def check_text_lengths(db: Database) -> DataFrame:

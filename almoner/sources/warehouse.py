@@ -109,9 +109,13 @@ class Warehouse:
     def database(self) -> Database:
         """The declared tables as they are now. Later versions do not affect the result."""
         version = self.version
-        annotated = ANNOTATIONS.name in version.tables or export.has_table(self.spark, version.export, ANNOTATIONS.name)
-        names = list(TABLES) if annotated else REQUIRED_NAMES
-        return Database(self.spark, lambda name: self._table(version, name), names, version.issued_ids)
+
+        def exists(name: str) -> bool:
+            return name in version.tables or export.has_table(self.spark, version.export, name)
+
+        names = list(TABLES) if exists(ANNOTATIONS.name) else REQUIRED_NAMES
+        in_links = RELATIONSHIP_NAMES - version.tables.keys() if exists(LINKS.name) else ()
+        return Database(self.spark, lambda name: self._table(version, name), names, version.issued_ids, in_links)
 
     def __contains__(self, name: str) -> bool:
         return name in self.version.tables

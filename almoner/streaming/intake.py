@@ -11,7 +11,7 @@ from almoner.functions.times import elapsed, hours
 from almoner.operators.frames import stack
 from almoner.operators.skew import lookup
 from almoner.sources.export import stream_table
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 from almoner.sources.warehouse import Update, Upsert, open_output
 from almoner.streaming.runner import follow
 
@@ -90,8 +90,8 @@ def run_stream_volunteer_counters(
 
     def update_for(batch: DataFrame) -> Update:
         db = warehouse.database
-        asked = db.only_stored(batch.distinct(), *pair)
-        enrolments = materialize(asked.join(db.pairs("participates_in"), pair, "left_anti"), spark)
+        asked = db.only_stored(materialize(batch.distinct(), spark), *pair)
+        enrolments = materialize(asked.join(db.pairs("participates_in"), pair, "left_anti"))
         raised = materialize(apply_participation(db.volunteers, enrolments).where(F.col("new_enrollments") > 0))
 
         counters = raised.select("volunteer_id", "new_enrollments", "num_participated_in", "tier")
@@ -127,7 +127,8 @@ def run_stream_setup_steps(
         seen = warehouse.table(SETUP_REQUESTS, like=arrivals)
         if SETUP_REQUESTS in warehouse:
             arrivals = materialize(not_among(arrivals, seen))
-        matches = stack([match_steps(arrivals, stack([seen, arrivals])), match_steps(seen, arrivals)])
+        of_new_steps, of_waiting_steps = match_steps(arrivals, stack([seen, arrivals])), match_steps(seen, arrivals)
+        matches = materialize_if_large(stack([of_new_steps, of_waiting_steps]))
 
         no_step = F.lit(None).cast("long").alias("step_request_id")
         matched = matches.select("campaign_request_id", no_step).distinct()

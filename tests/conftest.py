@@ -15,12 +15,13 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in awkward surroundings: clocks that skip midnight, and a locale with a dotless i."""
+    """A session in awkward surroundings: clocks that skip midnight, a dotless i, and no cartesian joins."""
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{TURKISH_LOCALE} {QUICK_START}",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,6 @@
 """Loading tables under the declared rules, and moving them through CSV files."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -87,6 +88,15 @@ def test_every_table_survives_the_trip_through_csv(spark, messy, messy_rows, out
     assert warehouse.table("unreadable_lines").count() == 0
 
 
+def test_any_mix_of_awkward_characters_survives_csv(spark, export, output):
+    # Made-up text from the characters that CSV readers treat specially.
+    awkward, draw = [*'"\',\\N%0A#; \t\r\n\0\x1a\x85\u2028\ufeff\uffff🌱', '""'], random.Random(0)
+    texts = ["".join(draw.choices(awkward, k=draw.randint(0, 5))) for _ in range(6000)]
+    offices = [(location, None, phone) for location, phone in zip(texts[::2], texts[1::2])]
+    csv_files.run_restore_csv_export(spark, export(offices=offices), output)
+    assert_same_rows(records(open_database(spark, output).offices), as_records("offices", offices))
+
+
 def test_unreadable_lines_are_reported_and_harm_no_others(spark, export, output, tmp_path):
     events = [(1, "", None, "x" * 30_000, "0001-01-01 00:00:00.000001"), (2, None, "", "\n", "9999-12-31 23:59:59")]
     files = str(tmp_path / "csv")
