@@ -7,6 +7,7 @@ id and keeps the donor from being deleted, and deleting the campaign frees the d
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.changes.change import succeeded
 from almoner.changes.judging import accepted, decide, is_kind, missing
 from almoner.changes.replay.timeline import Timeline, flag_in_use, mentions, record_named, settle
 from almoner.database import Database
@@ -37,8 +38,8 @@ def settle_campaigns(db: Database, requests: DataFrame) -> DataFrame:
         lambda: materialize(deposits.select("donor_id", KEY).distinct()),
     )
 
-    def judge(successes: DataFrame) -> DataFrame:
-        timeline = Timeline(KEY, successes)
+    def judge(guess: DataFrame) -> DataFrame:
+        timeline, successes = Timeline(KEY, guess), guess.where(succeeded())
         resolved = materialize(_flag_donors(timeline.resolve(requests, mentioned), successes))
         money = _judge_money(resolved.where(is_kind(*MONEY)))
         booked = stack([accepted(money), successes.where(is_kind("create_campaign"))])
@@ -73,14 +74,24 @@ def _judge_money(requests: DataFrame) -> DataFrame:
 
 def _judge_moves(requests: DataFrame, money: DataFrame) -> DataFrame:
     creates, renumbers = is_kind("create_campaign"), is_kind("renumber_campaign")
+    old_id, new_id = F.col(KEY), F.col("new_campaign_id")
+    present, pinned = F.col("record").isNotNull(), is_true(F.col("pinned") < F.col("request_id"))
     judged = decide(
         lookup(requests, money.groupBy("record").agg(F.min("since").alias("pinned")), "record", "left"),
         bad_value=F.col("bad_value"),
         id_taken=creates & F.col("occupant").isNotNull(),
-        not_found=~creates & F.col("record").isNull(),
-        bad_new_id=renumbers & (F.col("new_campaign_id").isNull() | F.col("occupant").isNotNull()),
-        blocked=renumbers & (F.col("pinned") < F.col("request_id")),
+        not_found=~creates & ~present,
+        bad_new_id=renumbers & (new_id.isNull() | F.col("occupant").isNotNull()),
+        blocked=renumbers & pinned,
         deleted=is_kind("delete_campaign"),
     )
     record = F.when(creates, record_named("new_campaign_id", "request_id")).otherwise(F.col("record"))
-    return judged.withColumns({"record": record, "old_id": F.col(KEY), "new_id": F.col("new_campaign_id")})
+    return judged.withColumns(
+        {
+            "record": record,
+            "old_id": old_id,
+            "new_id": new_id,
+            "emptied_id": F.when(succeeded() | is_kind("delete_campaign"), old_id),
+            "filled_id": F.when(succeeded() | (present & ~pinned & (old_id != new_id)), new_id),
+        }
+    )

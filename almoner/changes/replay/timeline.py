@@ -20,9 +20,20 @@ from almoner.sources.scratch import materialize
 BEFORE_LOG = -(2**63)
 AFTER_LOG = 2**63 - 1
 
-# What a pass decides about a request. A move takes `record` from `old_id` to `new_id`; a creation has
-# no old id, a deletion no new one, and any other request neither.
-VERDICT = ("request_id", "status", "record", "old_id", "new_id")
+# What a pass decides about a request.
+#
+# A successful move takes `record` from `old_id` to `new_id`; a creation has no old id and a deletion no
+# new one. `emptied_id` and `filled_id` are ids that are free or held after the request whichever they were
+# before it: a saved volunteer's id is held whether the save inserted or updated. Such a request ends a
+# chain of dependence, so an id that is freed and taken over and over does not cost a pass each time.
+VERDICT = {
+    "status": "string",
+    "record": "string",
+    "old_id": "long",
+    "new_id": "long",
+    "emptied_id": "long",
+    "filled_id": "long",
+}
 
 
 def record_named(first_id: str, since: str | None = None) -> Column:
@@ -32,19 +43,18 @@ def record_named(first_id: str, since: str | None = None) -> Column:
 
 def settle(requests: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Judge the requests against their own verdicts, starting from none, until the verdicts stay the same."""
-    blank = {"status": "string", "record": "string", "old_id": "long", "new_id": "long"}
-    successes = requests.withColumns({name: F.lit(None).cast(kind) for name, kind in blank.items()}).limit(0)
+    guess = requests.withColumns({name: F.lit(None).cast(kind) for name, kind in VERDICT.items()}).limit(0)
+    affects_others = succeeded() | F.coalesce("emptied_id", "filled_id").isNotNull()
     settled_until = None
     while True:
-        verdicts = materialize(judge(successes))
-        # A refusal has no effect on any other request, so only the successes need to agree.
-        both = stack([successes, verdicts.where(succeeded())]).groupBy(*VERDICT).count()
+        verdicts = materialize(judge(guess))
+        both = stack([guess, verdicts.where(affects_others)]).groupBy("request_id", *VERDICT).count()
         first_change = both.where(F.col("count") == 1).agg(F.min("request_id")).first()[0]
         if first_change is None:
             return verdicts
         if settled_until is not None and first_change <= settled_until:
             raise RuntimeError(f"the verdict on request {first_change} changed after all earlier ones were settled")
-        successes, settled_until = verdicts.where(succeeded()), first_change
+        guess, settled_until = verdicts.where(affects_others), first_change
 
 
 def mentions(db: Database, requests: DataFrame, key: str) -> DataFrame:
@@ -58,28 +68,40 @@ def flag_in_use(deletions: DataFrame, uses: DataFrame, key: str) -> DataFrame:
     """Add ``in_use``: whether the request falls between ``since`` and ``until`` of any use of its key."""
     starts = uses.groupBy(key, F.col("since").alias("request_id")).agg(F.max("until").alias("_until"))
     merged = stack([deletions, lookup(starts, deletions.select(key).distinct(), key, "left_semi")])
-    swept = max_before(merged, [key], ["request_id"], F.col("_until"), "_used_until")
+    swept = max_before(merged, [key], ["request_id"], _used_until=F.col("_until"))
     in_use = is_true(F.col("_used_until") > F.col("request_id"))
     flagged = swept.where(F.col("_until").isNull()).withColumn("in_use", in_use)
     return flagged.drop("_until", "_used_until")
 
 
 class Timeline:
-    """The history of one entity's ids, given the successful verdicts that create, renumber and delete."""
+    """The history of one entity's ids, given the verdicts on the requests that create, renumber and delete."""
 
     def __init__(self, key: str, verdicts: DataFrame):
         self.key = key
-        self.moves = verdicts.where(succeeded()).dropna(how="all", subset=["old_id", "new_id"]).select(*VERDICT)
-        ends = self.moves.unpivot(["request_id", "record"], ["old_id", "new_id"], "side", key).dropna(subset=key)
+        self._moves = verdicts.where(succeeded()).dropna(how="all", subset=["old_id", "new_id"])
+        ends = self._moves.unpivot(["request_id", "record"], ["old_id", "new_id"], "side", key).dropna(subset=key)
         self._handovers = ends.select(key, "request_id", "record", (F.col("side") == "new_id").alias("arrives"))
 
+        arrival = F.when(succeeded() & F.col("new_id").isNotNull(), F.struct("request_id", "record"))
+        marks = verdicts.withColumn("arrival", arrival)
+        marks = marks.unpivot(["request_id", "arrival"], ["emptied_id", "filled_id"], "side", key).dropna(subset=key)
+        is_held = F.col("side") == "filled_id"
+        self._marks = marks.withColumns(
+            {"state": F.struct("request_id", is_held.alias("held")), "arrival": F.when(is_held, F.col("arrival"))}
+        )
+
     def resolve(self, requests: DataFrame, mentioned: DataFrame) -> DataFrame:
         """Add the ``record`` that holds each request's id just before it, and the ``occupant`` of its new id."""
-        handover = F.struct("request_id", F.when(F.col("arrives"), F.col("record")).alias("record"))
-        merged = stack([mentioned, self._handovers.select(self.key, "request_id", handover.alias("handover"))])
-        order = ["request_id", F.asc_nulls_last("column")]
-        swept = max_before(merged, [self.key], order, F.col("handover"), "latest").dropna(subset="column")
-        holder = F.when(F.col("latest").isNull(), F.col("initial")).otherwise(F.col("latest.record"))
+        swept = max_before(
+            stack([mentioned, self._marks]),
+            [self.key],
+            ["request_id", F.asc_nulls_last("column")],
+            source=mentioned,
+            last_state=F.col("state"),
+            last_arrival=F.col("arrival"),
+        ).dropna(subset="column")
+        holder = F.when(F.coalesce("last_state.held", F.lit(True)), F.coalesce("last_arrival.record", "initial"))
         holders = swept.groupBy("request_id").agg(
             F.max(F.when(F.col("column") == self.key, holder)).alias("record"),
             F.max(F.when(F.col("column") != self.key, holder)).alias("occupant"),
@@ -88,7 +110,7 @@ class Timeline:
 
     def with_end(self, rows: DataFrame) -> DataFrame:
         """Add ``until``: the moment after ``since`` at which the row's record is deleted, if it ever is."""
-        deleted = self.moves.where(F.col("new_id").isNull()).groupBy("record").agg(F.min("request_id").alias("until"))
+        deleted = self._moves.where(F.col("new_id").isNull()).groupBy("record").agg(F.min("request_id").alias("until"))
         until = F.when(F.col("until") > F.col("since"), F.col("until")).otherwise(AFTER_LOG)
         return lookup(rows, deleted, "record", "left").withColumn("until", until)
 
@@ -122,7 +144,7 @@ class Timeline:
         return self._handovers.groupBy(self.key).agg(first.alias("first")).select(self.key, "first.*")
 
     def _fates(self) -> DataFrame:
-        return self.moves.groupBy("record").agg(F.max(F.struct("request_id", "new_id")).alias("_fate"))
+        return self._moves.groupBy("record").agg(F.max(F.struct("request_id", "new_id")).alias("_fate"))
 
     def _carry(self, rows: DataFrame) -> DataFrame:
         final_id = F.col("_fate.new_id")

@@ -7,7 +7,8 @@ being deleted, and each shift can leave an event with nobody available for the n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.changes.judging import decide, is_kind
+from almoner.changes.change import succeeded
+from almoner.changes.judging import accepted, decide, is_kind
 from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, flag_in_use, mentions, record_named, settle
 from almoner.database import Database
 from almoner.operators.frames import stack
@@ -43,11 +44,11 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
         lambda: materialize(_pools(asking, holds)),
     )
 
-    def judge(successes: DataFrame) -> DataFrame:
-        timeline = Timeline(KEY, successes)
+    def judge(guess: DataFrame) -> DataFrame:
+        timeline = Timeline(KEY, guess)
         resolved = materialize(timeline.resolve(requests, mentioned)).withColumn("since", F.col("request_id"))
         enrolling, scheduling = resolved.where(is_kind(*ENROLL)), resolved.where(is_kind(*SCHEDULE))
-        scheduled = successes.where(is_kind(*SCHEDULE)).withColumn("since", F.col("request_id"))
+        scheduled = accepted(guess).where(is_kind(*SCHEDULE)).withColumn("since", F.col("request_id"))
         enrolments, shifts = together(
             db.spark,
             lambda: _links(timeline, rosters, enrolling.dropna(subset="campaign"), "campaign"),
@@ -108,7 +109,7 @@ def _staffable(pools: DataFrame, enrolments: DataFrame, shifts: DataFrame) -> Da
     merged = materialize_if_large(stack([counted, pools, pools.drop("event_id")]))
     # A request sorts before the step that it causes itself.
     order = ["request_id", F.asc_nulls_first("step")]
-    swept = sum_before(merged, pool, order, F.col("step"), "so_far", source=merged).where(F.col("step").isNull())
+    swept = sum_before(merged, pool, order, source=merged, so_far=F.col("step")).where(F.col("step").isNull())
     free = swept.groupBy("request_id", "campaign").agg(F.sum("so_far").alias("free"))
     return free.where(F.col("free") > 0).select("request_id").distinct()
 
@@ -131,7 +132,15 @@ def _judge_edits(requests: DataFrame, uses: DataFrame) -> DataFrame:
         deleted=deletes,
     )
     new_id = F.when(saves & absent, F.col(KEY)).otherwise(F.col("new_volunteer_id"))
-    moved = judged.withColumns({"old_id": F.when(~saves, F.col(KEY)), "new_id": new_id})
+    is_real_move = renumbers & (F.col(KEY) != F.col("new_volunteer_id"))
+    moved = judged.withColumns(
+        {
+            "old_id": F.when(~saves, F.col(KEY)),
+            "new_id": new_id,
+            "emptied_id": F.when((is_real_move & ~taken) | (deletes & succeeded()), F.col(KEY)),
+            "filled_id": F.when(saves & succeeded(), F.col(KEY)).when((is_real_move & ~absent) | succeeded(), new_id),
+        }
+    )
     return moved.withColumn("record", F.coalesce("record", record_named("new_id", "request_id")))
 
 

@@ -6,7 +6,7 @@ single carried value from the ranges before it. A ``source`` is a cheaper table
 the hot groups, as in ``lookup``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,27 +18,27 @@ Order = Sequence[Column | str]
 
 
 def sum_before(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str, source: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: Order, source: DataFrame | None = None, **values: Column
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the group; 0 for the first. ``order`` has no ties."""
-    return _accumulate(*split_hot_groups(rows, keys, source), keys, order, value, name, F.sum, _add)
+    """Add the sum of each value over the earlier rows of the group; 0 for the first. ``order`` has no ties."""
+    return _accumulate(*split_hot_groups(rows, keys, source), keys, order, values, F.sum, _add)
 
 
 def max_before(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str, source: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: Order, source: DataFrame | None = None, **values: Column
 ) -> DataFrame:
-    """Add the greatest non-null ``value`` among the earlier rows of the group. ``order`` has no ties.
+    """Add the maximum of each value over the earlier rows of the group. ``order`` has no ties.
 
-    With a struct that starts with the order's columns, that is the latest earlier value.
+    With a struct that starts with the order's columns, that is the latest earlier value that is not null.
     """
-    return _accumulate(*split_hot_groups(rows, keys, source), keys, order, value, name, F.max, F.greatest)
+    return _accumulate(*split_hot_groups(rows, keys, source), keys, order, values, F.max, F.greatest)
 
 
 def position(
     rows: DataFrame, keys: Sequence[str], order: Order, name: str, source: DataFrame | None = None
 ) -> DataFrame:
     """Add the row's place in its group, counting from 0. ``order`` has no ties."""
-    return sum_before(rows, keys, order, F.lit(1), name, source)
+    return sum_before(rows, keys, order, source, **{name: F.lit(1)})
 
 
 def rank(
@@ -57,8 +57,8 @@ def rank(
     edges = ranges.groupBy(*keys, "_range").agg(F.array(F.min(tie), F.max(tie)).alias("edges"))
     edge_ties = F.broadcast(edges.select(F.explode("edges").alias("_tie")))
     at_edges = ranges.join(edge_ties, tie == F.col("_tie"), "left_semi")
-    counted = _with_carried(ranges, ranges, keys, F.lit(1), F.sum, "_earlier")
-    counted = _with_carried(counted, at_edges, [*keys, by], F.lit(-1), F.sum, "_tied")
+    counted = _with_carried(ranges, ranges, keys, {"_earlier": F.lit(1)}, F.sum)
+    counted = _with_carried(counted, at_edges, [*keys, by], {"_tied": F.lit(-1)}, F.sum)
     within_range = F.rank().over(Window.partitionBy(*keys, "_range").orderBy(order))
     spliced = counted.withColumn(name, _add(F.col("_earlier"), F.col("_tied")) + within_range)
     return ranked.unionByName(spliced.select(ranked.columns))
@@ -91,18 +91,20 @@ def _accumulate(
     hot: DataFrame | None,
     keys: Sequence[str],
     order: Order,
-    value: Column,
-    name: str,
+    values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    result = ordinary.withColumn(name, merge(F.lit(None), aggregate(value).over(_earlier_rows(keys, order))))
+    def accumulated(group: Sequence[str], carried: Callable[[str], Column]) -> dict[str, Column]:
+        earlier = _earlier_rows(group, order)
+        return {name: merge(carried(name), aggregate(value).over(earlier)) for name, value in values.items()}
+
+    result = ordinary.withColumns(accumulated(keys, lambda name: F.lit(None)))
     if hot is None:
         return result
     ranges = _cut_into_ranges(hot, keys, order)
-    spliced = merge(F.col("_carried"), aggregate(value).over(_earlier_rows([*keys, "_range"], order)))
-    carrying = _with_carried(ranges, ranges, keys, value, aggregate, "_carried")
-    return result.unionByName(carrying.withColumn(name, spliced).select(result.columns))
+    carrying = _with_carried(ranges, ranges, keys, values, aggregate)
+    return result.unionByName(carrying.withColumns(accumulated([*keys, "_range"], F.col)).drop("_range"))
 
 
 def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -114,17 +116,16 @@ def _with_carried(
     rows: DataFrame,
     ranges: DataFrame,
     keys: Sequence[str],
-    value: Column,
+    values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
-    name: str,
 ) -> DataFrame:
-    """Add the aggregate over what the row's group has in earlier ``ranges``, null if it has nothing there."""
-    piece = F.struct(*keys, "_range").alias("_piece")
-    subtotals = ranges.groupBy(*keys, "_range").agg(aggregate(value).alias("_subtotal"))
-    from_earlier_ranges = aggregate(F.col("_subtotal")).over(_earlier_rows(keys, ["_range"]))
+    """Add each value's aggregate over what the row's group has in earlier ``ranges``, null if it has nothing there."""
+    piece, earlier = F.struct(*keys, "_range").alias("_piece"), _earlier_rows(keys, ["_range"])
+    subtotals = ranges.groupBy(*keys, "_range").agg(*(aggregate(value).alias(name) for name, value in values.items()))
+    carried = subtotals.select(piece, *(aggregate(F.col(name)).over(earlier).alias(name) for name in values))
     # Only a range's first group can have begun in an earlier range: at most one row per partition.
-    carried = subtotals.select(piece, from_earlier_ranges.alias(name)).dropna(subset=name)
-    return rows.select("*", piece).join(F.broadcast(carried), "_piece", "left").drop("_piece")
+    carried = F.broadcast(carried.dropna(how="all", subset=list(values)))
+    return rows.select("*", piece).join(carried, "_piece", "left").drop("_piece")
 
 
 def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:

@@ -73,7 +73,7 @@ def _running_at_once(managed: DataFrame) -> DataFrame:
             F.count_if(F.col("edge") == "end_date").alias("ending"),
         )
     )
-    swept = sum_before(moments, ["employee_id"], ["moment"], F.col("starting") - F.col("ending"), "still_open")
+    swept = sum_before(moments, ["employee_id"], ["moment"], still_open=F.col("starting") - F.col("ending"))
     return swept.select("employee_id", (F.col("still_open") + F.col("starting")).alias("running"))
 
 

@@ -20,7 +20,7 @@ def donor_moves(db: Database) -> DataFrame:
     """How often a gift to the ``source`` campaign was followed by the same donor's gift to ``target``."""
     given = db.only_stored(gifts(db), "campaign_id", "donor_id").drop("amount", "payment_method")
     order = ["deposit_date", "deposit_id"]
-    sequenced = max_before(given, ["donor_id"], order, F.struct(*order, "campaign_id"), "previous", source=db.funds)
+    sequenced = max_before(given, ["donor_id"], order, source=db.funds, previous=F.struct(*order, "campaign_id"))
     steps = sequenced.select(F.col("previous.campaign_id").alias("source"), F.col("campaign_id").alias("target"))
     return steps.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("weight"))
 

@@ -65,7 +65,7 @@ def donor_rfm_scores(db: Database) -> DataFrame:
     values = donors.groupingSets([[measure] for measure in measures], *measures).agg(
         F.grouping_id().alias("measure"), F.count("*").alias("donors")
     )
-    ranked = materialize(sum_before(values, ["measure"], measures, F.col("donors"), "below"))
+    ranked = materialize(sum_before(values, ["measure"], measures, below=F.col("donors")))
     score = 1 + F.call_function("div", TOP_SCORE * F.col("below"), F.lit(donors.count())).cast("int")
 
     scored = donors

@@ -7,11 +7,6 @@ from almoner import build_session, open_database
 from tests.messy import messy_tables
 from tests.support import AS_IF_LARGE, settings, write_export
 
-TURKISH_LOCALE = "-Duser.language=tr -Duser.country=TR"
-
-# The jobs here are so short that the JVM's optimising compiler costs more time than it saves.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +15,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{TURKISH_LOCALE} {QUICK_START}",
+            "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.shuffle.partitions": "8",

@@ -75,7 +75,7 @@ def test_fan_out_spreads_a_key_that_is_hot_on_both_sides(a_third_on_one_key):
 
 
 def test_running_totals_spread_a_hot_group(a_third_on_one_key):
-    totals = sum_before(a_third_on_one_key, ["key"], ["id"], F.lit(1), "before")
+    totals = sum_before(a_third_on_one_key, ["key"], ["id"], before=F.lit(1))
     assert largest_share(totals.where("before >= 0")) < 0.17
 
 
@@ -86,7 +86,7 @@ def test_sum_and_max_of_earlier_rows(spark, any_size, skewed_rows):
         for number, key, _ in skewed_rows
     }
     for operator, combine in ((sum_before, sum), (max_before, lambda values: max(values, default=None))):
-        result = operator(rows, ["key"], [F.desc("id")], F.col("value"), "result")
+        result = operator(rows, ["key"], [F.desc("id")], result=F.col("value"))
         assert tuples(result, "id", "result") == [(number, combine(values)) for number, values in earlier.items()]
 
 

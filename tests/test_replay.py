@@ -1,7 +1,10 @@
 """The replay gives exactly what applying the requests one at a time gives."""
 
+from unittest.mock import patch
+
 from almoner import Warehouse, read_requests
 from almoner.changes.replay.job import replay_next_batch, run_replay_request_log
+from almoner.changes.replay.timeline import Timeline
 from almoner.session import concurrently
 from tests.one_by_one import OneByOne
 from tests.support import assert_same_rows, records, request_log, statuses
@@ -68,6 +71,20 @@ def test_each_write_sees_the_earlier_ones_across_a_restart(spark, export, output
     assert Warehouse(spark, output).version == finished
 
 
-def test_a_messy_log_on_messy_tables(spark, messy, messy_rows, output):
-    outcomes = run_replay_request_log(spark, messy, output)
-    assert_same_database(spark, output, outcomes, messy_rows)
+def test_a_messy_log_in_which_one_id_changes_hands_all_the_time(spark, export, messy_rows, output):
+    churn = []
+    for spare in range(1000, 1200, 2):
+        churn += [
+            ("save_volunteer", {"volunteer_id": 999, "name": str(spare)}),
+            ("renumber_volunteer", {"volunteer_id": 999, "new_volunteer_id": spare}),
+            ("save_volunteer", {"volunteer_id": spare + 1}),
+            ("renumber_volunteer", {"volunteer_id": spare + 1, "new_volunteer_id": 999}),
+            ("renumber_volunteer", {"volunteer_id": 999, "new_volunteer_id": spare + 1000}),
+        ]
+    interleaved = [{**request, "request_id": 3 * request["request_id"]} for request in request_log(*churn)]
+    tables = {**messy_rows, "requests": messy_rows["requests"] + interleaved}
+
+    with patch.object(Timeline, "resolve", autospec=True, side_effect=Timeline.resolve) as passes:
+        outcomes = run_replay_request_log(spark, export(**tables), output)
+    assert_same_database(spark, output, outcomes, tables)
+    assert passes.call_count < 20
