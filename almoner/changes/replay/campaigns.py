@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.changes.change import succeeded
 from almoner.changes.judging import accepted, decide, is_kind, missing
-from almoner.changes.replay.timeline import Timeline, flag_in_use, mentions, record_named, settle
+from almoner.changes.replay.timeline import Timeline, flag_within, mentions, record_named, settle
 from almoner.database import Database
 from almoner.functions.logic import is_true
 from almoner.operators.frames import stack
@@ -47,7 +47,7 @@ def settle_campaigns(db: Database, requests: DataFrame) -> DataFrame:
         moves = _judge_moves(resolved.where(is_kind(*MOVES)), stack([booked, timeline.spans(pinned)]))
         uses = stack([timeline.with_end(booked), timeline.spans(given)])
         donors = decide(
-            flag_in_use(resolved.where(is_kind("delete_donor")), uses, "donor_id"),
+            flag_within(resolved.where(is_kind("delete_donor")), uses, "donor_id", "in_use"),
             not_found=F.col("no_donor"),
             referenced=F.col("in_use"),
             otherwise="deleted",

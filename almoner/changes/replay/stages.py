@@ -11,7 +11,7 @@ from almoner.changes.deletions import judge_deletions
 from almoner.changes.judging import accepted, decide, flag_repeats, is_kind, missing, typed_requests
 from almoner.changes.replay import campaigns, volunteers
 from almoner.changes.replay.outcome import resulting_tables
-from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, flag_in_use, mentions
+from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, flag_within, mentions
 from almoner.database import Database
 from almoner.functions.logic import is_true
 from almoner.model.requests import FIELDS_BY_KIND, READ_KINDS
@@ -162,7 +162,7 @@ class _Batch:
         scheduled = accepted(on_volunteers).where(is_kind(*volunteers.SCHEDULE)).select("event_id", "since")
         uses = stack([holds, stack([stored, scheduled]).withColumn("until", F.lit(AFTER_LOG))])
         deletions = self._flag_no_event(self.of_kind("delete_event"), new_events)
-        asked = flag_in_use(deletions, uses, "event_id")
+        asked = flag_within(deletions, uses, "event_id", "in_use")
         return decide(
             flag_repeats(asked, ["event_id", "no_event", "in_use"]),
             not_found=F.col("no_event") | (~F.col("in_use") & F.col("repeated")),

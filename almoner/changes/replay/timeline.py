@@ -15,7 +15,7 @@ from almoner.functions.logic import is_true
 from almoner.operators.frames import stack
 from almoner.operators.ordering import max_before
 from almoner.operators.skew import lookup
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 
 BEFORE_LOG = -(2**63)
 AFTER_LOG = 2**63 - 1
@@ -64,14 +64,13 @@ def mentions(db: Database, requests: DataFrame, key: str) -> DataFrame:
     return materialize(db.flag_stored(named, key).select("request_id", "column", key, initial))
 
 
-def flag_in_use(deletions: DataFrame, uses: DataFrame, key: str) -> DataFrame:
-    """Add ``in_use``: whether the request falls between ``since`` and ``until`` of any use of its key."""
-    starts = uses.groupBy(key, F.col("since").alias("request_id")).agg(F.max("until").alias("_until"))
-    merged = stack([deletions, lookup(starts, deletions.select(key).distinct(), key, "left_semi")])
-    swept = max_before(merged, [key], ["request_id"], _used_until=F.col("_until"))
-    in_use = is_true(F.col("_used_until") > F.col("request_id"))
-    flagged = swept.where(F.col("_until").isNull()).withColumn("in_use", in_use)
-    return flagged.drop("_until", "_used_until")
+def flag_within(requests: DataFrame, spells: DataFrame, key: str, name: str) -> DataFrame:
+    """Add whether the request falls between ``since`` and ``until`` of any spell with its key."""
+    starts = spells.groupBy(key, F.col("since").alias("request_id")).agg(F.max("until").alias("_until"))
+    merged = materialize_if_large(stack([requests, starts.dropna(subset=key)]))
+    swept = max_before(merged, [key], ["request_id"], source=merged, _reached=F.col("_until"))
+    flagged = swept.where(F.col("_until").isNull()).withColumn(name, is_true(F.col("_reached") > F.col("request_id")))
+    return flagged.drop("_until", "_reached")
 
 
 class Timeline:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from almoner.changes.change import succeeded
 from almoner.changes.judging import accepted, decide, is_kind
-from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, flag_in_use, mentions, record_named, settle
+from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, flag_within, mentions, record_named, settle
 from almoner.database import Database
-from almoner.operators.frames import stack
-from almoner.operators.ordering import sum_before
-from almoner.operators.skew import fan_out, flag_matches, lookup
+from almoner.operators.frames import repeat_rows, stack
+from almoner.operators.ordering import position
+from almoner.operators.skew import lookup
 from almoner.plans.facts import restricted_to
 from almoner.session import together
-from almoner.sources.scratch import materialize, materialize_if_large
+from almoner.sources.scratch import materialize
 
 KEY = "volunteer_id"
 REGISTER = ("register_volunteer", "setup_register")
@@ -35,13 +35,13 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
     """
     known = ["bad_value", "no_parent", "no_event", "new_volunteer_id", "event_id", "campaign", "campaign_id", "until"]
     requests = materialize(requests.select("request_id", "kind", KEY, *known))
-    asking = requests.where(is_kind(*SCHEDULE)).select("request_id", "event_id")
-    mentioned, rosters, stored_shifts, pools = together(
+    asking = requests.where(is_kind(*SCHEDULE))
+    mentioned, rosters, stored_shifts, holds = together(
         db.spark,
         lambda: mentions(db, requests, KEY),
         lambda: materialize(db.flag_stored(rosters, KEY)),
         lambda: materialize(db.flag_stored(db.scheduled_for.distinct(), KEY)),
-        lambda: materialize(_pools(asking, holds)),
+        lambda: materialize(restricted_to(holds, "event_id", asking)),
     )
 
     def judge(guess: DataFrame) -> DataFrame:
@@ -58,20 +58,13 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
             [
                 _judge_edits(resolved.where(is_kind(*REGISTER, *EDITS)), stack([enrolments, shifts])),
                 _judge_enrolments(enrolling, enrolments),
-                _judge_shifts(scheduling, shifts, _staffable(pools, enrolments, shifts)),
+                _judge_shifts(scheduling, shifts, _free_spells(holds, enrolments, shifts)),
             ]
         )
 
     return settle(requests, judge)
 
 
-def _pools(asking: DataFrame, holds: DataFrame) -> DataFrame:
-    """The campaigns that hold the event of each scheduling request at its moment."""
-    held = fan_out(asking, restricted_to(holds, "event_id", asking).dropna(subset="campaign"), "event_id")
-    current = held.where(F.col("request_id").between(F.col("since"), F.col("until")))
-    return current.select("request_id", "event_id", "campaign").distinct()
-
-
 def _links(timeline: Timeline, stored: DataFrame, added: DataFrame, other: str) -> DataFrame:
     """Each pair of a volunteer's record and ``other``, from the first moment at which it exists."""
     is_stored = F.col(f"{KEY}_stored")
@@ -90,28 +83,22 @@ def _links(timeline: Timeline, stored: DataFrame, added: DataFrame, other: str)
     )
 
 
-def _staffable(pools: DataFrame, enrolments: DataFrame, shifts: DataFrame) -> DataFrame:
-    """The scheduling requests whose event has a campaign with more volunteers than work at the event.
+def _free_spells(holds: DataFrame, enrolments: DataFrame, shifts: DataFrame) -> DataFrame:
+    """For each event, spells from ``since`` to ``until`` that together cover the time it has somebody available.
 
-    Both numbers are running counts: one per campaign, marked by a null event, and one per campaign and event.
+    A volunteer is free from enrolling up to and including the request that schedules them. Of a large
+    campaign only the earliest volunteers are needed: with one more than ever work at the event, one stays free.
     """
-    pool = ["campaign", "event_id"]
-    working = lookup(shifts.select("event_id", "record", "since"), pools.select(pool).distinct(), "event_id")
-    enrolled = enrolments.select("campaign", "record", F.col("since").alias("enrolled"))
-    both = lookup(working, enrolled, ["campaign", "record"])
-    steps = stack(
-        [
-            restricted_to(enrolments, "campaign", pools).select("campaign", "since", F.lit(1).alias("step")),
-            both.select(*pool, F.greatest("since", "enrolled").alias("since"), F.lit(-1).alias("step")),
-        ]
+    rosters = enrolments.groupBy("campaign").agg(F.count("*").alias("roster"))
+    staff = shifts.groupBy("event_id").agg(F.count("*").alias("staff"))
+    sized = lookup(lookup(holds, rosters, "campaign"), staff, "event_id", "left", holds).fillna(0, "staff")
+    lines = repeat_rows(sized.withColumn("needed", F.least("roster", F.col("staff") + 1)), "needed", "line")
+
+    in_order = position(enrolments, ["campaign"], ["since", "record"], "line", enrolments)
+    named = lookup(lines, in_order.drop("until").withColumnRenamed("since", "enrolled"), ["campaign", "line"])
+    return _with_first_link(named, shifts, "event_id").select(
+        "event_id", F.greatest("since", "enrolled").alias("since"), F.least("until", F.col("linked") + 1).alias("until")
     )
-    counted = steps.groupBy(*pool, F.col("since").alias("request_id")).agg(F.sum("step").alias("step"))
-    merged = materialize_if_large(stack([counted, pools, pools.drop("event_id")]))
-    # A request sorts before the step that it causes itself.
-    order = ["request_id", F.asc_nulls_first("step")]
-    swept = sum_before(merged, pool, order, source=merged, so_far=F.col("step")).where(F.col("step").isNull())
-    free = swept.groupBy("request_id", "campaign").agg(F.sum("so_far").alias("free"))
-    return free.where(F.col("free") > 0).select("request_id").distinct()
 
 
 def _judge_edits(requests: DataFrame, uses: DataFrame) -> DataFrame:
@@ -119,7 +106,7 @@ def _judge_edits(requests: DataFrame, uses: DataFrame) -> DataFrame:
     deletes, renumbers = is_kind("delete_volunteer"), is_kind("renumber_volunteer")
     absent, taken = F.col("record").isNull(), F.col("occupant").isNotNull()
     judged = decide(
-        stack([flag_in_use(requests.where(deletes), uses, "record"), requests.where(~deletes)]),
+        stack([flag_within(requests.where(deletes), uses, "record", "in_use"), requests.where(~deletes)]),
         bad_value=F.col("bad_value"),
         no_parent=F.col("no_parent"),
         id_taken=registers & taken,
@@ -154,9 +141,9 @@ def _judge_enrolments(requests: DataFrame, enrolments: DataFrame) -> DataFrame:
     )
 
 
-def _judge_shifts(requests: DataFrame, shifts: DataFrame, staffable: DataFrame) -> DataFrame:
+def _judge_shifts(requests: DataFrame, shifts: DataFrame, free_spells: DataFrame) -> DataFrame:
     return decide(
-        flag_matches(_with_first_link(requests, shifts, "event_id"), staffable, "request_id", "staffable"),
+        flag_within(_with_first_link(requests, shifts, "event_id"), free_spells, "event_id", "staffable"),
         no_parent=F.col("no_parent"),
         unknown_event=F.col("no_event"),
         nobody_available=~F.col("staffable"),

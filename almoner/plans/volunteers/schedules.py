@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.database import Database
 from almoner.functions.times import SECONDS_PER_HOUR, elapsed, instant
+from almoner.operators.frames import stack
 from almoner.operators.graph import connected_components
 from almoner.operators.skew import fan_out, lookup, with_group_values
 from almoner.plans.facts import restricted_to
@@ -27,17 +28,21 @@ def available_volunteers(db: Database, event_ids: DataFrame | None = None) -> Da
 
 
 def events_with_available_volunteers(db: Database, event_ids: DataFrame | None = None) -> DataFrame:
-    """The ids of the events that have anybody available, found by counting rather than by listing them.
+    """The ids of the events that have anybody available, without listing everybody who is.
 
-    An event has somebody if one of its campaigns has more volunteers than are scheduled for it.
+    A campaign with more volunteers than work at the event must have one free. Only smaller rosters are
+    gone through by name, so neither a huge campaign nor a huge event multiplies the rows.
     """
     held = materialize_if_large(restricted_to(db.pairs("holds"), "event_id", event_ids))
     enrolled = materialize_if_large(db.pairs("participates_in", "volunteer_id"))
-    scheduled = fan_out(held, db.pairs("scheduled_for"), "event_id")
-    busy = lookup(scheduled, enrolled, ["campaign_id", "volunteer_id"]).groupBy("campaign_id", "event_id").count()
-    sized = lookup(held, enrolled.groupBy("campaign_id").agg(F.count("*").alias("enrolled")), "campaign_id")
-    compared = sized.join(busy, ["campaign_id", "event_id"], "left")
-    return compared.where(F.col("enrolled") > F.coalesce("count", F.lit(0))).select("event_id").distinct()
+    scheduled = materialize_if_large(db.pairs("scheduled_for"))
+    sized = lookup(held, enrolled.groupBy("campaign_id").agg(F.count("*").alias("roster")), "campaign_id")
+    sized = lookup(sized, scheduled.groupBy("event_id").agg(F.count("*").alias("staff")), "event_id", "left", held)
+    compared = materialize(sized.withColumn("has_spare", F.col("roster") > F.coalesce("staff", F.lit(0))))
+
+    named = fan_out(compared.where(~F.col("has_spare")), enrolled, "campaign_id")
+    free = lookup(named, scheduled, ["event_id", "volunteer_id"], "left_anti")
+    return stack([compared.where("has_spare"), free]).select("event_id").distinct()
 
 
 def volunteer_schedule_clashes(db: Database, event_hours: int = 4) -> DataFrame:
