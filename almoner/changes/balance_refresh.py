@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.changes.change import Change, not_among, quarantined
+from almoner.changes.change import Change, decided_ids, not_among, quarantined
 from almoner.changes.entries import judge_donations, judge_for_campaign
 from almoner.changes.judging import accepted, decide, missing, typed_requests
 from almoner.database import Database
@@ -11,7 +11,7 @@ from almoner.functions.money import difference, or_zero, total
 from almoner.operators.frames import stack
 from almoner.plans.facts import cash_movements, flows_by
 from almoner.sources.scratch import materialize, scratch_scope
-from almoner.sources.warehouse import Update, Upsert, open_database, open_output, read_requests
+from almoner.sources.warehouse import Update, Upsert, open_output, read_requests
 
 BALANCES = "campaign_balances"
 MERGED = "campaign_balance_requests"
@@ -29,6 +29,7 @@ def opening_balances(db: Database) -> DataFrame:
 
 def merge_into_balances(db: Database, requests: DataFrame, balances: DataFrame) -> Change:
     """Add donations and expenses to the balances and remove deleted campaigns. Only changed rows are written."""
+    db = db.with_tables({"campaigns": balances.select("campaign_id")})
     deletions = db.flag_stored(typed_requests(requests, "delete_campaign"), "campaign_id")
     judged = [
         judge_donations(db, requests),
@@ -56,16 +57,19 @@ def merge_into_balances(db: Database, requests: DataFrame, balances: DataFrame)
 def run_refresh_fund_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new donations, expenses and campaign deletions into a stored balance table.
 
-    The table opens from the export and has its own record of merged requests. It thus counts each
-    request once whether or not other jobs have applied it to the deposits and expenses themselves.
+    The table opens from the tables as they are at the first run, and covers the campaigns stored then. It
+    keeps its own record of merged requests, so it counts each once whether or not another job applies it
+    to the deposits and expenses themselves.
     """
-    warehouse = open_output(spark, data_dir, output_dir)
-    db, requests = open_database(spark, warehouse.version.export), read_requests(spark, data_dir)
+    warehouse, requests = open_output(spark, data_dir, output_dir), read_requests(spark, data_dir)
+    db = warehouse.database
     if BALANCES not in warehouse:
-        warehouse.publish(Update(replace={BALANCES: opening_balances(db)}))
+        in_opening = decided_ids(warehouse)
+        already_merged = {} if in_opening is None else {MERGED: in_opening}
+        warehouse.publish(Update(replace={BALANCES: opening_balances(db), **already_merged}))
     with scratch_scope(spark):
         fresh = not_among(requests, warehouse.table(MERGED)) if MERGED in warehouse else requests
         change = merge_into_balances(db, fresh, warehouse.table(BALANCES))
-        records = {MERGED: change.outcomes, REFUSED: quarantined(requests, change)}
+        records = {MERGED: change.outcomes.select("request_id"), REFUSED: quarantined(requests, change)}
         warehouse.publish(Update(upsert=change.update.upsert, append=records))
     return warehouse.table(BALANCES)

@@ -57,12 +57,16 @@ def not_among(requests: DataFrame, decided: DataFrame) -> DataFrame:
     return lookup(requests, nearby, "request_id", "left_anti")
 
 
+def decided_ids(warehouse: Warehouse) -> DataFrame | None:
+    """The ids of the requests that any job has accepted or refused in this warehouse, if any job has run."""
+    ledgers = [name for name in warehouse.version.tables if name.endswith(OUTCOMES_SUFFIX)]
+    return stack(warehouse.table(name).select("request_id") for name in ledgers) if ledgers else None
+
+
 def undecided(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """The requests that no job has accepted or refused in this warehouse yet."""
-    ledgers = [name for name in warehouse.version.tables if name.endswith(OUTCOMES_SUFFIX)]
-    if not ledgers:
-        return requests
-    return not_among(requests, stack(warehouse.table(name).select("request_id") for name in ledgers))
+    decided = decided_ids(warehouse)
+    return requests if decided is None else not_among(requests, decided)
 
 
 def earlier_outcomes(warehouse: Warehouse, job: str) -> DataFrame | None:

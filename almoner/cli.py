@@ -6,6 +6,8 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
+
 from almoner.changes.change import RefusedInput
 from almoner.jobs import find_jobs
 from almoner.session import build_session
@@ -40,8 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_dir, rows_shown = options.pop("job"), options.pop("result_dir"), options.pop("show")
     try:
         result = job(build_session(), **options)
-    except RefusedInput as refusal:
-        raise SystemExit(f"almoner: {refusal}") from refusal
+    except (RefusedInput, FileNotFoundError, AnalysisException) as problem:
+        raise SystemExit(f"almoner: {problem}") from problem
     if result is None:
         return
     if result_dir:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from almoner.operators.skew import lookup, repeated_lookups
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,4 +70,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     stronger_end = F.when(priority("source") < priority("target"), F.col("source")).otherwise(F.col("target"))
     offers = edges.select(F.explode(F.array("source", "target")).alias("node"), stronger_end.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
+    chosen = materialize_if_large(offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("via")))
+    # Following each choice one link further, to the chosen node's own choice, nearly halves the steps.
+    return lookup(chosen, chosen.toDF("via", "leader"), "via").select("node", "leader")

@@ -101,6 +101,9 @@ def lookup(
 @contextmanager
 def repeated_lookups(rows: DataFrame, on: Keys) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A left lookup of the same rows in one table after another, for which the rows are shuffled only once."""
+    if has_small_input(rows):
+        yield lambda table: rows.join(table, _names(on), "left")
+        return
     slices, cell = _slices(on, hot_keys(rows, on)), [*_names(on), "_salt"]
     salted = rows.withColumn("_salt", _own_slice(rows, slices))
     placed = salted.repartition(shuffle_partitions(rows.sparkSession), *cell).sortWithinPartitions(*cell).persist()

@@ -100,7 +100,7 @@ def run_restore_csv(spark: SparkSession, data_dir: str, output_dir: str) -> Data
 def run_restore_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse a recovery: export the database as CSV, restore it from those files, and show the restored events."""
     warehouse = open_output(spark, data_dir, output_dir)
-    csv_dir = f"{warehouse.folder}/csv/{uuid4().hex}"
+    csv_dir = str(warehouse.own_folder(f"csv/{uuid4().hex}"))
     export_csv(Warehouse(spark, data_dir), csv_dir)
     restore_csv(csv_dir, warehouse)
     return warehouse.table("org_events")

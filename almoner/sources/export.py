@@ -35,6 +35,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the files that are in it now and those added later."""
+    if not has_table(spark, folder, name):
+        raise FileNotFoundError(f"{folder} has no {name}.parquet to follow")
     reader = spark.readStream.schema(DECLARED[name].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -124,15 +124,21 @@ class Warehouse:
         """Any table. One that was never published reads as empty, with the columns of ``like``."""
         if like is not None and name not in self:
             return empty(self.spark, like.schema)
+        if name not in self and name not in export.DECLARED:
+            published = ", ".join(sorted(self.version.tables)) or "none"
+            raise LookupError(f"{self.folder} has no table {name!r}; those published there are: {published}")
         return self._table(self.version, name)
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """A relationship as it came with the export, before any job changed it."""
+        return self._exported(self.version, name)
+
     def write(self, name: str, rows: DataFrame, folder_per: str | None = None) -> Written:
         """Write rows to a new folder. Readers see nothing of it until it is published.
 
         With ``folder_per``, each value of that column gets a folder and the column itself is not stored.
         """
-        self._refuse_export_folder()
-        folder = f"{self.folder}/tables/{name}/{self.version.number + 1}-{uuid4().hex[:12]}"
+        folder = str(self.own_folder(f"tables/{name}/{self.version.number + 1}-{uuid4().hex[:12]}"))
         if folder_per is None:
             rows.write.parquet(folder)
             return Written(rows.schema.jsonValue(), [folder])
@@ -147,7 +153,6 @@ class Warehouse:
 
     def publish(self, update: Update) -> None:
         """Write all parts of the update, then make them visible in one step."""
-        self._refuse_export_folder()
         changed = concurrently(
             self.spark, lambda name: self._updated(name, update), {*update.append, *update.replace, *update.upsert}
         )
@@ -159,7 +164,8 @@ class Warehouse:
             {**current.issued_ids, **update.issued_ids},
             {**current.progress, **update.progress},
         )
-        (self.folder / f"_versions/{version.number:012d}.json").create_text(json.dumps(asdict(version), sort_keys=True))
+        version_file = self.own_folder("_versions") / f"{version.number:012d}.json"
+        version_file.create_text(json.dumps(asdict(version), sort_keys=True))
         self.version = version
 
     def compact(self) -> None:
@@ -172,9 +178,11 @@ class Warehouse:
         scattered = [name for name, table in tables.items() if len(table.folders) > 1 and not table.folder_per]
         self.publish(Update(replace=concurrently(self.spark, rewritten, scattered)))
 
-    def _refuse_export_folder(self) -> None:
+    def own_folder(self, path: str) -> Location:
+        """A place inside the warehouse to write to. All writing goes through here, so an export is never touched."""
         if str(self.folder) == self.version.export:
             raise ValueError(f"{self.folder} is read as an export, not a warehouse; write to another folder")
+        return self.folder / path
 
     def _table(self, version: Version, name: str) -> DataFrame:
         if name == LINKS.name and version.tables.keys() & RELATIONSHIP_NAMES:

@@ -31,9 +31,13 @@ def follow(
         with scratch_scope(warehouse.spark):
             warehouse.publish(replace(update_for(batch), progress={name: number}))
 
+    checkpoint = warehouse.own_folder(f"streams/{name}")
+    if name in warehouse.version.progress and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint} is gone, so the stream cannot tell which files it has taken")
+
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.folder}/streams/{name}")
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**({"processingTime": poll_every} if poll_every else {"availableNow": True}))
         .foreachBatch(publish)
         .start()

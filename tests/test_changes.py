@@ -133,6 +133,16 @@ def test_merges_ignore_how_the_log_is_split(spark, export, messy, messy_rows, ou
     assert_same_rows(records(job(spark, folder, output)), records(job(spark, messy)))
 
 
+@pytest.mark.parametrize("refresh_first", [True, False])
+def test_a_donation_counts_once_in_the_balances_whichever_job_sees_it_first(spark, export, output, refresh_first):
+    folder = export(campaigns=[(1,)], requests=request_log(("add_donation", {"campaign_id": 1, "amount": "5"})))
+    if refresh_first:
+        run_refresh_fund_balance(spark, folder, output)
+    entries.run_add_donations(spark, folder, output)
+    assert tuples(run_refresh_fund_balance(spark, folder, output), "campaign_id", "inflow") == [(1, 5)]
+    assert tuples(open_database(spark, output).funds, "amount") == [(5,)]
+
+
 def test_a_strict_job_publishes_nothing_if_it_would_refuse_a_request(spark, export, output):
     folder = export(requests=request_log(("add_donation", {"amount": "5"}), ("add_donation", {"donor_id": 1})))
     with pytest.raises(RefusedInput, match="request 2 .* unknown_donor"):

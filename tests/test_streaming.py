@@ -104,3 +104,8 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output):
     assert alerts.run_stream_giving_bursts(spark, str(folder), output).count() == 0
     add_file(folder, "funds", [(number, None, 1, 5, "2025-03-01") for number in range(3)])
     assert alerts.run_stream_giving_bursts(spark, str(folder), output).count() == 1
+
+
+def test_a_stream_refuses_a_folder_without_its_table(spark, tmp_path, output):
+    with pytest.raises(FileNotFoundError, match="funds.parquet"):
+        alerts.run_stream_giving_bursts(spark, str(tmp_path / "mistyped"), output)

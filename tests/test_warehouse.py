@@ -11,6 +11,7 @@ from almoner.plans.donors.statements import run_donor_annual_statements
 from almoner.sources import warehouse as warehouses
 from almoner.sources.scratch import materialize, scratch_scope, shared_folder
 from almoner.sources.warehouse import Update, Upsert
+from almoner.streaming.alerts import run_stream_giving_bursts
 from tests.support import add_file, tuples
 
 
@@ -57,6 +58,8 @@ def test_nothing_is_ever_written_into_an_export(spark, export):
         warehouses.run_compact_warehouse(spark, folder)
     with pytest.raises(ValueError, match="export"):
         run_donor_annual_statements(spark, folder, output_dir=folder)
+    with pytest.raises(ValueError, match="export"):
+        run_stream_giving_bursts(spark, folder, output_dir=folder)
     assert set(Path(folder).rglob("*")) == before
 
 
@@ -91,6 +94,11 @@ def test_reissuing_a_year_replaces_only_that_year(spark, export, output):
     assert {Path(file).parent.name for file in set(first.inputFiles()) & set(second.inputFiles())} == {"year=2024"}
 
 
+def test_an_unknown_table_is_named_in_the_error(warehouse):
+    with pytest.raises(LookupError, match="no table 'menbers'"):
+        warehouse.table("menbers")
+
+
 def test_relationships_may_come_as_tables_of_their_own(spark, tmp_path):
     add_file(tmp_path, "holds", [(1, 2)])
     assert tuples(open_database(spark, str(tmp_path)).holds) == [(1, 2)]
