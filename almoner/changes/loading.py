@@ -16,12 +16,12 @@ from almoner.changes.counters import COUNTED, after_enrolments, assign_volunteer
 from almoner.changes.judging import dangling
 from almoner.database import Database
 from almoner.functions.logic import first_that_applies
-from almoner.model.tables import ID, LINKS, RELATIONSHIP_NAMES, TABLES, Table
+from almoner.model.tables import ENTITY_BY_KEY, ID, LINKS, RELATIONSHIP_NAMES, TABLES, Table
 from almoner.operators.frames import conform, stack
 from almoner.operators.ordering import serial_numbers
 from almoner.operators.skew import flag_matches, lookup
 from almoner.quality.rules import row_rules
-from almoner.session import concurrently
+from almoner.session import concurrently, together
 from almoner.sources import export
 from almoner.sources.files import Location
 from almoner.sources.scratch import materialize, scratch_scope
@@ -146,15 +146,20 @@ def run_load_database(
 ) -> DataFrame:
     """Load a whole export as clean tables, and quarantine the rows that break a declared rule.
 
-    A warehouse is loaded once. A rerun finds the summary of that load and changes nothing.
+    The ids of quarantined rows stay reserved, so that they can be repaired and appended later. A warehouse
+    is loaded once: a rerun finds the summary of that load and changes nothing.
     """
     warehouse = open_output(spark, data_dir, output_dir)
     if SUMMARY not in warehouse:
         raw = warehouse.database
         with scratch_scope(spark):
-            update = bulk_load(warehouse, Database.of(spark), {name: raw[name] for name in raw.names})
+            update, last_ids = together(
+                spark,
+                lambda: bulk_load(warehouse, Database.of(spark), {name: raw[name] for name in raw.names}),
+                lambda: raw.last_ids(*ENTITY_BY_KEY),
+            )
             emptied = {name: Written(TABLES[name].schema.jsonValue()) for name in raw.names}
-            _publish(warehouse, replace(update, replace={**emptied, **update.replace}), strict)
+            _publish(warehouse, replace(update, replace={**emptied, **update.replace}, issued_ids=last_ids), strict)
     return warehouse.table(SUMMARY)
 
 

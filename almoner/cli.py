@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from almoner.changes.change import RefusedInput
 from almoner.jobs import find_jobs
 from almoner.session import build_session
+from almoner.sources.warehouse import UnknownTable
 
 READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -27,7 +28,7 @@ OPTION_HELP = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="almoner", description="Campaign, donation and volunteer jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in sorted(find_jobs().items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_dir, rows_shown = options.pop("job"), options.pop("result_dir"), options.pop("show")
     try:
         result = job(build_session(), **options)
-    except (RefusedInput, FileNotFoundError, AnalysisException) as problem:
+    except (RefusedInput, FileNotFoundError, UnknownTable, AnalysisException) as problem:
         raise SystemExit(f"almoner: {problem}") from problem
     if result is None:
         return

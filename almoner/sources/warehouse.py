@@ -30,6 +30,10 @@ from almoner.sources.scratch import shared_folder
 MAX_UPSERT_LAYERS = 16
 
 
+class UnknownTable(LookupError):
+    """A table was asked for that is neither declared nor published."""
+
+
 @dataclass(frozen=True)
 class Written:
     """Folders of Parquet files that hold a table or a part of one.
@@ -126,7 +130,7 @@ class Warehouse:
             return empty(self.spark, like.schema)
         if name not in self and name not in export.DECLARED:
             published = ", ".join(sorted(self.version.tables)) or "none"
-            raise LookupError(f"{self.folder} has no table {name!r}; those published there are: {published}")
+            raise UnknownTable(f"{self.folder} has no table {name!r}; those published there are: {published}")
         return self._table(self.version, name)
 
     def as_delivered(self, name: str) -> DataFrame:

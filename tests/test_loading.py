@@ -39,6 +39,7 @@ def test_counters_rise_once_despite_a_stop_and_reruns(spark, export, output):
         job(spark, folder, output)
         stored = tuples(open_database(spark, output).volunteers, "volunteer_id", "num_participated_in", "tier")
         assert stored == [(1, 3, "Experienced"), (2, None, "Beginner")]
+    assert open_database(spark, output).last_id("campaigns") == 2
 
 
 def test_one_valid_row_of_a_repeated_key_loads(spark, export, output):
