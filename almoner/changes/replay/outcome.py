@@ -7,7 +7,7 @@ from almoner.changes.counters import after_enrolments, as_newcomers, assign_volu
 from almoner.changes.entries import without_takings
 from almoner.changes.judging import is_kind
 from almoner.changes.replay.timeline import Timeline, record_named
-from almoner.changes.replay.volunteers import ENROLL, REGISTER, SCHEDULE
+from almoner.changes.replay.volunteers import EDITS, ENROLL, REGISTER, SCHEDULE
 from almoner.database import Database
 from almoner.functions.logic import is_true
 from almoner.functions.tiers import volunteer_tier
@@ -15,6 +15,20 @@ from almoner.operators.frames import stack
 from almoner.operators.skew import flag_matches, lookup
 from almoner.sources.warehouse import Update
 
+CAMPAIGN_MOVES = {"delete_campaign", "renumber_campaign"}
+
+# The kinds of request that alter a table's stored rows. Unless one succeeded, the table is not rewritten.
+REWRITTEN_BY = {
+    **dict.fromkeys(["campaigns", "holds", "manages", "updates"], CAMPAIGN_MOVES),
+    **dict.fromkeys(["funds", "incurs"], {"delete_campaign"}),
+    "participates_in": {*CAMPAIGN_MOVES, "renumber_volunteer"},
+    "scheduled_for": {"renumber_volunteer"},
+    "volunteers": {*REGISTER, *ENROLL, *EDITS},
+    "org_events": {"delete_event"},
+    "donors": {"delete_donor"},
+    "members": {"delete_member"},
+}
+
 
 def resulting_tables(db: Database, applied: DataFrame, campaigns: Timeline, volunteers: Timeline) -> Update:
     """``applied`` has the successful requests with their fields, their ids and the records that they act on."""
@@ -22,36 +36,34 @@ def resulting_tables(db: Database, applied: DataFrame, campaigns: Timeline, volu
     def made_by(*kinds: str) -> DataFrame:
         return applied.where(is_kind(*kinds))
 
-    def with_campaigns(table: str, added: DataFrame) -> DataFrame:
-        return stack([campaigns.carry_stored(db[table]), campaigns.carry_new(added, "campaign")])
-
     def without_deleted(rows: DataFrame, kind: str, key: str) -> DataFrame:
         return rows.join(made_by(kind).select(key), key, "left_anti")
 
-    events, enrolments = made_by("add_event", "setup_event"), made_by(*ENROLL)
-    costs = made_by("create_campaign", "add_expense")
-    tables = {
-        "campaigns": with_campaigns("campaigns", made_by("create_campaign").withColumn("cost", F.col("amount"))),
-        "funds": with_campaigns("funds", made_by("add_donation")),
-        "incurs": with_campaigns("incurs", costs),
-        "holds": with_campaigns("holds", events),
-        "manages": campaigns.carry_stored(db.manages),
-        "updates": campaigns.carry_stored(db.updates),
-        "participates_in": stack(
-            [
-                volunteers.carry_stored(campaigns.carry_stored(db.participates_in)),
-                volunteers.carry_new(campaigns.carry_new(enrolments, "campaign"), "volunteer"),
-            ]
-        ),
-        "scheduled_for": stack(
-            [volunteers.carry_stored(db.scheduled_for), volunteers.carry_new(made_by(*SCHEDULE), "volunteer")]
-        ),
+    of_campaigns = ("campaigns", "funds", "incurs", "holds", "manages", "updates")
+    kept = {
+        **{name: campaigns.carry_stored(db[name]) for name in of_campaigns},
+        "participates_in": volunteers.carry_stored(campaigns.carry_stored(db.participates_in)),
+        "scheduled_for": volunteers.carry_stored(db.scheduled_for),
         "volunteers": _volunteers(db, applied, volunteers),
-        "org_events": without_deleted(stack([db.org_events, without_takings(events)]), "delete_event", "event_id"),
+        "org_events": without_deleted(db.org_events, "delete_event", "event_id"),
         "donors": without_deleted(db.donors, "delete_donor", "donor_id"),
         "members": without_deleted(db.members, "delete_member", "member_id"),
     }
-    return Update(replace=tables, append={"expenses": costs})
+
+    events, costs = made_by("add_event", "setup_event"), made_by("create_campaign", "add_expense")
+    added = {
+        "campaigns": campaigns.carry_new(made_by("create_campaign").withColumn("cost", F.col("amount")), "campaign"),
+        "funds": campaigns.carry_new(made_by("add_donation"), "campaign"),
+        "expenses": costs,
+        "incurs": campaigns.carry_new(costs, "campaign"),
+        "org_events": without_deleted(without_takings(events), "delete_event", "event_id"),
+        "holds": campaigns.carry_new(events, "campaign"),
+        "participates_in": volunteers.carry_new(campaigns.carry_new(made_by(*ENROLL), "campaign"), "volunteer"),
+        "scheduled_for": volunteers.carry_new(made_by(*SCHEDULE), "volunteer"),
+    }
+
+    kinds = set(applied.agg(F.collect_set("kind")).first()[0])
+    return Update(replace={name: rows for name, rows in kept.items() if kinds & REWRITTEN_BY[name]}, append=added)
 
 
 def _volunteers(db: Database, applied: DataFrame, timeline: Timeline) -> DataFrame:

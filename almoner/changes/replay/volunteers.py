@@ -13,10 +13,10 @@ from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, fla
 from almoner.database import Database
 from almoner.operators.frames import repeat_rows, stack
 from almoner.operators.ordering import position
-from almoner.operators.skew import lookup
+from almoner.operators.skew import flag_matches, lookup
 from almoner.plans.facts import restricted_to
 from almoner.session import together
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 
 KEY = "volunteer_id"
 REGISTER = ("register_volunteer", "setup_register")
@@ -36,12 +36,13 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
     known = ["bad_value", "no_parent", "no_event", "new_volunteer_id", "event_id", "campaign", "campaign_id", "until"]
     requests = materialize(requests.select("request_id", "kind", KEY, *known))
     asking = requests.where(is_kind(*SCHEDULE))
-    mentioned, rosters, stored_shifts, holds = together(
+    mentioned, holds = together(
+        db.spark, lambda: mentions(db, requests, KEY), lambda: materialize(restricted_to(holds, "event_id", asking))
+    )
+    rosters, stored_shifts = together(
         db.spark,
-        lambda: mentions(db, requests, KEY),
-        lambda: materialize(db.flag_stored(rosters, KEY)),
-        lambda: materialize(db.flag_stored(db.scheduled_for.distinct(), KEY)),
-        lambda: materialize(restricted_to(holds, "event_id", asking)),
+        lambda: _links_in_play(db, rosters, mentioned, holds.select("campaign")),
+        lambda: _links_in_play(db, db.scheduled_for.distinct(), mentioned, asking.select("event_id")),
     )
 
     def judge(guess: DataFrame) -> DataFrame:
@@ -65,6 +66,18 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
     return settle(requests, judge)
 
 
+def _links_in_play(db: Database, stored: DataFrame, mentioned: DataFrame, staffed: DataFrame) -> DataFrame:
+    """The stored links that can bear on a request, so that a pass costs in proportion to the log and not the tables.
+
+    They are those of the volunteers that the log names, and of the campaigns or events that it tries to staff.
+    """
+    stored = materialize_if_large(stored)
+    flagged = flag_matches(stored, mentioned.select(KEY).distinct(), KEY, "named")
+    flagged = flag_matches(flagged, staffed.distinct(), staffed.columns, "staffed", stored)
+    in_play = flagged.where(F.col("named") | F.col("staffed")).select(stored.columns)
+    return materialize(db.flag_stored(in_play, KEY, source=stored))
+
+
 def _links(timeline: Timeline, stored: DataFrame, added: DataFrame, other: str) -> DataFrame:
     """Each pair of a volunteer's record and ``other``, from the first moment at which it exists."""
     is_stored = F.col(f"{KEY}_stored")

@@ -81,7 +81,7 @@ def serial_numbers(rows: DataFrame, order: Order, name: str, where: Column | Non
     for index, first_place, count in sorted(ranges):
         shifts[index] = numbered + 1 - first_place
         numbered += count
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_range")
+    shift = F.get(F.split(F.lit(",".join(map(str, shifts))), ",").cast("array<bigint>"), "_range")
     number = F.when(~F.col("_skipped"), F.col("_place") + shift)
     return placed.withColumn(name, number).drop("_skipped", "_range", "_place")
 

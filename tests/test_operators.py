@@ -109,6 +109,18 @@ def test_serial_numbers_skip_rows_and_leave_no_gaps(spark, any_size, skewed_rows
     assert tuples(numbered, "id", "serial") == expected
 
 
+def test_results_are_the_same_after_an_executor_has_lost_its_data(spark, as_if_large, skewed_rows):
+    rows = frame(spark, skewed_rows, "id", "key", "value")
+    numbered = serial_numbers(rank(rows, ["key"], "value", "rank"), ["id"], "serial")
+    result = lookup(numbered, rows.groupBy("key").count(), "key", "left")
+    before = result.collect()
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    spark.catalog.clearCache()
+    assert Counter(result.collect()) == Counter(before)
+
+
 def test_repeat_rows_across_blocks(spark):
     repeated = repeat_rows(frame(spark, [(0,), (1,), (9000,), (None,)], "times"), "times", "index")
     assert tuples(repeated) == [(1, 0)] + [(9000, index) for index in range(9000)]
