@@ -78,9 +78,10 @@ def lookup(
 ) -> DataFrame:
     """Join rows, whose keys may be hot, to a table that has one row or a few per key.
 
-    Spark broadcasts the table if its size is under the session's threshold. Beyond that, the rows of a
-    hot key are salted and the table's row for that key is repeated once per salt. Null is a key like
-    any other here, so a mass of null keys is spread too.
+    Spark broadcasts the table if its size is under the session's threshold. If instead the rows are few,
+    the table is cut down to their keys as it is scanned. If both are large, the rows of a hot key are
+    salted and the table's row for that key is repeated once per salt. Null is a key like any other
+    there, so a mass of null keys is spread too.
 
     Finding the hot keys takes a pass over the key column. If the rows are costly to compute, name the
     table that they were derived from as ``source``, and that is read instead.
@@ -88,7 +89,11 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps only rows of its left side, so it cannot be a {how} join")
     source = rows if source is None else source
-    hot = {} if has_small_input(source) or will_be_broadcast(table) else hot_keys(source, on)
+    if has_small_input(source):
+        if not has_small_input(table):
+            table = table.join(materialize(rows.select(_names(on)).distinct()), _names(on), "left_semi")
+        return rows.join(table, _names(on), how)
+    hot = {} if will_be_broadcast(table) else hot_keys(source, on)
     if not hot:
         return rows.join(table, _names(on), how)
     slices = _slices(on, hot)

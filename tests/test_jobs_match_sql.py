@@ -12,7 +12,8 @@ JOBS = {name: job for name, job in find_jobs().items() if sql_file(job).exists()
 CASES = {
     "messy": ("messy", {}),
     "messy_as_if_large": ("messy", AS_IF_LARGE),
-    "sample": ("small_sample", {}),
+    # This threshold lies between the sizes of the sample's tables, so that small ones meet large ones.
+    "sample": ("small_sample", {"spark.sql.autoBroadcastJoinThreshold": "10k"}),
     "blank": ("blank", {}),
 }
 

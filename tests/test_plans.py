@@ -5,12 +5,13 @@ import re
 import pytest
 
 from almoner import open_database
+from almoner.operators.skew import lookup
 from almoner.plans import views
 from almoner.plans.campaigns.events import fundraiser_events
 from almoner.plans.donors.statements import donor_annual_statements
 from almoner.plans.finance.balances import fund_balance
 from almoner.quality.integrity import check_foreign_keys, check_primary_keys
-from tests.support import settings
+from tests.support import settings, tuples
 
 
 @pytest.fixture
@@ -54,3 +55,12 @@ def test_deposits_are_checked_against_many_donors_without_a_shuffle_if_few_are_u
         assert "hashpartitioning" not in plan(checked)
         joined = db.funds.join(db.donors, "donor_id", "left_semi")
         assert "hashpartitioning" in plan(joined) and checked.count() == joined.count()
+
+
+def test_a_small_batch_cuts_a_large_table_down_before_it_is_aggregated(spark, db, database, plan):
+    batch = database(donors=[(1,), (2,), (-5,)]).ids("donor_id")
+    deposits = db.funds.groupBy("donor_id").count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        counted = lookup(batch, deposits, "donor_id", "left")
+        assert re.search(r"HashAggregate \(\d+\)\s+\+- BroadcastHashJoin LeftSemi", plan(counted))
+        assert tuples(counted) == tuples(batch.join(deposits, "donor_id", "left"))
