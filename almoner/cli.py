@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 
 from almoner.changes.change import RefusedInput
-from almoner.jobs import find_jobs
+from almoner.jobs import PACKAGES, find_jobs
 from almoner.session import build_session
 from almoner.sources.warehouse import UnknownTable
 
@@ -25,10 +25,10 @@ OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="almoner", description="Campaign, donation and volunteer jobs on Spark.")
+def build_parser(packages: Sequence[str] = PACKAGES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="almoner", description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(packages).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
@@ -38,8 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
+    options = vars(build_parser(packages).parse_args(arguments))
     job, result_dir, rows_shown = options.pop("job"), options.pop("result_dir"), options.pop("show")
     try:
         result = job(build_session(), **options)

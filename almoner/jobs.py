@@ -1,20 +1,20 @@
-"""The runnable jobs: every function in the package whose name starts with ``run_``."""
+"""The runnable jobs: every function in the job packages whose name starts with ``run_``."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
-
-import almoner
+from collections.abc import Callable, Iterable
 
 PREFIX = "run_"
+PACKAGES = tuple(f"almoner.{name}" for name in ("changes", "learning", "plans", "quality", "sources", "streaming"))
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(packages: Iterable[str] = PACKAGES) -> dict[str, Callable]:
     """The jobs by name, module by module. Each takes a session and a data folder, then its own options."""
     jobs = {}
-    for found in pkgutil.walk_packages(almoner.__path__, "almoner."):
-        for name, function in vars(importlib.import_module(found.name)).items():
-            if name.startswith(PREFIX) and inspect.isfunction(function) and function.__module__ == found.name:
-                jobs[name.removeprefix(PREFIX)] = function
+    for package in packages:
+        for found in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}."):
+            for name, function in vars(importlib.import_module(found.name)).items():
+                if name.startswith(PREFIX) and inspect.isfunction(function) and function.__module__ == found.name:
+                    jobs[name.removeprefix(PREFIX)] = function
     return jobs

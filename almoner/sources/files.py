@@ -41,13 +41,16 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make the file appear whole or not at all. An existing file is never replaced."""
         if self.exists():
             raise FileExistsError(str(self))
         draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path):

@@ -7,7 +7,7 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from almoner.sources.files import Location, TemporaryFolder
 from almoner.sources.sizes import has_small_input
@@ -27,6 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_location(spark: SparkSession) -> Location:
+    """An unused path in the shared folder. Whatever is put there goes when the process ends."""
+    return _session_folder(spark, shared_folder(spark)) / uuid4().hex
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, write them, and return a scan of what was written.
 
@@ -40,6 +45,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with aggregates of the rows that are taken as they are written."""
+    written = Observation()
+    table = materialize(rows.observe(written, *(value.alias(name) for name, value in aggregates.items())))
+    return table, written.get
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """For rows that are used several times. Small ones are cheaper to compute again than to write."""
     return rows if has_small_input(rows) else materialize(rows)
