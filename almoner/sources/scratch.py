@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, with aggregates of the rows that are taken as they are written."""
     written = Observation()
     table = materialize(rows.observe(written, *(value.alias(name) for name, value in aggregates.items())))
