@@ -4,6 +4,7 @@ A span is a struct of ``start``, ``end`` and ``kind``. Places count code points
 exclusive. All work stays within the text's own row, and none is quadratic in the number of spans.
 """
 
+import codecs
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
@@ -68,7 +69,9 @@ def masked(text: Column, spans: Column) -> Column:
 
     def rebuild(wide: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+            # The decoder drops one leading byte order mark, which must not be the text's own.
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:
             kept = between(F.coalesce(F.get(covered, i - 1), F.lit(0)), span["start"])
