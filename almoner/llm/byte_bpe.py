@@ -69,19 +69,16 @@ class _Codec:
         tokens = [by_rank.get(rank, "�".encode()) for rank in range(self._unknown + 1)]
         self._tokens, self._lengths = pa.array(tokens, pa.large_binary()), list(map(len, tokens))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self.words = WordCache(self._tokenize)
+        self.words = WordCache(self._tokenize, self._lengths)
 
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
         known = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
         token_offsets, content = offsets_and_bytes(self._tokens.take(known))
         return binary_array(token_offsets[offsets], content)
 
-    def _tokenize(self, texts: list[str]) -> list[list[int]]:
-        """A pre-token that is itself a token stays whole; the others are merged up from their bytes."""
-        pre_tokens = [[match.encode() for match in self._split(text)] for text in texts]
-        compound = [piece for pieces in pre_tokens for piece in pieces if piece not in self._ranks]
-        merged = dict(zip(compound, merge_pairs(compound, self._ranks, self._lengths)))
-        return [[id_ for piece in pieces for id_ in merged.get(piece) or [self._ranks[piece]]] for pieces in pre_tokens]
+    def _tokenize(self, texts: list[str]) -> list[int]:
+        pre_tokens = [match.encode() for text in texts for match in self._split(text)]
+        return merge_pairs(pre_tokens, self._ranks, self._lengths)
 
 
 @lru_cache(maxsize=1)

@@ -52,17 +52,20 @@ class RankQueue:
         self.lowest = None
 
 
-def merge_pairs(pieces: Sequence[bytes], ranks: Mapping[bytes, int], lengths: Sequence[int]) -> list[list[int]]:
-    """The ids of each piece, merging the lowest rank first and among equals the leftmost.
+def merge_pairs(pieces: Sequence[bytes], ranks: Mapping[bytes, int], lengths: Sequence[int]) -> list[int]:
+    """The ids of the pieces end to end, merging the lowest rank first and among equals the leftmost.
 
-    ``lengths`` has each rank's length in bytes. The pieces share one queue but never merge with each other.
+    A piece that is itself a token stays whole. ``lengths`` has each rank's length in bytes. The pieces share
+    one queue but never merge with each other.
     """
     text, queue = b"".join(pieces), RankQueue(len(lengths))
-    bounds = list(pairwise(accumulate(map(len, pieces), initial=0)))
     # A part is named by its first byte. ``end`` is 0 once it is absorbed; ``before`` is -1 at a piece's start.
     end, before = list(range(1, len(text) + 2)), list(range(-1, len(text)))
-    for first, last in bounds:
+    for first, last in pairwise(accumulate(map(len, pieces), initial=0)):
         before[first] = before[last] = -1
+        if text[first:last] in ranks:
+            end[first:last] = [last] + [0] * (last - first - 1)
+            continue
         for start in range(first, last - 1):
             if (rank := ranks.get(text[start : start + 2])) is not None:
                 queue.push(rank, start)
@@ -80,12 +83,4 @@ def merge_pairs(pieces: Sequence[bytes], ranks: Mapping[bytes, int], lengths: Se
                 queue.push(rank, start)
         if before[start] >= 0 and (rank := ranks.get(text[before[start] : stop])) is not None:
             queue.push(rank, before[start])
-
-    def ids(start: int, last: int) -> list[int]:
-        found = []
-        while start < last:
-            found.append(ranks[text[start : end[start]]])
-            start = end[start]
-        return found
-
-    return [ids(first, last) for first, last in bounds]
+    return [ranks[text[start:stop]] for start, stop in enumerate(end[:-1]) if stop]

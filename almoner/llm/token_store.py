@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from almoner.llm.corpus import read_corpus, whole_text
@@ -236,10 +237,25 @@ def _encoder(definition: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.nda
         ids = pa.array(tokenize(texts.to_pylist()), pa.large_list(pa.int32()))
         return ids.offsets.to_numpy(), ids.values.to_numpy()
 
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    splits_by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    is_plain = tokenizer.normalizer is None and all(token.special for token in added)
-    return WordCache(tokenize).encode if splits_by_pattern and is_plain else encode_whole
+    if not _is_plain_byte_bpe(tokenizer):
+        return encode_whole
+    # Such a vocabulary spells each byte with one character.
+    lengths = [len(tokenizer.id_to_token(token) or "") for token in range(max(tokenizer.get_vocab().values()) + 1)]
+    return WordCache(lambda texts: chain.from_iterable(tokenize(texts)), lengths).encode
+
+
+def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits by the usual pattern, and its tokens spell out the text's bytes and nothing else."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
+        and splitter.use_regex
+        and tokenizer.normalizer is None
+        and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and tokenizer.get_vocab().keys() >= set(ByteLevel.alphabet())
+    )
 
 
 def _resolve(folder: str) -> tuple[FileSystem, str]:

@@ -6,11 +6,12 @@ mostly single words, and their ids, laid end to end, are exactly those of the wh
 
 import os
 import string
-from collections.abc import Callable, Sequence
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from almoner.llm.workers import binary_array, offsets_and_bytes, runs
@@ -19,12 +20,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_TYPE = np.dtype("<i4")
 
-# A worker remembers this many words of at most this many bytes, which takes about 120 MB.
-CACHED_WORDS = 690_000
-CACHED_WORD_BYTES = 48
+# What a worker spends on remembered words and their ids. It is enough for over a million words.
+CACHE_BYTES = 56 << 20
+_SLOTS = 1 << 22
 
 # New words go to the tokenizer in lots of about this size.
-_LOT_BYTES = 64 << 10
+_LOT_BYTES = 8 << 10
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_OTHER_ASCII = (np.arange(256) < 128) & ~_IS_LETTER
@@ -33,36 +34,80 @@ _STARTS_VISIBLE = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1,
 
 
 class WordCache:
-    def __init__(self, tokenize: Callable[[list[str]], Sequence[Sequence[int]]]):
-        self._tokenize = tokenize
-        self._known: dict[bytes, bytes] = {}
+    """A hash table from words to their ids, in flat arrays. A word may sit in either of two slots."""
+
+    def __init__(self, tokenize: Callable[[list[str]], Iterable[int]], token_lengths: Sequence[int]):
+        """``tokenize`` gives the ids of some texts end to end, and ``token_lengths`` the bytes of each id."""
+        self._tokenize, self._token_lengths = tokenize, np.array(token_lengths)
+        self._words, self._ids, self._entry_in_slot = _Arena(), _Arena(), np.zeros(_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, then where the last one's end; and all the ids."""
         text_offsets, content = offsets_and_bytes(texts)
         cuts = _safe_cuts(content, text_offsets)
         words = binary_array(cuts, content).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        word_offsets, ids = offsets_and_bytes(packed.take(words.indices))
+        entries = self._entries(words.dictionary)
+        word_offsets, ids = offsets_and_bytes(self._ids.take(entries).take(words.indices))
+        self._make_room()
         return word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize, ids.view(ID_TYPE)
 
-    def _packed_ids(self, words: Sequence[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for lot in runs(np.cumsum([len(words[place]) for place in unknown]) // _LOT_BYTES):
-            tokenized = self._tokenize([words[place].decode() for place in unknown[lot]])
-            for place, ids in zip(unknown[lot], _pack(tokenized)):
-                packed[place] = ids
-                self._remember(words[place], ids)
-        return packed
-
-    def _remember(self, word: bytes, ids: bytes) -> None:
-        if len(self._known) >= CACHED_WORDS:
-            # The words that came last are the likeliest to be rare.
-            for _ in range(CACHED_WORDS // 4):
-                self._known.popitem()
-        if len(word) <= CACHED_WORD_BYTES:
-            self._known[word] = ids
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The entry of each of some distinct words, after adding those that have none."""
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64)
+        first, second, entries = hashes % _SLOTS, (hashes >> 32) % _SLOTS, np.zeros(len(words), np.int32)
+        for held in (self._entry_in_slot[first], self._entry_in_slot[second]):
+            entries = np.where(pc.equal(self._words.take(held), words), held, entries)
+
+        unknown = np.flatnonzero(entries == 0)
+        for lot in runs(np.cumsum(pc.binary_length(words).to_numpy()[unknown]) // _LOT_BYTES):
+            new = words.take(unknown[lot])
+            self._ids.extend(self._packed_ids(new))
+            entries[unknown[lot]] = self._words.extend(new)
+        self._entry_in_slot[np.where(self._entry_in_slot[first], second, first)[unknown]] = entries[unknown]
+        return entries
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """Words run on as one text wherever a safe cut parts them, since each text has a cost of its own."""
+        offsets, content = offsets_and_bytes(words)
+        runs_on = _leads_into_word(content, " ")[offsets] & (offsets > 0) & (np.diff(offsets, append=0) > 1)
+        texts = binary_array(offsets[~runs_on], content).cast(pa.string()).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(self._tokenize(texts.tolist()), ID_TYPE)
+        return binary_array(np.searchsorted(np.cumsum(self._token_lengths[ids]), offsets, side="right"), ids)
+
+    def _make_room(self) -> None:
+        """Forget the words that came last, which are the likeliest to be rare."""
+        while self._words.size + self._ids.size > CACHE_BYTES:
+            kept = max(1, len(self._words) * 3 // 4)
+            self._entry_in_slot[self._entry_in_slot >= kept] = 0
+            self._words.truncate(kept)
+            self._ids.truncate(kept)
+
+
+class _Arena:
+    """A growing list of byte strings without an object for each. Entry 0 is the empty one."""
+
+    def __init__(self):
+        self._offsets, self._content = array("q", [0, 0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def size(self) -> int:
+        return len(self._content) + len(self) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> np.ndarray:
+        offsets, content = offsets_and_bytes(values)
+        self._offsets.frombytes((offsets[1:] + len(self._content)).tobytes())
+        self._content += content.tobytes()
+        return np.arange(len(self) - len(values), len(self))
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(entries)
+
+    def truncate(self, length: int) -> None:
+        del self._content[self._offsets[length] :], self._offsets[length + 1 :]
 
 
 def read_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> bytes:
@@ -76,14 +121,20 @@ def read_vocabulary(spark: SparkSession, path: str | None, default_name: str) ->
 
 
 def _safe_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Between texts, behind the last letter of an ASCII word, and before a space that leads into a word."""
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = _IS_LETTER[content[:-1]] & _IS_OTHER_ASCII[content[1:]]
-    is_cut[:-2] |= (content[:-1] == ord(" ")) & _STARTS_VISIBLE[content[1:]]
+    """Between texts, behind an ASCII word, before the space that leads into a word, and around such a line break."""
+    before_break = _leads_into_word(content, "\n")
+    is_cut = _leads_into_word(content, " ") | before_break
+    # What follows a text's last byte belongs to another text.
+    is_cut[text_offsets - 1] = False
+    is_cut[1:] |= before_break[:-1]
+    is_cut[1:-1] |= _IS_LETTER.take(content[:-1]) & _IS_OTHER_ASCII.take(content[1:])
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
-def _pack(tokenized: Sequence[Sequence[int]]) -> np.ndarray:
-    offsets = np.cumsum([0, *map(len, tokenized)])
-    return binary_array(offsets, np.fromiter(chain.from_iterable(tokenized), ID_TYPE)).to_numpy(zero_copy_only=False)
+def _leads_into_word(content: np.ndarray, space: str) -> np.ndarray:
+    """For each offset, the end included: whether this white space stands there, with a visible character behind it."""
+    found = np.zeros(len(content) + 1, bool)
+    places = np.flatnonzero(content[:-1] == ord(space))
+    found[places] = _STARTS_VISIBLE.take(content[places + 1])
+    return found

@@ -3,9 +3,10 @@ import os
 import random
 import struct
 from hashlib import sha256
-from itertools import product
+from itertools import chain, product
 
 import pyarrow as pa
+import regex
 
 from almoner.llm import word_cache
 from almoner.llm.byte_bpe import decode, encode, run_bpe_round_trip
@@ -15,7 +16,7 @@ from tests.support import tuples
 
 
 def merged_naively(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    parts = [bytes([byte]) for byte in piece]
+    parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
     while pairs := [(ranks[a + b], n) for n, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         _, n = min(pairs)
         parts[n : n + 2] = [parts[n] + parts[n + 1]]
@@ -67,11 +68,27 @@ def test_merging_is_right_even_where_a_merge_opens_a_lower_rank():
     for _ in range(40):
         tokens = [b"a", b"b", *chance.sample(compounds, 40)]
         ranks = {token: rank for rank, token in enumerate(tokens)}
-        assert merge_pairs(pieces, ranks, list(map(len, tokens))) == [merged_naively(piece, ranks) for piece in pieces]
+        expected = [token for piece in pieces for token in merged_naively(piece, ranks)]
+        assert merge_pairs(pieces, ranks, list(map(len, tokens))) == expected
 
 
 def test_a_full_cache_forgets_words_without_changing_any_id(monkeypatch, library_bpe):
-    monkeypatch.setattr(word_cache, "CACHED_WORDS", 40)
-    cache = word_cache.WordCache(lambda words: list(map(library_bpe.encode_ordinary, words)))
+    monkeypatch.setattr(word_cache, "CACHE_BYTES", 2000)
+    lengths = [len(library_bpe.decode_single_token_bytes(token)) for token in range(library_bpe.n_vocab)]
+    cache = word_cache.WordCache(lambda texts: chain.from_iterable(map(library_bpe.encode_ordinary, texts)), lengths)
     for text in (prose(seed % 3, 300) for seed in range(6)):
         assert cache.encode(pa.array([text]))[1].tolist() == library_bpe.encode_ordinary(text)
+
+
+def test_the_cache_neither_cuts_nor_joins_pre_tokens():
+    """Here each pre-token has an id of its own, so a wrong boundary shows even where no real merge would cross it."""
+    texts, split = jumbles(SPLITTING_FRAGMENTS, 20_000, 6), regex.compile(word_cache.SPLIT_PATTERN).findall
+    pre_tokens = sorted({match for text in texts for match in split(text)})
+    ids = {match: number for number, match in enumerate(pre_tokens)}
+
+    def tokenize(given):
+        return [ids[match] for text in given for match in split(text)]
+
+    for start in range(0, len(texts), 100):
+        cache = word_cache.WordCache(tokenize, [len(match.encode()) for match in pre_tokens])
+        assert cache.encode(pa.array(texts[start : start + 100]))[1].tolist() == tokenize(texts[start : start + 100])
