@@ -1,28 +1,29 @@
 """Byte-level BPE encoding and decoding by a table of merge ranks.
 
 Both are one pass over Arrow batches without a shuffle. The rank table, a megabyte or so, is broadcast, and
-each worker keeps what it has learnt about common words from one task to the next.
+each worker keeps what it has learnt about common words from one task of a job to the next.
 """
 
 import base64
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.corpus import read_corpus, whole_text
 from almoner.llm.rank_queue import merge_pairs
 from almoner.llm.word_cache import ID_TYPE, SPLIT_PATTERN, WordCache, read_vocabulary
-from almoner.llm.workers import binary_array, offsets_and_bytes, portions, ship_library
+from almoner.llm.workers import binary_array, offsets_and_bytes, once_per_worker, portions
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+_SPLIT = regex.compile(SPLIT_PATTERN)
+
 
 def encode(docs: DataFrame, ranks_file: str | None = None, packed: bool = False, decoded: bool = False) -> DataFrame:
     """``(doc_id, token_ids)`` for each row; a null or empty text has no ids. There are no special tokens.
@@ -30,10 +31,10 @@ def encode(docs: DataFrame, ranks_file: str | None = None, packed: bool = False,
     ``ranks_file`` has a token in base 64 and its rank on each line. The ids are an array, or if ``packed``
     little-endian 32-bit integers in one binary value. ``decoded`` adds the bytes that they decode to.
     """
-    ranks = _shared_ranks(docs.sparkSession, ranks_file)
+    own_codec = _codec_per_worker(docs.sparkSession, ranks_file)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        codec = own_codec()
         for rows in portions(batches):
             offsets, ids = codec.words.encode(rows["text"])
             token_ids = binary_array(offsets, ids) if packed else pa.ListArray.from_arrays(offsets, ids)
@@ -46,13 +47,13 @@ def encode(docs: DataFrame, ranks_file: str | None = None, packed: bool = False,
 
 def decode(tokens: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """``(doc_id, decoded)``: the bytes of each array of ``token_ids``. Null arrays are empty; null or unknown ids give U+FFFD."""
-    ranks = _shared_ranks(tokens.sparkSession, ranks_file)
+    own_codec = _codec_per_worker(tokens.sparkSession, ranks_file)
 
     def lengths(rows: pa.RecordBatch) -> np.ndarray:
         return pc.list_value_length(rows["token_ids"]).to_numpy()
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        codec = own_codec()
         for rows in portions(batches, lengths):
             offsets, ids = np.cumsum([0, *lengths(rows)]), rows["token_ids"].flatten().fill_null(-1).to_numpy()
             yield pa.record_batch({"doc_id": rows["doc_id"], "decoded": codec.decode(offsets, ids)})
@@ -64,31 +65,24 @@ def decode(tokens: DataFrame, ranks_file: str | None = None) -> DataFrame:
 class _Codec:
     def __init__(self, ranks_table: bytes):
         lines = filter(None, map(bytes.split, ranks_table.splitlines()))
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        by_rank, self._unknown = {rank: token for token, rank in self._ranks.items()}, max(self._ranks.values()) + 1
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        by_rank, self._unknown = {rank: token for token, rank in ranks.items()}, max(ranks.values()) + 1
         tokens = [by_rank.get(rank, "�".encode()) for rank in range(self._unknown + 1)]
-        self._tokens, self._lengths = pa.array(tokens, pa.large_binary()), list(map(len, tokens))
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self.words = WordCache(self._tokenize, self._lengths)
+        self._tokens, lengths = pa.array(tokens, pa.large_binary()), list(map(len, tokens))
+        self.words = WordCache(partial(_tokenize, ranks, lengths), lengths)
 
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
         known = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
         token_offsets, content = offsets_and_bytes(self._tokens.take(known))
         return binary_array(token_offsets[offsets], content)
 
-    def _tokenize(self, texts: list[str]) -> list[int]:
-        pre_tokens = [match.encode() for text in texts for match in self._split(text)]
-        return merge_pairs(pre_tokens, self._ranks, self._lengths)
-
 
-@lru_cache(maxsize=1)
-def _codec(ranks_table: bytes) -> _Codec:
-    return _Codec(ranks_table)
+def _codec_per_worker(spark: SparkSession, ranks_file: str | None) -> Callable[[], _Codec]:
+    return once_per_worker(spark, partial(_Codec, read_vocabulary(spark, ranks_file, RANKS_FILE)))
 
 
-def _shared_ranks(spark: SparkSession, ranks_file: str | None) -> Broadcast:
-    ship_library(spark)
-    return spark.sparkContext.broadcast(read_vocabulary(spark, ranks_file, RANKS_FILE))
+def _tokenize(ranks: dict[bytes, int], lengths: list[int], texts: list[str]) -> list[int]:
+    return merge_pairs([match.encode() for text in texts for match in _SPLIT.findall(text)], ranks, lengths)
 
 
 def run_bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ import math
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate, chain
 from urllib.parse import quote
 from uuid import uuid4
@@ -36,7 +36,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from almoner.llm.corpus import read_corpus, whole_text
 from almoner.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
 from almoner.llm.word_cache import ID_TYPE, WordCache, read_vocabulary
-from almoner.llm.workers import binary_array, offsets_and_bytes, portions, runs, ship_library
+from almoner.llm.workers import binary_array, offsets_and_bytes, once_per_worker, portions, runs, ship_library
 from almoner.operators.ordering import position
 from almoner.session import shuffle_partitions
 from almoner.sources.files import Location
@@ -144,7 +144,6 @@ def write_token_store(
     location, definition = Location(spark, folder), read_vocabulary(spark, tokenizer_file, TOKENIZER_FILE)
     if location.exists():
         raise FileExistsError(folder)
-    ship_library(spark)
     id_type = "<u2" if max(end_id, *Tokenizer.from_buffer(definition).get_vocab().values()) < 2**16 else "<u4"
 
     places, counted = materialize_measuring(
@@ -165,12 +164,12 @@ def write_token_store(
 
 def _write_shards(docs: DataFrame, folder: str, definition: bytes, end_id: int, id_type: str) -> DataFrame:
     """Write one shard per range of ids, and return where each document went."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    own_encoder = once_per_worker(docs.sparkSession, partial(_encoder, definition))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        shard, encode, written = TaskContext.get().partitionId(), _encoder(shared.value), 0
+        shard, encode, written = TaskContext.get().partitionId(), own_encoder(), 0
         name = f"tokens-{shard:06d}-{uuid4().hex}.bin"
         with _create(folder, name) as file:
             for rows in portions(chain([first], batches)):
@@ -221,7 +220,6 @@ def _files_and_sizes(listed: DataFrame, count: int) -> tuple[list[str | None], l
     return names, sizes
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """The offsets and ids of an array of texts: word by word where that is sure to give the same, else whole."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -3,10 +3,12 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from dataclasses import dataclass
+from functools import cache, cached_property
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from pyspark.sql.types import DataType
 from almoner.sources.files import Location
 from almoner.sources.scratch import scratch_location
 
+Built = TypeVar("Built")
+
 # How much of a batch is worked on at once. Working arrays are a small multiple of this.
 PORTION_BYTES = 2 << 20
 
@@ -35,6 +39,22 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(str(location))
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """A function for tasks that gives ``build()``, built once in each worker and dropped when it turns to other work."""
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(_Deferred(build))
+    return lambda: shared.value.built
+
+
+@dataclass
+class _Deferred:
+    build: Callable
+
+    @cached_property
+    def built(self):
+        return self.build()
+
+
 def per_text(spark: SparkSession, function: Callable[[bytes], object], returns: str, text: Column) -> Column:
     """``function`` of each text's UTF-8 bytes, computed over Arrow batches."""
     ship_library(spark)
