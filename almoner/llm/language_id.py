@@ -69,7 +69,7 @@ def identify_languages(
 
     overall, reliability = _corpus_statistics(rows, len(model.languages))
     fused = _with_priors(rows, overall).withColumn("scores", _log_posteriors(reliability, len(model.languages)))
-    language = F.coalesce(codes[_best("scores")], F.lit(UNDETERMINED))
+    language = F.coalesce(F.get(codes, _best("scores")), F.lit(UNDETERMINED))
     decided = fused.select("key", language.alias("language"), F.zeroifnull(_best_share("scores")).alias("confidence"))
     wanted = F.col("language").isin(sorted(set(model.languages if languages is None else languages) - {UNDETERMINED}))
     return decided.withColumn("kept", wanted & (F.col("confidence") >= min_confidence))
