@@ -1,10 +1,10 @@
 """Clustering donors by how recently, how often and how much they gave.
 
-This is k-means on the logarithms of the three measures, each scaled to unit variance. Donors are first
-counted into the cells of a fine grid, so an iteration costs the same for any number of donors. Cells
-have whole-number coordinates, which makes every sum exact and the segments the same in every run.
+This is k-means on the logarithms of the three measures, each scaled to unit variance. Every donor counts with
+their own point. Sums are taken in decimals, which makes them exact and the segments the same in every run.
 """
 
+import math
 from datetime import datetime
 
 import numpy as np
@@ -18,15 +18,13 @@ from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import open_database
 
 MEASURES = ("recency_days", "gift_count", "total")
-AXES = tuple(f"{measure}_cell" for measure in MEASURES)
+AXES = tuple(f"{measure}_scaled" for measure in MEASURES)
 
 # Where the four centres start, in standard deviations from the mean: lapsed donors who gave little,
 # lapsed ones who gave much, recent ones who gave little, and recent ones who gave much.
 STARTING_POINTS = ((1, -1, -1), (1, 0.5, 0.5), (-1, -0.5, -0.5), (-1, 1, 1))
 
-# A cell is a twentieth of a natural logarithm wide, about 5% of the value.
-CELLS_PER_LOG_UNIT = 20
-MAX_ITERATIONS = 30
+# The fit ends when no centre moves by more than this many standard deviations.
 SETTLED_WITHIN = 0.02
 
 
@@ -35,41 +33,46 @@ def segment_donors(db: Database, as_of: datetime) -> DataFrame:
     today = as_of.date()
     giving = giving_by_donor(db, gifts(db).where(F.col("deposit_date") < instant(today)))
     measured = giving.withColumn("recency_days", F.datediff(F.lit(today), day_of("last_gift")).cast("long"))
-    cell = {axis: F.floor(F.log1p(measure) * CELLS_PER_LOG_UNIT) for axis, measure in zip(AXES, MEASURES)}
-    donors = materialize(measured.select("donor_id", *MEASURES)).withColumns(cell)
-    cells = materialize(donors.groupBy(*AXES).agg(F.count("*").alias("donors")))
-    return donors.select("donor_id", *MEASURES, _fit_segments(cells).alias("segment"))
-
-
-def _fit_segments(cells: DataFrame) -> Column:
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("donors")) / F.sum("donors")
-
-    means = [mean(F.col(axis)) for axis in AXES]
-    moments = cells.agg(*means, *(mean(F.col(axis) * F.col(axis)) for axis in AXES)).first()
-    if moments[0] is None:
-        return F.lit(0)
-    middle, mean_square = np.reshape(moments, (2, len(AXES)))
-    spread = np.sqrt(np.maximum(mean_square - middle**2, 1e-6))
-
-    centres = middle + np.array(STARTING_POINTS) * spread
-    for _ in range(MAX_ITERATIONS):
+    donors = _with_points(materialize(measured.select("donor_id", *MEASURES)))
+    return donors.select("donor_id", *MEASURES, _nearest(_fit_centres(donors))["segment"].alias("segment"))
+
+
+def _with_points(donors: DataFrame) -> DataFrame:
+    """Add the ``AXES``. Each logarithm is first stretched over 0 to 1, so that a narrow range loses no digits."""
+    logarithms = [F.log1p(measure) for measure in MEASURES]
+    bounds = donors.agg(*(F.zeroifnull(bound(value)) for value in logarithms for bound in (F.min, F.max))).first()
+    stretched = [(value - low) / (high - low or 1) for value, low, high in zip(logarithms, bounds[::2], bounds[1::2])]
+    moments = donors.agg(*(F.zeroifnull(_mean(value**power)) for value in stretched for power in (1, 2))).first()
+    scaled = [
+        (value - mean) / (math.sqrt(mean_square - mean**2) or 1)
+        for value, mean, mean_square in zip(stretched, moments[::2], moments[1::2])
+    ]
+    return materialize(donors.withColumns(dict(zip(AXES, scaled))))
+
+
+def _fit_centres(donors: DataFrame) -> np.ndarray:
+    centres, shift = np.array(STARTING_POINTS), math.inf
+    while shift > SETTLED_WITHIN:
         moved = centres.copy()
-        occupied = cells.groupBy(_nearest(centres, spread)["segment"]).agg(*means).collect()
+        occupied = donors.groupBy(_nearest(centres)["segment"]).agg(*(_mean(F.col(axis)) for axis in AXES)).collect()
         for segment, *centre in occupied:
             moved[segment] = centre
+        centres, shift = moved, np.abs(moved - centres).max()
         if idle := sorted(set(range(len(centres))) - {row[0] for row in occupied}):
-            # A centre that drew nobody starts again at the cell that is served worst.
-            moved[idle[0]] = cells.orderBy(_nearest(moved, spread)["distance"].desc(), *AXES).select(*AXES).first()
-        centres, shift = moved, np.abs((moved - centres) / spread).max()
-        if shift < SETTLED_WITHIN:
-            break
-    return _nearest(centres, spread)["segment"]
+            # A centre that drew nobody starts again at the donor who is served worst, unless all are served exactly.
+            distance = _nearest(centres)["distance"]
+            if worst := donors.where(distance > 1e-18).orderBy(distance.desc(), *AXES).select(*AXES).first():
+                centres[idle[0]], shift = worst, math.inf
+    return centres
+
+
+def _mean(value: Column) -> Column:
+    return F.sum(value.cast("decimal(22,15)")).cast("double") / F.count("*")
 
 
-def _nearest(centres: np.ndarray, spread: np.ndarray) -> Column:
+def _nearest(centres: np.ndarray) -> Column:
     def distance(centre: np.ndarray) -> Column:
-        return sum(F.pow((F.col(axis) - float(at)) / float(unit), 2) for axis, at, unit in zip(AXES, centre, spread))
+        return sum(F.pow(F.col(axis) - float(at), 2) for axis, at in zip(AXES, centre))
 
     return F.least(
         *(F.struct(distance(centre).alias("distance"), F.lit(n).alias("segment")) for n, centre in enumerate(centres))

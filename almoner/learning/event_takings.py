@@ -2,12 +2,12 @@
 
 A name says what sort of event it is and where, and that decides the takings far more than anything
 else: a dinner raises thousands, a litter pick nothing. The model is a ridge regression of the
-logarithm of takings on the words of the name.
+logarithm of takings on the words of the name. Words are hashed, so none is left out however many there are.
 """
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from almoner.database import Database
 from almoner.functions.text import words
 from almoner.functions.times import instant
-from almoner.sources.scratch import materialize
+from almoner.learning.models import summable
+from almoner.sources.scratch import materialize_measuring
 from almoner.sources.warehouse import open_database
 
 DEFAULT_CUTOFF = date(2024, 7, 1)
 
-# The model has a coefficient for this many of the commonest words, few enough to solve for in one pass.
-VOCABULARY_SIZE = 400
+WORD_BUCKETS = 2**18
+
+# A word's effect is drawn towards zero about as if this many more events had shown none.
+SHRINKAGE = 0.5
 
 
 def predict_event_takings(db: Database, cutoff: date) -> DataFrame:
@@ -29,20 +32,21 @@ def predict_event_takings(db: Database, cutoff: date) -> DataFrame:
     events = db.org_events.select("event_id", "event_time", "fundraised_amount", words("name").alias("words"))
     is_past = F.col("event_time") < instant(cutoff)
     past = events.where(is_past & (F.col("fundraised_amount") >= 0))
-    training = materialize(past.select("words", F.log1p("fundraised_amount").alias("label")))
-
-    lowest, highest = (bound or 0.0 for bound in training.agg(F.min("label"), F.max("label")).first())
-    counted = training.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in counted.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
-    if lowest == highest:
-        predicted = events.where(~is_past).withColumn("prediction", F.lit(lowest))
+    training, labels = materialize_measuring(
+        past.select("words", F.log1p("fundraised_amount").alias("label")),
+        count=F.count("*"),
+        lowest=F.zeroifnull(F.min("label")),
+        highest=F.zeroifnull(F.max("label")),
+    )
+    if labels["lowest"] == labels["highest"]:
+        predicted = events.where(~is_past).withColumn("prediction", F.lit(labels["lowest"]))
     else:
-        # With no words at all, one that never occurs leaves just the mean to be fitted.
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features", binary=True)
-        model = LinearRegression(regParam=0.01, solver="normal").fit(encoder.transform(training))
-        predicted = model.transform(encoder.transform(events.where(~is_past)))
+        encoder = HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="words", outputCol="features")
+        ridge = LinearRegression(regParam=SHRINKAGE / labels["count"], standardization=False, solver="l-bfgs", tol=1e-4)
+        predicted = ridge.fit(encoder.transform(training)).transform(encoder.transform(events.where(~is_past)))
 
-    within_experience = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    # Rounding hides the order in which partial sums reached the optimiser.
+    within_experience = F.least(F.greatest(summable(F.col("prediction")), F.lit(labels["lowest"])), F.lit(labels["highest"]))
     amount = F.round(F.expm1(within_experience), 2)
     return predicted.select("event_id", "fundraised_amount", amount.alias("predicted_amount"))
 

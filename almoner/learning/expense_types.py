@@ -1,51 +1,73 @@
-"""Telling an expense's type from its purpose and size, with a naive Bayes classifier."""
+"""Telling an expense's type from its purpose and size, with a naive Bayes classifier.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+Types are free text, so there may be any number of them. The model is a table of counts per clue and type, and
+is applied by joins. An expense is scored against the types that its own clues put forward, not against all.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.database import Database
 from almoner.functions.text import normalised, words
-from almoner.learning.models import is_held_out
-from almoner.sources.scratch import materialize
+from almoner.learning.models import is_held_out, summable
+from almoner.operators.skew import fan_out, lookup
+from almoner.sources.scratch import materialize, materialize_measuring
 from almoner.sources.warehouse import open_database
 
-WORD_BUCKETS = 2**14
 SMOOTHING = 0.01
 
-# Types are free text. Those beyond this many of the commonest are one-off spellings and are not suggested.
-SUGGESTED_TYPES = 200
-
 
 def classify_expense_types(db: Database) -> DataFrame:
-    """Every expense's predicted type. A fifth of those with a type are ``held_out`` to judge the model by."""
+    """Every expense's predicted type. A fifth of those with a type are ``held_out`` to judge the model by.
+
+    An expense none of whose clues has been seen before gets the commonest type.
+    """
     known = F.nullif(normalised("expense_type"), F.lit(""))
     size = F.concat_ws(" ", F.lit("size"), F.floor(F.log2(F.abs("amount") + 1)).cast("string"))
-    expenses = materialize(
-        db.expenses.select(
-            "expense_id",
-            known.alias("known_type"),
-            (known.isNotNull() & is_held_out("expense_id")).alias("held_out"),
-            F.array_append(words("purpose"), size).alias("clues"),
-        )
+    described = db.expenses.select(
+        "expense_id",
+        known.alias("known_type"),
+        (known.isNotNull() & is_held_out("expense_id")).alias("held_out"),
+        F.sort_array(F.array_distinct(F.array_append(words("purpose"), size))).alias("clues"),
     )
-    is_example = F.col("known_type").isNotNull() & ~F.col("held_out")
-    commonest = expenses.where(is_example).groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    types = [row.known_type for row in commonest.limit(SUGGESTED_TYPES).collect()]
-    type_list = F.lit(types).cast("array<string>")
-
-    if len(types) > 1:
-        encoder = HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="clues", outputCol="features")
-        encoded = encoder.transform(expenses)
-        examples = encoded.where(is_example).withColumn("label", F.array_position(type_list, F.col("known_type")) - 1)
-        predicted = NaiveBayes(smoothing=SMOOTHING).fit(examples.where(F.col("label") >= 0)).transform(encoded)
-    else:
-        predicted = expenses.withColumn("prediction", F.lit(0))
-    predicted_type = F.get(type_list, F.col("prediction").cast("int"))
+    # Expenses with the same clues are one case, which is scored once.
+    expenses = materialize(described.withColumn("case", F.xxhash64("clues")))
+    examples = expenses.where(F.col("known_type").isNotNull() & ~F.col("held_out")).withColumnRenamed("known_type", "type")
+    types, measured = materialize_measuring(
+        examples.groupBy("type").agg(F.count("*").alias("examples"), F.sum(F.size("clues")).alias("all_clues")),
+        commonest=_type_with_most("examples"),
+    )
+    counts = materialize(examples.select("type", F.explode("clues").alias("clue")).groupBy("clue", "type").count())
+    cases = expenses.select("case", F.explode("clues").alias("clue")).distinct()
+
+    predicted = lookup(expenses, _likeliest_types(cases, counts, types), "case", "left")
+    predicted_type = F.coalesce("type", F.lit(measured["commonest"]))
     return predicted.select("expense_id", "known_type", "held_out", predicted_type.alias("predicted_type"))
 
 
+def _likeliest_types(cases: DataFrame, counts: DataFrame, types: DataFrame) -> DataFrame:
+    """``(case, type)``, chosen from each clue's favourite type and all the types of the most telling clue."""
+    clues, measured = materialize_measuring(
+        counts.groupBy("clue").agg(F.count("*").alias("types"), _type_with_most("count").alias("type")), clues=F.count("*")
+    )
+    seen = materialize(lookup(cases, clues, "clue"))
+    most_telling = seen.groupBy("case").agg(F.min_by("clue", F.struct("types", "clue")).alias("clue"))
+    contenders = fan_out(most_telling, counts, "clue").select("case", "type").unionAll(seen.select("case", "type"))
+
+    evidence = materialize(contenders.distinct().join(seen.select("case", "clue"), "case"))
+    support = summable(F.log(F.zeroifnull("count") + SMOOTHING))
+    weighed = lookup(evidence, counts, ["clue", "type"], "left").groupBy("case", "type")
+    weighed = weighed.agg(F.sum(support).alias("support"), F.count("*").alias("clues"))
+    per_clue = F.log(F.col("all_clues") + SMOOTHING * measured["clues"])
+    score = F.log("examples") + F.col("support") - F.col("clues") * per_clue
+    scored = lookup(weighed, types, "type", source=evidence).withColumn("score", score)
+    return scored.groupBy("case").agg(_type_with_most("score").alias("type"))
+
+
+def _type_with_most(measure: str) -> Column:
+    return F.min_by("type", F.struct(-F.col(measure), "type"))
+
+
 def run_classify_expense_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a type for every expense, to fill the gaps in the expense breakdown."""
     return classify_expense_types(open_database(spark, data_dir))

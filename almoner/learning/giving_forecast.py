@@ -1,7 +1,7 @@
 """Forecasting monthly giving per payment method as level times season times growth.
 
 The level is the method's own monthly average over the last year. Season and growth are taken from all
-methods together, because a small method's months are too noisy to show them.
+years of all methods together, because a small method's months are too noisy to show them.
 """
 
 from datetime import date
@@ -19,8 +19,6 @@ from almoner.sources.warehouse import open_database
 
 DEFAULT_FIRST_MONTH = date(2025, 1, 1)
 
-SEASON_YEARS = 3
-
 # Half of last year's growth is expected to go on, and never more than a doubling or a halving is believed.
 GROWTH_DAMPING = 0.5
 MAX_GROWTH = 2.0
@@ -38,8 +36,8 @@ def forecast_monthly_giving(db: Database, first_month: date, months: int = 6) ->
         )
         .agg(F.count("*").alias("gifts"), total("amount").alias("total"))
     )
-    recent = series.where(offset.between(-12 * SEASON_YEARS, -1)).groupBy("offset").agg(F.sum("gifts")).collect()
-    factors = monthly_factors(dict(recent), months)
+    past = series.where(offset < 0).groupBy("offset").agg(F.sum("gifts")).collect()
+    factors = monthly_factors(dict(past), months)
 
     in_last_year, in_month = offset.between(-12, -1), offset == F.col("ahead")
     return (

@@ -2,7 +2,9 @@
 
 Each donor votes once, for the running campaign that they took up most recently, on behalf of every
 campaign they ever gave to. A campaign thus learns where its donors went next without pairing up all
-the campaigns of any donor. A donor is then offered the places that their own campaigns lead to.
+the campaigns of any donor. A donor is then offered the places to which any of their own campaigns leads most
+strongly. Those are sure to be near the top of that campaign's leads, so each list is read only as deep as
+the donor could need, and the result is the same as if all of it had been read.
 """
 
 from datetime import date
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from almoner.database import Database
 from almoner.functions.times import instant
 from almoner.operators.frames import repeat_rows, stack
-from almoner.operators.ordering import serial_numbers
+from almoner.operators.ordering import position, serial_numbers
 from almoner.operators.skew import lookup
 from almoner.plans.facts import gifts
 from almoner.sources.scratch import materialize, materialize_if_large
@@ -21,11 +23,8 @@ from almoner.sources.warehouse import open_database
 
 DEFAULT_CUTOFF = date(2025, 1, 1)
 
-# Shares are whole parts per million, so that their sums do not depend on the order of adding.
-MILLION = 1_000_000
-
-# A smaller share of a campaign's donors is noise. Its shares add up to one at most, so it has 50 leads at most.
-MIN_SHARE = MILLION // 50
+# A campaign is taken to have this many more donors who went nowhere, so that a few votes make no strong lead.
+DOUBT = 20
 
 
 def recommend_campaigns(db: Database, cutoff: date, picks: int = 3) -> DataFrame:
@@ -46,20 +45,18 @@ def recommend_campaigns(db: Database, cutoff: date, picks: int = 3) -> DataFrame
     donors = materialize(
         stack([history.select("donor_id").distinct(), supported])
         .groupBy("donor_id")
-        .agg(F.max_by("place", latest).alias("place"), (F.count("place") + picks).alias("chart_depth"))
+        .agg(F.max_by("place", latest).alias("place"), (F.count("place") + picks).alias("depth"))
     )
 
     votes = lookup(history, donors.dropna(), "donor_id").groupBy("campaign_id", "place").count()
-    share = F.call_function("div", F.col("count") * MILLION, F.col("audience"))
-    leads = lookup(votes, audiences, "campaign_id").select("campaign_id", "place", share.alias("score"))
-    followed = lookup(history, materialize(leads.where(F.col("score") >= MIN_SHARE)), "campaign_id")
-    chart_lines = repeat_rows(donors.drop("place"), "chart_depth", "line")
+    followed = _strongest_leads(history, donors.drop("place"), materialize(votes), audiences)
+    chart_lines = repeat_rows(donors.drop("place"), "depth", "line")
     popular = chart_lines.select("donor_id", (F.col("line") + 1).alias("place"))
 
     candidates = (
         stack([followed, popular, supported.withColumn("supported", F.lit(True))])
         .groupBy("donor_id", "place")
-        .agg(F.sum("score").alias("score"), F.count("supported").alias("supported"))
+        .agg(F.max("score").alias("score"), F.count("supported").alias("supported"))
         .where((F.col("supported") == 0) & (F.col("place") <= chart.count()))
     )
     # Spark keeps only each task's best few per donor before it shuffles for this window.
@@ -68,6 +65,17 @@ def recommend_campaigns(db: Database, cutoff: date, picks: int = 3) -> DataFrame
     return lookup(chosen, chart, "place").select("donor_id", "pick", "campaign_id")
 
 
+def _strongest_leads(history: DataFrame, donors: DataFrame, votes: DataFrame, audiences: DataFrame) -> DataFrame:
+    """``(donor_id, place, score)`` for the first ``depth`` leads of each campaign that a donor gave to."""
+    leads = position(votes, ["campaign_id"], [F.desc("count"), "place"], "line", source=votes)
+    campaigns = votes.groupBy("campaign_id").agg(F.count("*").alias("leads")).join(audiences, "campaign_id")
+    sized = lookup(lookup(history, campaigns, "campaign_id"), donors, "donor_id", source=history)
+    needed = sized.select("donor_id", "campaign_id", "audience", F.least("depth", "leads").alias("needed"))
+    lines = materialize_if_large(repeat_rows(needed, "needed", "line"))
+    score = F.col("count") / (F.col("audience") + DOUBT)
+    return lookup(lines, leads, ["campaign_id", "line"]).select("donor_id", "place", score.alias("score"))
+
+
 def run_recommend_campaigns(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, picks: int = 3
 ) -> DataFrame:

@@ -1,14 +1,16 @@
 """Intermediate tables, kept in the cluster's shared folder so that losing an executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from almoner.operators.frames import empty
 from almoner.sources.files import Location, TemporaryFolder
 from almoner.sources.sizes import has_small_input
 
@@ -16,14 +18,14 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without it gets one that goes with the process."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="almoner-"))
+    context.setCheckpointDir(str(Location(spark, Path(tempfile.gettempdir()).as_uri()).new_temporary_folder("almoner")))
     return context.getCheckpointDir()
 
 
@@ -39,8 +41,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     columns they need, and tells the optimizer its true size. ``spark`` is the session to read it in.
     """
     spark = spark or rows.sparkSession
-    folder = _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
-    path = f"{folder}/{uuid4().hex}"
+    path = _new_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -52,6 +53,18 @@ def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[Dat
     return table, written.get
 
 
+def materialize_apart(rows: DataFrame, by: str, values: Iterable[str]) -> dict[str, DataFrame]:
+    """``materialize`` in one pass, into a table of its own for each of some plain values of the column ``by``."""
+    spark, path = rows.sparkSession, _new_path(rows.sparkSession)
+    rows.write.partitionBy(by).parquet(path)
+    written, schema = Location(spark, path).child_names(), rows.drop(by).schema
+
+    def part(name: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{path}/{name}") if name in written else empty(spark, schema)
+
+    return {value: part(f"{by}={value}") for value in values}
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """For rows that are used several times. Small ones are cheaper to compute again than to write."""
     return rows if has_small_input(rows) else materialize(rows)
@@ -69,6 +82,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def successive_tables(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the steps of an iteration, which discards each table once the next one is written."""
+    folders = []
+
+    def advance(rows: DataFrame) -> DataFrame:
+        folders.append(_current_folder(spark).new_temporary_folder("step"))
+        rows.write.parquet(f"{folders[-1]}/table")
+        if len(folders) > 1:
+            folders.pop(0).discard()
+        return spark.read.schema(rows.schema).parquet(f"{folders[-1]}/table")
+
+    return advance
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{_current_folder(spark)}/{uuid4().hex}"
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
+
+
 def _new_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return Location(spark, parent).new_temporary_folder("scratch")
 

@@ -205,3 +205,41 @@ def test_an_amount_is_unusual_only_for_a_donor_who_gives_far_less(database):
     db = database(campaigns=[(1,)], donors=[(1,), (2,)], funds=[*small, *large, (999, 1, 1, 5000)])
     flagged = score_unusual_deposits(db).dropna(subset="finding")
     assert tuples(flagged, "deposit_id", "finding", "review_rank") == [(999, "larger_than_usual", 1)]
+
+
+def word(number: int) -> str:
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:04d}")
+
+
+@pytest.mark.parametrize("purpose", [word, lambda kind: f"x{word(kind // 20)} y{word(kind % 20)}"])
+def test_each_of_many_expense_types_can_be_predicted(database, purpose):
+    expenses = [(number, 10, None, f"bill for {purpose(number % 400)}", f"type {number % 400}") for number in range(8000)]
+    predicted = tuples(classify_expense_types(database(expenses=expenses)))
+    assert np.mean([known == guess for _, known, held, guess in predicted if held]) >= 0.98
+
+
+def test_every_word_of_many_bears_on_the_takings(database):
+    times = ["2023-01-01"] * 3600 + ["2025-01-01"] * 1200
+    events = [(number, word(number % 1200), None, None, time, 10 ** (number % 4)) for number, time in enumerate(times)]
+    _, truth, predicted = np.log1p(np.array(tuples(predict_event_takings(database(org_events=events), MID_2024)), float)).T
+    assert np.linalg.norm(predicted - truth) <= 0.2 * np.linalg.norm(truth.mean() - truth)
+
+
+def test_four_close_groups_of_donors_are_four_segments(database):
+    funds = [(donor, None, donor, 1000 + 10 * (donor % 4), "2025-06-01") for donor in range(400)]
+    segmented = segment_donors(database(donors=[(donor,) for donor in range(400)], funds=funds), DEFAULT_AS_OF)
+    assert sorted(segment for _, segment in set(tuples(segmented, "total", "segment"))) == [0, 1, 2, 3]
+
+
+def test_the_earliest_years_shape_the_season_too():
+    flat = dict.fromkeys(range(-72, 0), 100)
+    assert monthly_factors(flat | {-72: 700}, months=1)[0] > 1.5 * monthly_factors(flat, months=1)[0]
+
+
+def test_a_campaign_whose_donors_spread_thinly_still_leads_somewhere(database):
+    running = [(campaign, None, None, None, "2024-01-01", "2026-01-01") for campaign in range(1, 104)]
+    spread = [gift for donor in range(1, 101) for gift in ((0, donor), (donor, donor))]
+    popular = [(campaign, donor) for campaign in (101, 102, 103) for donor in range(200, 205)]
+    funds = [(number, *gift, 5, "2024-06-01") for number, gift in enumerate([(0, 0), *spread, *popular])]
+    db = database(campaigns=[(0,), *running], donors=[(donor,) for donor in range(205)], funds=funds)
+    assert tuples(recommend_campaigns(db, START_2025).where("donor_id = 0"), "campaign_id") == [(1,), (2,), (3,)]
