@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from almoner.operators.skew import lookup, repeated_lookups
-from almoner.sources.scratch import materialize, materialize_if_large
+from almoner.sources.scratch import materialize, materialize_if_large, successive_tables
+from almoner.sources.sizes import unshuffled_if_small
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,16 +16,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the least hash, and the graph of those groups is contracted again. The graph shrinks by a constant
     factor per step, so even a long chain takes only logarithmically many.
     """
-    remaining = materialize(_undirected(edges))
+    advance = successive_tables(edges.sparkSession)
+    remaining = unshuffled_if_small(advance(_undirected(edges)))
     steps = []
     while not remaining.isEmpty():
-        leaders = materialize(_leaders(remaining, seed=len(steps)))
+        leaders = unshuffled_if_small(materialize(_leaders(remaining, seed=len(steps))))
         steps.append(leaders)
         contracted = remaining
         for end in ("source", "target"):
             matched = lookup(contracted, leaders.toDF(end, "leader"), end, source=remaining)
             contracted = matched.withColumn(end, F.col("leader")).drop("leader")
-        remaining = materialize(_undirected(contracted))
+        remaining = unshuffled_if_small(advance(_undirected(contracted)))
 
     components = remaining.toDF("node", "component")
     for leaders in reversed(steps):
@@ -45,14 +47,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     shares = materialize(lookup(edges, outgoing, "source").select("source", "target", share))
 
     received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    even_share = 1 / node_count
+    even_share, advance = 1 / node_count, successive_tables(nodes.sparkSession)
     with repeated_lookups(shares, "source") as with_received:
         for _ in range(iterations):
             passed = F.col("share") * (F.coalesce("received", F.lit(0.0)) + even_share)
             passing = with_received(received.toDF("source", "received"))
             summed = passing.groupBy(F.col("target").alias("node")).agg(F.sum(passed).alias("received"))
             written = Observation()
-            received = materialize(summed.observe(written, F.sum("received").alias("mass")))
+            received = advance(summed.observe(written, F.sum("received").alias("mass")))
             even_share = (1 - (written.get["mass"] or 0)) / node_count
 
     score = F.coalesce("received", F.lit(0.0)) + even_share

@@ -3,8 +3,12 @@
 List each set's members from the rarest to the commonest. Two sets that share enough must already share
 some near the front of both lists, so only those rare members propose pairs. A member of nearly every
 set stands at the back of every list and proposes none, yet counts in full when a pair is measured.
+
+One shared member is usually a coincidence. Where the next member of both lists is still rare, the fronts are
+taken one longer and must then share two.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +18,8 @@ from almoner.operators.ordering import position
 from almoner.operators.skew import fan_out, lookup
 from almoner.sources.scratch import materialize
 
-# How many rare members must propose a pair. One alone is usually a coincidence.
-_PROPOSERS = 2
+# A member of more sets than this never lengthens a front, which bounds the proposals that lengthening adds.
+_RARE_SETS = 256
 
 
 def similar_sets(memberships: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
@@ -38,39 +42,44 @@ def similar_sets(memberships: DataFrame, min_jaccard: Fraction, min_shared: int
 
 def _candidates(memberships: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
     """The pairs that may qualify, with the sum of their sizes and the overlap that they need."""
-    proposers = min(_PROPOSERS, min_shared)
     share_of_both = min_jaccard / (1 + min_jaccard)
 
     def overlap(size: Column, share: Fraction) -> Column:
         rounded_up = F.call_function("div", size * share.numerator + share.denominator - 1, F.lit(share.denominator))
         return F.greatest(rounded_up, F.lit(min_shared))
 
-    def can_propose(behind: str, needed: Column) -> Column:
-        return F.col(behind) + proposers >= needed
-
-    listed = materialize(_rarest_first(memberships, min_shared))
-    size = F.col("size")
-    as_smaller = listed.where(can_propose("behind", overlap(size, 2 * share_of_both)))
-    as_larger = listed.where(can_propose("behind", overlap(size, min_jaccard)))
-    proposals = (
-        fan_out(
-            as_smaller.toDF("member", "smaller", "smaller_size", "behind_in_smaller"),
-            as_larger.toDF("member", "larger", "larger_size", "behind_in_larger"),
-            "member",
-        )
-        .where(F.struct("smaller_size", "smaller") < F.struct("larger_size", "larger"))
-        .withColumn("sizes", F.col("smaller_size") + F.col("larger_size"))
-        .withColumn("needed", overlap(F.col("sizes"), share_of_both))
-        .where(can_propose("behind_in_smaller", F.col("needed")) & can_propose("behind_in_larger", F.col("needed")))
-    )
-    counted = proposals.groupBy("smaller", "larger", "sizes", "needed").count()
-    return counted.where(F.col("count") >= proposers).drop("count")
+    listed = materialize(_rarest_first(memberships, lambda size: overlap(size, min_jaccard)))
+
+    def front(share: Fraction, name: str) -> DataFrame:
+        reach = F.col("behind") + F.when(F.col("behind") >= F.col("common"), 2).otherwise(1)
+        described = F.struct("size", "set_id", "behind", "common").alias(name)
+        return listed.where(reach >= overlap(F.col("size"), share)).select("member", described)
+
+    met = fan_out(front(2 * share_of_both, "a"), front(min_jaccard, "b"), "member")
+    sizes = F.col("a.size") + F.col("b.size")
+    needed = overlap(sizes, share_of_both)
+    proposers = F.when(needed - 2 >= F.greatest("a.common", "b.common"), 2).otherwise(1)
+    is_ordered = (F.col("a.set_id") != F.col("b.set_id")) & (F.col("a") < F.col("b"))
+    proposals = met.where(is_ordered & (F.least("a.behind", "b.behind") + proposers >= needed))
+    pairs = proposals.select("a.set_id", "b.set_id", sizes, needed, proposers)
+    counted = pairs.toDF("smaller", "larger", "sizes", "needed", "proposers")
+    counted = counted.groupBy(counted.columns).count()
+    return counted.where(F.col("count") >= F.col("proposers")).drop("count", "proposers")
 
 
-def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Each shared member of each set, with the set's size and how many members stand behind it."""
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    frequencies = memberships.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
-    described = lookup(lookup(memberships, frequencies, "member"), sizes, "set_id", source=memberships)
-    listed = position(described, ["set_id"], [F.desc("sets"), F.desc("member")], "behind", source=memberships)
-    return listed.select("member", "set_id", "size", "behind")
+def _rarest_first(memberships: DataFrame, least_overlap: Callable[[Column], Column]) -> DataFrame:
+    """Each shared member of each set that has enough of them, and how many stand ``behind`` it.
+
+    A set comes with its ``size`` and with the number of its members that are ``common``.
+    """
+    frequencies = memberships.groupBy("member").agg(F.count("*").alias("sets"))
+    described = materialize(lookup(memberships, frequencies, "member"))
+    sizes = described.groupBy("set_id").agg(
+        F.count("*").alias("size"),
+        F.count_if(F.col("sets") > 1).alias("shared"),
+        F.count_if(F.col("sets") > _RARE_SETS).alias("common"),
+    )
+    hopeful = sizes.where(F.col("shared") >= least_overlap(F.col("size")))
+    shared = lookup(described.where(F.col("sets") > 1), hopeful, "set_id", source=described)
+    listed = position(shared, ["set_id"], [F.desc("sets"), F.desc("member")], "behind", source=described)
+    return listed.select("member", "set_id", "size", "behind", "common")

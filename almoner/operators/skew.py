@@ -13,10 +13,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from almoner.session import shuffle_partitions
 from almoner.sources.scratch import materialize
-from almoner.sources.sizes import has_small_input, will_be_broadcast
+from almoner.sources.sizes import has_small_input, unshuffled_if_small, will_be_broadcast
 
 # A key with fewer rows than this setting is never worth splitting.
 HOT_KEY_ROWS = "spark.almoner.hotKeyRows"
@@ -25,6 +26,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # How often a key at that threshold is expected to show up in the statistics drawn to find it.
 _SIGHTINGS = 100
 
+# Up to this many keys are handed to a scan as a filter.
+_MAX_PUSHED_KEYS = 1000
+
 Keys = str | Sequence[str]
 
 
@@ -91,7 +95,7 @@ def lookup(
     source = rows if source is None else source
     if has_small_input(source):
         if not has_small_input(table):
-            table = table.join(materialize(rows.select(_names(on)).distinct()), _names(on), "left_semi")
+            table = cut_down(table, materialize(rows.select(_names(on)).distinct()), on)
         return rows.join(table, _names(on), how)
     hot = {} if will_be_broadcast(table) else hot_keys(source, on)
     if not hot:
@@ -103,6 +107,21 @@ def lookup(
     return salted.join(repeated, [*_names(on), "_salt"], how).drop("_salt")
 
 
+def cut_down(table: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """The rows of a large table whose key is in a batch that is cheap to read.
+
+    A batch with few values of the first key column hands them to the scan, which then skips the files and
+    pages that cannot hold any. Its cost follows the batch wherever the table is written in key order.
+    """
+    first, *others = _names(on)
+    values = unshuffled_if_small(batch).select(first).dropna().distinct().take(_MAX_PUSHED_KEYS + 1)
+    if len(values) <= _MAX_PUSHED_KEYS and isinstance(table.schema[first].dataType, IntegralType):
+        table = table.where(F.expr(f"`{first}` IN ({', '.join(str(value) for (value,) in values) or 'NULL'})"))
+        if not others:
+            return table
+    return table.join(batch.select(first, *others).distinct(), [first, *others], "left_semi")
+
+
 @contextmanager
 def repeated_lookups(rows: DataFrame, on: Keys) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A left lookup of the same rows in one table after another, for which the rows are shuffled only once."""

@@ -1,17 +1,44 @@
 """Spark's own size estimates, measured against the session's broadcast threshold. No job is run for them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
+_ONE_TASK_BYTES = 1 << 20
+
+_planning_lazily = ContextVar("planning_lazily", default=False)
+
+
+@contextmanager
+def lazy_plans() -> Iterator[None]:
+    """Take every input for small, so that plans built in the block neither look for hot keys nor write anything."""
+    token = _planning_lazily.set(True)
+    try:
+        yield
+    finally:
+        _planning_lazily.reset(token)
+
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all the files behind the rows together are small enough for any one executor."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size())) <= _broadcast_threshold(rows)
+    return _planning_lazily.get() or _input_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def unshuffled_if_small(table: DataFrame) -> DataFrame:
+    """A table of no more than a task's worth of rows as one partition, which is grouped and joined without a shuffle."""
+    return table.coalesce(1) if _input_bytes(table) <= min(_broadcast_threshold(table), _ONE_TASK_BYTES) else table
 
 
 def will_be_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(table)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

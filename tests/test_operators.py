@@ -143,7 +143,8 @@ def test_page_rank_with_a_dead_end_and_an_isolated_node(spark, any_size):
 
 
 @pytest.mark.parametrize("threshold, min_shared", [(Fraction(3, 10), 5), (Fraction(1, 2), 1)])
-def test_similar_sets_misses_no_pair(spark, any_size, threshold, min_shared):
+def test_similar_sets_misses_no_pair(spark, any_size, threshold, min_shared, monkeypatch):
+    monkeypatch.setattr("almoner.operators.set_similarity._RARE_SETS", 12)
     draw = random.Random(0)
     circles = [range(start, start + 25) for start in (0, 15, 30)]
     sets = [{0, *draw.sample(circles[number % 3], draw.randint(0, 18))} for number in range(70)]
