@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from almoner.changes.change import RefusedInput
 from almoner.jobs import PACKAGES, find_jobs
 from almoner.session import build_session
-from almoner.sources.warehouse import UnknownTable
+from almoner.sources.warehouse import MixedVersions, UnknownTable
 
 READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -19,7 +19,7 @@ OPTION_HELP = {
     "data_dir": "folder of the input: an export or a warehouse",
     "output_dir": "folder of the warehouse to publish to",
     "strict": "publish nothing if any input is refused",
-    "as_of": "the moment taken as now (default: %(default)s)",
+    "as_of": "the moment taken as now (default: the clock)",
     "files_per_batch": "the most new files to take in one micro-batch",
     "poll_every": "keep running and look for new files at this interval, such as '1 minute'",
 }
@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKA
     job, result_dir, rows_shown = options.pop("job"), options.pop("result_dir"), options.pop("show")
     try:
         result = job(build_session(), **options)
-    except (RefusedInput, FileNotFoundError, UnknownTable, AnalysisException) as problem:
+    except (RefusedInput, FileNotFoundError, MixedVersions, UnknownTable, AnalysisException) as problem:
         raise SystemExit(f"almoner: {problem}") from problem
     if result is None:
         return
@@ -62,4 +62,5 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=kind, required=True, help=OPTION_HELP.get(name))
         else:
             described = OPTION_HELP.get(name, "default: %(default)s")
-            command.add_argument(flag, type=READERS.get(kind, kind), default=parameter.default, help=described)
+            default = datetime.now() if name == "as_of" else parameter.default
+            command.add_argument(flag, type=READERS.get(kind, kind), default=default, help=described)

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.model.tables import ENTITY_BY_KEY, ID, LINKS, REQUIRED_NAMES, TABLES, Table
+from almoner.model.tables import ENTITY_BY_KEY, LINKS, REQUIRED_NAMES, TABLES, Table
 from almoner.operators.frames import conform, empty
 from almoner.operators.skew import flag_matches, lookup
 from almoner.session import concurrently
@@ -125,7 +125,7 @@ class Database:
     def last_ids(self, *keys: str) -> dict[str, int]:
         """``last_id`` by table, for the entities with these key columns. Those keyed by text have none."""
         tables = [ENTITY_BY_KEY[key] for key in keys]
-        return concurrently(self.spark, self.last_id, [table.name for table in tables if table.fields[0].type == ID])
+        return concurrently(self.spark, self.last_id, [table.name for table in tables if table.is_numbered])
 
     def register_views(self) -> None:
         """Make every table readable by name in the session's SQL."""

@@ -52,6 +52,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.type) for field in self.fields])
 
+    @property
+    def is_numbered(self) -> bool:
+        """Whether the table is keyed by one id, which the library issues to new rows."""
+        return len(self.key) == 1 and self.fields[0].type == ID
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
@@ -159,6 +164,29 @@ REQUIRED_NAMES = tuple(table.name for table in (*ENTITIES, *RELATIONSHIPS))
 RELATIONSHIP_NAMES = tuple(table.name for table in RELATIONSHIPS)
 ENTITY_BY_KEY = {table.key[0]: table for table in ENTITIES}
 
+# For each id by which rows point at a record: the column in which a delivery names one of its own rows instead.
+ROW_REFERENCES = {
+    field.name: field.name.replace("_id", "_row")
+    for field in (CAMPAIGN_ID, EVENT_ID, VOLUNTEER_ID, MEMBER_ID, EMPLOYEE_ID, POST_ID, EXPENSE_ID, DONOR_ID)
+}
+
+# New rows for any of the tables, stacked, with `kind` naming each row's own and without the ids yet to be issued.
+DELIVERY = Table(
+    "delivery",
+    (
+        Field("row_id", ID),
+        Field("kind", TEXT),
+        *(Field(name, ID) for name in ROW_REFERENCES.values()),
+        *dict.fromkeys(
+            field
+            for table in TABLES.values()
+            for field in table.fields
+            if field.name not in ("deposit_id", "annotation_id")
+        ),
+    ),
+    key=("row_id",),
+)
+
 
 def children_of(key: str) -> list[Table]:
     """The tables that point at the entity keyed by the column ``key``."""

@@ -14,7 +14,7 @@ from almoner.functions.money import total_or_null
 from almoner.functions.times import DEFAULT_AS_OF, day_of, instant
 from almoner.operators.ordering import rank
 from almoner.operators.skew import lookup
-from almoner.plans.facts import held_events, restricted_to
+from almoner.plans.facts import Wanted, held_events, restricted_to
 from almoner.sources.scratch import materialize_if_large
 from almoner.sources.warehouse import open_database
 
@@ -32,12 +32,12 @@ def fundraiser_events(db: Database) -> DataFrame:
     return raised.select(F.col("name").alias("event_name"), "fundraised_amount")
 
 
-def event_campaigns(db: Database, event_ids: DataFrame | None = None) -> DataFrame:
+def event_campaigns(db: Database, event_ids: Wanted = None) -> DataFrame:
     """The ids of all campaigns that hold each event."""
     return restricted_to(db.pairs("holds"), "event_id", event_ids).select("event_id", "campaign_id")
 
 
-def campaign_events(db: Database, campaign_ids: DataFrame | None = None) -> DataFrame:
+def campaign_events(db: Database, campaign_ids: Wanted = None) -> DataFrame:
     """The stored events that each campaign holds, with their venue and time."""
     details = ["name", "location", "event_time"]
     held = restricted_to(held_events(db, *details), "campaign_id", campaign_ids)
@@ -92,14 +92,14 @@ def run_fundraiser_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundraiser_events(open_database(spark, data_dir))
 
 
-def run_event_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaigns behind every event."""
-    return event_campaigns(open_database(spark, data_dir))
+def run_event_campaigns(spark: SparkSession, data_dir: str, event_id: int | None = None) -> DataFrame:
+    """The campaigns behind one event or every event."""
+    return event_campaigns(open_database(spark, data_dir), event_id)
 
 
-def run_campaign_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of every campaign, one per row."""
-    return campaign_events(open_database(spark, data_dir))
+def run_campaign_events(spark: SparkSession, data_dir: str, campaign_id: int | None = None) -> DataFrame:
+    """The events of one campaign or every campaign, one per row."""
+    return campaign_events(open_database(spark, data_dir), campaign_id)
 
 
 def run_ongoing_campaigns(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

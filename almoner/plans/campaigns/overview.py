@@ -9,7 +9,7 @@ from almoner.functions.times import SECONDS_PER_DAY, elapsed
 from almoner.operators.frames import stack
 from almoner.operators.skew import lookup
 from almoner.plans.campaigns.events import campaign_events
-from almoner.plans.facts import booked_expenses, campaign_links, requests_of, restricted_to
+from almoner.plans.facts import Wanted, booked_expenses, campaign_links, requests_of, restricted_to
 from almoner.plans.volunteers.records import campaign_roster
 from almoner.sources.warehouse import Update, open_database, open_output, read_requests
 
@@ -46,7 +46,7 @@ def campaign_lookup(db: Database, asked: DataFrame) -> DataFrame:
     return matched.select(*asked.columns, F.col("found").isNotNull().alias("found"), *details)
 
 
-def campaign_state(db: Database, campaign_ids: DataFrame | None = None) -> DataFrame:
+def campaign_state(db: Database, campaign_ids: Wanted = None) -> DataFrame:
     """Each campaign as one record, with the full lists of its volunteers and of its events in id order.
 
     A record holds its lists whole, so the largest has to fit in a task. ``campaign_roster`` and
@@ -109,9 +109,9 @@ def run_campaign_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_lookup(open_database(spark, data_dir), asked)
 
 
-def run_campaign_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every campaign as one record with its volunteers and events."""
-    return campaign_state(open_database(spark, data_dir))
+def run_campaign_state(spark: SparkSession, data_dir: str, campaign_id: int | None = None) -> DataFrame:
+    """One campaign or every campaign as a record with its volunteers and events."""
+    return campaign_state(open_database(spark, data_dir), campaign_id)
 
 
 def run_campaign_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

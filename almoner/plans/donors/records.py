@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from almoner.database import Database
 from almoner.operators.ordering import rank
 from almoner.operators.skew import lookup
-from almoner.plans.facts import requests_of, restricted_to
+from almoner.plans.facts import Wanted, requests_of, restricted_to
 from almoner.sources.scratch import materialize_if_large
 from almoner.sources.warehouse import open_database, read_requests
 
@@ -16,12 +16,14 @@ def donor_directory(db: Database) -> DataFrame:
     return db.donors.select("donor_id", "name", "tier")
 
 
-def donor_history(db: Database, donor_ids: DataFrame | None = None) -> DataFrame:
+def donor_history(db: Database, donor_ids: Wanted = None) -> DataFrame:
     """Each donor's deposits to stored campaigns, ranked with undated ones first and then the newest."""
     deposits = restricted_to(db.funds.dropna(subset="donor_id"), "donor_id", donor_ids)
-    named = lookup(deposits, db.names_by("campaign_id", "campaign_name"), "campaign_id", source=db.funds)
+    if donor_ids is not None:
+        deposits = materialize_if_large(deposits.drop("payment_method"))
+    named = lookup(deposits, db.names_by("campaign_id", "campaign_name"), "campaign_id")
     listed = named.select("deposit_id", "donor_id", "amount", "deposit_date", "campaign_name")
-    return rank(listed, ["donor_id"], "deposit_date", "deposit_rank", descending=True, source=db.funds)
+    return rank(listed, ["donor_id"], "deposit_date", "deposit_rank", descending=True, source=deposits)
 
 
 def donor_members(db: Database) -> DataFrame:
@@ -62,9 +64,9 @@ def run_donor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return donor_directory(open_database(spark, data_dir))
 
 
-def run_donor_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deposits of every donor named in a view_donor request, newest first."""
-    asked = requests_of(read_requests(spark, data_dir), "view_donor", "donor_id")
+def run_donor_history(spark: SparkSession, data_dir: str, donor_id: int | None = None) -> DataFrame:
+    """The deposits, newest first, of one donor or of all that view_donor requests name."""
+    asked = requests_of(read_requests(spark, data_dir), "view_donor", "donor_id") if donor_id is None else donor_id
     return donor_history(open_database(spark, data_dir), asked)
 
 

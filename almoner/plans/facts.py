@@ -10,6 +10,9 @@ from almoner.model.tables import TABLES
 from almoner.operators.frames import stack
 from almoner.operators.skew import lookup
 
+# Which records a report is asked for: those whose ids are in a table, a single one, or with None all.
+Wanted = DataFrame | int | None
+
 
 def gifts(db: Database) -> DataFrame:
     """The deposits that have a donor id, a date and an amount above 0.
@@ -75,6 +78,8 @@ def requests_of(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
     return requests.where(F.col("kind") == kind).select(*columns).distinct()
 
 
-def restricted_to(rows: DataFrame, key: str, wanted: DataFrame | None) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``; all rows if that is not given."""
-    return rows if wanted is None else lookup(rows, wanted.select(key).distinct(), key, "left_semi")
+def restricted_to(rows: DataFrame, key: str, wanted: Wanted) -> DataFrame:
+    """The rows whose ``key`` is wanted. A single id becomes a filter that reaches the files."""
+    if isinstance(wanted, DataFrame):
+        return lookup(rows, wanted.select(key).distinct(), key, "left_semi")
+    return rows if wanted is None else rows.where(F.col(key) == wanted)

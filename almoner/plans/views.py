@@ -1,5 +1,9 @@
 """The twelve standard reports, under the short names by which staff ask for them."""
 
+import re
+from collections.abc import Collection
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +42,18 @@ def named_report(db: Database, name: str) -> DataFrame:
     return STANDARD_REPORTS[name.upper()](db)
 
 
-def register_report_views(db: Database) -> dict[str, DataFrame]:
-    """Make each standard report readable by its short name in the session's SQL, and return them."""
-    reports = concurrently(db.spark, lambda name: named_report(db, name), STANDARD_REPORTS)
-    for name, report in reports.items():
-        report.createOrReplaceTempView(name)
-    return reports
+def register_report_views(db: Database, prepared: Collection[str] = ()) -> None:
+    """Make each standard report readable by its short name in the session's SQL.
+
+    A view is a plain lazy plan, so registering it runs no job. Those named as ``prepared`` are about to be read,
+    and get the plan that looks for hot keys first.
+    """
+
+    def register(name: str) -> None:
+        with nullcontext() if name in prepared else lazy_plans():
+            named_report(db, name).createOrReplaceTempView(name)
+
+    concurrently(db.spark, register, STANDARD_REPORTS)
 
 
 def run_serve_report_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,15 +61,15 @@ def run_serve_report_requests(spark: SparkSession, data_dir: str, output_dir: st
 
     What was typed is only ever compared with the known names. It never becomes part of a query.
     """
-    warehouse = open_output(spark, data_dir, output_dir)
-    reports = register_report_views(open_database(spark, data_dir))
+    warehouse, db = open_output(spark, data_dir, output_dir), open_database(spark, data_dir)
+    register_report_views(db)
     typed = upper("lookup_key")
     asked = requests_of(read_requests(spark, data_dir), "run_report", "request_id", "lookup_key").select(
-        "request_id", F.when(typed.isin(list(reports)), typed).alias("report")
+        "request_id", F.when(typed.isin(list(STANDARD_REPORTS)), typed).alias("report")
     )
 
     wanted = asked.agg(F.collect_set("report")).first()[0]
-    written = concurrently(spark, lambda name: warehouse.write(name, reports[name]), wanted)
+    written = concurrently(spark, lambda name: warehouse.write(name, named_report(db, name)), wanted)
     warehouse.publish(Update(replace=written))
 
     sizes = concurrently(spark, lambda name: warehouse.table(name).count(), wanted)
@@ -73,5 +83,5 @@ def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
     """Run a Spark SQL query over the tables and the standard reports Q1 to Q12."""
     db = open_database(spark, data_dir)
     db.register_views()
-    register_report_views(db)
+    register_report_views(db, prepared=re.findall(r"\bQ\d+\b", query.upper()))
     return spark.sql(query)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.database import Database
 from almoner.operators.skew import lookup
-from almoner.plans.facts import requests_of, restricted_to
+from almoner.plans.facts import Wanted, requests_of, restricted_to
 from almoner.sources.warehouse import open_database, read_requests
 
 
@@ -31,7 +31,7 @@ def volunteers_per_campaign(db: Database) -> DataFrame:
     return named.select("campaign_name", "volunteer_count")
 
 
-def campaign_roster(db: Database, campaign_ids: DataFrame | None = None) -> DataFrame:
+def campaign_roster(db: Database, campaign_ids: Wanted = None) -> DataFrame:
     """The volunteers enrolled in each campaign, with their contact details."""
     enrolled = restricted_to(db.pairs("participates_in"), "campaign_id", campaign_ids)
     described = lookup(enrolled, volunteer_directory(db), "volunteer_id", source=db.participates_in)
@@ -68,13 +68,18 @@ def run_volunteers_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame
     return volunteers_per_campaign(open_database(spark, data_dir))
 
 
-def run_campaign_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volunteers of every campaign named in a view_campaign request."""
-    asked = requests_of(read_requests(spark, data_dir), "view_campaign", "campaign_id")
+def run_campaign_roster(spark: SparkSession, data_dir: str, campaign_id: int | None = None) -> DataFrame:
+    """The volunteers of one campaign, or of all that view_campaign requests name."""
+    asked = campaign_id
+    if campaign_id is None:
+        asked = requests_of(read_requests(spark, data_dir), "view_campaign", "campaign_id")
     return campaign_roster(open_database(spark, data_dir), asked)
 
 
-def run_volunteer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaigns of everyone looked up, by id or by name, in a view_volunteer request."""
-    keys = requests_of(read_requests(spark, data_dir), "view_volunteer", "lookup_key")
+def run_volunteer_history(spark: SparkSession, data_dir: str, volunteer: str | None = None) -> DataFrame:
+    """The campaigns of a volunteer given by id or by name, or of all that view_volunteer requests look up."""
+    if volunteer is None:
+        keys = requests_of(read_requests(spark, data_dir), "view_volunteer", "lookup_key")
+    else:
+        keys = spark.range(1).select(F.lit(volunteer).alias("lookup_key"))
     return volunteer_history(open_database(spark, data_dir), keys)

@@ -10,21 +10,36 @@ from almoner.functions.times import SECONDS_PER_HOUR, elapsed, instant
 from almoner.operators.frames import stack
 from almoner.operators.graph import connected_components
 from almoner.operators.skew import fan_out, lookup, with_group_values
-from almoner.plans.facts import restricted_to
+from almoner.plans.facts import Wanted, restricted_to
 from almoner.sources.scratch import materialize, materialize_if_large
 from almoner.sources.warehouse import open_database
 
+# A campaign's events travel in lists of about this many, so a roster is joined to one row in place of each list.
+_EVENTS_PER_LIST = 256
 
-def available_volunteers(db: Database, event_ids: DataFrame | None = None) -> DataFrame:
-    """For each event, the volunteers enrolled in any of its campaigns who are not scheduled for it yet."""
+
+def available_volunteers(db: Database, event_ids: Wanted = None) -> DataFrame:
+    """For each event, the volunteers enrolled in any of its campaigns who are not scheduled for it yet.
+
+    A campaign's events times its volunteers are listed only in the last step, and are not shuffled. The
+    exception is an event of several campaigns, whose volunteers must meet to be listed once.
+    """
     details = db.volunteers.select("volunteer_id", "name", "tier", "num_participated_in")
-    held = restricted_to(db.pairs("holds"), "event_id", event_ids)
-    pair = ["event_id", "volunteer_id"]
-    enrolled = fan_out(held, db.pairs("participates_in"), "campaign_id").select(*pair, F.lit(True).alias("free"))
-    # One aggregate both removes repeats and strikes out those already scheduled.
-    marked = enrolled.unionAll(db.scheduled_for.select(*pair, F.lit(False)))
-    free = marked.groupBy(*pair).agg(F.every("free").alias("free")).where("free")
-    return lookup(free, details, "volunteer_id", source=db.participates_in).select("event_id", *details.columns)
+    asked = restricted_to(db.pairs("holds"), "event_id", event_ids)
+    held = with_group_values(asked, "event_id", db.holds, holders=F.count("*"))
+    held = with_group_values(held, "campaign_id", db.holds, events=F.count("*"))
+    part = F.pmod(F.xxhash64("event_id"), F.ceil(F.col("events") / _EVENTS_PER_LIST))
+    held = materialize_if_large(held.withColumns({"part": part, "is_shared": F.col("holders") > 1}))
+
+    list_key = ["campaign_id", "part", "is_shared"]
+    lists = held.groupBy(list_key).agg(F.collect_list("event_id").alias("events"))
+    shifts = db.scheduled_for.join(held, "event_id")
+    worked = shifts.groupBy(*list_key, "volunteer_id").agg(F.collect_set("event_id").alias("worked"))
+    rosters = fan_out(lists, db.pairs_with("participates_in", details, "volunteer_id"), "campaign_id")
+    offered = rosters.join(worked, [*list_key, "volunteer_id"], "left")
+    free_for = F.explode(F.array_except("events", F.coalesce("worked", F.array()))).alias("event_id")
+    own, shared = (offered.where(F.col("is_shared") == flag).select(free_for, *details.columns) for flag in (False, True))
+    return own.unionAll(shared.distinct())
 
 
 def events_with_available_volunteers(db: Database, event_ids: DataFrame | None = None) -> DataFrame:
@@ -100,9 +115,9 @@ def volunteer_crews(db: Database) -> DataFrame:
     return crews.select("volunteer_id", "crew_id", "crew_size", "crew_events").fillna(0, "crew_events")
 
 
-def run_available_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every event, the volunteers of its campaigns who are not scheduled for it yet."""
-    return available_volunteers(open_database(spark, data_dir))
+def run_available_volunteers(spark: SparkSession, data_dir: str, event_id: int | None = None) -> DataFrame:
+    """For one event or every event, the volunteers of its campaigns who are not scheduled for it yet."""
+    return available_volunteers(open_database(spark, data_dir), event_id)
 
 
 def run_volunteer_schedule_clashes(spark: SparkSession, data_dir: str, event_hours: int = 4) -> DataFrame:

@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.model.requests import REQUESTS
-from almoner.model.tables import ANNOTATIONS, LINKS, RELATIONSHIP_NAMES, TABLES
+from almoner.model.tables import ANNOTATIONS, DELIVERY, LINKS, RELATIONSHIP_NAMES, TABLES
 from almoner.operators.frames import conform, empty, stack
 from almoner.sources.files import Location
 
-DECLARED = {**TABLES, LINKS.name: LINKS, REQUESTS.name: REQUESTS}
+DECLARED = {**TABLES, LINKS.name: LINKS, REQUESTS.name: REQUESTS, DELIVERY.name: DELIVERY}
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return Location(spark, f"{folder}/{name}.parquet").exists()
 
 
+def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    """The size of a table's files, which changes when any are added or taken away."""
+    return Location(spark, f"{folder}/{name}.parquet").size()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A declared table, the stacked relationships or the request log."""
     schema = DECLARED[name].schema

@@ -25,6 +25,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def child_names(self) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 

@@ -5,7 +5,8 @@ folders that make up each table. Readers follow the newest version file, so a jo
 has changed nothing, and no job ever overwrites or removes a file.
 
 A warehouse starts from the tables of an export and reads them in place until they are replaced.
-Adding a day's deposits therefore writes only that day's rows.
+Adding a day's deposits therefore writes only that day's rows. Once records have been added to a table
+in this way, its files in the export must stay as they are. The warehouse itself may be moved or copied.
 """
 
 import json
@@ -29,17 +30,25 @@ from almoner.sources.scratch import shared_folder
 # A reader has to merge the layers of an upserted table, so they are folded into one at this depth.
 MAX_UPSERT_LAYERS = 16
 
+# Upserts are written in key order, so looking for one key reads about this many rows of each file.
+PAGE_ROWS = 2048
+
 
 class UnknownTable(LookupError):
     """A table was asked for that is neither declared nor published."""
 
 
+class MixedVersions(ValueError):
+    """A job would have had to combine tables that no longer belong to one database."""
+
+
 @dataclass(frozen=True)
 class Written:
     """Folders of Parquet files that hold a table or a part of one.
 
-    With ``extends_export`` the table also has the rows of the export. ``layers`` are the folders of
-    upserts, oldest first: the rows in one supersede all earlier rows with the same ``upsert_key``.
+    With ``extends_export`` the table also has the rows of the export, whose files then had ``export_bytes``.
+    ``layers`` are the folders of upserts, oldest first: the rows in one supersede all earlier rows with the
+    same ``upsert_key``.
     """
 
     schema: dict
@@ -48,6 +57,15 @@ class Written:
     extends_export: bool = False
     layers: Sequence[str] = ()
     upsert_key: Sequence[str] = ()
+    export_bytes: int | None = None
+
+    def relocated(self, old_root: str, new_root: str) -> "Written":
+        """The same table, with the folders that lie under one root named under another."""
+
+        def moved(folders: Sequence[str]) -> list[str]:
+            return [new_root + each.removeprefix(old_root) if each.startswith(old_root) else each for each in folders]
+
+        return replace(self, folders=moved(self.folders), layers=moved(self.layers))
 
     def narrowed(self, columns: Sequence[str]) -> "Written":
         """The same files, read for some of their columns."""
@@ -87,6 +105,10 @@ class Update:
     issued_ids: Mapping[str, int] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
 
+    def __or__(self, other: "Update") -> "Update":
+        """Two updates of different tables as one."""
+        return Update(**{part: {**own, **vars(other)[part]} for part, own in vars(self).items()})
+
 
 @dataclass(frozen=True)
 class Version:
@@ -98,6 +120,9 @@ class Version:
     issued_ids: Mapping[str, int] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
 
+    def relocated(self, old_root: str, new_root: str) -> "Version":
+        return replace(self, tables={name: table.relocated(old_root, new_root) for name, table in self.tables.items()})
+
 
 class Warehouse:
     """The tables at the newest version of a folder. It takes one writer at a time and any number of readers."""
@@ -144,7 +169,7 @@ class Warehouse:
         """
         folder = str(self.own_folder(f"tables/{name}/{self.version.number + 1}-{uuid4().hex[:12]}"))
         if folder_per is None:
-            rows.write.parquet(folder)
+            rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder)
             return Written(rows.schema.jsonValue(), [folder])
         rows.write.partitionBy(folder_per).parquet(folder)
         made = [child for child in Location(self.spark, folder).child_names() if child.startswith(f"{folder_per}=")]
@@ -169,7 +194,7 @@ class Warehouse:
             {**current.progress, **update.progress},
         )
         version_file = self.own_folder("_versions") / f"{version.number:012d}.json"
-        version_file.create_text(json.dumps(asdict(version), sort_keys=True))
+        version_file.create_text(json.dumps(asdict(version.relocated(f"{self.folder}/", "./")), sort_keys=True))
         self.version = version
 
     def compact(self) -> None:
@@ -196,6 +221,11 @@ class Warehouse:
             return self._exported(version, name)
         rows = self.read(written)
         if written.extends_export:
+            if written.export_bytes not in (None, export.table_bytes(self.spark, version.export, name)):
+                raise MixedVersions(
+                    f"{name} has changed in {version.export} since {self.folder} added to it, so ids may repeat; "
+                    "restore its files, and bring new rows in with append_folder"
+                )
             rows = self._exported(version, name).unionByName(rows)
         if not written.layers:
             return rows
@@ -230,7 +260,7 @@ class Warehouse:
             return base
         added = self._as_written(name, update.append[name])
         if base is None:
-            return replace(added, extends_export=name in TABLES)
+            return self._on_top_of_export(name, added)
         return replace(base, folders=[*base.folders, *added.folders])
 
     def _upserted(self, name: str, upsert: Upsert) -> Written:
@@ -238,14 +268,22 @@ class Warehouse:
         parts = [rows.withColumn("_removed", F.lit(False))]
         if upsert.removed is not None:
             parts.append(upsert.removed.select(*upsert.key, F.lit(True).alias("_removed")))
-        layer = self.write(name, stack(parts).withColumn("_version", F.lit(self.version.number + 1).cast("long")))
+        stamped = stack(parts).withColumn("_version", F.lit(self.version.number + 1).cast("long"))
+        layer = self.write(name, stamped.sortWithinPartitions(*upsert.key))
 
-        table = self.version.tables.get(name) or Written(rows.schema.jsonValue(), extends_export=name in TABLES)
+        table = self.version.tables.get(name) or self._on_top_of_export(name, Written(rows.schema.jsonValue()))
         table = replace(table, layers=[*table.layers, *layer.folders], upsert_key=list(upsert.key))
         if len(table.layers) > MAX_UPSERT_LAYERS:
-            table = replace(table, layers=self.write(name, self._newest_upserts(table)).folders)
+            folded = self._newest_upserts(table).sortWithinPartitions(*upsert.key)
+            table = replace(table, layers=self.write(name, folded).folders)
         return table
 
+    def _on_top_of_export(self, name: str, written: Written) -> Written:
+        """The first rows that the warehouse has for a table. Links may repeat, so only entities pin the export."""
+        is_entity = name in TABLES and name not in RELATIONSHIP_NAMES
+        pinned = export.table_bytes(self.spark, self.version.export, name) if is_entity else None
+        return replace(written, extends_export=name in TABLES, export_bytes=pinned)
+
     def _as_written(self, name: str, rows: DataFrame | Written) -> Written:
         if isinstance(rows, Written):
             return rows
@@ -262,6 +300,18 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table(REQUESTS.name)
 
 
+def stream_into(warehouse: Warehouse, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of a table's files in an export, or in the export that the warehouse in ``data_dir`` started from.
+
+    It is refused once a job has changed that table, since the files then no longer tell what the table holds.
+    """
+    source = Warehouse(warehouse.spark, data_dir)
+    for changed in (source, warehouse):
+        if name in changed:
+            raise MixedVersions(f"jobs have changed {name} in {changed.folder}, and a stream cannot follow such changes")
+    return export.stream_table(warehouse.spark, source.version.export, name, files_per_batch)
+
+
 def open_output(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     """The warehouse that a job writes to. Without ``output_dir`` it is a new one in the shared folder."""
     return Warehouse(spark, output_dir or f"{shared_folder(spark)}/warehouse-{uuid4().hex}", start_from=data_dir)
@@ -272,7 +322,8 @@ def _newest_version(folder: Location) -> Version | None:
     if newest is None:
         return None
     content = json.loads(newest.read_text())
-    return Version(**{**content, "tables": {name: Written(**table) for name, table in content["tables"].items()}})
+    tables = {name: Written(**table) for name, table in content["tables"].items()}
+    return Version(**{**content, "tables": tables}).relocated("./", f"{folder}/")
 
 
 def run_read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -18,6 +18,8 @@ def test_options_take_the_types_of_the_parameters():
         return build_parser().parse_args([*arguments, "--data-dir", "anywhere"])
 
     assert parsed("past_events", "--as-of", "2024-02-03 10:00").as_of == datetime(2024, 2, 3, 10)
+    assert abs(parsed("upcoming_events").as_of - datetime.now()).total_seconds() < 60
+    assert parsed("campaign_state", "--campaign-id", "7").campaign_id == 7
     assert parsed("similar_campaigns", "--min-jaccard", "0.4").min_jaccard == Fraction(2, 5)
     assert parsed("donor_annual_statements", "--year", "2024", "--output-dir", "elsewhere").year == 2024
     with pytest.raises(SystemExit):

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from almoner import open_database
+from almoner.jobs import find_jobs
 from almoner.operators.skew import lookup
 from almoner.plans import views
 from almoner.plans.campaigns.events import fundraiser_events
 from almoner.plans.donors.statements import donor_annual_statements
 from almoner.plans.finance.balances import fund_balance
 from almoner.quality.integrity import check_foreign_keys, check_primary_keys
-from tests.support import settings, tuples
+from tests.support import assert_same_rows, records, settings, tuples
 
 
 @pytest.fixture
@@ -44,6 +45,18 @@ def test_filters_reach_the_files(db, plan):
     assert "GreaterThanOrEqual(deposit_date,2023-01-01T00:00)" in plan(donor_annual_statements(db, year=2023))
 
 
+@pytest.mark.parametrize(
+    "name, key",
+    [("campaign_state", "campaign_id"), ("available_volunteers", "event_id"), ("donor_history", "donor_id")],
+)
+def test_one_record_is_asked_for_at_the_files(spark, small_sample, plan, name, key):
+    everything = find_jobs()[name](spark, small_sample)
+    chosen = everything.first()[key]
+    one = find_jobs()[name](spark, small_sample, chosen)
+    assert f"EqualTo({key},{chosen})" in plan(one)
+    assert_same_rows(records(one), records(everything.where(everything[key] == chosen)))
+
+
 @pytest.mark.parametrize("audit", [check_primary_keys, check_foreign_keys])
 def test_an_audit_reads_the_stacked_relationships_once(db, plan, audit):
     assert plan(audit(db)).count("links.parquet") == 1
@@ -57,10 +70,14 @@ def test_deposits_are_checked_against_many_donors_without_a_shuffle_if_few_are_u
         assert "hashpartitioning" in plan(joined) and checked.count() == joined.count()
 
 
-def test_a_small_batch_cuts_a_large_table_down_before_it_is_aggregated(spark, db, database, plan):
-    batch = database(donors=[(1,), (2,), (-5,)]).ids("donor_id")
+@pytest.mark.parametrize(
+    "keys, cut",
+    [(3, r"PushedFilters: \[In\(donor_id"), (1001, r"HashAggregate \(\d+\)\s+\+- BroadcastHashJoin LeftSemi")],
+)
+def test_a_small_batch_cuts_a_large_table_down_before_it_is_aggregated(spark, db, database, plan, keys, cut):
+    batch = database(donors=[(number - 1,) for number in range(keys)]).ids("donor_id")
     deposits = db.funds.groupBy("donor_id").count()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
         counted = lookup(batch, deposits, "donor_id", "left")
-        assert re.search(r"HashAggregate \(\d+\)\s+\+- BroadcastHashJoin LeftSemi", plan(counted))
+        assert re.search(cut, plan(counted))
         assert tuples(counted) == tuples(batch.join(deposits, "donor_id", "left"))
