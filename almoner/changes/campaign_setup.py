@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.changes.change import Change, apply_requests, earlier_outcomes
-from almoner.changes.counters import after_enrolments, as_newcomers
+from almoner.changes.counters import as_newcomers, enrolled_volunteers, storing
 from almoner.changes.entries import judge_campaigns, without_takings
 from almoner.changes.judging import accepted, decide, flag_repeats, if_accepted, issue_ids, missing, typed_requests
 from almoner.database import Database
@@ -32,12 +32,11 @@ def setup_campaigns(db: Database, requests: DataFrame, earlier: DataFrame | None
     shifts = setup.shifts(events, enrolments)
 
     outcomes = stack([campaigns, registrations, enrolments, events, shifts])
-    update = Update(
-        replace={"volunteers": after_enrolments(db.volunteers, accepted(enrolments))},
+    raised = enrolled_volunteers(db.volunteers, accepted(enrolments))
+    update = storing(stack([raised, as_newcomers(accepted(registrations))])) | Update(
         append={
             **dict.fromkeys(["campaigns", "expenses", "incurs"], accepted(campaigns)),
             **dict.fromkeys(["org_events", "holds"], without_takings(accepted(events))),
-            "volunteers": as_newcomers(accepted(registrations)),
             "participates_in": accepted(enrolments),
             "scheduled_for": accepted(shifts),
         },

@@ -1,7 +1,7 @@
 """What an operation returns, and how that is published exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ SUCCESSES = ("accepted", "deleted", "inserted", "updated", "superseded", "read_o
 
 QUARANTINE = "quarantined_requests"
 OUTCOMES_SUFFIX = "_outcomes"
+DELIVERED_ROWS = "delivered_rows"
 
 
 def succeeded() -> Column:
@@ -43,8 +44,11 @@ class Change:
     def applied_to(self, db: Database) -> Database:
         """The database as it would be after the change, without publishing anything."""
         db = db.with_tables(self.update.replace, self.update.issued_ids)
-        added = self.update.append.items()
-        return db.with_tables({name: db[name].unionByName(conform(rows, TABLES[name].schema)) for name, rows in added})
+        added = {name: rows for name, rows in self.update.append.items() if name in TABLES}
+        for name, upsert in self.update.upsert.items():
+            db = db.with_tables({name: db[name].join(upsert.rows, list(upsert.key), "left_anti")})
+            added[name] = upsert.rows
+        return db.with_tables({name: stack([db[name], conform(rows, TABLES[name].schema)]) for name, rows in added.items()})
 
 
 Operation = Callable[[Database, DataFrame], Change]
@@ -82,9 +86,9 @@ def quarantined(requests: DataFrame, change: Change) -> DataFrame:
 def recorded(change: Change, requests: DataFrame, ledger: str) -> Update:
     """The change together with its outcomes and its quarantined requests, to be published in one step."""
     update = change.update
-    if update.replace and change.outcomes.where(succeeded()).isEmpty():
+    if (update.replace or update.upsert) and change.outcomes.where(succeeded()).isEmpty():
         update = Update(progress=update.progress)
-    return replace(update, append={**update.append, ledger: change.outcomes, QUARANTINE: quarantined(requests, change)})
+    return update | Update(append={ledger: change.outcomes, QUARANTINE: quarantined(requests, change)})
 
 
 def apply_requests(

@@ -10,12 +10,15 @@ WITH judged AS (
     FROM (SELECT DISTINCT request_id, volunteer_id, campaign_id FROM requests WHERE kind = 'enroll_volunteer') r
     LEFT JOIN volunteers v ON v.volunteer_id = r.volunteer_id
 ), raised AS (
-    SELECT request_id,
+    SELECT request_id, volunteer_id, campaign_id,
            counter + row_number() OVER (PARTITION BY volunteer_id ORDER BY request_id) AS num_participated_in,
-           if(num_participated_in >= 3, 'Experienced', 'Beginner') AS tier
+           if(num_participated_in >= 3, 'Experienced', 'Beginner') AS tier,
+           (num_participated_in > 2147483647) IS TRUE AS overflows
     FROM judged
     WHERE status = 'accepted'
 )
-SELECT request_id, volunteer_id, campaign_id, status, num_participated_in, tier
-FROM judged
-LEFT JOIN raised USING (request_id)
+SELECT j.request_id, j.volunteer_id, j.campaign_id, if(pair.overflows, 'counter_overflow', status) AS status,
+       own.num_participated_in, own.tier
+FROM judged j
+LEFT JOIN raised pair ON pair.volunteer_id = j.volunteer_id AND pair.campaign_id = j.campaign_id
+LEFT JOIN raised own ON own.request_id = j.request_id AND NOT own.overflows

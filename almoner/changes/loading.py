@@ -1,31 +1,32 @@
 """Loading whole tables under the declared rules.
 
-Parents are screened and written first, so that a refused parent takes its children with it. Each table
-is written in one pass that parts loaded rows from refused ones. The latter become
-``quarantined_<table>``, with a ``reason`` and the number of identical ``copies`` that a row stands for.
+Parents are screened and written first, so that a refused parent takes its children with it. A table is read
+twice: its key columns alone, to find the unknown and repeated values, and then whole, in one pass that parts
+loaded rows from refused ones and counts both. The latter become ``quarantined_<table>``, with a ``reason``
+and the number of identical ``copies`` that a row stands for.
 """
 
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.changes.change import RefusedInput
-from almoner.changes.counters import COUNTED, after_enrolments, assign_volunteer_tier
-from almoner.changes.judging import dangling
+from almoner.changes.change import DELIVERED_ROWS, RefusedInput, decided_ids
+from almoner.changes.counters import COUNTED, after_enrolments, assign_volunteer_tier, storing
 from almoner.database import Database
 from almoner.functions.logic import first_that_applies
-from almoner.model.tables import ENTITY_BY_KEY, ID, LINKS, RELATIONSHIP_NAMES, TABLES, Table
+from almoner.model.tables import LINKS, RELATIONSHIP_NAMES, TABLES, Table
 from almoner.operators.frames import conform, stack
 from almoner.operators.ordering import serial_numbers
 from almoner.operators.skew import flag_matches, lookup
 from almoner.quality.rules import row_rules
-from almoner.session import concurrently, together
+from almoner.session import concurrently
 from almoner.sources import export
 from almoner.sources.files import Location
-from almoner.sources.scratch import materialize, scratch_scope
-from almoner.sources.warehouse import Update, Warehouse, Written, open_output
+from almoner.sources.scratch import materialize_apart, scratch_scope
+from almoner.sources.sizes import has_small_input
+from almoner.sources.warehouse import MixedVersions, Update, Warehouse, Written, open_output
 
 SUMMARY = "load_summary"
 
@@ -35,32 +36,35 @@ def screen_rows(db: Database, table: Table, rows: DataFrame) -> DataFrame:
 
     Columns are matched by name and missing ones are null, except that a missing id column is generated.
     """
-    first = table.fields[0]
-    if table.key == (first.name,) and first.type == ID and first.name not in rows.columns:
-        numbered = serial_numbers(rows, rows.columns, first.name)
-        rows = numbered.withColumn(first.name, F.col(first.name) + db.last_id(table.name))
+    if table.is_numbered and table.key[0] not in rows.columns:
+        numbered = serial_numbers(rows, rows.columns, table.key[0])
+        rows = numbered.withColumn(table.key[0], F.col(table.key[0]) + db.last_id(table.name))
     rows = conform(rows, table.schema)
 
-    flagged = db.flag_stored(_flag_surplus(table, rows), *table.foreign_keys, source=rows)
+    suspects, flagged = _suspect_values(db, table, rows), _flag_surplus(table, rows)
+    for key in table.foreign_keys:
+        flagged = flag_matches(flagged, suspects[key], key, f"unknown_{key}", rows)
     if table.key:
         flagged = flag_matches(flagged, db[table.name].select(*table.key).distinct(), table.key, "taken", rows)
     reasons = {
         **row_rules(table),
-        **{f"unknown_{key}": dangling(key) for key in table.foreign_keys},
+        **{f"unknown_{key}": F.col(f"unknown_{key}") for key in table.foreign_keys},
         "repeated_key": F.col("surplus") | F.col("taken") if table.key else F.lit(False),
     }
     judged = flagged.select(*table.columns, "copies", first_that_applies(reasons).alias("reason"))
-    return _settle_rivals(table, rows, judged) if len(table.key) == 1 else judged
+    return _settle_rivals(table, judged, suspects[table.key[0]]) if len(table.key) == 1 else judged
 
 
 def bulk_load(warehouse: Warehouse, db: Database, batches: Mapping[str, DataFrame]) -> Update:
     """Screen and write new rows for some tables of ``db``. Publishing the result appends them.
 
-    Loaded volunteers get the tier that their counter earns, and each loaded enrolment raises a counter.
+    Loaded volunteers get the tier that their counter earns, and each loaded enrolment raises a counter. The
+    ids of quarantined rows stay reserved, so that those can be repaired and appended later.
     """
+    tallies = {name: Observation() for name in batches}
 
     def write(name: str) -> Written:
-        rows = screen_rows(db, TABLES[name], batches[name])
+        rows = screen_rows(db, TABLES[name], batches[name]).observe(tallies[name], *_tallies(TABLES[name]))
         verdict = F.when(F.col("reason").isNull(), "loaded").otherwise("refused")
         return warehouse.write(name, rows.withColumn("verdict", verdict), folder_per="verdict")
 
@@ -75,14 +79,41 @@ def bulk_load(warehouse: Warehouse, db: Database, batches: Mapping[str, DataFram
                 rows = assign_volunteer_tier(rows)
             db = db.with_tables({name: stack([db[name], rows])})
 
-    replaced = {SUMMARY: warehouse.write(SUMMARY, _summary(warehouse, written))}
-    if loaded.pop("volunteers", None):
-        replaced["volunteers"] = db.volunteers
+    volunteers = Update(replace={"volunteers": db.volunteers}) if loaded.pop("volunteers", None) else Update()
     if enrolments := loaded.get("participates_in"):
-        replaced["volunteers"] = after_enrolments(db.volunteers, warehouse.read(enrolments))
+        volunteers = storing(after_enrolments(db.volunteers, warehouse.read(enrolments)), whole_table=True)
         loaded[COUNTED] = enrolments
-    refused = {f"quarantined_{name}": rows.only("refused") for name, rows in written.items()}
-    return Update(append={**loaded, **refused}, replace=replaced)
+    counted = {name: tallies[name].get if written[name].folders else {} for name in batches}
+    last_ids = {name: tally["last_id"] for name, tally in counted.items() if tally.get("last_id") is not None}
+    return volunteers | Update(
+        append={**loaded, **{f"quarantined_{name}": rows.only("refused") for name, rows in written.items()}},
+        replace={SUMMARY: warehouse.write(SUMMARY, _summary(db.spark, counted))},
+        issued_ids={name: max(last, db.issued_ids.get(name, last)) for name, last in last_ids.items()},
+    )
+
+
+def _suspect_values(db: Database, table: Table, rows: DataFrame) -> dict[str, DataFrame]:
+    """By column: the values of each foreign key that are not stored, and those of an entity's key that repeat.
+
+    A large table is scanned once for all of them. They are usually few, so its rows need not be shuffled.
+    """
+    columns = [*table.foreign_keys, *(table.key if len(table.key) == 1 else ())]
+    if has_small_input(rows):
+        repeated = {key: rows.groupBy(key).count().where(F.col("count") > 1).dropna() for key in table.key}
+        return repeated | {key: rows.select(key).distinct().join(db.ids(key), key, "left_anti") for key in table.foreign_keys}
+    counts = rows.groupingSets([[column] for column in columns], *columns).count().dropna(how="all", subset=columns)
+    # A row has a value in one column only. The joins go by one text column, so that the nulls are no hot key.
+    labelled = counts.withColumn("value", F.coalesce(*map(_labelled, columns)))
+    is_foreign = F.coalesce(F.lit(None), *map(_labelled, table.foreign_keys)).isNotNull()
+    labelled = labelled.where(is_foreign | (F.col("count") > 1))
+    if table.foreign_keys:
+        stored = stack(db.ids(key).select(_labelled(key).alias("value")) for key in table.foreign_keys)
+        labelled = labelled.join(stored, "value", "left_anti")
+    return materialize_apart(labelled.select(*columns, F.substring_index("value", "=", 1).alias("part")), "part", columns)
+
+
+def _labelled(column: str) -> Column:
+    return F.concat(F.lit(f"{column}="), F.col(column).cast("string"))
 
 
 def _flag_surplus(table: Table, rows: DataFrame) -> DataFrame:
@@ -98,16 +129,12 @@ def _one_and_the_rest(counted: DataFrame) -> DataFrame:
     return counted.withColumn("surplus", surplus).withColumn("copies", copies).drop("count")
 
 
-def _settle_rivals(table: Table, rows: DataFrame, judged: DataFrame) -> DataFrame:
-    """Of an entity's valid rows with one key, let the least load.
-
-    Repeated keys are rare, so they are looked for in the key column alone and only their rows are shuffled.
-    """
+def _settle_rivals(table: Table, judged: DataFrame, contested: DataFrame) -> DataFrame:
+    """Of an entity's valid rows with one key, let the least load. Only the rows of contested keys are shuffled."""
     (key,) = table.key
-    contested = rows.groupBy(key).count().where(F.col("count") > 1).dropna()
     if contested.isEmpty():
         return judged
-    flagged = flag_matches(judged, materialize(contested), key, "contested")
+    flagged = flag_matches(judged, contested, key, "contested")
     is_rival = F.col("contested") & F.col("reason").isNull()
     rivals = _one_and_the_rest(flagged.where(is_rival).groupBy(table.columns).count())
     content = F.struct(*table.columns)
@@ -117,22 +144,30 @@ def _settle_rivals(table: Table, rows: DataFrame, judged: DataFrame) -> DataFram
     return stack([flagged.where(~is_rival), settled]).select(judged.columns)
 
 
-def _summary(warehouse: Warehouse, written: Mapping[str, Written]) -> DataFrame:
-    # A row of no copies for each table keeps the empty ones in the summary.
-    names = F.explode(F.lit(list(written))).alias("table_name")
-    tallies = [warehouse.spark.range(1).select(names, F.lit(0).alias("copies"))]
-    for name, rows in written.items():
-        tallies.append(warehouse.read(rows).select(F.lit(name).alias("table_name"), "copies", "reason"))
-    copies, is_loaded = F.col("copies"), F.col("reason").isNull()
-    return (
-        stack(tallies)
-        .groupBy("table_name")
-        .agg(
-            F.sum(copies).alias("rows_read"),
-            F.sum(F.when(is_loaded, copies).otherwise(0)).alias("rows_loaded"),
-            F.sum(F.when(~is_loaded, copies).otherwise(0)).alias("rows_refused"),
-        )
-    )
+def _tallies(table: Table) -> list[Column]:
+    return [
+        F.sum("copies").alias("read"),
+        F.sum(F.when(F.col("reason").isNull(), F.col("copies")).otherwise(0)).alias("loaded"),
+        *([F.max(table.key[0]).alias("last_id")] if table.is_numbered else []),
+    ]
+
+
+def _summary(spark: SparkSession, tallies: Mapping[str, dict]) -> DataFrame:
+    def line(name: str) -> Column:
+        read, loaded = (F.lit(tallies[name].get(count, 0)).cast("long") for count in ("read", "loaded"))
+        counts = read.alias("rows_read"), loaded.alias("rows_loaded"), (read - loaded).alias("rows_refused")
+        return F.struct(F.lit(name).alias("table_name"), *counts)
+
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(line, tallies))))
+
+
+def _separate_tables(raw: Database) -> dict[str, DataFrame]:
+    """Each table by itself. Relationships that are stacked in large files are parted in a single pass."""
+    tables = {name: raw[name] for name in raw.names}
+    for stacked, rows in raw.scans([TABLES[name] for name in RELATIONSHIP_NAMES]).items():
+        if len(stacked) > 1 and not has_small_input(rows):
+            tables |= materialize_apart(rows, "table_name", [table.name for table in stacked])
+    return tables
 
 
 def _publish(warehouse: Warehouse, update: Update, strict: bool) -> None:
@@ -146,24 +181,21 @@ def run_load_database(
 ) -> DataFrame:
     """Load a whole export as clean tables, and quarantine the rows that break a declared rule.
 
-    The ids of quarantined rows stay reserved, so that they can be repaired and appended later. A warehouse
-    is loaded once: a rerun finds the summary of that load and changes nothing.
+    A warehouse is loaded once: a rerun finds the summary of that load and changes nothing. Loading counts every
+    enrolment, so it is refused after any job that may have counted some already.
     """
     warehouse = open_output(spark, data_dir, output_dir)
     if SUMMARY not in warehouse:
+        if COUNTED in warehouse or DELIVERED_ROWS in warehouse or decided_ids(warehouse) is not None:
+            raise MixedVersions(f"jobs have already changed the tables of {warehouse.folder}; load before any other")
         raw = warehouse.database
         with scratch_scope(spark):
-            update, last_ids = together(
-                spark,
-                lambda: bulk_load(warehouse, Database.of(spark), {name: raw[name] for name in raw.names}),
-                lambda: raw.last_ids(*ENTITY_BY_KEY),
-            )
-            emptied = {name: Written(TABLES[name].schema.jsonValue()) for name in raw.names}
-            _publish(warehouse, replace(update, replace={**emptied, **update.replace}, issued_ids=last_ids), strict)
+            emptied = Update(replace={name: Written(TABLES[name].schema.jsonValue()) for name in raw.names})
+            _publish(warehouse, emptied | bulk_load(warehouse, Database.of(spark), _separate_tables(raw)), strict)
     return warehouse.table(SUMMARY)
 
 
-def run_append_tables(spark: SparkSession, data_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
+def run_append_folder(spark: SparkSession, data_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Add the Parquet tables in a folder to an existing warehouse, once, generating the ids that they lack."""
     warehouse, delivery = Warehouse(spark, output_dir), f"appended {Location(spark, data_dir)}"
     if delivery not in warehouse.version.progress:

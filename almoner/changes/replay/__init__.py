@@ -3,8 +3,8 @@
 Whether a request succeeds depends only on what became of the requests before it. So all requests are
 judged at once against a guess of the others' outcomes, and the result is the next guess. Each pass makes
 at least one more link of every chain of dependence right, and a guess that reproduces itself is exactly
-what taking the requests one by one would give. A handful of passes is usual; their number follows the
-longest chain and not the length of the log.
+what taking the requests one by one would give. A handful of passes is usual, however long the log, and
+a run of renumberings of one record counts as a single link.
 
 Campaigns and donors are settled first, since nothing about volunteers or events can affect them.
 """

@@ -54,7 +54,7 @@ def settle_campaigns(db: Database, requests: DataFrame) -> DataFrame:
         )
         return stack([money, moves, donors])
 
-    return settle(requests, judge)
+    return settle(requests, KEY, judge)
 
 
 def _flag_donors(requests: DataFrame, successes: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.changes.counters import after_enrolments, as_newcomers, assign_volunteer_tier
+from almoner.changes.counters import after_enrolments, as_newcomers, assign_volunteer_tier, storing
 from almoner.changes.entries import without_takings
 from almoner.changes.judging import is_kind
 from almoner.changes.replay.timeline import Timeline, record_named
@@ -13,6 +13,7 @@ from almoner.functions.logic import is_true
 from almoner.functions.tiers import volunteer_tier
 from almoner.operators.frames import stack
 from almoner.operators.skew import flag_matches, lookup
+from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import Update
 
 CAMPAIGN_MOVES = {"delete_campaign", "renumber_campaign"}
@@ -44,7 +45,6 @@ def resulting_tables(db: Database, applied: DataFrame, campaigns: Timeline, volu
         **{name: campaigns.carry_stored(db[name]) for name in of_campaigns},
         "participates_in": volunteers.carry_stored(campaigns.carry_stored(db.participates_in)),
         "scheduled_for": volunteers.carry_stored(db.scheduled_for),
-        "volunteers": _volunteers(db, applied, volunteers),
         "org_events": without_deleted(db.org_events, "delete_event", "event_id"),
         "donors": without_deleted(db.donors, "delete_donor", "donor_id"),
         "members": without_deleted(db.members, "delete_member", "member_id"),
@@ -63,7 +63,10 @@ def resulting_tables(db: Database, applied: DataFrame, campaigns: Timeline, volu
     }
 
     kinds = set(applied.agg(F.collect_set("kind")).first()[0])
-    return Update(replace={name: rows for name, rows in kept.items() if kinds & REWRITTEN_BY[name]}, append=added)
+    update = Update(replace={name: rows for name, rows in kept.items() if kinds & REWRITTEN_BY[name]}, append=added)
+    if kinds & REWRITTEN_BY["volunteers"]:
+        update |= storing(materialize(_volunteers(db, applied, volunteers)), whole_table=True)
+    return update
 
 
 def _volunteers(db: Database, applied: DataFrame, timeline: Timeline) -> DataFrame:

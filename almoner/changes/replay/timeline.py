@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.changes.change import succeeded
+from almoner.changes.replay.chains import carried_down, find_chains
 from almoner.database import Database
 from almoner.functions.logic import is_true
 from almoner.operators.frames import stack
@@ -41,20 +42,23 @@ def record_named(first_id: str, since: str | None = None) -> Column:
     return F.concat(F.col(first_id).cast("string"), F.lit("@"), F.col(since).cast("string") if since else F.lit(""))
 
 
-def settle(requests: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def settle(requests: DataFrame, key: str, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Judge the requests against their own verdicts, starting from none, until the verdicts stay the same."""
     guess = requests.withColumns({name: F.lit(None).cast(kind) for name, kind in VERDICT.items()}).limit(0)
     affects_others = succeeded() | F.coalesce("emptied_id", "filled_id").isNotNull()
+    verdicts, chains = together(requests.sparkSession, lambda: materialize(judge(guess)), lambda: find_chains(requests, key))
     settled_until = None
     while True:
-        verdicts = materialize(judge(guess))
         both = stack([guess, verdicts.where(affects_others)]).groupBy("request_id", *VERDICT).count()
-        first_change = both.where(F.col("count") == 1).agg(F.min("request_id")).first()[0]
+        changed = both.where(F.col("count") == 1).select("request_id")
+        first_change = changed.agg(F.min("request_id")).first()[0]
         if first_change is None:
             return verdicts
         if settled_until is not None and first_change <= settled_until:
             raise RuntimeError(f"the verdict on request {first_change} changed after all earlier ones were settled")
-        guess, settled_until = verdicts.where(affects_others), first_change
+        supposed = verdicts if chains is None else carried_down(verdicts, changed, chains)
+        guess, settled_until = supposed.where(affects_others), first_change
+        verdicts = materialize(judge(guess))
 
 
 def mentions(db: Database, requests: DataFrame, key: str) -> DataFrame:

@@ -63,7 +63,7 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
             ]
         )
 
-    return settle(requests, judge)
+    return settle(requests, KEY, judge)
 
 
 def _links_in_play(db: Database, stored: DataFrame, mentioned: DataFrame, staffed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.changes.change import Change, apply_log, apply_requests, earlier_outcomes
-from almoner.changes.counters import after_enrolments, as_newcomers, assign_volunteer_tier
+from almoner.changes.counters import as_newcomers, assign_volunteer_tier, enrolled_volunteers, with_running_counters
 from almoner.changes.judging import (
     accepted,
     decide,
@@ -18,13 +18,11 @@ from almoner.changes.judging import (
     typed_requests,
 )
 from almoner.database import Database
-from almoner.functions.tiers import volunteer_tier
 from almoner.operators.frames import stack
-from almoner.operators.ordering import position
 from almoner.operators.skew import flag_matches, lookup
 from almoner.plans.volunteers.schedules import events_with_available_volunteers
 from almoner.sources.scratch import materialize
-from almoner.sources.warehouse import Update, open_output, read_requests
+from almoner.sources.warehouse import Update, Upsert, open_output, read_requests
 
 
 def register_volunteers(db: Database, requests: DataFrame) -> Change:
@@ -35,27 +33,30 @@ def register_volunteers(db: Database, requests: DataFrame) -> Change:
     return Change(decided.select("request_id", "status", *shown), Update(append={"volunteers": accepted(decided)}))
 
 
-def enroll_volunteers(db: Database, requests: DataFrame) -> Change:
-    """Enrol volunteers in campaigns. An outcome shows the counter and the tier as of that request."""
-    pair = ["volunteer_id", "campaign_id"]
+def judge_enrolments(db: Database, requests: DataFrame) -> DataFrame:
+    """Each enrolment request with its ``status``, going by the pair alone and not by the volunteer's counter."""
     judged = decide(
         _flag_pairs(db, typed_requests(requests, "enroll_volunteer"), "participates_in"),
         unknown_volunteer=missing("volunteer_id"),
         unknown_campaign=missing("campaign_id"),
         duplicate=F.col("linked") | F.col("repeated"),
     )
-    decided = materialize(judged.select("request_id", *pair, "status"))
-    enrolments = accepted(decided)
+    return materialize(judged.select("request_id", "volunteer_id", "campaign_id", "status"))
 
-    queued = position(enrolments, ["volunteer_id"], ["request_id"], "earlier", source=enrolments)
-    counter = F.col("num_participated_in") + F.col("earlier") + 1
-    counted = lookup(queued, db.volunteers, "volunteer_id", source=enrolments).select(
-        *decided.columns, counter.alias("num_participated_in"), volunteer_tier(counter).alias("tier")
-    )
-    update = Update(
-        append={"participates_in": enrolments}, replace={"volunteers": after_enrolments(db.volunteers, enrolments)}
-    )
-    return Change(stack([counted, decided.where(~is_accepted())]), update)
+
+def enroll_volunteers(db: Database, requests: DataFrame) -> Change:
+    """Enrol volunteers in campaigns. An outcome shows the counter and the tier as of that request.
+
+    A request that would take a counter past its largest value is refused, and so are the repeats of its pair.
+    """
+    judged = judge_enrolments(db, requests)
+    counted = materialize(with_running_counters(accepted(judged), db.volunteers, "request_id"))
+    overflowing = counted.where(~is_accepted())
+    refused = flag_matches(judged.where(~is_accepted()), overflowing, ["volunteer_id", "campaign_id"], "overflows")
+    refused = refused.withColumn("status", F.when(F.col("overflows"), "counter_overflow").otherwise(F.col("status")))
+    outcomes = stack([counted, refused]).select(*judged.columns, *if_accepted("num_participated_in", "tier"))
+    raised = Upsert(enrolled_volunteers(db.volunteers, accepted(counted)), ["volunteer_id"])
+    return Change(outcomes, Update(append={"participates_in": accepted(counted)}, upsert={"volunteers": raised}))
 
 
 def schedule_volunteers(db: Database, requests: DataFrame) -> Change:

@@ -1,7 +1,8 @@
 """Alerts on deposits that a late entry can revise or withdraw.
 
 Each job keeps a history of at most one row per day for every campaign or donor. A batch is summed to
-the same form and merged with the history of only those that it names.
+the same form and merged with the history of only those that it names. The history is written in key order,
+so a small batch reads only a few pages of it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,10 +12,10 @@ from almoner.functions.logic import is_true
 from almoner.functions.money import or_zero, total
 from almoner.functions.times import day_of, hours
 from almoner.operators.frames import stack
+from almoner.operators.skew import cut_down
 from almoner.plans.facts import daily_deposits
-from almoner.sources.export import stream_table
 from almoner.sources.scratch import materialize
-from almoner.sources.warehouse import Update, Upsert, Warehouse, open_output
+from almoner.sources.warehouse import Update, Upsert, Warehouse, open_output, stream_into
 from almoner.streaming.runner import follow
 
 CAMPAIGN_DAYS = "campaign_daily_deposits"
@@ -70,7 +71,7 @@ def merge_spells(spells: DataFrame) -> DataFrame:
 
 
 def _history_of(warehouse: Warehouse, table: str, arrivals: DataFrame, key: str) -> DataFrame:
-    return warehouse.table(table, like=arrivals).join(arrivals.select(key).distinct(), key, "left_semi")
+    return cut_down(warehouse.table(table), arrivals, key) if table in warehouse else arrivals.limit(0)
 
 
 def run_stream_cost_covered_alerts(
@@ -87,7 +88,7 @@ def run_stream_cost_covered_alerts(
     def update_for(deposits: DataFrame) -> Update:
         arrivals = materialize(daily_deposits(deposits).dropna(subset="day").drop("deposit_count"), spark)
         history = _history_of(warehouse, CAMPAIGN_DAYS, arrivals, "campaign_id")
-        days = (
+        days = materialize(
             stack([history, arrivals.withColumn("changed", F.lit(True))])
             .groupBy("campaign_id", "day")
             .agg(total("total").alias("total"), F.some("changed").alias("changed"))
@@ -97,7 +98,7 @@ def run_stream_cost_covered_alerts(
         changed_days = Upsert(days.where("changed").drop("changed"), ["campaign_id", "day"])
         return Update(upsert={CAMPAIGN_DAYS: changed_days, COVERED: alerts})
 
-    follow(warehouse, COVERED, stream_table(spark, data_dir, "funds", files_per_batch), update_for, poll_every)
+    follow(warehouse, COVERED, stream_into(warehouse, data_dir, "funds", files_per_batch), update_for, poll_every)
     return warehouse.table(COVERED)
 
 
@@ -118,5 +119,5 @@ def run_stream_giving_bursts(
         bursts = spells.where(F.col("deposit_count") >= BURST_MIN_DEPOSITS)
         return Update(upsert={SPELLS: Upsert(spells, ["donor_id"]), BURSTS: Upsert(bursts, ["donor_id"])})
 
-    follow(warehouse, BURSTS, stream_table(spark, data_dir, "funds", files_per_batch), update_for, poll_every)
+    follow(warehouse, BURSTS, stream_into(warehouse, data_dir, "funds", files_per_batch), update_for, poll_every)
     return warehouse.table(BURSTS)

@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.changes.change import OUTCOMES_SUFFIX, not_among, recorded, undecided
-from almoner.changes.counters import apply_participation, storable
+from almoner.changes.change import OUTCOMES_SUFFIX, Change, recorded, undecided
+from almoner.changes.counters import apply_participation, storing, with_running_counters
 from almoner.changes.entries import add_donations
-from almoner.changes.judging import accepted
+from almoner.changes.judging import accepted, is_accepted, is_kind
+from almoner.changes.volunteers import judge_enrolments
 from almoner.functions.times import elapsed, hours
 from almoner.operators.frames import stack
-from almoner.operators.skew import lookup
-from almoner.sources.export import stream_table
+from almoner.operators.skew import cut_down, lookup
+from almoner.session import concurrently
 from almoner.sources.scratch import materialize, materialize_if_large
-from almoner.sources.warehouse import Update, Upsert, open_output
+from almoner.sources.warehouse import Update, Upsert, Warehouse, open_output, stream_into
 from almoner.streaming.runner import follow
 
 DONATIONS = "add_donations" + OUTCOMES_SUFFIX
+ENROLMENTS = "enroll_volunteers" + OUTCOMES_SUFFIX
 COUNTERS = "volunteer_counters"
 SETUP_REQUESTS = "setup_requests"
 SETUP_STEPS = "setup_steps"
@@ -42,13 +44,13 @@ def match_steps(steps: DataFrame, campaigns: DataFrame) -> DataFrame:
 def _counted_on(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """A batch's counters, continued from the stored ones where a volunteer already has a row."""
     counts, added = ["new_enrollments", "num_participated_in"], F.col("new_enrollments")
-    before = stored.select("volunteer_id", F.struct(*counts).alias("before"))
+    before = cut_down(stored, batch, "volunteer_id").select("volunteer_id", F.struct(*counts).alias("before"))
     continued = {name: F.coalesce(F.col("before")[name] + added, name) for name in counts}
     return batch.join(before, "volunteer_id", "left").withColumns(continued).drop("before")
 
 
-def _requests(spark: SparkSession, data_dir: str, files_per_batch: int | None, *kinds: str) -> DataFrame:
-    return stream_table(spark, data_dir, "requests", files_per_batch).where(F.col("kind").isin(*kinds))
+def _requests(warehouse: Warehouse, data_dir: str, files_per_batch: int | None, *kinds: str) -> DataFrame:
+    return stream_into(warehouse, data_dir, "requests", files_per_batch).where(is_kind(*kinds))
 
 
 def run_stream_donation_intake(
@@ -72,7 +74,7 @@ def run_stream_donation_intake(
         last_id += accepted(change.outcomes).count()
         return recorded(change, requests, DONATIONS)
 
-    stream = _requests(spark, data_dir, files_per_batch, "add_donation")
+    stream = _requests(warehouse, data_dir, files_per_batch, "add_donation")
     follow(warehouse, "donation_intake", stream, update_for, poll_every)
     return accepted(warehouse.table(DONATIONS)).drop("status")
 
@@ -84,27 +86,29 @@ def run_stream_volunteer_counters(
     files_per_batch: int | None = None,
     poll_every: str | None = None,
 ) -> DataFrame:
-    """Enrol volunteers as requests arrive, and keep their counters and tiers current."""
+    """Enrol volunteers as requests arrive, and keep their counters and tiers current.
+
+    Outcomes go to the same record as those of ``enroll_volunteers``, so neither job judges a request that the
+    other has decided. Arrival order must not matter here, so an overflowing enrolment is recorded, not refused.
+    """
     warehouse = open_output(spark, data_dir, output_dir)
-    pair = ["volunteer_id", "campaign_id"]
+    keys = {"volunteers": "volunteer_id", "campaigns": "campaign_id", "participates_in": ["volunteer_id", "campaign_id"]}
 
     def update_for(batch: DataFrame) -> Update:
-        db = warehouse.database
-        asked = db.only_stored(materialize(batch.distinct(), spark), *pair)
-        enrolments = materialize(asked.join(db.pairs("participates_in"), pair, "left_anti"))
-        raised = materialize(apply_participation(db.volunteers, enrolments).where(F.col("new_enrollments") > 0))
+        requests, db = materialize(batch, spark), warehouse.database
+        db = db.with_tables(concurrently(spark, lambda name: materialize(cut_down(db[name], requests, keys[name])), keys))
+        judged = judge_enrolments(db, undecided(warehouse, requests))
+        enrolments = accepted(judged)
+        counted = with_running_counters(enrolments, db.volunteers, "request_id").withColumn("status", F.lit("accepted"))
+        outcomes = stack([judged.where(~is_accepted()), counted]).select(*judged.columns, "num_participated_in", "tier")
 
+        raised = materialize(apply_participation(db.volunteers, enrolments).where(F.col("new_enrollments") > 0))
+        links = Update(append={"participates_in": enrolments.sortWithinPartitions("volunteer_id")})
         counters = raised.select("volunteer_id", "new_enrollments", "num_participated_in", "tier")
-        counters = _counted_on(warehouse.table(COUNTERS, like=counters), counters)
-        return Update(
-            append={"participates_in": enrolments},
-            upsert={
-                "volunteers": Upsert(storable(raised), ["volunteer_id"]),
-                COUNTERS: Upsert(counters, ["volunteer_id"]),
-            },
-        )
+        counters = Upsert(_counted_on(warehouse.table(COUNTERS, like=counters), counters), ["volunteer_id"])
+        return recorded(Change(outcomes, storing(raised) | links), requests, ENROLMENTS) | Update(upsert={COUNTERS: counters})
 
-    stream = _requests(spark, data_dir, files_per_batch, "enroll_volunteer").select(pair)
+    stream = _requests(warehouse, data_dir, files_per_batch, "enroll_volunteer")
     follow(warehouse, COUNTERS, stream, update_for, poll_every)
     return warehouse.table(COUNTERS)
 
@@ -123,10 +127,13 @@ def run_stream_setup_steps(
     warehouse = open_output(spark, data_dir, output_dir)
 
     def update_for(batch: DataFrame) -> Update:
-        arrivals = materialize(batch.distinct(), spark)
-        seen = warehouse.table(SETUP_REQUESTS, like=arrivals)
+        # A campaign's request and its steps share one number, and only the set-ups that the batch touches are read.
+        setup = F.when(is_kind("create_campaign"), F.col("request_id")).otherwise(F.col("parent_request_id"))
+        arrivals = materialize(batch.withColumn("setup", setup).dropna(subset="setup").distinct(), spark)
+        seen = arrivals.limit(0)
         if SETUP_REQUESTS in warehouse:
-            arrivals = materialize(not_among(arrivals, seen))
+            seen = materialize(cut_down(warehouse.table(SETUP_REQUESTS), arrivals, "setup"))
+            arrivals = materialize(arrivals.join(seen, "request_id", "left_anti"))
         of_new_steps, of_waiting_steps = match_steps(arrivals, stack([seen, arrivals])), match_steps(seen, arrivals)
         matches = materialize_if_large(stack([of_new_steps, of_waiting_steps]))
 
@@ -134,9 +141,12 @@ def run_stream_setup_steps(
         matched = matches.select("campaign_request_id", no_step).distinct()
         created = arrivals.where(F.col("kind") == "create_campaign").select("request_id").toDF("campaign_request_id")
         rows = stack([matches, created.join(matched, "campaign_request_id", "left_anti")])
-        return Update(append={SETUP_REQUESTS: arrivals}, upsert={SETUP_STEPS: Upsert(rows, matched.columns, matched)})
+        return Update(
+            append={SETUP_REQUESTS: arrivals.sortWithinPartitions("setup")},
+            upsert={SETUP_STEPS: Upsert(rows, matched.columns, matched)},
+        )
 
-    stream = _requests(spark, data_dir, files_per_batch, "create_campaign", *STEP_KINDS)
+    stream = _requests(warehouse, data_dir, files_per_batch, "create_campaign", *STEP_KINDS)
     stream = stream.select("request_id", "submitted_at", "kind", "parent_request_id")
     follow(warehouse, SETUP_STEPS, stream, update_for, poll_every)
     return warehouse.table(SETUP_STEPS)

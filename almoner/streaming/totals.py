@@ -8,9 +8,8 @@ from almoner.functions.text import normalised
 from almoner.functions.times import day_of
 from almoner.operators.frames import stack
 from almoner.plans.finance.balances import fund_outflows, net_of_outflows
-from almoner.sources.export import stream_table
 from almoner.sources.scratch import materialize, scratch_scope
-from almoner.sources.warehouse import Update, Upsert, open_output
+from almoner.sources.warehouse import Update, Upsert, open_output, stream_into
 from almoner.streaming.runner import follow
 
 BALANCES = "live_fund_balance"
@@ -48,7 +47,7 @@ def run_stream_fund_balance(
     """Keep the fund report live as deposits arrive. Expenses are summed once, when the job starts."""
     warehouse = open_output(spark, data_dir, output_dir)
     inflows = (
-        stream_table(spark, data_dir, "funds", files_per_batch)
+        stream_into(warehouse, data_dir, "funds", files_per_batch)
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("deposit_count"),
@@ -82,7 +81,7 @@ def run_stream_weekly_giving(
     """
     warehouse = open_output(spark, data_dir, output_dir)
     days = (
-        stream_table(spark, data_dir, "funds", files_per_batch)
+        stream_into(warehouse, data_dir, "funds", files_per_batch)
         .dropna(subset="deposit_date")
         .groupBy(day_of("deposit_date").alias("day"), normalised("payment_method").alias("payment_method"))
         .agg(F.count("*").alias("deposit_count"), total("amount").alias("total"))

@@ -8,7 +8,7 @@ import pytest
 from almoner import Warehouse, open_database
 from almoner.changes.change import RefusedInput
 from almoner.changes.counters import run_apply_participation
-from almoner.changes.loading import run_append_tables, run_load_database
+from almoner.changes.loading import run_append_folder, run_load_database
 from almoner.quality import integrity
 from almoner.sources import csv_files
 from tests.support import EXPORTED, Stopped, as_records, assert_same_rows, records, stopping_at_publication, tuples
@@ -67,9 +67,9 @@ def test_appended_tables_get_ids_and_face_the_stored_rows(spark, export, output,
         spark.sql(rows).write.parquet(f"{folder}/{name}.parquet")
 
     with pytest.raises(RefusedInput, match="2 rows of participates_in"):
-        run_append_tables(spark, folder, output, strict=True)
+        run_append_folder(spark, folder, output, strict=True)
     for _ in range(2):
-        run_append_tables(spark, folder, output)
+        run_append_folder(spark, folder, output)
     db = open_database(spark, output)
     assert tuples(db.volunteers.drop("contact_info")) == [
         (7, "Old", 1, "Beginner"),

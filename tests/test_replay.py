@@ -1,5 +1,6 @@
 """The replay gives exactly what applying the requests one at a time gives."""
 
+from itertools import pairwise
 from unittest.mock import patch
 
 from almoner import Warehouse, read_requests
@@ -88,3 +89,23 @@ def test_a_messy_log_in_which_one_id_changes_hands_all_the_time(spark, export, m
         outcomes = run_replay_request_log(spark, export(**tables), output)
     assert_same_database(spark, output, outcomes, tables)
     assert passes.call_count < 20
+
+
+def test_a_long_chain_of_renumberings_takes_a_few_passes_even_if_it_is_broken(spark, export, output):
+    def chain(entity, ids):
+        return [(f"renumber_{entity}", {f"{entity}_id": old, f"new_{entity}_id": new}) for old, new in pairwise(ids)]
+
+    onwards, back_and_forth = chain("volunteer", range(100, 301)), chain("volunteer", [1, 2] * 30)
+    deleted_on_the_way = chain("volunteer", range(400, 460))
+    deleted_on_the_way.insert(20, ("delete_volunteer", {"volunteer_id": 420}))
+    enrolment = ("enroll_volunteer", {"volunteer_id": 300, "campaign_id": 50})
+    tables = {
+        "campaigns": [(1,)],
+        "volunteers": [(1, "Restless"), (100, "Stopped"), (250, "In the way"), (400, "Deleted")],
+        "participates_in": [(1, 100)],
+        "requests": request_log(*onwards, *back_and_forth, *deleted_on_the_way, *chain("campaign", range(1, 51)), enrolment),
+    }
+    with patch.object(Timeline, "resolve", autospec=True, side_effect=Timeline.resolve) as passes:
+        outcomes = run_replay_request_log(spark, export(**tables), output)
+    assert_same_database(spark, output, outcomes, tables)
+    assert passes.call_count <= 10

@@ -65,10 +65,15 @@ def test_each_donation_is_appended_exactly_once(spark, run_with_stops, messy, ou
 
 def test_streamed_enrolments_leave_the_tables_that_a_batch_would(spark, run_with_stops, messy, output, tmp_path):
     run_with_stops(intake.run_stream_volunteer_counters)
-    run_enroll_volunteers(spark, messy, str(tmp_path / "batch"))
+    outcomes = run_enroll_volunteers(spark, messy, str(tmp_path / "batch"))
     streamed, batched = open_database(spark, output), open_database(spark, str(tmp_path / "batch"))
-    for name in ("volunteers", "participates_in"):
-        assert_same_rows(records(streamed[name]), records(batched[name]))
+    assert_same_rows(*(records(db.volunteers.drop("tier")) for db in (streamed, batched)))
+
+    # What the batch refuses for a full counter, the stream takes and records as uncounted.
+    overflowing = outcomes.where("status = 'counter_overflow'").select("campaign_id", "volunteer_id").distinct()
+    assert_same_rows(*(records(db.volunteers.join(overflowing, "volunteer_id", "left_anti")) for db in (streamed, batched)))
+    assert_same_rows(records(streamed.participates_in), records(batched.participates_in) + records(overflowing))
+    assert sum(lost for _, lost in tuples(Warehouse(spark, output).table("counter_overflows"))) == overflowing.count()
 
 
 def test_a_late_refund_withdraws_an_alert_and_a_later_gift_restores_it(spark, export, output):
