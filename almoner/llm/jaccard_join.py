@@ -9,7 +9,7 @@ that are still in different groups. Nothing is capped, so the groups are those o
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
@@ -32,6 +32,9 @@ MIN_JACCARD = Fraction(4, 5)
 # Lists that would give more pairs than this for each of their postings are thinned out through hubs first.
 PAIRS_PER_POSTING = 4
 
+# Hubs are tried again only if the last ones cut the pairs down to this share.
+MIN_THINNING = 0.5
+
 
 def similar_pairs(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_jaccard: Fraction = MIN_JACCARD
@@ -58,10 +61,8 @@ def near_duplicate_groups(
     words, null too, is linked with nothing, not even its own repeats; any other repeated row is a copy.
     """
     join = _Join.over(docs, shingle_words, min_jaccard)
-    nodes = join.nodes.select("digest", "node").join(join.components(), "node", "left")
-    groups = nodes.select("digest", F.coalesce("component", "node").alias("group"))
     rows = join.rows.select("row", F.col("size").cast("long").alias("n_shingles"), "digest", "shared")
-    grouped = materialize(lookup(rows.where(F.col("shared").isNotNull()), groups, "digest"))
+    grouped = materialize(lookup(rows.where(F.col("shared").isNotNull()), join.groups(), "digest"))
     summaries = grouped.groupBy("group").agg(
         F.min_by("row", F.struct(F.isnull("row.doc_id"), "row")).alias("first"), F.count("*").alias("group_size")
     )
@@ -108,20 +109,20 @@ class _Join:
         measured = self.nodes.select("node", "size", "shared", tail, group, "prefix")
         return measured.withColumn("token", F.explode("prefix")).drop("prefix")
 
-    def components(self) -> DataFrame:
-        """``(node, component)`` for the nodes that have a link."""
-        postings, links, pairs_before = self.postings(), None, math.inf
+    def groups(self) -> DataFrame:
+        """``(digest, group)`` for each node. Every pass merges the groups that its own links connect."""
+        postings, groups = self.postings(), self.nodes.select("digest", F.col("node").alias("group"))
+        pairs_before = math.inf
         for attempt in count():
             lists, measured = self.open_lists(postings)
-            is_last = measured["pairs"] <= PAIRS_PER_POSTING * measured["rows"] or measured["pairs"] > pairs_before / 2
-            found = self.links_across_groups(lists) if is_last else self._links_to_hubs(lists, attempt)
-            links = links.unionAll(found) if attempt else found
-            components = connected_components(links)
+            pairs, cheap = measured["pairs"], PAIRS_PER_POSTING * measured["rows"]
+            is_last = pairs <= cheap or pairs > pairs_before * MIN_THINNING
+            links = self.links_across_groups(lists) if is_last else self._links_to_hubs(lists, attempt)
+            merges = materialize(connected_components(links.select("groups.*")).toDF("group", "merged"))
+            postings, groups = _regrouped(lists.select(postings.columns), merges), _regrouped(groups, merges)
             if is_last:
-                return components
-            regrouped = lists.select("token", "node", "size", "shared", "tail").join(materialize(components), "node", "left")
-            postings = regrouped.withColumn("group", F.coalesce("component", "node")).drop("component")
-            pairs_before = measured["pairs"]
+                return groups
+            pairs_before = pairs
 
     def open_lists(self, postings: DataFrame) -> tuple[DataFrame, dict]:
         """The postings that may still link two groups, and how many ``rows`` and ``pairs`` they come to.
@@ -156,24 +157,25 @@ class _Join:
         return self._links(lookup(members, hubs, "token"))
 
     def _links(self, met: DataFrame) -> DataFrame:
-        """``(source, target, jaccard)``, given one row for each token at which two sets ``a`` and ``b`` have met."""
+        """``(source, target, groups, jaccard)``, given a row for each token at which sets ``a`` and ``b`` have met."""
         overlap = self._overlap(F.col("a.size") + F.col("b.size"))
         possible = met.where((F.col("a.group") != F.col("b.group")) & (F.least("a.shared", "b.shared") >= overlap))
         # Common tokens that miss either prefix are the last ones in the order, so the longer tail holds them all.
         required = overlap - F.greatest("a.tail", "b.tail")
-        ends = F.least("a.node", "b.node").alias("source"), F.greatest("a.node", "b.node").alias("target")
-        matches = possible.groupBy(*ends, required.alias("required")).count()
-        return self._verified(materialize(matches.where(F.col("count") >= F.col("required")).select("source", "target")))
+        matches = possible.groupBy(_ends("node").alias("nodes"), _ends("group").alias("groups"), required.alias("required"))
+        candidates = matches.count().where(F.col("count") >= F.col("required"))
+        return self._verified(materialize(candidates.select("nodes.*", "groups")))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         paired = candidates
         for end in ("source", "target"):
             texts = self.nodes.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
             paired = lookup(paired, texts, end, source=candidates)
-        measured = paired.mapInArrow(partial(_measure, self.width), "source long, target long, common long, sizes long")
-        jaccard = (F.col("common") / (F.col("sizes") - F.col("common"))).alias("jaccard")
-        similar = measured.where(F.col("common") >= self._overlap(F.col("sizes")))
-        return materialize(similar.select("source", "target", jaccard))
+        measure = F.arrow_udf(_set_measurer(self.width), "common long, sizes long")
+        measured = paired.withColumn("sets", measure("source_text", "target_text"))
+        common, sizes = F.col("sets.common"), F.col("sets.sizes")
+        jaccard = F.when(common >= self._overlap(sizes), common / (sizes - common)).alias("jaccard")
+        return materialize(measured.select(*candidates.columns, jaccard)).dropna(subset="jaccard")
 
     def _overlap(self, sizes: Column) -> Column:
         """The fewest common tokens that make two sets similar, given the sum of their sizes."""
@@ -186,15 +188,25 @@ def _as_side(lists: DataFrame, name: str) -> DataFrame:
     return lists.select("token", F.struct("node", "group", "size", "shared", "tail", "is_outsider").alias(name))
 
 
-def _measure(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    set_of = lru_cache(maxsize=2)(partial(shingle_set, width=width))
-    for batch in batches:
-        common, sizes = [], []
-        for texts in zip(batch["source_text"], batch["target_text"]):
-            first, second = (set_of(text.as_py()) for text in texts)
-            common.append(len(first & second))
-            sizes.append(len(first) + len(second))
-        yield pa.record_batch({"source": batch["source"], "target": batch["target"], "common": common, "sizes": sizes})
+def _ends(field: str) -> Column:
+    """A field of both sides, the lower value first."""
+    both = f"a.{field}", f"b.{field}"
+    return F.struct(F.least(*both).alias("source"), F.greatest(*both).alias("target"))
+
+
+def _regrouped(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    return lookup(rows, merges, "group", "left").withColumn("group", F.coalesce("merged", "group")).drop("merged")
+
+
+def _set_measurer(width: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """A function that gives the shingles that two texts have in common, and the sum of their numbers of shingles."""
+
+    def measure(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        set_of = lru_cache(maxsize=2)(partial(shingle_set, width=width))
+        sets = ((set_of(first.as_py()), set_of(second.as_py())) for first, second in zip(firsts, seconds))
+        return pa.array([{"common": len(first & second), "sizes": len(first) + len(second)} for first, second in sets])
+
+    return measure
 
 
 def run_near_duplicates(
