@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.sources.scratch import materialize_measuring
+
+# Up to this many short rows of verdicts are sent to the texts. Beyond that, the texts are shuffled to meet them.
+MAX_BROADCAST_ROWS = 1_000_000
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
@@ -42,5 +47,8 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    listed, measured = materialize_measuring(keys.select("row"), keys=F.count("*"))
+    if measured["keys"] <= MAX_BROADCAST_ROWS:
+        listed = F.broadcast(listed)
     keyed = docs.select(row_key().alias("row"), F.struct("*").alias("document"))
-    return keyed.join(keys.select("row"), "row", how).select("document.*")
+    return keyed.join(listed, "row", how).select("document.*")

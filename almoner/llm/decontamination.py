@@ -68,7 +68,7 @@ def find_leaks(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The rows, with all their columns, that hold no benchmark item. Null and empty texts hold none."""
-    return without_rows(docs, materialize(find_leaks(docs, benchmark, min_similarity).select("row")))
+    return without_rows(docs, find_leaks(docs, benchmark, min_similarity))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int, words_per_batch: int) -> DataFrame:

@@ -84,7 +84,7 @@ def keep_identified(
     """The rows, with all their columns, that ``identify_languages`` keeps. Repeats of a rejected row go with it."""
     identified = identify_languages(document_evidence(docs, row_key()), model, min_confidence, languages)
     verdicts = materialize(identified.select(F.col("key").alias("row"), "kept"))
-    return without_rows(docs, materialize(verdicts.where(~F.col("kept"))))
+    return without_rows(docs, verdicts.where(~F.col("kept")))
 
 
 def _evidence(rows: DataFrame, key: Column, text: Column, declared: Column, host: Column) -> DataFrame:
