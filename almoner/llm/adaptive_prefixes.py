@@ -78,7 +78,9 @@ def describe_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
     described_schema = to_arrow_schema(StructType.fromDDL(_DESCRIBED))
     digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
     slices = texts.withColumns({"digest": digest, "slice": F.pmod(F.xxhash64("row"), F.lit(slice_count))})
-    sent = slices.groupBy("slice").applyInArrow(count_tokens, "part long, sender long, tokens array<int>, counts array<int>")
+    sent = slices.groupBy("slice").applyInArrow(
+        count_tokens, "part long, sender long, tokens array<int>, counts array<int>"
+    )
     replies = sent.groupBy("part").applyInArrow(_sum_counts, "part long, sender long, totals array<int>")
     return slices.groupBy("slice").cogroup(replies.groupBy("sender")).applyInArrow(describe, _DESCRIBED)
 

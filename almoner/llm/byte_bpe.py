@@ -46,7 +46,10 @@ def encode(docs: DataFrame, ranks_file: str | None = None, packed: bool = False,
 
 
 def decode(tokens: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """``(doc_id, decoded)``: the bytes of each array of ``token_ids``. Null arrays are empty; null or unknown ids give U+FFFD."""
+    """``(doc_id, decoded)``: the bytes of each array of ``token_ids``.
+
+    A null array is an empty one, and a null or unknown id gives U+FFFD.
+    """
     own_codec = _codec_per_worker(tokens.sparkSession, ranks_file)
 
     def lengths(rows: pa.RecordBatch) -> np.ndarray:

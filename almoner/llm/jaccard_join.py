@@ -162,7 +162,9 @@ class _Join:
         possible = met.where((F.col("a.group") != F.col("b.group")) & (F.least("a.shared", "b.shared") >= overlap))
         # Common tokens that miss either prefix are the last ones in the order, so the longer tail holds them all.
         required = overlap - F.greatest("a.tail", "b.tail")
-        matches = possible.groupBy(_ends("node").alias("nodes"), _ends("group").alias("groups"), required.alias("required"))
+        matches = possible.groupBy(
+            _ends("node").alias("nodes"), _ends("group").alias("groups"), required.alias("required")
+        )
         candidates = matches.count().where(F.col("count") >= F.col("required"))
         return self._verified(materialize(candidates.select("nodes.*", "groups")))
 

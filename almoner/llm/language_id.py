@@ -100,7 +100,9 @@ def _corpus_statistics(rows: DataFrame, language_count: int) -> tuple[list[float
         F.count_if(F.col("declared") == F.col("guess")).alias("agreeing"),
     ).collect()
     texts = {row.guess: row.texts for row in tallies}
-    shares = [(texts.get(language, 0) + 1) / (sum(texts.values()) + language_count) for language in range(language_count)]
+    shares = [
+        (texts.get(language, 0) + 1) / (sum(texts.values()) + language_count) for language in range(language_count)
+    ]
     return shares, (sum(row.agreeing for row in tallies) + 3) / (sum(row.declaring for row in tallies) + 4)
 
 

@@ -35,13 +35,15 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "LanguageModel":
-        """Count the trigrams of every ``text`` whose ``lang`` is a language code. Counts are summed before they move."""
+        """Count the trigrams of every ``text`` whose ``lang`` is a language code, summing within each task first."""
         ship_library(labelled.sparkSession)
         coded = labelled.select(language_code(F.col("lang")).alias("lang"), whole_text().alias("text")).dropna()
         codes = sorted(row.lang for row in coded.select("lang").distinct().collect())
         if len(codes) > MAX_LANGUAGES:
             raise ValueError(f"the labels name {len(codes)} languages; a model holds at most {MAX_LANGUAGES}")
-        numbered = coded.select(F.array_position(F.lit(codes).cast("array<string>"), F.col("lang")).alias("lang"), "text")
+        numbered = coded.select(
+            F.array_position(F.lit(codes).cast("array<string>"), F.col("lang")).alias("lang"), "text"
+        )
         partial = numbered.mapInArrow(_count_trigrams, "lang long, bucket long, count long")
         summed = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros((BUCKETS, len(codes) + 1), np.float32)

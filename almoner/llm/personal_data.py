@@ -31,7 +31,8 @@ class SpanClassifier:
         """Learn from the output of ``propose_spans``. What is gathered is bounded by the features, not the corpus."""
         each = proposed.select(F.explode("candidates").alias("candidate"))
         patterns = sorted(each.groupBy(_features(F.col("candidate"))).count().collect())
-        features = np.array([line for line, _ in patterns], float).reshape(-1, len(LABELERS) + len(TRAITS) + len(KIND_NAMES))
+        width = len(LABELERS) + len(TRAITS) + len(KIND_NAMES)
+        features = np.array([line for line, _ in patterns], float).reshape(-1, width)
         votes, counts = features[:, : len(LABELERS)], np.array([count for _, count in patterns], float)
         accuracies = estimate_accuracies(votes, counts)
         weights = fit_classifier(features, posteriors(votes, accuracies), counts)

@@ -57,6 +57,7 @@ def _is_iban(value: Column) -> Column:
 
 
 _PHONE_CUES = "call|phone|tel|telephone|mobile|cell|fax|téléphone|telefon|teléfono"
+_HONORIFIC = _either(gazetteers.HONORIFICS)
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}+"
 
 # The look-behinds and possessive repeats change no match. They keep the search linear on very long runs.
@@ -127,8 +128,8 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{_either(gazetteers.HONORIFICS)}|dear) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
-        cues=rf"{_either(gazetteers.HONORIFICS)}(?=\.? $)|name is|name(?=:)|dear|signed|regards|sincerely",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{_HONORIFIC}|dear) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
+        cues=rf"{_HONORIFIC}(?=\.? $)|name is|name(?=:)|dear|signed|regards|sincerely",
         needs=None,
         listed=rf"(?:^| ){_either(gazetteers.GIVEN_NAMES)} | {_either(gazetteers.SURNAMES)}$",
     ),
@@ -219,7 +220,9 @@ def candidates(text: Column) -> Column:
     for kind in KINDS:
         by_need.setdefault(kind.needs, []).append(_candidates_of(kind, text))
     found = {need: F.concat(*lists) for need, lists in by_need.items()}
-    return F.concat(*(F.when(text.rlike(need), own).otherwise(F.array()) if need else own for need, own in found.items()))
+    return F.concat(
+        *(F.when(text.rlike(need), own).otherwise(F.array()) if need else own for need, own in found.items())
+    )
 
 
 def _candidates_of(kind: Kind, text: Column) -> Column:

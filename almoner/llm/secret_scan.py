@@ -20,7 +20,7 @@ from almoner.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Rule:
-    """A match of ``pattern`` is a secret if its ``group`` has ``min_length`` characters. Its span is the whole match."""
+    """A whole match of ``pattern`` is a secret if its ``group`` has at least ``min_length`` characters."""
 
     kind: str
     pattern: str

@@ -37,9 +37,13 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 0) ->
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    drawn = rows.select(F.struct("*").alias("row"), _random(F.monotonically_increasing_id(), seed, "send").alias("draw"))
+    drawn = rows.select(
+        F.struct("*").alias("row"), _random(F.monotonically_increasing_id(), seed, "send").alias("draw")
+    )
     # Written once, so that a retried task deals out the very rows that were counted.
-    permuted = materialize(drawn.sortWithinPartitions("draw").select("row", F.monotonically_increasing_id().alias("id")))
+    permuted = materialize(
+        drawn.sortWithinPartitions("draw").select("row", F.monotonically_increasing_id().alias("id"))
+    )
     placed = _with_slots(_with_shards(permuted, shards, seed), shards, seed)
     extended = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(extended.alias("row")).select("row.*")

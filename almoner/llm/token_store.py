@@ -124,7 +124,9 @@ class TokenStore:
             ids = np.concatenate([self._payload(shard[run][0], offset[run][0], length[run].sum()) for run in adjacent])
             token_ids = binary_array(np.cumsum([0, *length]), ids.astype(ID_TYPE))
             start = shard_starts[shard] + offset
-            yield pa.record_batch({"doc_id": rows["doc_id"], "start": start, "n_tokens": length, "token_ids": token_ids})
+            yield pa.record_batch(
+                {"doc_id": rows["doc_id"], "start": start, "n_tokens": length, "token_ids": token_ids}
+            )
 
     def _payload(self, shard: int, offset: int, length: int) -> np.ndarray:
         with _open(self.folder, self.shard_files[shard]) as file:
@@ -177,7 +179,11 @@ def _write_shards(docs: DataFrame, folder: str, definition: bytes, end_id: int,
                 file.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
                 offsets = written + offsets + np.arange(len(offsets))
                 written = offsets[-1]
-                where = {"shard": np.full(len(rows), shard, np.int32), "file": [name] * len(rows), "offset": offsets[:-1]}
+                where = {
+                    "shard": np.full(len(rows), shard, np.int32),
+                    "file": [name] * len(rows),
+                    "offset": offsets[:-1],
+                }
                 yield pa.record_batch({"doc_id": rows["doc_id"], **where, "n_tokens": np.diff(offsets)})
 
     texts, order = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), ["doc_id", F.xxhash64("text")]
@@ -279,6 +285,8 @@ def run_token_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Write all documents as a token store, then read each back by its key: its place, length and checksum."""
-    written = write_token_store(read_corpus(spark, data_dir), output_dir or str(scratch_location(spark)), tokenizer_file)
+    written = write_token_store(
+        read_corpus(spark, data_dir), output_dir or str(scratch_location(spark)), tokenizer_file
+    )
     store = TokenStore.open(written.folder)
     return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

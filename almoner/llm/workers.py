@@ -40,7 +40,7 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
-    """A function for tasks that gives ``build()``, built once in each worker and dropped when it turns to other work."""
+    """A function that gives tasks ``build()``. A worker builds it once, and drops it when it turns to other work."""
     ship_library(spark)
     shared = spark.sparkContext.broadcast(_Deferred(build))
     return lambda: shared.value.built

@@ -26,11 +26,19 @@ def merged_naively(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, corpus, sample_texts, library_bpe):
     every_early_character = "".join(f"a{chr(point)}1 {chr(point)} " for point in range(0x0800))
     long_pre_tokens = ["a" * 20_000, prose(1, 3000).replace(" ", ""), " " * 9000 + "x", "😀" * 2000]
-    texts = [*AWKWARD_TEXTS, *jumbles(SPLITTING_FRAGMENTS, 3000), every_early_character, *long_pre_tokens, *sample_texts]
+    texts = [
+        *AWKWARD_TEXTS,
+        *jumbles(SPLITTING_FRAGMENTS, 3000),
+        every_early_character,
+        *long_pre_tokens,
+        *sample_texts,
+    ]
 
     def expected_row(doc_id, text):
         ids = library_bpe.encode_ordinary(text or "")
-        digests = (sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()))
+        digests = (
+            sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode())
+        )
         return doc_id, len(ids), *digests
 
     rows = numbered([*texts, prose(2, 400_000)])

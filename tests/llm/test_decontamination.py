@@ -41,7 +41,9 @@ def test_a_copy_of_any_size_is_found_at_any_offset(spark, corpus, any_size):
     items = {size: prose(size, size, "de") for size in (5, 7, 11, 15, 16, 23, 31, 47, 63, 64, 300)}
     places = [(size, offset) for size in items for offset in range(18)]
     texts = [f"{prose(n, offset)} {items[size]} {prose(-n, n % 3)}" for n, (size, offset) in enumerate(places)]
-    folder = corpus(documents=numbered(texts + [prose(n, 200, "de")[::-1] for n in range(50)]), benchmark=[*items.items()])
+    folder = corpus(
+        documents=numbered(texts + [prose(n, 200, "de")[::-1] for n in range(50)]), benchmark=[*items.items()]
+    )
     found = leaks(spark, folder)
     assert [(doc_id, item_id, similarity) for doc_id, item_id, _, similarity in found] == [
         (n, size, 1.0) for n, (size, _) in enumerate(places)
@@ -65,7 +67,9 @@ def test_disguised_and_edited_copies_are_found_and_lookalikes_are_not(spark, cor
 
 def test_a_shared_template_weighs_less_than_what_is_an_items_own(spark, corpus):
     template, questions = prose(0, 50), [prose(n, 8, "fr") for n in range(10)]
-    folder = corpus(documents=[(0, f"{template} {prose(1, 8)}")], benchmark=numbered(f"{template} {q}" for q in questions))
+    folder = corpus(
+        documents=[(0, f"{template} {prose(1, 8)}")], benchmark=numbered(f"{template} {q}" for q in questions)
+    )
     weighted = 46 * math.log(2) / (46 * math.log(2) + 8 * math.log(11))
     assert weighted < 0.8 < 46 / 54
     in_batches = leaks(spark, folder, min_similarity=0.5, batch_entries=20_000)
@@ -81,4 +85,5 @@ def test_rows_are_dropped_by_their_own_text(spark, corpus, documents):
 
 
 def test_empty_tables_leak_nothing(spark, corpus):
-    assert leaks(spark, corpus(documents=[(1, prose(1, 9))])) == leaks(spark, corpus(benchmark=[(1, prose(1, 9))])) == []
+    assert leaks(spark, corpus(documents=[(1, prose(1, 9))])) == []
+    assert leaks(spark, corpus(benchmark=[(1, prose(1, 9))])) == []

@@ -57,7 +57,9 @@ def hard_corpus():
 def assert_groups_equal_brute_force(spark, corpus, texts, width, threshold):
     result = run_near_duplicates(spark, corpus(documents=numbered(texts)), width, threshold)
     labels = components(texts, width, threshold)
-    assert tuples(result) == [(n, len(shingles(text, width)), labels[n], labels.count(labels[n])) for n, text in numbered(texts)]
+    assert tuples(result) == [
+        (n, len(shingles(text, width)), labels[n], labels.count(labels[n])) for n, text in numbered(texts)
+    ]
 
 
 @pytest.mark.parametrize("width, threshold", [(3, Fraction(9, 10)), (1, Fraction(1, 2))])
@@ -98,7 +100,14 @@ def test_one_row_of_each_group_stays(documents):
     docs = documents([*copies, (None, third), (None, third), (5, "same id"), (6, None), (6, None)])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "text") == [(None, third), copies[1], (4, second), (5, "same id"), (6, None), (6, None)]
+    assert tuples(kept, "doc_id", "text") == [
+        (None, third),
+        copies[1],
+        (4, second),
+        (5, "same id"),
+        (6, None),
+        (6, None),
+    ]
 
 
 def test_tables_without_any_link(spark, corpus):

@@ -14,7 +14,8 @@ LABELLED = [(n, f"{prose(n, 60, lang)} {NEUTRAL}", lang) for n, lang in enumerat
 
 def page(text: str, declared: str | None = None) -> str:
     attribute = f' class="x" lang="{declared}"' if declared else ""
-    return f"<html{attribute}><script>'</p>'; {prose(0, 300)}</script><!-- {prose(1, 300)} --><p>{text}&nbsp;</p></html>"
+    hidden = f"<script>'</p>'; {prose(0, 300)}</script><!-- {prose(1, 300)} -->"
+    return f"<html{attribute}>{hidden}<p>{text}&nbsp;</p></html>"
 
 
 def test_held_out_documents_are_identified_by_their_text_alone(spark, sample):
@@ -51,11 +52,17 @@ def test_markup_suffix_and_host_decide_where_the_text_cannot(spark, corpus, any_
 @pytest.mark.parametrize("languages, extra", [(None, [None, 100, 100, 101, 102]), (["fr"], [None, 100, 100])])
 def test_rejected_rows_go_and_the_others_keep_their_columns(documents, languages, extra):
     french = [(100, prose(1, 30, "fr"), None), (100, prose(1, 30, "fr"), None), (None, prose(2, 30, "fr"), "??")]
-    others = [(101, prose(3, 100_000), "en", "long"), (102, prose(4, 30), None), (102, None, "en"), (None, "12 34", "en")]
+    others = [
+        (101, prose(3, 100_000), "en", "long"),
+        (102, prose(4, 30), None),
+        (102, None, "en"),
+        (None, "12 34", "en"),
+    ]
     docs = documents([*LABELLED, *french, *others])
     kept = keep_identified(docs, LanguageModel.fit(docs), languages=languages)
     labelled = [doc_id for doc_id, _, lang in LABELLED if lang in (languages or SYLLABLES)]
-    assert kept.dtypes == docs.dtypes and [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [None, *labelled, *extra[1:]]
+    assert kept.dtypes == docs.dtypes
+    assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [None, *labelled, *extra[1:]]
 
 
 def test_without_labels_nothing_is_identified(spark, corpus):

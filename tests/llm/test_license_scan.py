@@ -14,7 +14,9 @@ def expected_row(doc_id, text):
     folded = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    places = [(n, label) for n in range(len(words)) for phrase, label in phrases if words[n : n + len(phrase)] == phrase]
+    places = [
+        (n, label) for n in range(len(words)) for phrase, label in phrases if words[n : n + len(phrase)] == phrase
+    ]
     starts, labels = [n for n, _ in places], ",".join(sorted({label for _, label in places}))
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
@@ -36,7 +38,8 @@ def test_mentions_equal_a_plain_search(spark, corpus, sample_texts):
     result = tuples(run_license_scan(spark, corpus(documents=rows)))
     assert [row[:6] for row in result] == [expected_row(*row) for row in rows]
     for *_, base_labels, labels, score in result:
-        assert set(base_labels.split(",")) - {""} <= set(labels.split(",")) and 0 <= score < 1 and bool(score) == bool(labels)
+        assert set(base_labels.split(",")) - {""} <= set(labels.split(","))
+        assert 0 <= score < 1 and bool(score) == bool(labels)
 
 
 def test_each_template_finds_its_own_text_and_no_sibling_does(spark, corpus):
@@ -71,13 +74,21 @@ def test_a_replaceable_region_has_a_limit():
     assert not accepts(template, f"from {'x ' * (MAX_REPLACED_WORDS + 1)} to") and not accepts(template, "from to")
 
 
-@pytest.mark.parametrize("template", ["", "a <<beginOptional>> b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>"])
+@pytest.mark.parametrize(
+    "template", ["", "a <<beginOptional>> b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>"]
+)
 def test_broken_templates_are_refused(template):
     with pytest.raises(ValueError):
         Automaton(template)
 
 
 def test_odd_rows_and_empty_tables(spark, corpus, documents):
-    found = find_licenses(documents([(None, "CC BY"), (1, "cc by"), (1, "cc by"), (1, None)]).withColumnRenamed("id", "n_words"))
-    assert tuples(found.selectExpr("doc_id", "n_words", "size(licenses)")) == [(None, 2, 1), (1, 0, 0), (1, 2, 1), (1, 2, 1)]
+    docs = documents([(None, "CC BY"), (1, "cc by"), (1, "cc by"), (1, None)])
+    found = find_licenses(docs.withColumnRenamed("id", "n_words"))
+    assert tuples(found.selectExpr("doc_id", "n_words", "size(licenses)")) == [
+        (None, 2, 1),
+        (1, 0, 0),
+        (1, 2, 1),
+        (1, 2, 1),
+    ]
     assert tuples(run_license_scan(spark, corpus())) == []

@@ -9,7 +9,12 @@ from tests.llm.samples import AWKWARD_TEXTS, jumbles, numbered
 from tests.support import tuples
 
 # All names, addresses and numbers in this file are made up for the test.
-FRAGMENTS = [*"a b.c @ x@example.org . - + +1 ( ) 7 25 255. 256. 000000000001. 555-0100 é 😀 _".split(), " ", "4111 1111 ", "1111"]
+FRAGMENTS = [
+    *"a b.c @ x@example.org . - + +1 ( ) 7 25 255. 256. 000000000001. 555-0100 é 😀 _".split(),
+    " ",
+    "4111 1111 ",
+    "1111",
+]
 PERSONAL = {
     "Write to Dr. Maria Schmidt today": ("name", "Maria Schmidt"),
     "I met John Smith there": ("name", "John Smith"),
@@ -93,7 +98,8 @@ def test_an_empty_table_has_no_personal_data(spark, corpus):
 def test_accuracies_are_recovered_without_labels_and_the_classifier_covers_abstentions():
     random, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.75, 0.6])
     truth = random.choice([-1, 1], 20_000)
-    votes = truth[:, None] * np.where(random.random((20_000, 4)) < accuracies, 1, -1) * (random.random((20_000, 4)) < 0.6)
+    is_right, is_cast = random.random((20_000, 4)) < accuracies, random.random((20_000, 4)) < 0.6
+    votes = truth[:, None] * np.where(is_right, 1, -1) * is_cast
     estimated = estimate_accuracies(*np.unique(votes, axis=0, return_counts=True))
     assert np.allclose(estimated, accuracies, atol=0.03)
 

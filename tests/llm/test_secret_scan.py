@@ -28,7 +28,11 @@ FRAGMENTS = [*"token Token PASSWD api_key apikey ſecret = : \" ' abc xyz789 é
 
 def expected_row(doc_id, text):
     patterns = {
-        "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "assign": (
+            r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+            2,
+            6,
+        ),
         "access": ("AKIA[A-Z0-9]+", 0, 20),
         "hex": ("[0-9a-f]+", 0, 24),
     }
@@ -52,7 +56,9 @@ def holds(query, text: str) -> bool:
 def test_spans_equal_a_full_scan(spark, corpus, sample_texts, any_size):
     across_stretches = ["x" * pad + " token=abcdef" for pad in range(245, 260)]
     very_long = ["é " * 200_000 + ACCESS_KEY, "secret=abcdef " * 20_000]
-    rows = numbered([*AWKWARD_TEXTS, *jumbles([*FRAGMENTS, ACCESS_KEY], 1500), *across_stretches, *very_long, *sample_texts])
+    rows = numbered(
+        [*AWKWARD_TEXTS, *jumbles([*FRAGMENTS, ACCESS_KEY], 1500), *across_stretches, *very_long, *sample_texts]
+    )
     assert tuples(run_secret_scan(spark, corpus(documents=rows))) == [expected_row(*row) for row in rows]
 
 

@@ -15,7 +15,9 @@ def assert_even_and_gapless(places, shards):
     for shard, slot in sorted(places):
         slots[shard].append(slot)
     even_share, with_one_more = divmod(len(places), shards)
-    assert [slots[shard] for shard in range(shards)] == [[*range(even_share + (n < with_one_more))] for n in range(shards)]
+    assert [slots[shard] for shard in range(shards)] == [
+        [*range(even_share + (n < with_one_more))] for n in range(shards)
+    ]
 
 
 def test_every_row_gets_one_place_in_even_shards(spark, corpus, any_size):

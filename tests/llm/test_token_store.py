@@ -25,7 +25,9 @@ def test_the_files_hold_the_librarys_ids_in_id_order(spark, corpus, sample_texts
     texts = [*AWKWARD_TEXTS, *jumbles(SPLITTING_FRAGMENTS, 2000), prose(1, 50_000), *sample_texts]
     doc_ids, ids = [n**3 * 1000 - 5 for n in range(len(texts))], library_ids(texts)
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(n, at, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own))) for n, at, own in zip(doc_ids, starts, ids)]
+    expected = [
+        (n, at, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own))) for n, at, own in zip(doc_ids, starts, ids)
+    ]
 
     folder = tmp_path / "token store"
     assert tuples(run_token_store(spark, corpus(documents=list(zip(doc_ids, texts))[::-1]), str(folder))) == expected
