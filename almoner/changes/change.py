@@ -48,7 +48,9 @@ class Change:
         for name, upsert in self.update.upsert.items():
             db = db.with_tables({name: db[name].join(upsert.rows, list(upsert.key), "left_anti")})
             added[name] = upsert.rows
-        return db.with_tables({name: stack([db[name], conform(rows, TABLES[name].schema)]) for name, rows in added.items()})
+        return db.with_tables(
+            {name: stack([db[name], conform(rows, TABLES[name].schema)]) for name, rows in added.items()}
+        )
 
 
 Operation = Callable[[Database, DataFrame], Change]

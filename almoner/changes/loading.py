@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from almoner.changes.change import DELIVERED_ROWS, RefusedInput, decided_ids
 from almoner.changes.counters import COUNTED, after_enrolments, assign_volunteer_tier, storing
+from almoner.changes.judging import dangling
 from almoner.database import Database
 from almoner.functions.logic import first_that_applies
 from almoner.model.tables import LINKS, RELATIONSHIP_NAMES, TABLES, Table
@@ -25,7 +26,7 @@ from almoner.session import concurrently
 from almoner.sources import export
 from almoner.sources.files import Location
 from almoner.sources.scratch import materialize_apart, scratch_scope
-from almoner.sources.sizes import has_small_input
+from almoner.sources.sizes import has_small_input, lazy_plans
 from almoner.sources.warehouse import MixedVersions, Update, Warehouse, Written, open_output
 
 SUMMARY = "load_summary"
@@ -41,9 +42,16 @@ def screen_rows(db: Database, table: Table, rows: DataFrame) -> DataFrame:
         rows = numbered.withColumn(table.key[0], F.col(table.key[0]) + db.last_id(table.name))
     rows = conform(rows, table.schema)
 
-    suspects, flagged = _suspect_values(db, table, rows), _flag_surplus(table, rows)
-    for key in table.foreign_keys:
-        flagged = flag_matches(flagged, suspects[key], key, f"unknown_{key}", rows)
+    flagged = _flag_surplus(table, rows)
+    if has_small_input(rows):
+        suspects = {key: rows.groupBy(key).count().where(F.col("count") > 1).dropna() for key in table.key}
+        with lazy_plans():
+            flagged = db.flag_stored(flagged, *table.foreign_keys)
+        flagged = flagged.withColumns({f"unknown_{key}": dangling(key) for key in table.foreign_keys})
+    else:
+        suspects = _suspect_values(db, table, rows)
+        for key in table.foreign_keys:
+            flagged = flag_matches(flagged, suspects[key], key, f"unknown_{key}", rows)
     if table.key:
         flagged = flag_matches(flagged, db[table.name].select(*table.key).distinct(), table.key, "taken", rows)
     reasons = {
@@ -95,12 +103,9 @@ def bulk_load(warehouse: Warehouse, db: Database, batches: Mapping[str, DataFram
 def _suspect_values(db: Database, table: Table, rows: DataFrame) -> dict[str, DataFrame]:
     """By column: the values of each foreign key that are not stored, and those of an entity's key that repeat.
 
-    A large table is scanned once for all of them. They are usually few, so its rows need not be shuffled.
+    The table is scanned once for all of them. They are usually few, so its rows need not be shuffled.
     """
     columns = [*table.foreign_keys, *(table.key if len(table.key) == 1 else ())]
-    if has_small_input(rows):
-        repeated = {key: rows.groupBy(key).count().where(F.col("count") > 1).dropna() for key in table.key}
-        return repeated | {key: rows.select(key).distinct().join(db.ids(key), key, "left_anti") for key in table.foreign_keys}
     counts = rows.groupingSets([[column] for column in columns], *columns).count().dropna(how="all", subset=columns)
     # A row has a value in one column only. The joins go by one text column, so that the nulls are no hot key.
     labelled = counts.withColumn("value", F.coalesce(*map(_labelled, columns)))
@@ -109,7 +114,9 @@ def _suspect_values(db: Database, table: Table, rows: DataFrame) -> dict[str, Da
     if table.foreign_keys:
         stored = stack(db.ids(key).select(_labelled(key).alias("value")) for key in table.foreign_keys)
         labelled = labelled.join(stored, "value", "left_anti")
-    return materialize_apart(labelled.select(*columns, F.substring_index("value", "=", 1).alias("part")), "part", columns)
+    return materialize_apart(
+        labelled.select(*columns, F.substring_index("value", "=", 1).alias("part")), "part", columns
+    )
 
 
 def _labelled(column: str) -> Column:

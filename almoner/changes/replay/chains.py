@@ -28,7 +28,7 @@ def find_chains(requests: DataFrame, key: str) -> DataFrame | None:
 
 
 def carried_down(verdicts: DataFrame, changed: DataFrame, chains: DataFrame) -> DataFrame:
-    """The verdicts, supposing that whoever holds the new id after a chain's first changed link makes all later moves."""
+    """The verdicts, if whoever holds the new id after a chain's first changed link makes all its later moves."""
     holder = F.when(succeeded(), F.col("record")).otherwise(F.col("occupant")).alias("holder")
     news = verdicts.join(chains, "request_id").join(changed, "request_id", "left_semi")
     firsts = news.groupBy("chain").agg(F.min(F.struct("request_id", holder)).alias("first"))

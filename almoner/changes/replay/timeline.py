@@ -16,6 +16,7 @@ from almoner.functions.logic import is_true
 from almoner.operators.frames import stack
 from almoner.operators.ordering import max_before
 from almoner.operators.skew import lookup
+from almoner.session import together
 from almoner.sources.scratch import materialize, materialize_if_large
 
 BEFORE_LOG = -(2**63)
@@ -46,7 +47,9 @@ def settle(requests: DataFrame, key: str, judge: Callable[[DataFrame], DataFrame
     """Judge the requests against their own verdicts, starting from none, until the verdicts stay the same."""
     guess = requests.withColumns({name: F.lit(None).cast(kind) for name, kind in VERDICT.items()}).limit(0)
     affects_others = succeeded() | F.coalesce("emptied_id", "filled_id").isNotNull()
-    verdicts, chains = together(requests.sparkSession, lambda: materialize(judge(guess)), lambda: find_chains(requests, key))
+    verdicts, chains = together(
+        requests.sparkSession, lambda: materialize(judge(guess)), lambda: find_chains(requests, key)
+    )
     settled_until = None
     while True:
         both = stack([guess, verdicts.where(affects_others)]).groupBy("request_id", *VERDICT).count()

@@ -46,7 +46,9 @@ def predict_event_takings(db: Database, cutoff: date) -> DataFrame:
         predicted = ridge.fit(encoder.transform(training)).transform(encoder.transform(events.where(~is_past)))
 
     # Rounding hides the order in which partial sums reached the optimiser.
-    within_experience = F.least(F.greatest(summable(F.col("prediction")), F.lit(labels["lowest"])), F.lit(labels["highest"]))
+    within_experience = F.least(
+        F.greatest(summable(F.col("prediction")), F.lit(labels["lowest"])), F.lit(labels["highest"])
+    )
     amount = F.round(F.expm1(within_experience), 2)
     return predicted.select("event_id", "fundraised_amount", amount.alias("predicted_amount"))
 

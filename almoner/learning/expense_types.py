@@ -32,7 +32,9 @@ def classify_expense_types(db: Database) -> DataFrame:
     )
     # Expenses with the same clues are one case, which is scored once.
     expenses = materialize(described.withColumn("case", F.xxhash64("clues")))
-    examples = expenses.where(F.col("known_type").isNotNull() & ~F.col("held_out")).withColumnRenamed("known_type", "type")
+    examples = expenses.where(F.col("known_type").isNotNull() & ~F.col("held_out")).withColumnRenamed(
+        "known_type", "type"
+    )
     types, measured = materialize_measuring(
         examples.groupBy("type").agg(F.count("*").alias("examples"), F.sum(F.size("clues")).alias("all_clues")),
         commonest=_type_with_most("examples"),
@@ -48,7 +50,9 @@ def classify_expense_types(db: Database) -> DataFrame:
 def _likeliest_types(cases: DataFrame, counts: DataFrame, types: DataFrame) -> DataFrame:
     """``(case, type)``, chosen from each clue's favourite type and all the types of the most telling clue."""
     clues, measured = materialize_measuring(
-        counts.groupBy("clue").agg(F.count("*").alias("types"), _type_with_most("count").alias("type")), clues=F.count("*")
+        counts.groupBy("clue").agg(F.count("*").alias("types"), _type_with_most("count").alias("type")), clues=F.count(
+            "*"
+        )
     )
     seen = materialize(lookup(cases, clues, "clue"))
     most_telling = seen.groupBy("case").agg(F.min_by("clue", F.struct("types", "clue")).alias("clue"))

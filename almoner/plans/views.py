@@ -17,6 +17,7 @@ from almoner.plans.facts import requests_of
 from almoner.plans.finance import costs
 from almoner.plans.volunteers import records as volunteer_records
 from almoner.session import concurrently
+from almoner.sources.sizes import lazy_plans
 from almoner.sources.warehouse import Update, open_database, open_output, read_requests
 
 STANDARD_REPORTS = {

@@ -38,7 +38,9 @@ def available_volunteers(db: Database, event_ids: Wanted = None) -> DataFrame:
     rosters = fan_out(lists, db.pairs_with("participates_in", details, "volunteer_id"), "campaign_id")
     offered = rosters.join(worked, [*list_key, "volunteer_id"], "left")
     free_for = F.explode(F.array_except("events", F.coalesce("worked", F.array()))).alias("event_id")
-    own, shared = (offered.where(F.col("is_shared") == flag).select(free_for, *details.columns) for flag in (False, True))
+    own, shared = (
+        offered.where(F.col("is_shared") == flag).select(free_for, *details.columns) for flag in (False, True)
+    )
     return own.unionAll(shared.distinct())
 
 

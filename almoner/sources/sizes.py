@@ -27,7 +27,7 @@ def has_small_input(rows: DataFrame) -> bool:
 
 
 def unshuffled_if_small(table: DataFrame) -> DataFrame:
-    """A table of no more than a task's worth of rows as one partition, which is grouped and joined without a shuffle."""
+    """A table of a megabyte at most as one partition, which is then grouped and joined without a shuffle."""
     return table.coalesce(1) if _input_bytes(table) <= min(_broadcast_threshold(table), _ONE_TASK_BYTES) else table
 
 

@@ -308,7 +308,9 @@ def stream_into(warehouse: Warehouse, data_dir: str, name: str, files_per_batch:
     source = Warehouse(warehouse.spark, data_dir)
     for changed in (source, warehouse):
         if name in changed:
-            raise MixedVersions(f"jobs have changed {name} in {changed.folder}, and a stream cannot follow such changes")
+            raise MixedVersions(
+                f"jobs have changed {name} in {changed.folder}, and a stream cannot follow such changes"
+            )
     return export.stream_table(warehouse.spark, source.version.export, name, files_per_batch)
 
 

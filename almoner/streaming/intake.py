@@ -92,11 +92,17 @@ def run_stream_volunteer_counters(
     other has decided. Arrival order must not matter here, so an overflowing enrolment is recorded, not refused.
     """
     warehouse = open_output(spark, data_dir, output_dir)
-    keys = {"volunteers": "volunteer_id", "campaigns": "campaign_id", "participates_in": ["volunteer_id", "campaign_id"]}
+    keys = {
+        "volunteers": "volunteer_id",
+        "campaigns": "campaign_id",
+        "participates_in": ["volunteer_id", "campaign_id"],
+    }
 
     def update_for(batch: DataFrame) -> Update:
         requests, db = materialize(batch, spark), warehouse.database
-        db = db.with_tables(concurrently(spark, lambda name: materialize(cut_down(db[name], requests, keys[name])), keys))
+        db = db.with_tables(
+            concurrently(spark, lambda name: materialize(cut_down(db[name], requests, keys[name])), keys)
+        )
         judged = judge_enrolments(db, undecided(warehouse, requests))
         enrolments = accepted(judged)
         counted = with_running_counters(enrolments, db.volunteers, "request_id").withColumn("status", F.lit("accepted"))
@@ -106,7 +112,8 @@ def run_stream_volunteer_counters(
         links = Update(append={"participates_in": enrolments.sortWithinPartitions("volunteer_id")})
         counters = raised.select("volunteer_id", "new_enrollments", "num_participated_in", "tier")
         counters = Upsert(_counted_on(warehouse.table(COUNTERS, like=counters), counters), ["volunteer_id"])
-        return recorded(Change(outcomes, storing(raised) | links), requests, ENROLMENTS) | Update(upsert={COUNTERS: counters})
+        change = Change(outcomes, storing(raised) | links)
+        return recorded(change, requests, ENROLMENTS) | Update(upsert={COUNTERS: counters})
 
     stream = _requests(warehouse, data_dir, files_per_batch, "enroll_volunteer")
     follow(warehouse, COUNTERS, stream, update_for, poll_every)

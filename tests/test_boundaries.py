@@ -45,7 +45,10 @@ def test_typed_values_at_their_limits(report):
 
 def test_digits_are_an_id_and_never_a_name(report):
     keys = request_log(*(("view_volunteer", {"lookup_key": key}) for key in ("002", "7", " 2", "Ann", "ann", "9" * 20)))
-    tables = {"volunteers": [(1, "7"), (2, "Ann"), (3, "Ann")], "participates_in": [(1, 1), (1, 2), (1, 2), (1, 3), (5, 3)]}
+    tables = {
+        "volunteers": [(1, "7"), (2, "Ann"), (3, "Ann")],
+        "participates_in": [(1, 1), (1, 2), (1, 2), (1, 3), (5, 3)],
+    }
     found = report("volunteer_history", "lookup_key", "volunteer_id", campaigns=[(1,)], requests=keys, **tables)
     assert found == [("002", 2), ("Ann", 2), ("Ann", 3)]
 
@@ -68,8 +71,14 @@ def test_totals_are_written_with_commas_and_cents(report):
 def test_an_event_is_credited_from_its_own_midnight_through_day_fourteen(report):
     times = ["2025-02-28 23:59:59", "2025-03-01", "2025-03-15 23:59:59", "2025-03-16", None]
     funds = deposits(*((1, None, 2**n, time) for n, time in enumerate(times)))
-    held = {"org_events": events("2025-03-01 20:00", "2025-03-01 20:00", "2025-03-01 08:00"), "holds": [(1, 3), (1, 2), (1, 1)]}
-    assert report("attribute_deposits_to_events", campaigns=[(1,)], funds=funds, **held) == [(1, None, 3, 25), (1, 1, 2, 6)]
+    held = {
+        "org_events": events("2025-03-01 20:00", "2025-03-01 20:00", "2025-03-01 08:00"),
+        "holds": [(1, 3), (1, 2), (1, 1)],
+    }
+    assert report("attribute_deposits_to_events", campaigns=[(1,)], funds=funds, **held) == [
+        (1, None, 3, 25),
+        (1, 1, 2, 6),
+    ]
 
 
 def test_a_posts_two_weeks_meet_at_the_midnight_before_it(report):
@@ -80,7 +89,12 @@ def test_a_posts_two_weeks_meet_at_the_midnight_before_it(report):
 
 
 def test_campaigns_that_touch_at_one_instant_overlap(report):
-    spans = [("2025-01-01", "2025-02-01"), ("2025-02-01", "2025-03-01"), ("2025-03-01", "2025-01-01"), ("2025-01-01", None)]
+    spans = [
+        ("2025-01-01", "2025-02-01"),
+        ("2025-02-01", "2025-03-01"),
+        ("2025-03-01", "2025-01-01"),
+        ("2025-01-01", None),
+    ]
     found = report(
         "manager_workload",
         campaigns=[(number, None, None, None, *span) for number, span in enumerate(spans, 1)],
@@ -94,7 +108,9 @@ def test_campaigns_that_touch_at_one_instant_overlap(report):
 
 BOOKS = {
     "campaigns": [(1, 5, "Ponds"), (2, None, "Quiet")],
-    "funds": deposits((1, 1, 10, "2025-01-02 23:59"), (1, 1, 6, "2025-01-01"), (1, None, None, "2025-01-03"), (1, 2, 4, None)),
+    "funds": deposits(
+        (1, 1, 10, "2025-01-02 23:59"), (1, 1, 6, "2025-01-01"), (1, None, None, "2025-01-03"), (1, 2, 4, None)
+    ),
     "expenses": [(1, 3, "2025-01-02"), (2, 8, None)],
     "incurs": [(1, None, 1), (1, None, 1), (9, None, 1)],
     "org_events": events(None, takings=50),
@@ -127,12 +143,20 @@ def test_empty_months_carry_the_balance_and_count_as_a_year_before(report):
 
 def test_tied_donors_share_the_lower_score(report):
     funds = deposits(*((None, donor, amount, "2025-01-01") for donor, amount in enumerate([1, 2, 2, 2, 9, 0])))
-    found = report("donor_rfm_scores", "total", "recency_score", "monetary_score", donors=[(n,) for n in range(6)], funds=funds)
+    found = report(
+        "donor_rfm_scores", "total", "recency_score", "monetary_score", donors=[(n,) for n in range(6)], funds=funds
+    )
     assert found == [(1, 1, 1), *[(2, 1, 2)] * 3, (9, 1, 5)]
 
 
 def test_a_donor_who_skips_a_year_is_active_but_not_retained(report):
-    gifts = [(1, 1, "2020-12-31 23:59"), (1, 2, "2021-01-01"), (2, 4, "2020-01-01"), (2, 0, "2021-06-01"), (2, 8, "2022-01-01")]
+    gifts = [
+        (1, 1, "2020-12-31 23:59"),
+        (1, 2, "2021-01-01"),
+        (2, 4, "2020-01-01"),
+        (2, 0, "2021-06-01"),
+        (2, 8, "2022-01-01"),
+    ]
     found = report("donor_retention_cohorts", donors=[(1,), (2,)], funds=deposits(*((None, *gift) for gift in gifts)))
     assert found == [(2020, 2020, 2, 2, 0, 5), (2020, 2021, 2, 1, 1, 2), (2020, 2022, 2, 1, 0, 8)]
 
@@ -149,7 +173,9 @@ def test_a_streak_crosses_new_year_and_ends_at_a_month_without_a_gift(report):
 
 def test_a_tie_for_fifth_place_is_listed_whole(report):
     funds = deposits(*((1, donor, amount) for donor, amount in enumerate([30, 20, 20, 10, 8, 8, 4, 5])), (1, 7, -5))
-    found = report("top_donors_per_campaign", "donor_rank", "share", campaigns=[(1,)], donors=[(n,) for n in range(8)], funds=funds)
+    found = report(
+        "top_donors_per_campaign", "donor_rank", "share", campaigns=[(1,)], donors=[(n,) for n in range(8)], funds=funds
+    )
     assert found == [(1, 0.3), (2, 0.2), (2, 0.2), (4, 0.1), (5, 0.08), (5, 0.08)]
 
 
@@ -181,12 +207,16 @@ def test_someone_at_two_offices_counts_in_full_at_both(report):
 
 def test_events_exactly_four_hours_apart_do_not_clash(report):
     timed = events("2025-01-01 22:00", "2025-01-02 02:00", "2025-01-02 01:59:59", "2025-01-01 22:00", None)
-    found = report("volunteer_schedule_clashes", volunteers=[(1,)], org_events=timed, scheduled_for=[(1, n) for n in range(6)])
+    found = report(
+        "volunteer_schedule_clashes", volunteers=[(1,)], org_events=timed, scheduled_for=[(1, n) for n in range(6)]
+    )
     assert found == [(1, 1, 3, 239), (1, 1, 4, 0), (1, 3, 2, 0), (1, 4, 3, 239)]
 
 
 def test_deposits_six_days_apart_share_one_weekly_window(report):
-    funds = deposits((None, None, 1, "2025-03-01 23:59", " Cash"), (None, None, 2, "2025-03-07", "CASH"), (None, None, 4))
+    funds = deposits(
+        (None, None, 1, "2025-03-01 23:59", " Cash"), (None, None, 2, "2025-03-07", "CASH"), (None, None, 4)
+    )
     found = report("stream_weekly_giving", funds=funds)
     assert [total for *_, total in found] == [1] * 6 + [3] + [2] * 6 and found[6] == (date(2025, 3, 1), "cash", 2, 3)
 

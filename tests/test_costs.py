@@ -56,7 +56,7 @@ def test_a_load_reads_at_most_three_times_its_input(spark, sample, output):
 
 def test_donors_who_give_everywhere_do_not_pair_up_the_campaigns(spark, export):
     def shuffled(campaigns: int) -> int:
-        gifts = [(c, donor) for c in range(campaigns) for donor in (-1, -2, -3, -4, *range(5 * c, 5 * c + 6))]
+        gifts = [(c, donor) for c in range(campaigns) for donor in (-1, -2, -3, -4, *range(6 * c, 6 * c + 7))]
         folder = export(campaigns=[(c,) for c in range(campaigns)], funds=[(n, *gift) for n, gift in enumerate(gifts)])
         with settings(spark, LARGE_TABLES), measured(spark) as work:
             assert tuples(run_similar_campaigns(spark, folder)) == []

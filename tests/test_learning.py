@@ -213,7 +213,9 @@ def word(number: int) -> str:
 
 @pytest.mark.parametrize("purpose", [word, lambda kind: f"x{word(kind // 20)} y{word(kind % 20)}"])
 def test_each_of_many_expense_types_can_be_predicted(database, purpose):
-    expenses = [(number, 10, None, f"bill for {purpose(number % 400)}", f"type {number % 400}") for number in range(8000)]
+    expenses = [
+        (number, 10, None, f"bill for {purpose(number % 400)}", f"type {number % 400}") for number in range(8000)
+    ]
     predicted = tuples(classify_expense_types(database(expenses=expenses)))
     assert np.mean([known == guess for _, known, held, guess in predicted if held]) >= 0.98
 
@@ -221,7 +223,9 @@ def test_each_of_many_expense_types_can_be_predicted(database, purpose):
 def test_every_word_of_many_bears_on_the_takings(database):
     times = ["2023-01-01"] * 3600 + ["2025-01-01"] * 1200
     events = [(number, word(number % 1200), None, None, time, 10 ** (number % 4)) for number, time in enumerate(times)]
-    _, truth, predicted = np.log1p(np.array(tuples(predict_event_takings(database(org_events=events), MID_2024)), float)).T
+    _, truth, predicted = np.log1p(
+        np.array(tuples(predict_event_takings(database(org_events=events), MID_2024)), float)
+    ).T
     assert np.linalg.norm(predicted - truth) <= 0.2 * np.linalg.norm(truth.mean() - truth)
 
 

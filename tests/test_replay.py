@@ -103,7 +103,9 @@ def test_a_long_chain_of_renumberings_takes_a_few_passes_even_if_it_is_broken(sp
         "campaigns": [(1,)],
         "volunteers": [(1, "Restless"), (100, "Stopped"), (250, "In the way"), (400, "Deleted")],
         "participates_in": [(1, 100)],
-        "requests": request_log(*onwards, *back_and_forth, *deleted_on_the_way, *chain("campaign", range(1, 51)), enrolment),
+        "requests": request_log(
+            *onwards, *back_and_forth, *deleted_on_the_way, *chain("campaign", range(1, 51)), enrolment
+        ),
     }
     with patch.object(Timeline, "resolve", autospec=True, side_effect=Timeline.resolve) as passes:
         outcomes = run_replay_request_log(spark, export(**tables), output)

@@ -71,7 +71,9 @@ def test_streamed_enrolments_leave_the_tables_that_a_batch_would(spark, run_with
 
     # What the batch refuses for a full counter, the stream takes and records as uncounted.
     overflowing = outcomes.where("status = 'counter_overflow'").select("campaign_id", "volunteer_id").distinct()
-    assert_same_rows(*(records(db.volunteers.join(overflowing, "volunteer_id", "left_anti")) for db in (streamed, batched)))
+    assert_same_rows(
+        *(records(db.volunteers.join(overflowing, "volunteer_id", "left_anti")) for db in (streamed, batched))
+    )
     assert_same_rows(records(streamed.participates_in), records(batched.participates_in) + records(overflowing))
     assert sum(lost for _, lost in tuples(Warehouse(spark, output).table("counter_overflows"))) == overflowing.count()
 

@@ -25,7 +25,12 @@ def test_a_merge_moves_rows_to_the_lowest_id_of_each_role(spark, export, output,
     folder = export(
         donors=[(1, "Ann Lee", ann, "GOLD"), (4, "ann lea", ann), (9, "Anne Lee ", ann), (2, "Bob Lee-Smith", ann)],
         members=[(3, "Ann Lee", ann)],
-        volunteers=[(5, "Cy", 1, "x", "555"), (6, "Cy", 7, None, "555"), (7, "Di", 0, None, "n/a"), (8, "Di", 0, None, "n/a")],
+        volunteers=[
+            (5, "Cy", 1, "x", "555"),
+            (6, "Cy", 7, None, "555"),
+            (7, "Di", 0, None, "n/a"),
+            (8, "Di", 0, None, "n/a"),
+        ],
         funds=[(1, None, 1, 5), (2, None, 4, 5), (3, None, 4, 5), (4, None, 2, 5), (5, None, None, 5)],
         participates_in=[(1, 5), (1, 5), (1, 6), (None, 5), (None, 6), (2, 6), (2, 6), (1, 7), (1, 7)],
         scheduled_for=[(6, 1)],
@@ -55,7 +60,7 @@ def test_two_versions_are_compared_record_by_record(spark, export, output, any_s
         holds=[(1, 2), (None, 3), (None, 3)],
         incurs=[(1, None, None, 2)],
     )
-    assert [row[:4] for row in tuples(run_diff_database_versions(spark, old, output, new).where("table_name <> 'incurs'"))] == [
+    assert tuples(run_diff_database_versions(spark, old, output, new).where("table_name <> 'incurs'")) == [
         ("donors", ["1"], "updated", ["contact_info", "name", "tier"]),
         ("donors", ["3"], "updated", ["name"]),
         ("donors", ["4"], "deleted", []),
@@ -67,7 +72,9 @@ def test_two_versions_are_compared_record_by_record(spark, export, output, any_s
         ("deleted", ["1", None, "2", None]),
         ("inserted", ["1", None, None, "2"]),
     ]
-    assert tuples(warehouse.table("changed_donors").selectExpr("old.tier", "new.tier AS now").dropna()) == [("GOLD", "gold")]
+    assert tuples(warehouse.table("changed_donors").selectExpr("old.tier", "new.tier AS now").dropna()) == [
+        ("GOLD", "gold")
+    ]
 
 
 def test_only_the_net_effect_of_the_log_is_a_difference(spark, export, output):
@@ -91,7 +98,9 @@ COUNTING_JOBS = [run_load_database, run_apply_participation, run_enroll_voluntee
 
 @pytest.mark.parametrize("jobs", list(permutations(COUNTING_JOBS))[1::7], ids=lambda jobs: jobs[0].__name__)
 def test_an_enrolment_counts_once_whatever_the_order_of_the_jobs(spark, export, output, jobs):
-    folder = export(campaigns=[(1,), (2,)], volunteers=[(1, "A", 1)], participates_in=[(1, 1)], requests=enrolments((1, 2)))
+    folder = export(
+        campaigns=[(1,), (2,)], volunteers=[(1, "A", 1)], participates_in=[(1, 1)], requests=enrolments((1, 2))
+    )
     for job in jobs:
         if job is run_load_database and job is not jobs[0]:
             with pytest.raises(MixedVersions):
