@@ -77,7 +77,9 @@ def describe_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
 
     described_schema = to_arrow_schema(StructType.fromDDL(_DESCRIBED))
     digest = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
-    slices = texts.withColumns({"digest": digest, "slice": F.pmod(F.xxhash64("row"), F.lit(slice_count))})
+    # The partition number parts even identical rows, and a retried task gives each row the same slice.
+    own_slice = F.pmod(F.xxhash64("row", F.spark_partition_id()), F.lit(slice_count))
+    slices = texts.withColumns({"digest": digest, "slice": own_slice})
     sent = slices.groupBy("slice").applyInArrow(
         count_tokens, "part long, sender long, tokens array<int>, counts array<int>"
     )
