@@ -86,7 +86,7 @@ BASE_KINDS = (
         cues="card|visa|mastercard|amex|account|carte|karte|konto|tarjeta|cuenta",
         is_valid=_is_card,
         doubtful="account",
-        layout=r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}([ -]?)\d{6}\2\d{5}",
+        layout=r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}",
         listed=rf"^{_either(gazetteers.CARD_PREFIXES)}.{{11}}",
     ),
     Kind(
@@ -187,10 +187,9 @@ def _impersonal_cue(kind: Kind, match: Column) -> Column:
     return _vote(against=_has_word(match["before"], rf"(?:{_IMPERSONAL_CUES})(?=\W*(?:no|number|id)?\W*$)"))
 
 
-def _stands_alone(kind: Kind, match: Column) -> Column:
-    """Part of a longer code is not a value, while a long number that stands by itself often is."""
-    is_glued = match["before"].rlike(r"[\p{L}\d_]\z") | match["after"].rlike(r"^[\p{L}\d_]")
-    return _vote(in_favour=F.size(_digits(match["value"])) >= 9, against=is_glued)
+def _glued(kind: Kind, match: Column) -> Column:
+    """Part of a longer code is not a value of its own."""
+    return _vote(against=match["before"].rlike(r"[\p{L}\d_]\z") | match["after"].rlike(r"^[\p{L}\d_]"))
 
 
 # Three labelers go by regular expressions and check digits, two by gazetteers, and three by the context.
@@ -202,7 +201,7 @@ LABELERS = {
     "impersonal_word": _impersonal_word,
     "cue": _cue,
     "impersonal_cue": _impersonal_cue,
-    "stands_alone": _stands_alone,
+    "glued": _glued,
 }
 
 # What the classifier sees of a span besides its kind and the votes.

@@ -28,6 +28,7 @@ IMPERSONAL = [
     "the General Public License applies",
     "we saw Great Barrier Reef in 1998 and 2004",
     "order number 8273645510 shipped",
+    "a bare 4111111111111112 fails its check digit",
     "version 300.1.2.4 is out",
     "the digest ab83749201837465cd is wrong",
 ]
