@@ -59,11 +59,13 @@ def find_leaks(
         own = items.where(F.col("batch") == batch)
         passages = _candidate_passages(texts, own, sorted(classes[batch]), flips, radius)
         paired = passages.join(F.broadcast(own.select("item", "item_id", "weights")), "item")
-        return paired.select("row", "item_id", "first_word", _similarity(shingle_words).alias("similarity"))
+        measured = paired.withColumn("shingles", _shingles("passage", shingle_words)).withColumns(_comparison())
+        return measured.select("row", "item_id", "first_word", "similarity")
 
-    verified = stack(map(compare, classes)).where(F.col("similarity") >= min_similarity)
+    verified = stack(map(compare, classes))
     closest = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
-    return verified.groupBy("row", "item_id").agg(closest.alias("first_word"), F.max("similarity").alias("similarity"))
+    best = verified.groupBy("row", "item_id").agg(closest.alias("first_word"), F.max("similarity").alias("similarity"))
+    return best.where(F.col("similarity") >= min_similarity)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -71,60 +73,82 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
     return without_rows(docs, find_leaks(docs, benchmark, min_similarity))
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int, words_per_batch: int) -> DataFrame:
+def _weighted_items(benchmark: DataFrame, shingle_words: int, windows_per_batch: int) -> DataFrame:
     """Each distinct item with its words, its shingles' ``weights``, its ``size_class`` and its ``batch``."""
     worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= shingle_words).distinct()
     items, measured = materialize_measuring(worded.withColumn("item", F.xxhash64("*")), items=F.count("*"))
-    held = items.select("item", F.explode(_shingles("words", shingle_words)).alias("shingle"))
+    held = items.select("item", F.explode(F.array_distinct(_shingles("words", shingle_words))).alias("shingle"))
     rarity = held.groupBy("shingle").agg(F.log1p(measured["items"] / F.count("*")).alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
     weights = lookup(held, rarity, "shingle").groupBy("item").agg(F.map_from_entries(entries).alias("weights"))
-    placed = sum_before(items.withColumn("all", F.lit(0)), ["all"], ["item"], earlier_words=F.size("words"))
     size_class = F.array_max(F.filter(F.lit(list(SIZE_CLASSES)), lambda size: size <= F.size("words")))
-    described = {"size_class": size_class, "batch": F.floor(F.col("earlier_words") / words_per_batch)}
-    return materialize(placed.join(weights, "item").withColumns(described).drop("all", "earlier_words"))
+    shaped = _with_window_shape(items.withColumns({"size_class": size_class, "all": F.lit(0)}))
+    placed = sum_before(shaped, ["all"], ["item"], earlier_windows=F.size("words") - F.col("width") + 1)
+    batch = F.floor(F.col("earlier_windows") / windows_per_batch).alias("batch")
+    return materialize(placed.join(weights, "item").select(*items.columns, "weights", "size_class", batch))
 
 
 def _candidate_passages(
     texts: DataFrame, items: DataFrame, classes: list[int], flips: list[int], radius: int
 ) -> DataFrame:
-    """``(row, item, first_word, passage)`` wherever a document's window is near one of an item's."""
+    """``(row, item, start, passage)`` wherever a document's window is near one of an item's."""
     item_windows = _windows(_hashed(items.select("item", "words", "size_class")), max(classes), step=F.lit(1))
-    index = item_windows.withColumn("flip", F.explode(F.lit(flips))).select(
-        F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        F.col("first").alias("offset"),
-        F.size("words").alias("item_words"),
-        "item",
+    item_windows = materialize(
+        item_windows.select(
+            "size_class",
+            F.col("fingerprint").alias("item_fingerprint"),
+            F.col("first").alias("offset"),
+            F.size("words").alias("item_words"),
+            "item",
+        )
     )
+    keyed = _with_block_keys(item_windows.select("size_class", "item_fingerprint").distinct(), "item_fingerprint")
+    flipped = keyed.withColumn("flip", F.explode(F.lit(flips)))
+    index = flipped.select(F.col("key").bitwiseXOR(F.col("flip")).alias("key"), "item_fingerprint")
+
     by_class = _hashed(texts).withColumn("size_class", F.explode(F.lit(classes)))
-    met = _windows(by_class, max(classes), step=F.col("stride")).join(F.broadcast(index), "key")
-    near = met.where(simhash.distance(F.col("fingerprint"), F.col("item_fingerprint")) <= radius)
+    windows = _windows(by_class, max(classes), step=F.col("stride"))
+    met = _with_block_keys(windows, "fingerprint").join(F.broadcast(index), "key")
+    within_radius = met.where(simhash.distance(F.col("fingerprint"), F.col("item_fingerprint")) <= radius)
+    near = within_radius.join(F.broadcast(item_windows), ["size_class", "item_fingerprint"])
 
     # The passage is a little longer than the item, since words may have been put into the copy.
-    aligned, slack = F.col("first") - F.col("offset"), F.shiftright("item_words", 4)
-    passage = F.slice("words", F.greatest(aligned - slack, F.lit(0)) + 1, F.col("item_words") + 2 * slack)
-    first_word = F.greatest(aligned, F.lit(0)).cast("long")
-    return near.select("row", "item", first_word.alias("first_word"), passage.alias("passage")).distinct()
+    slack = F.shiftright("item_words", 4)
+    start = F.greatest(F.col("first") - F.col("offset") - slack, F.lit(0))
+    passage = F.slice("words", start + 1, F.col("item_words") + 2 * slack)
+    return near.select("row", "item", start.alias("start"), passage.alias("passage")).distinct()
 
 
-def _windows(rows: DataFrame, largest_class: int, step: Column) -> DataFrame:
-    """One row for each block ``key`` of each window of the row's ``size_class``."""
+def _with_window_shape(rows: DataFrame) -> DataFrame:
     strided = rows.withColumn("stride", F.greatest(F.shiftright("size_class", 2), F.lit(1)))
-    shaped = strided.withColumn("width", F.col("size_class") - F.col("stride") + 1)
+    return strided.withColumn("width", F.col("size_class") - F.col("stride") + 1)
+
+
+def _windows(rows: DataFrame, largest_class: int, step: Column) -> DataFrame:
+    """One row for each window of the row's ``size_class``, with its ``first`` word and its ``fingerprint``."""
     last = F.size("hashes") - F.col("width")
-    placed = shaped.withColumn("first", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, step))))
-    printed = simhash.with_simhash(placed, max_width=largest_class - max(largest_class // 4, 1) + 1)
-    return printed.withColumn("key", F.explode(simhash.block_keys(F.col("fingerprint"), F.col("size_class"))))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, step))
+    placed = _with_window_shape(rows).withColumn("first", F.explode(starts))
+    return simhash.with_simhash(placed, max_width=largest_class - max(largest_class // 4, 1) + 1)
+
+
+def _with_block_keys(windows: DataFrame, fingerprint: str) -> DataFrame:
+    return windows.withColumn("key", F.explode(simhash.block_keys(F.col(fingerprint), F.col("size_class"))))
+
 
+def _comparison() -> dict[str, Column]:
+    """The ``similarity`` of a passage's ``shingles`` to an item's ``weights``, and where their overlap begins."""
 
-def _similarity(shingle_words: int) -> Column:
     def total(weights: Column) -> Column:
         return F.aggregate(F.map_values(weights), F.lit(0.0), lambda so_far, weight: so_far + F.zeroifnull(weight))
 
-    present = F.map_from_entries(F.transform(_shingles("passage", shingle_words), lambda s: F.struct(s, F.lit(1))))
-    shared = F.map_zip_with("weights", present, lambda _, weight, held: weight * held)
-    return F.round(total(shared) / total(F.col("weights")), 9)
+    shared = F.array_intersect("shingles", F.map_keys("weights"))
+    present = F.map_from_entries(F.transform(shared, lambda shingle: F.struct(shingle, F.lit(1))))
+    held = F.map_zip_with("weights", present, lambda _, weight, once: weight * once)
+    return {
+        "similarity": F.round(total(held) / total(F.col("weights")), 9),
+        "first_word": F.col("start") + F.array_position("shingles", F.get(shared, 0)) - 1,
+    }
 
 
 def _words() -> Column:
@@ -137,7 +161,7 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 def _shingles(words: str, length: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " ")))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
