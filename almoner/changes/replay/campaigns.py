@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from almoner.changes.change import succeeded
 from almoner.changes.judging import accepted, decide, is_kind, missing
-from almoner.changes.replay.timeline import Timeline, flag_within, mentions, record_named, settle
+from almoner.changes.replay.timeline import Timeline, flag_within, record_named, settle
 from almoner.database import Database
 from almoner.functions.logic import is_true
 from almoner.operators.frames import stack
-from almoner.operators.skew import lookup
+from almoner.operators.skew import flag_matches, lookup
 from almoner.plans.facts import restricted_to
 from almoner.session import together
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 
 KEY = "campaign_id"
 MOVES = ("create_campaign", "renumber_campaign", "delete_campaign")
@@ -27,18 +27,21 @@ KINDS = (*MOVES, *MONEY, "delete_donor")
 def settle_campaigns(db: Database, requests: DataFrame) -> DataFrame:
     """The verdicts on the requests. A ``create_campaign`` comes with its id in ``new_campaign_id``."""
     columns = ["request_id", "kind", "bad_value", KEY, "new_campaign_id", "donor_id"]
-    requests = materialize(db.flag_stored(requests.select(columns), "donor_id"))
-    moved_ids = requests.where(is_kind(*MOVES)).select(F.explode(F.array(KEY, "new_campaign_id")).alias(KEY))
+    requests = materialize_if_large(requests.select(columns))
+    moved_ids = requests.where(is_kind(*MOVES)).select(F.explode(F.array(KEY, "new_campaign_id")).alias(KEY)).distinct()
+    doomed = requests.where(is_kind("delete_donor")).select("donor_id").distinct()
+    # Most donations name a campaign and a donor that nothing in the log tries to move or delete.
+    flagged = flag_matches(flag_matches(requests, moved_ids, KEY, "moved"), doomed, "donor_id", "doomed", requests)
+    marked = flagged.select(*columns, (~is_kind(*MONEY) | F.col("moved") | F.col("doomed")).alias("entangled"))
     with_money = stack([db.funds.select(KEY), db.incurs.select(KEY)]).distinct()
-    deposits = restricted_to(db.funds, "donor_id", requests.where(is_kind("delete_donor")))
-    mentioned, pinned, given = together(
+    marked, pinned, given = together(
         db.spark,
-        lambda: mentions(db, requests, KEY),
+        lambda: materialize(db.flag_stored(marked, "donor_id", source=requests)),
         lambda: materialize(restricted_to(with_money, KEY, moved_ids)),
-        lambda: materialize(deposits.select("donor_id", KEY).distinct()),
+        lambda: materialize(restricted_to(db.funds, "donor_id", doomed).select("donor_id", KEY).distinct()),
     )
 
-    def judge(guess: DataFrame) -> DataFrame:
+    def judge(requests: DataFrame, mentioned: DataFrame, guess: DataFrame) -> DataFrame:
         timeline, successes = Timeline(KEY, guess), guess.where(succeeded())
         resolved = materialize(_flag_donors(timeline.resolve(requests, mentioned), successes))
         money = _judge_money(resolved.where(is_kind(*MONEY)))
@@ -54,7 +57,7 @@ def settle_campaigns(db: Database, requests: DataFrame) -> DataFrame:
         )
         return stack([money, moves, donors])
 
-    return settle(requests, KEY, judge)
+    return settle(db, marked, KEY, judge)
 
 
 def _flag_donors(requests: DataFrame, successes: DataFrame) -> DataFrame:

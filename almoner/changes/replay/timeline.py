@@ -17,7 +17,7 @@ from almoner.operators.frames import stack
 from almoner.operators.ordering import max_before
 from almoner.operators.skew import lookup
 from almoner.session import together
-from almoner.sources.scratch import materialize, materialize_if_large
+from almoner.sources.scratch import materialize, materialize_apart, materialize_if_large
 
 BEFORE_LOG = -(2**63)
 AFTER_LOG = 2**63 - 1
@@ -37,31 +37,48 @@ VERDICT = {
     "filled_id": "long",
 }
 
+# The verdicts on some requests, given their ``mentions`` and a guess of the verdicts.
+Judge = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+
 
 def record_named(first_id: str, since: str | None = None) -> Column:
     """The name of the record that got an id through the request ``since``, or else had it before the log."""
     return F.concat(F.col(first_id).cast("string"), F.lit("@"), F.col(since).cast("string") if since else F.lit(""))
 
 
-def settle(requests: DataFrame, key: str, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Judge the requests against their own verdicts, starting from none, until the verdicts stay the same."""
+def settle(db: Database, requests: DataFrame, key: str, judge: Judge) -> DataFrame:
+    """Judge the requests against their own verdicts, starting from none, until the verdicts stay the same.
+
+    A request that is not ``entangled`` can neither sway nor be swayed by one that is, and its first verdict is
+    final. Later passes read only the others.
+    """
     guess = requests.withColumns({name: F.lit(None).cast(kind) for name, kind in VERDICT.items()}).limit(0)
-    affects_others = succeeded() | F.coalesce("emptied_id", "filled_id").isNotNull()
-    verdicts, chains = together(
-        requests.sparkSession, lambda: materialize(judge(guess)), lambda: find_chains(requests, key)
+
+    def first_pass() -> dict[str, DataFrame]:
+        return materialize_apart(judge(requests, mentions(db, requests, key), guess), "entangled", ["false", "true"])
+
+    def unsettled() -> tuple[DataFrame, DataFrame]:
+        entangled = materialize(requests.where("entangled"))
+        return entangled, mentions(db, entangled, key)
+
+    first, (entangled, mentioned), chains = together(
+        db.spark, first_pass, unsettled, lambda: find_chains(requests, key)
     )
-    settled_until = None
+    verdicts, settled_until = first["true"], None
+    affects_others = succeeded() | F.coalesce("emptied_id", "filled_id").isNotNull()
+    # Why a request was refused makes no difference to the others.
+    effect = F.when(succeeded(), F.struct(*VERDICT)), "emptied_id", "filled_id"
     while True:
-        both = stack([guess, verdicts.where(affects_others)]).groupBy("request_id", *VERDICT).count()
+        both = stack([guess, verdicts.where(affects_others)]).groupBy("request_id", *effect).count()
         changed = both.where(F.col("count") == 1).select("request_id")
         first_change = changed.agg(F.min("request_id")).first()[0]
         if first_change is None:
-            return verdicts
+            return stack([first["false"], verdicts])
         if settled_until is not None and first_change <= settled_until:
             raise RuntimeError(f"the verdict on request {first_change} changed after all earlier ones were settled")
         supposed = verdicts if chains is None else carried_down(verdicts, changed, chains)
         guess, settled_until = supposed.where(affects_others), first_change
-        verdicts = materialize(judge(guess))
+        verdicts = materialize(judge(entangled, mentioned, guess))
 
 
 def mentions(db: Database, requests: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.changes.change import succeeded
 from almoner.changes.judging import accepted, decide, is_kind
-from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, flag_within, mentions, record_named, settle
+from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, flag_within, record_named, settle
 from almoner.database import Database
 from almoner.operators.frames import repeat_rows, stack
 from almoner.operators.ordering import position
@@ -36,16 +36,16 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
     known = ["bad_value", "no_parent", "no_event", "new_volunteer_id", "event_id", "campaign", "campaign_id", "until"]
     requests = materialize(requests.select("request_id", "kind", KEY, *known))
     asking = requests.where(is_kind(*SCHEDULE))
-    mentioned, holds = together(
-        db.spark, lambda: mentions(db, requests, KEY), lambda: materialize(restricted_to(holds, "event_id", asking))
-    )
-    rosters, stored_shifts = together(
+    holds = materialize(restricted_to(holds, "event_id", asking))
+    named = requests.select("kind", F.explode(F.array(KEY, "new_volunteer_id")).alias(KEY))
+    rosters, stored_shifts, marked = together(
         db.spark,
-        lambda: _links_in_play(db, rosters, mentioned, holds.select("campaign")),
-        lambda: _links_in_play(db, db.scheduled_for.distinct(), mentioned, asking.select("event_id")),
+        lambda: _links_in_play(db, rosters, named, holds.select("campaign")),
+        lambda: _links_in_play(db, db.scheduled_for.distinct(), named, asking.select("event_id")),
+        lambda: _flag_entangled(requests, named.where(is_kind(*REGISTER, *EDITS)), holds),
     )
 
-    def judge(guess: DataFrame) -> DataFrame:
+    def judge(requests: DataFrame, mentioned: DataFrame, guess: DataFrame) -> DataFrame:
         timeline = Timeline(KEY, guess)
         resolved = materialize(timeline.resolve(requests, mentioned)).withColumn("since", F.col("request_id"))
         enrolling, scheduling = resolved.where(is_kind(*ENROLL)), resolved.where(is_kind(*SCHEDULE))
@@ -63,7 +63,15 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
             ]
         )
 
-    return settle(requests, KEY, judge)
+    return settle(db, marked, KEY, judge)
+
+
+def _flag_entangled(requests: DataFrame, edited: DataFrame, holds: DataFrame) -> DataFrame:
+    """An enrolment stands alone if the log neither edits its volunteer nor staffs an event of its campaign."""
+    flagged = flag_matches(requests, edited.select(KEY).distinct(), KEY, "edited")
+    flagged = flag_matches(flagged, holds.select("campaign").distinct(), "campaign", "staffed", requests)
+    entangled = ~is_kind(*ENROLL) | F.col("edited") | F.col("staffed")
+    return materialize(flagged.select(*requests.columns, entangled.alias("entangled")))
 
 
 def _links_in_play(db: Database, stored: DataFrame, mentioned: DataFrame, staffed: DataFrame) -> DataFrame:
