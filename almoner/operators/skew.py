@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from almoner.session import shuffle_partitions
 from almoner.sources.scratch import materialize
-from almoner.sources.sizes import has_small_input, unshuffled_if_small, will_be_broadcast
+from almoner.sources.sizes import has_small_input, is_planning_lazily, unshuffled_if_small, will_be_broadcast
 
 # A key with fewer rows than this setting is never worth splitting.
 HOT_KEY_ROWS = "spark.almoner.hotKeyRows"
@@ -150,7 +150,7 @@ def fan_out(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     each left row goes to one line of it and each right row to one column, so that every pair meets in
     exactly one cell.
     """
-    lines, columns = _grids(left, right, on)
+    lines, columns = ({}, {}) if is_planning_lazily() else _grids(left, right, on)
     if not lines:
         return left.join(right, _names(on))
     line_count, column_count = _slices(on, lines), _slices(on, columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.database import Database
-from almoner.functions.money import TOTAL, total, total_or_null
+from almoner.functions.money import total, total_or_null
 from almoner.operators.ordering import sum_before
 from almoner.operators.skew import lookup
 from almoner.plans.facts import gifts, giving_by_donor
@@ -22,12 +22,11 @@ def top_donors(db: Database) -> DataFrame:
     Deposits with a null or unknown donor compete too, and nobody wins if they lead. Nobody wins either
     while some donor's total is unknown. With no deposits at all, every donor does.
     """
-    if db.funds.isEmpty():
-        return db.donors.select("name", F.lit(None).cast(TOTAL).alias("total_donated"))
     totals = materialize_if_large(db.funds.groupBy("donor_id").agg(total_or_null("amount").alias("total_donated")))
     best = totals.agg(F.when(F.count("total_donated") == F.count("*"), F.max("total_donated"))).scalar()
     leaders = totals.where(F.col("total_donated") == best)
-    return leaders.join(db.names_by("donor_id"), "donor_id").select("name", "total_donated")
+    donors = db.names_by("donor_id").join(leaders, "donor_id", "left")
+    return donors.where(F.col("total_donated").isNotNull() | ~db.funds.exists()).select("name", "total_donated")
 
 
 def top_donors_per_campaign(db: Database, places: int = 5) -> DataFrame:

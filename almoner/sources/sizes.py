@@ -21,9 +21,13 @@ def lazy_plans() -> Iterator[None]:
         _planning_lazily.reset(token)
 
 
+def is_planning_lazily() -> bool:
+    return _planning_lazily.get()
+
+
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all the files behind the rows together are small enough for any one executor."""
-    return _planning_lazily.get() or _input_bytes(rows) <= _broadcast_threshold(rows)
+    return is_planning_lazily() or _input_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def unshuffled_if_small(table: DataFrame) -> DataFrame:
