@@ -7,6 +7,9 @@ from almoner import build_session, open_database
 from tests.messy import messy_tables
 from tests.support import AS_IF_LARGE, settings, write_export
 
+# Tests run thousands of tiny queries, whose generated code is never worth optimising.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,7 +18,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
+            "spark.driver.extraJavaOptions": f"-Duser.language=tr -Duser.country=TR {QUICK_COMPILER}",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.shuffle.partitions": "8",
