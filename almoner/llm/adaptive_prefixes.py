@@ -2,7 +2,7 @@
 
 List every set from its rarest token to its commonest. Two similar sets must share a token within a short
 prefix of each, and with ``k`` more tokens in the prefixes they must share ``k`` more. A longer prefix costs
-more postings to read and leaves fewer candidates to verify; each document picks its own cheapest length.
+more to compare and leaves fewer candidates to verify; each document picks its own cheapest length.
 
 Token frequencies are exact counts over all documents. The texts are dealt evenly into slices of bounded
 size. A slice sends each of its distinct tokens once, in packed arrays, to the part that sums that hash range,
@@ -31,8 +31,8 @@ SLICE_BYTES = 6 << 20
 # The most matches that a prefix is lengthened for.
 MAX_MATCHES = 16
 
-# Verifying a pair takes about as long as reading this many postings for each token of the set.
-VERIFYING_COST = 0.5
+# Verifying one token of a pair on its words takes about as long as comparing this many of their prefixes.
+VERIFYING_COST = 20
 
 _DESCRIBED = (
     "row struct<doc_id: long, text_hash: long>, digest binary, size int, shared int, prefix array<long>, text binary"
@@ -90,14 +90,14 @@ def describe_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
 def adaptive_prefix(tokens: np.ndarray, frequencies: np.ndarray, threshold: Fraction) -> np.ndarray:
     """The shared tokens of the prefix with the least estimated cost. ``tokens`` are in ascending order.
 
-    The cost is that of reading the prefix's postings and verifying its candidates. If a candidate needs ``m``
-    matches, then ``p`` postings can yield ``p / m`` candidates at most.
+    The cost is that of comparing prefixes with every candidate and verifying those that pass. If they need ``m``
+    matches, then tokens with ``p`` postings in all let ``p / m`` pass at most.
     """
     rarest_first, overlap = np.argsort(frequencies, kind="stable"), math.ceil(threshold * len(tokens))
     matches = np.arange(1, min(MAX_MATCHES, overlap) + 1)
     lengths = len(tokens) - overlap + matches
     postings = np.cumsum(frequencies[rarest_first] - 1.0)[lengths - 1]
-    costs = postings + VERIFYING_COST * len(tokens) * postings / matches
+    costs = postings[0] * lengths + VERIFYING_COST * len(tokens) * postings / matches
     prefix = rarest_first[: lengths[np.argmin(costs)]]
     return tokens[prefix[frequencies[prefix] > 1]]
 

@@ -1,7 +1,8 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Equal texts are one node. Nodes meet through the tokens of their adaptive prefixes, and a pair is verified on
-its words only if it has met as often as the lengths of the two prefixes require.
+Equal texts are one node. Two nodes become candidates where they hold the same token so early in both sets that
+enough tokens remain behind it. A candidate is verified on its words only if the two adaptive prefixes then share
+as many tokens as their lengths require.
 
 Grouping needs only enough links to connect each group. Where posting lists are crowded, as in a large family
 of near copies, their members are first compared with one hub per list. The last pass then pairs up only nodes
@@ -104,10 +105,11 @@ class _Join:
         return cls(rows, materialize(texts.withColumn("node", F.monotonically_increasing_id())), width, threshold)
 
     def postings(self) -> DataFrame:
-        """One row per token of each prefix. ``tail`` counts the set's tokens that stand behind the prefix."""
-        tail, group = (F.col("shared") - F.size("prefix")).alias("tail"), F.col("node").alias("group")
-        measured = self.nodes.select("node", "size", "shared", tail, group, "prefix")
-        return measured.withColumn("token", F.explode("prefix")).drop("prefix")
+        """One row per token that can be the first that a set shares, with the tokens ``remaining`` from there on."""
+        listed = self.nodes.select("node", "size", "shared", F.posexplode("prefix").alias("place", "token"))
+        remaining = F.col("shared") - F.col("place")
+        early = listed.where(remaining >= _rounded_up(F.col("size"), self.threshold))
+        return early.select("token", "node", F.col("node").alias("group"), "size", remaining.alias("remaining"))
 
     def groups(self) -> DataFrame:
         """``(digest, group)`` for each node. Every pass merges the groups that its own links connect."""
@@ -127,8 +129,8 @@ class _Join:
     def open_lists(self, postings: DataFrame) -> tuple[DataFrame, dict]:
         """The postings that may still link two groups, and how many ``rows`` and ``pairs`` they come to.
 
-        ``is_outsider`` marks those that are not of the largest group in their list. A posting goes if its
-        set shares too few tokens to be similar to even the smallest set of the list.
+        ``is_outsider`` marks those that are not of the largest group in their list. A posting goes if too
+        few tokens remain for it to be similar to even the smallest set of the list.
         """
         by_group = postings.groupBy("token", "group").agg(F.count("*").alias("members"), F.min("size").alias("size"))
         lists = by_group.groupBy("token").agg(
@@ -138,7 +140,7 @@ class _Join:
             F.min("size").alias("least_size"),
         )
         listed = lookup(postings, lists.where(F.col("groups") > 1), "token")
-        usable = listed.where(F.col("shared") >= self._overlap(F.col("size") + F.col("least_size")))
+        usable = listed.where(F.col("remaining") >= self._overlap(F.col("size") + F.col("least_size")))
         marked = usable.select(*postings.columns, "length", (F.col("group") != F.col("largest")).alias("is_outsider"))
         pairs = F.zeroifnull(F.sum(F.when(F.col("is_outsider"), F.col("length").cast("double"))))
         return materialize_measuring(marked, rows=F.count("*"), pairs=pairs)
@@ -149,8 +151,8 @@ class _Join:
         return self._links(met.where(~F.col("b.is_outsider") | (F.col("a.node") < F.col("b.node"))))
 
     def _links_to_hubs(self, lists: DataFrame, attempt: int) -> DataFrame:
-        """A list's first hub is the set with the least of its own, the likeliest original; later ones are random."""
-        own_share = 1 - F.col("a.shared") / F.col("a.size") if attempt == 0 else F.lit(0)
+        """A list's first hub has the fewest rarer tokens and is the likeliest original. Later ones are random."""
+        own_share = 1 - F.col("a.remaining") / F.col("a.size") if attempt == 0 else F.lit(0)
         chance = F.xxhash64("a.node", F.lit(attempt)) / 1e25
         members = _as_side(lists, "a")
         hubs = members.groupBy("token").agg(F.min_by("a", own_share + chance).alias("b"))
@@ -158,36 +160,45 @@ class _Join:
 
     def _links(self, met: DataFrame) -> DataFrame:
         """``(source, target, groups, jaccard)``, given a row for each token at which sets ``a`` and ``b`` have met."""
-        overlap = self._overlap(F.col("a.size") + F.col("b.size"))
-        possible = met.where((F.col("a.group") != F.col("b.group")) & (F.least("a.shared", "b.shared") >= overlap))
-        # Common tokens that miss either prefix are the last ones in the order, so the longer tail holds them all.
-        required = overlap - F.greatest("a.tail", "b.tail")
-        matches = possible.groupBy(
-            _ends("node").alias("nodes"), _ends("group").alias("groups"), required.alias("required")
-        )
-        candidates = matches.count().where(F.col("count") >= F.col("required"))
-        return self._verified(materialize(candidates.select("nodes.*", "groups")))
+        has_room = F.least("a.remaining", "b.remaining") >= self._overlap(F.col("a.size") + F.col("b.size"))
+        possible = met.where((F.col("a.group") != F.col("b.group")) & has_room)
+        pairs = possible.select(_ends("node").alias("nodes"), _ends("group").alias("groups")).distinct()
+        return self._verified(self._matching_enough(materialize(pairs.select("nodes.*", "groups"))))
+
+    def _matching_enough(self, candidates: DataFrame) -> DataFrame:
+        """Common tokens that miss either prefix are the last ones in the order, so the longer tail holds them all."""
+        paired = self._with_nodes(candidates, "size", "prefix", (F.col("shared") - F.size("prefix")).alias("tail"))
+        required = self._overlap(F.col("a.size") + F.col("b.size")) - F.greatest("a.tail", "b.tail")
+        matches = F.size(F.array_intersect("a.prefix", "b.prefix"))
+        return materialize(paired.where(matches >= required).select(candidates.columns))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        paired = candidates
-        for end in ("source", "target"):
-            texts = self.nodes.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text"))
-            paired = lookup(paired, texts, end, source=candidates)
         measure = F.arrow_udf(_set_measurer(self.width), "common long, sizes long")
-        measured = paired.withColumn("sets", measure("source_text", "target_text"))
+        measured = self._with_nodes(candidates, "text").withColumn("sets", measure("a.text", "b.text"))
         common, sizes = F.col("sets.common"), F.col("sets.sizes")
         jaccard = F.when(common >= self._overlap(sizes), common / (sizes - common)).alias("jaccard")
         return materialize(measured.select(*candidates.columns, jaccard)).dropna(subset="jaccard")
 
+    def _with_nodes(self, pairs: DataFrame, *columns: str | Column) -> DataFrame:
+        """Add some columns of each pair's two nodes, as ``a`` and ``b``."""
+        paired = pairs
+        for end, side in (("source", "a"), ("target", "b")):
+            paired = lookup(paired, self.nodes.select("node", F.struct(*columns)).toDF(end, side), end, source=pairs)
+        return paired
+
     def _overlap(self, sizes: Column) -> Column:
         """The fewest common tokens that make two sets similar, given the sum of their sizes."""
-        share = self.threshold / (1 + self.threshold)
-        scaled = sizes.cast("long") * share.numerator + share.denominator - 1
-        return F.call_function("div", scaled, F.lit(share.denominator))
+        return _rounded_up(sizes, self.threshold / (1 + self.threshold))
+
+
+def _rounded_up(whole: Column, share: Fraction) -> Column:
+    return F.call_function(
+        "div", whole.cast("long") * share.numerator + share.denominator - 1, F.lit(share.denominator)
+    )
 
 
 def _as_side(lists: DataFrame, name: str) -> DataFrame:
-    return lists.select("token", F.struct("node", "group", "size", "shared", "tail", "is_outsider").alias(name))
+    return lists.select("token", F.struct("node", "group", "size", "remaining", "is_outsider").alias(name))
 
 
 def _ends(field: str) -> Column:
