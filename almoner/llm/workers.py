@@ -24,7 +24,7 @@ from almoner.sources.scratch import scratch_location
 Built = TypeVar("Built")
 
 # How much of a batch is worked on at once. Working arrays are a small multiple of this.
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 
 @cache
