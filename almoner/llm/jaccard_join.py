@@ -151,12 +151,17 @@ class _Join:
         return self._links(met.where(~F.col("b.is_outsider") | (F.col("a.node") < F.col("b.node"))))
 
     def _links_to_hubs(self, lists: DataFrame, attempt: int) -> DataFrame:
-        """A list's first hub has the fewest rarer tokens and is the likeliest original. Later ones are random."""
+        """Compare each node with the hub of its longest list, among those whose hub is of another group.
+
+        A list's first hub has the fewest rarer tokens and is the likeliest original. Later ones are random.
+        """
         own_share = 1 - F.col("a.remaining") / F.col("a.size") if attempt == 0 else F.lit(0)
         chance = F.xxhash64("a.node", F.lit(attempt)) / 1e25
         members = _as_side(lists, "a")
-        hubs = members.groupBy("token").agg(F.min_by("a", own_share + chance).alias("b"))
-        return self._links(lookup(members, hubs, "token"))
+        hubs = members.groupBy("token").agg(F.min_by("a", own_share + chance).alias("b"), F.count("*").alias("length"))
+        offered = lookup(members, hubs, "token").where(F.col("a.group") != F.col("b.group"))
+        chosen = offered.groupBy("a.node").agg(F.max(F.struct("length", "token", "a", "b")).alias("longest"))
+        return self._links(chosen.select("longest.*"))
 
     def _links(self, met: DataFrame) -> DataFrame:
         """``(source, target, groups, jaccard)``, given a row for each token at which sets ``a`` and ``b`` have met."""
