@@ -37,7 +37,8 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame) -> "LanguageModel":
         """Count the trigrams of every ``text`` whose ``lang`` is a language code, summing within each task first."""
         ship_library(labelled.sparkSession)
-        coded = labelled.select(language_code(F.col("lang")).alias("lang"), whole_text().alias("text")).dropna()
+        coded = labelled.select(language_code(F.col("lang")).alias("lang"), whole_text().alias("text"))
+        coded = coded.where(F.col("lang").isNotNull())
         codes = sorted(row.lang for row in coded.select("lang").distinct().collect())
         if len(codes) > MAX_LANGUAGES:
             raise ValueError(f"the labels name {len(codes)} languages; a model holds at most {MAX_LANGUAGES}")
