@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from almoner.llm.corpus import row_key, whole_text
 from almoner.llm.shingles import shingle_tokens
-from almoner.llm.workers import ship_library
+from almoner.llm.workers import prepare_workers
 from almoner.session import shuffle_partitions
 
 # The text that one task holds at a time.
@@ -46,7 +46,7 @@ def describe_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
     ``shared``, the number of their tokens that some other document has too. At least one row of each such
     digest also carries the ``text``, and the ``prefix`` without the tokens that are the document's alone.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(row_key().alias("row"), whole_text().cast("binary").alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text") + 64)).first()[0] or 0
     slice_count = max(math.ceil(total_bytes / SLICE_BYTES), shuffle_partitions(docs.sparkSession))

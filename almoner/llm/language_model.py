@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.text import normalised
 from almoner.llm.corpus import whole_text
-from almoner.llm.workers import ship_library
+from almoner.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 
@@ -36,7 +36,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "LanguageModel":
         """Count the trigrams of every ``text`` whose ``lang`` is a language code, summing within each task first."""
-        ship_library(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         coded = labelled.select(language_code(F.col("lang")).alias("lang"), whole_text().alias("text"))
         coded = coded.where(F.col("lang").isNotNull())
         codes = sorted(row.lang for row in coded.select("lang").distinct().collect())

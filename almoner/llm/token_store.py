@@ -36,7 +36,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from almoner.llm.corpus import read_corpus, whole_text
 from almoner.llm.perfect_hash import PILOT_TYPE, bucket_count, buckets_of, find_pilots, slots_of
 from almoner.llm.word_cache import ID_TYPE, WordCache, read_vocabulary
-from almoner.llm.workers import binary_array, offsets_and_bytes, once_per_worker, portions, runs, ship_library
+from almoner.llm.workers import binary_array, offsets_and_bytes, once_per_worker, portions, prepare_workers, runs
 from almoner.operators.ordering import position
 from almoner.session import shuffle_partitions
 from almoner.sources.files import Location
@@ -90,7 +90,7 @@ class TokenStore:
         ``start`` counts the ids of all documents before it, and ``token_ids`` are little-endian 32-bit
         integers. Keys are sorted by index part and then by place, so that neighbours share their reads.
         """
-        ship_library(keys.sparkSession)
+        prepare_workers(keys.sparkSession)
         by_part = _hashed(keys.select("doc_id", "copy"), len(self.part_files)).hint("rebalance", "part")
         places = by_part.sortWithinPartitions("part").mapInArrow(
             self._look_up, "doc_id long, shard int, offset long, n_tokens long"

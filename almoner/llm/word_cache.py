@@ -20,9 +20,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_TYPE = np.dtype("<i4")
 
-# What a worker spends on remembered words and their ids. It is enough for over a million words.
-CACHE_BYTES = 56 << 20
-_SLOTS = 1 << 22
+# What a worker spends on remembered words and their ids. It is enough for some 700,000 words.
+CACHE_BYTES = 32 << 20
+_SLOTS = 1 << 21
 
 # New words go to the tokenizer in lots of about this size.
 _LOT_BYTES = 8 << 10

@@ -26,10 +26,15 @@ Built = TypeVar("Built")
 # How much of a batch is worked on at once. Working arrays are a small multiple of this.
 PORTION_BYTES = 1 << 20
 
+# A batch of texts is held several times over, outside the JVM's heap and in the worker. Spark's default is 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the session's Python workers, so that executors need only its dependencies."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the session's Python workers, and keep their batches small unless the session has a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(files("almoner"), "almoner"):
@@ -41,7 +46,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
     """A function that gives tasks ``build()``. A worker builds it once, and drops it when it turns to other work."""
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(_Deferred(build))
     return lambda: shared.value.built
 
@@ -57,7 +62,7 @@ class _Deferred:
 
 def per_text(spark: SparkSession, function: Callable[[bytes], object], returns: str, text: Column) -> Column:
     """``function`` of each text's UTF-8 bytes, computed over Arrow batches."""
-    ship_library(spark)
+    prepare_workers(spark)
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(texts: pa.Array) -> pa.Array:
