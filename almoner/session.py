@@ -1,6 +1,6 @@
 """A Spark session for running jobs, and a way to run independent Spark actions side by side.
 
-Every job also works on a session that the caller made, and none changes a session's settings.
+Every job also works on a session that the caller made.
 """
 
 from collections.abc import Callable, Iterable, Mapping
