@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from almoner.llm.corpus import read_corpus
 from almoner.session import shuffle_partitions
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, scratch_location
 
 SHARDS = 24
 
 # What a record takes in a shard besides its text: its id.
 RECORD_OVERHEAD_BYTES = 8
 
-# A communication matrix with more cells is joined through a shuffle.
-MAX_BROADCAST_CELLS = 4_000_000
+# A communication matrix with more cells, of eight bytes each, is joined through a second shuffle of the rows.
+MAX_BROADCAST_CELLS = 32_000_000
 
 # Spark's increasing ids hold the row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -82,12 +82,23 @@ def _with_shards(permuted: DataFrame, shards: int, seed: int) -> DataFrame:
     rows = permuted.withColumn("sender", F.shiftright("id", _ROW_BITS))
     sizes = dict(sorted(rows.groupBy("sender").count().collect()))
     ends = communication_matrix(np.array(list(sizes.values())), shards, seed).cumsum(axis=1)
-    lines = json.dumps([{"sender": sender, "ends": line} for sender, line in zip(sizes, ends.tolist())])
-    parsed = F.from_json(F.lit(lines), "array<struct<sender: long, ends: array<long>>>")
-    matrix = permuted.sparkSession.range(1).select(F.inline(parsed))
+    matrix = _as_table(permuted.sparkSession, list(sizes), ends)
     dealt = rows.join(matrix.hint("broadcast" if ends.size <= MAX_BROADCAST_CELLS else "shuffle_hash"), "sender")
-    turn = F.col("id") % (1 << _ROW_BITS)
-    return dealt.select("row", "id", F.size(F.filter("ends", lambda end: end <= turn)).alias("shard"))
+
+    # A binary search for the first shard whose share of the sender's rows ends after this row's turn.
+    dealt, turn = dealt.withColumn("shard", F.lit(0)), F.col("id") % (1 << _ROW_BITS)
+    for power in reversed(range((shards - 1).bit_length())):
+        is_past = F.get("ends", F.col("shard") + (2**power - 1)) <= turn
+        dealt = dealt.withColumn("shard", F.col("shard") + F.when(is_past, 2**power).otherwise(0))
+    return dealt.select("row", "id", "shard")
+
+
+def _as_table(spark: SparkSession, senders: list[int], ends: np.ndarray) -> DataFrame:
+    """The matrix as a file in the shared folder, so that plans and tasks do not grow with it."""
+    lines = (json.dumps({"sender": sender, "ends": line.tolist()}) for sender, line in zip(senders, ends))
+    file = scratch_location(spark)
+    file.create_text("\n".join(lines))
+    return spark.read.schema("sender long, ends array<long>").json(str(file))
 
 
 def _with_slots(dealt: DataFrame, shards: int, seed: int) -> DataFrame:

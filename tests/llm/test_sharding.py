@@ -51,6 +51,19 @@ def test_the_shuffle_mixes_well_repeats_by_seed_and_is_written_in_order(spark, t
     assert [value for file in files for value in pq.ParquetFile(file).read()["id"].to_pylist()] == order
 
 
+@pytest.mark.parametrize("shards", [1, 2, 16, 17, 5000])
+def test_any_number_of_shards_is_filled_evenly(spark, shards):
+    sharded = shuffle_into_shards(spark.range(0, 7001, numPartitions=4), shards)
+    assert_even_and_gapless(tuples(sharded, "shard", "slot"), shards)
+
+
+def test_a_matrix_too_large_to_broadcast_gives_the_same_shuffle(spark, monkeypatch):
+    rows = spark.range(0, 500, numPartitions=4)
+    broadcast = tuples(shuffle_into_shards(rows))
+    monkeypatch.setattr("almoner.llm.sharding.MAX_BROADCAST_CELLS", 0)
+    assert tuples(shuffle_into_shards(rows)) == broadcast
+
+
 def test_the_matrix_has_exact_margins_at_any_size():
     sizes = np.array([0, 7, 30_000_000_000, 1, 12_345_678_901])
     matrix = communication_matrix(sizes, 24, seed=0)
