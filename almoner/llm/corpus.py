@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.operators.skew import lookup
 from almoner.sources.scratch import materialize_measuring
 
 # Up to this many short rows of verdicts are sent to the texts. Beyond that, the texts are shuffled to meet them.
@@ -30,6 +31,18 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def join_verdicts(rows: DataFrame, verdicts: DataFrame, on: str, how: str) -> DataFrame:
+    """Join rows to short verdicts, one for each key.
+
+    The verdicts are written and counted. Few enough are broadcast, and the rows stay where they are. Otherwise
+    both are shuffled, and a key that many rows repeat is spread over as many tasks as it needs.
+    """
+    written, measured = materialize_measuring(verdicts, verdicts=F.count("*"))
+    if measured["verdicts"] <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(written), on, how)
+    return lookup(rows, written, on, how)
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not in the column ``row`` of ``keys``."""
     return _matching(docs, keys, "left_anti")
@@ -47,8 +60,5 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    listed, measured = materialize_measuring(keys.select("row"), keys=F.count("*"))
-    if measured["keys"] <= MAX_BROADCAST_ROWS:
-        listed = F.broadcast(listed)
     keyed = docs.select(row_key().alias("row"), F.struct("*").alias("document"))
-    return keyed.join(listed, "row", how).select("document.*")
+    return join_verdicts(keyed, keys.select("row").distinct(), "row", how).select("document.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.text import lower, upper
 from almoner.llm import simhash
-from almoner.llm.corpus import read_corpus, row_key, whole_text, without_rows
+from almoner.llm.corpus import join_verdicts, read_corpus, row_key, whole_text, without_rows
 from almoner.operators.frames import stack
 from almoner.operators.ordering import sum_before
 from almoner.operators.skew import lookup
@@ -173,7 +173,7 @@ def run_benchmark_leaks(spark: SparkSession, data_dir: str, min_similarity: floa
         F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
         F.max("similarity").alias("similarity"),
     )
-    judged = docs.select("doc_id", row_key().alias("row")).join(materialize(verdicts), "row", "left")
+    judged = join_verdicts(docs.select("doc_id", row_key().alias("row")), verdicts, "row", "left")
     return judged.select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm import spans
-from almoner.llm.corpus import read_corpus, whole_text, with_text
+from almoner.llm.corpus import join_verdicts, read_corpus, whole_text, with_text
 from almoner.llm.trigram_index import bit_of, block_of, build_index, document_number, search
 from almoner.llm.trigram_query import ANY_TEXT, trigram_query, trigrams_in
-from almoner.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -55,16 +54,16 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     spans. Every row is kept and judged on its own text, whether or not its id is null or repeated.
 
     ``index`` is ``build_index`` of these documents; without it, one is built for the trigrams that the
-    rules ask about. Texts stay where they are while Spark finds the candidate bitmaps small enough to
-    broadcast, and are shuffled once beyond that.
+    rules ask about. Texts stay where they are while the candidate bitmaps, one for 64 ids, are few enough
+    for ``join_verdicts`` to broadcast, and are shuffled once beyond that.
     """
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     rows = docs.select(F.struct("*").alias("document"), document_number().alias("number"), whole_text().alias("text"))
     if queries:
         if index is None:
             index = build_index(docs, only=set().union(*map(trigrams_in, queries.values())))
-        candidates = materialize(search(index, list(queries.values())))
-        rows = rows.withColumn("block", block_of(F.col("number"))).join(candidates, "block", "left")
+        candidates = search(index, list(queries.values()))
+        rows = join_verdicts(rows.withColumn("block", block_of(F.col("number"))), candidates, "block", "left")
 
     def found_by(rule: Rule) -> Column:
         if rule not in queries:
