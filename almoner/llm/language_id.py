@@ -81,7 +81,13 @@ def keep_identified(
     min_confidence: float = MIN_CONFIDENCE,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, with all their columns, that ``identify_languages`` keeps. Repeats of a rejected row go with it."""
+    """The rows, with all their columns, that ``identify_languages`` keeps. Repeats of a rejected row go with it.
+
+    A model that has learnt no language gives no ground to reject anything. All rows then stay, unless certain
+    ``languages`` are asked for.
+    """
+    if languages is None and model.languages == [UNDETERMINED]:
+        return docs
     identified = identify_languages(document_evidence(docs, row_key()), model, min_confidence, languages)
     verdicts = materialize(identified.select(F.col("key").alias("row"), "kept"))
     return without_rows(docs, verdicts.where(~F.col("kept")))

@@ -68,3 +68,10 @@ def test_rejected_rows_go_and_the_others_keep_their_columns(documents, languages
 def test_without_labels_nothing_is_identified(spark, corpus):
     assert tuples(run_language_id(spark, corpus())) == []
     assert tuples(run_language_id(spark, corpus(documents=[(1, "words")])), "language", "kept") == [("und", False)]
+
+
+def test_a_corpus_without_labels_is_not_emptied(documents):
+    docs = documents([(n, prose(n, 30)) for n in range(3)])
+    model = LanguageModel.fit(docs)
+    assert tuples(keep_identified(docs, model)) == tuples(docs)
+    assert tuples(keep_identified(docs, model, languages=["en"])) == []
