@@ -26,7 +26,8 @@ from almoner.sources.scratch import materialize
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not surely in one of the languages that the ``lang`` column has examples of.
 
-    Null, empty and letterless texts go. A null ``lang`` or ``source`` is merely missing evidence.
+    Null, empty and letterless texts go. A null ``lang`` or ``source`` is merely missing evidence. Where no row
+    has a ``lang``, there is nothing to judge by and all rows stay.
     """
     return keep_identified(docs, LanguageModel.fit(docs))
 
