@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from almoner.changes.change import Change, apply_log
 from almoner.changes.judging import accepted, dangling, decide, if_accepted, issue_ids, missing, typed_requests
 from almoner.database import Database
-from almoner.model.tables import MONEY
+from almoner.model.tables import MONEY, TABLES
 from almoner.sources.warehouse import Update
 
 
@@ -43,32 +43,34 @@ def create_campaigns(db: Database, requests: DataFrame) -> Change:
     """Add campaigns, and book each one's cost as an expense that it incurs."""
     decided = issue_ids(db, judge_campaigns(requests), "campaigns", "expenses")
     shown = ["campaign_id", "expense_id", "name", "cost", "start_date", "end_date", "expense_date"]
-    return _entered(decided, shown, into=["campaigns", "expenses", "incurs"])
+    return _entered(db, decided, shown, into=["campaigns", "expenses", "incurs"])
 
 
 def add_events(db: Database, requests: DataFrame) -> Change:
     """Add events that have raised nothing yet, each held by its campaign."""
     decided = without_takings(issue_ids(db, judge_for_campaign(db, requests, "add_event"), "org_events"))
     shown = ["event_id", "campaign_id", "name", "location", "event_time", "fundraised_amount"]
-    return _entered(decided, shown, into=["org_events", "holds"])
+    return _entered(db, decided, shown, into=["org_events", "holds"])
 
 
 def add_campaign_expenses(db: Database, requests: DataFrame) -> Change:
     """Add expenses, each incurred by its campaign and by no office or employee."""
     decided = issue_ids(db, judge_for_campaign(db, requests, "add_expense"), "expenses")
     shown = ["expense_id", "campaign_id", "amount", "expense_date", "purpose", "expense_type"]
-    return _entered(decided, shown, into=["expenses", "incurs"])
+    return _entered(db, decided, shown, into=["expenses", "incurs"])
 
 
 def add_donations(db: Database, requests: DataFrame) -> Change:
     """Add deposits of any sign."""
     decided = issue_ids(db, judge_donations(db, requests), "funds")
-    return _entered(decided, db.funds.columns, into=["funds"])
+    return _entered(db, decided, db.funds.columns, into=["funds"])
 
 
-def _entered(decided: DataFrame, shown: list[str], into: list[str]) -> Change:
+def _entered(db: Database, decided: DataFrame, shown: list[str], into: list[str]) -> Change:
     outcomes = decided.select("request_id", "status", *if_accepted(*shown))
-    return Change(outcomes, Update(append=dict.fromkeys(into, accepted(decided))))
+    issued = accepted(decided).count()
+    last_ids = {name: db.last_id(name) + issued for name in into if TABLES[name].is_numbered}
+    return Change(outcomes, Update(append=dict.fromkeys(into, accepted(decided)), last_ids=last_ids))
 
 
 def run_create_campaigns(

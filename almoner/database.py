@@ -28,12 +28,17 @@ class Database:
         names: Sequence[str] = REQUIRED_NAMES,
         issued_ids: Mapping[str, int] | None = None,
         in_links: Iterable[str] = (),
+        last_ids: Mapping[str, int] | None = None,
     ):
-        """``in_links`` names the relationships that ``read`` also gives, stacked, as the table ``links``."""
+        """``in_links`` names the relationships that ``read`` also gives, stacked, as the table ``links``.
+
+        ``last_ids`` has ``last_id`` for the tables where it is known without reading them.
+        """
         self.spark = spark
         self.names = tuple(names)
         self.issued_ids = dict(issued_ids or {})
         self._in_links = frozenset(in_links)
+        self._last_ids = dict(last_ids or {})
         self._read = cache(read)
 
     @classmethod
@@ -119,8 +124,12 @@ class Database:
 
     def last_id(self, table: str) -> int:
         """The id after which new ones start: the largest that is stored or ever was, 0 if none."""
-        largest = self[table].agg(F.max(TABLES[table].key[0])).first()[0]
-        return max((used for used in (largest, self.issued_ids.get(table)) if used is not None), default=0)
+        # The table is opened in any case, since that is what notices an export that has changed under its ids.
+        rows = self[table]
+        if table not in self._last_ids:
+            used = rows.agg(F.max(TABLES[table].key[0])).first()[0], self.issued_ids.get(table)
+            self._last_ids[table] = max((last for last in used if last is not None), default=0)
+        return self._last_ids[table]
 
     def last_ids(self, *keys: str) -> dict[str, int]:
         """``last_id`` by table, for the entities with these key columns. Those keyed by text have none."""

@@ -12,6 +12,7 @@ in this way, its files in the export must stay as they are. The warehouse itself
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -96,6 +97,8 @@ class Update:
     """Everything that one new version changes.
 
     ``issued_ids`` remembers the last id used in a table, so that a deleted id is not issued again.
+    ``last_ids`` does the same, and also promises that the table has no larger id, so that the next batch need
+    not look for one. The promise lapses with any later change to the table that does not renew it.
     ``progress`` records how far a job has come, in the same step as the rows it wrote.
     """
 
@@ -104,6 +107,7 @@ class Update:
     upsert: Mapping[str, Upsert] = field(default_factory=dict)
     issued_ids: Mapping[str, int] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
+    last_ids: Mapping[str, int] = field(default_factory=dict)
 
     def __or__(self, other: "Update") -> "Update":
         """Two updates of different tables as one."""
@@ -119,6 +123,7 @@ class Version:
     tables: Mapping[str, Written] = field(default_factory=dict)
     issued_ids: Mapping[str, int] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
+    last_ids: Mapping[str, int] = field(default_factory=dict)
 
     def relocated(self, old_root: str, new_root: str) -> "Version":
         return replace(self, tables={name: table.relocated(old_root, new_root) for name, table in self.tables.items()})
@@ -144,7 +149,8 @@ class Warehouse:
 
         names = list(TABLES) if exists(ANNOTATIONS.name) else REQUIRED_NAMES
         in_links = RELATIONSHIP_NAMES - version.tables.keys() if exists(LINKS.name) else ()
-        return Database(self.spark, lambda name: self._table(version, name), names, version.issued_ids, in_links)
+        read = partial(self._table, version)
+        return Database(self.spark, read, names, version.issued_ids, in_links, version.last_ids)
 
     def __contains__(self, name: str) -> bool:
         return name in self.version.tables
@@ -186,12 +192,14 @@ class Warehouse:
             self.spark, lambda name: self._updated(name, update), {*update.append, *update.replace, *update.upsert}
         )
         current = self.version
+        still_last = {name: last for name, last in current.last_ids.items() if name not in changed}
         version = Version(
             current.number + 1,
             current.export,
             {**current.tables, **changed},
-            {**current.issued_ids, **update.issued_ids},
+            {**current.issued_ids, **update.issued_ids, **update.last_ids},
             {**current.progress, **update.progress},
+            {**still_last, **update.last_ids},
         )
         version_file = self.own_folder("_versions") / f"{version.number:012d}.json"
         version_file.create_text(json.dumps(asdict(version.relocated(f"{self.folder}/", "./")), sort_keys=True))

@@ -71,7 +71,7 @@ def run_stream_donation_intake(
         # The last id is carried from batch to batch, so that none of them has to scan the deposits for it.
         without_deposits = db.with_tables({"funds": db.funds.limit(0)}, {"funds": last_id})
         change = add_donations(without_deposits, undecided(warehouse, requests))
-        last_id += accepted(change.outcomes).count()
+        last_id = change.update.last_ids["funds"]
         return recorded(change, requests, DONATIONS)
 
     stream = _requests(warehouse, data_dir, files_per_batch, "add_donation")

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from almoner import open_database
+from almoner.changes.entries import run_add_donations
 from almoner.changes.loading import run_load_database
 from almoner.plans.campaigns.network import run_similar_campaigns
 from almoner.plans.views import register_report_views
 from almoner.plans.volunteers.schedules import run_available_volunteers
+from almoner.sources.warehouse import Update, Warehouse
 from almoner.streaming import alerts, intake
 from tests.support import AS_IF_LARGE, EXPORTED, add_file, request_log, settings, tuples
 
@@ -92,3 +94,15 @@ def test_one_more_setup_step_reads_a_small_part_of_the_history(spark, export, ou
     with measured(spark) as work:
         intake.run_stream_setup_steps(spark, folder, output)
     assert work["read"] < 10_000
+
+
+def test_donations_look_for_the_last_id_only_after_another_job_has_changed_the_deposits(spark, export, output):
+    first, second, third = request_log(*[("add_donation", {"amount": "5"})] * 3)
+    run_add_donations(spark, export(funds=[(n,) for n in range(1, 20_001)], requests=[first]), output)
+    with measured(spark) as work:
+        run_add_donations(spark, export(requests=[second]), output)
+    assert work["read"] < 100
+
+    Warehouse(spark, output).publish(Update(append={"funds": open_database(spark, export(funds=[(50_000,)])).funds}))
+    outcomes = run_add_donations(spark, export(requests=[third]), output)
+    assert tuples(outcomes, "request_id", "deposit_id") == [(1, 20_001), (2, 20_002), (3, 50_001)]
