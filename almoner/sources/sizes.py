@@ -27,19 +27,20 @@ def is_planning_lazily() -> bool:
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all the files behind the rows together are small enough for any one executor."""
-    return is_planning_lazily() or _input_bytes(rows) <= _broadcast_threshold(rows)
+    return is_planning_lazily() or input_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def unshuffled_if_small(table: DataFrame) -> DataFrame:
     """A table of a megabyte at most as one partition, which is then grouped and joined without a shuffle."""
-    return table.coalesce(1) if _input_bytes(table) <= min(_broadcast_threshold(table), _ONE_TASK_BYTES) else table
+    return table.coalesce(1) if input_bytes(table) <= min(_broadcast_threshold(table), _ONE_TASK_BYTES) else table
 
 
 def will_be_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(table)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind the rows."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
 
