@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from almoner.llm.corpus import read_corpus
 from almoner.session import shuffle_partitions
 from almoner.sources.scratch import materialize, scratch_location
+from almoner.sources.sizes import input_bytes
 
 SHARDS = 24
 
@@ -24,6 +25,9 @@ RECORD_OVERHEAD_BYTES = 8
 # A communication matrix with more cells, of eight bytes each, is joined through a second shuffle of the rows.
 MAX_BROADCAST_CELLS = 32_000_000
 
+# What one task receives and sorts, as measured in Parquet.
+TASK_BYTES = 64 << 20
+
 # Spark's increasing ids hold the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -44,7 +48,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 0) ->
     permuted = materialize(
         drawn.sortWithinPartitions("draw").select("row", F.monotonically_increasing_id().alias("id"))
     )
-    placed = _with_slots(_with_shards(permuted, shards, seed), shards, seed)
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(input_bytes(permuted) / TASK_BYTES))
+    placed = _with_slots(_with_shards(permuted, shards, seed), shards, tasks, seed)
     extended = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(extended.alias("row")).select("row.*")
 
@@ -101,15 +106,18 @@ def _as_table(spark: SparkSession, senders: list[int], ends: np.ndarray) -> Data
     return spark.read.schema("sender long, ends array<long>").json(str(file))
 
 
-def _with_slots(dealt: DataFrame, shards: int, seed: int) -> DataFrame:
+def _with_slots(dealt: DataFrame, shards: int, tasks: int, seed: int) -> DataFrame:
     """Permute each shard. It may be far too large for one task, so it is sorted in random pieces, laid end to end."""
-    pieces = math.ceil(8 * shuffle_partitions(dealt.sparkSession) / shards)
-    rows = dealt.withColumn("piece", F.pmod(_random(F.col("id"), seed, "piece"), F.lit(pieces)))
+    pieces = math.ceil(8 * tasks / shards)
+    # Were the key nullable, Spark would push down a null test into which every step of the search is expanded.
+    own_piece = F.coalesce(F.pmod(_random(F.col("id"), seed, "piece"), F.lit(pieces)), F.lit(0))
+    rows = dealt.withColumn("piece", F.col("shard") * pieces + own_piece)
     up_to_here = F.sum("count").over(Window.partitionBy("shard").orderBy("piece"))
-    starts = rows.groupBy("shard", "piece").count().withColumn("start", up_to_here - F.col("count"))
-    order = Window.partitionBy("shard", "piece").orderBy(_random(F.col("id"), seed, "receive"), "id")
-    started = rows.join(F.broadcast(starts), ["shard", "piece"])
-    return started.withColumn("slot", F.col("start") + F.row_number().over(order) - 1)
+    starts = rows.groupBy("shard", "piece").count().select("piece", (up_to_here - F.col("count")).alias("start"))
+    order = Window.partitionBy("piece").orderBy(_random(F.col("id"), seed, "receive"), "id")
+    # The sort and the join share this exchange.
+    received = rows.repartition(tasks, "piece").withColumn("place", F.row_number().over(order) - 1)
+    return received.join(starts.hint("merge"), "piece").withColumn("slot", F.col("start") + F.col("place"))
 
 
 def _random(identity: Column, seed: int, purpose: str) -> Column:

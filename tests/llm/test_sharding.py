@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.llm.sharding import communication_matrix, run_shard_documents, shuffle_into_shards, write_shards
 from tests.llm.samples import AWKWARD_TEXTS, numbered, prose
@@ -64,6 +65,14 @@ def test_a_matrix_too_large_to_broadcast_gives_the_same_shuffle(spark, monkeypat
     assert tuples(shuffle_into_shards(rows)) == broadcast
 
 
+def test_a_large_shard_is_spread_over_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr("almoner.llm.sharding.TASK_BYTES", 1000)
+    sharded = shuffle_into_shards(spark.range(0, 6000, numPartitions=4), 1).withColumn("task", F.spark_partition_id())
+    places = tuples(sharded, "shard", "slot", "task")
+    assert_even_and_gapless([place[:2] for place in places], 1)
+    assert max(Counter(task for *_, task in places).values()) < 500
+
+
 def test_the_matrix_has_exact_margins_at_any_size():
     sizes = np.array([0, 7, 30_000_000_000, 1, 12_345_678_901])
     matrix = communication_matrix(sizes, 24, seed=0)
