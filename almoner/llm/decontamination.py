@@ -1,71 +1,70 @@
-"""Finding benchmark items inside training documents, with built-in functions alone.
+"""Finding benchmark items inside training documents, exactly and with built-in functions alone.
 
-Items are sorted into size classes, and for each class a window of about that size slides over every
-document. A window falls short of its class by less than its stride, so any copy of an item wholly holds
-one. Windows whose SimHash lies within a Hamming radius of an item's are candidates, and the item-sized
-passage around each is then compared with the item exactly, by weighted shingles.
+Every shingle of every document is looked up among the benchmark's. An item's anchors are its rarest shingles,
+as many as it takes for the others to weigh too little on their own. A document that is similar enough therefore
+holds an anchor, and only those that hold one are compared with the item. No copy is missed, however its words
+were replaced, left out or added to, and a phrase that many items share seldom leads to a comparison.
 
-A copy that differs only in case, spacing or punctuation is always found. One with changed words is found
-if any of its windows stays within the radius, which is likely but not certain.
-
-The corpus is scanned and never shuffled. The benchmark's index is broadcast, in batches of a bounded size.
+The texts are scanned and never shuffled; only the shingles that they share with the benchmark are. The hashes
+of the benchmark's shingles are broadcast, in batches of a bounded size.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.text import lower, upper
-from almoner.llm import simhash
 from almoner.llm.corpus import join_verdicts, read_corpus, row_key, whole_text, without_rows
 from almoner.operators.frames import stack
-from almoner.operators.ordering import sum_before
-from almoner.operators.skew import lookup
+from almoner.operators.skew import fan_out, lookup
 from almoner.sources.scratch import materialize, materialize_measuring
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 7
 
-# An item belongs to the largest class that it fills, in words. Longer items are covered by several windows.
-SIZE_CLASSES = (1, 2, 3, 4, 5, 6, 8, 12, 16, 24, 32, 48, 64)
-
-# Index entries broadcast at once, besides those of a batch's last item. Each batch scans the corpus again.
+# About this many shingle hashes are broadcast at once. Each batch scans the corpus again.
 BATCH_ENTRIES = 4_000_000
 
+_BEYOND_ANY_TEXT = 2**62
+
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
-    radius: int = RADIUS,
+    *,
     shingle_words: int = SHINGLE_WORDS,
     batch_entries: int = BATCH_ENTRIES,
 ) -> DataFrame:
     """``(row, item_id, first_word, similarity)``: the closest passage, for each item that a document holds.
 
-    ``row`` is the document's ``row_key``, so repeated rows are listed once; of equally close passages the
-    first is given. Words are runs of letters and digits, in any case. Similarity is the share of the item's
-    shingle weight that the passage holds, and a shingle weighs the less the more items have it, so a
-    common question template counts for little. Items shorter than one shingle, null too, match nothing.
+    ``row`` is the document's ``row_key``, so repeated rows are listed once. Words are runs of letters and digits,
+    in any case. Similarity is the share of the item's shingle weight that the passage holds, and a shingle weighs
+    the less the more items have it, so a common question template counts for little. The passage may be of any
+    length: it is the shortest with all the shingles that the document shares with the item, and the first of
+    equally short ones. Items shorter than one shingle, null too, match nothing.
     """
-    flips = simhash.block_flips(radius)
-    items = _weighted_items(benchmark, shingle_words, max(1, batch_entries // (simhash.BLOCKS * len(flips))))
-    classes = dict(items.groupBy("batch").agg(F.collect_set("size_class")).collect())
+    worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= shingle_words).distinct()
+    items, measured = materialize_measuring(
+        worded.withColumns({"item": F.xxhash64("item_id", "words"), "length": F.lit(shingle_words)}),
+        items=F.count("*"),
+    )
+    weights = _weighted_shingles(items, measured["items"], shingle_words)
     texts = docs.select(row_key().alias("row"), _words().alias("words"))
-    if not classes:
-        texts, classes = texts.limit(0), {0: [1]}
-
-    def compare(batch: int) -> DataFrame:
-        own = items.where(F.col("batch") == batch)
-        passages = _candidate_passages(texts, own, sorted(classes[batch]), flips, radius)
-        paired = passages.join(F.broadcast(own.select("item", "item_id", "weights")), "item")
-        measured = paired.withColumn("shingles", _shingles("passage", shingle_words)).withColumns(_comparison())
-        return measured.select("row", "item_id", "first_word", "similarity")
-
-    verified = stack(map(compare, classes))
+    texts = (texts if measured["items"] else texts.limit(0)).withColumn("length", F.lit(shingle_words))
+    shared = _shared_shingles(_shingles(texts, shingle_words), weights, batch_entries)
+
+    anchors = weights.where(_share("with_lighter") >= min_similarity).select("shingle", "item")
+    candidates = materialize(fan_out(shared.drop("places"), anchors, "shingle").select("row", "item").distinct())
+    held = fan_out(candidates, weights, "item").join(shared, ["row", "shingle"])
+    compared = held.groupBy("row", "item", "item_id", "total").agg(
+        F.sum("weight").alias("held"), F.collect_list("places").alias("places")
+    )
+    verified = compared.withColumn("similarity", _share("held")).where(F.col("similarity") >= min_similarity)
+    placed = verified.withColumn("first_word", _start_of_shortest_passage("places"))
     closest = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
-    best = verified.groupBy("row", "item_id").agg(closest.alias("first_word"), F.max("similarity").alias("similarity"))
-    return best.where(F.col("similarity") >= min_similarity)
+    return placed.groupBy("row", "item_id").agg(closest.alias("first_word"), F.max("similarity").alias("similarity"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -73,95 +72,68 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
     return without_rows(docs, find_leaks(docs, benchmark, min_similarity))
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int, windows_per_batch: int) -> DataFrame:
-    """Each distinct item with its words, its shingles' ``weights``, its ``size_class`` and its ``batch``."""
-    worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= shingle_words).distinct()
-    items, measured = materialize_measuring(worded.withColumn("item", F.xxhash64("*")), items=F.count("*"))
-    held = items.select("item", F.explode(F.array_distinct(_shingles("words", shingle_words))).alias("shingle"))
-    rarity = held.groupBy("shingle").agg(F.log1p(measured["items"] / F.count("*")).alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
-    weights = lookup(held, rarity, "shingle").groupBy("item").agg(F.map_from_entries(entries).alias("weights"))
-    size_class = F.array_max(F.filter(F.lit(list(SIZE_CLASSES)), lambda size: size <= F.size("words")))
-    shaped = _with_window_shape(items.withColumns({"size_class": size_class, "all": F.lit(0)}))
-    placed = sum_before(shaped, ["all"], ["item"], earlier_windows=F.size("words") - F.col("width") + 1)
-    batch = F.floor(F.col("earlier_windows") / windows_per_batch).alias("batch")
-    return materialize(placed.join(weights, "item").select(*items.columns, "weights", "size_class", batch))
-
-
-def _candidate_passages(
-    texts: DataFrame, items: DataFrame, classes: list[int], flips: list[int], radius: int
-) -> DataFrame:
-    """``(row, item, start, passage)`` wherever a document's window is near one of an item's."""
-    item_windows = _windows(_hashed(items.select("item", "words", "size_class")), max(classes), step=F.lit(1))
-    item_windows = materialize(
-        item_windows.select(
-            "size_class",
-            F.col("fingerprint").alias("item_fingerprint"),
-            F.col("first").alias("offset"),
-            F.size("words").alias("item_words"),
-            "item",
-        )
-    )
-    keyed = _with_block_keys(item_windows.select("size_class", "item_fingerprint").distinct(), "item_fingerprint")
-    flipped = keyed.withColumn("flip", F.explode(F.lit(flips)))
-    index = flipped.select(F.col("key").bitwiseXOR(F.col("flip")).alias("key"), "item_fingerprint")
-
-    by_class = _hashed(texts).withColumn("size_class", F.explode(F.lit(classes)))
-    windows = _windows(by_class, max(classes), step=F.col("stride"))
-    met = _with_block_keys(windows, "fingerprint").join(F.broadcast(index), "key")
-    within_radius = met.where(simhash.distance(F.col("fingerprint"), F.col("item_fingerprint")) <= radius)
-    near = within_radius.join(F.broadcast(item_windows), ["size_class", "item_fingerprint"])
+def _weighted_shingles(items: DataFrame, item_count: int, shingle_words: int) -> DataFrame:
+    """Each item's distinct shingles: the ``weight`` of each, that ``with_lighter`` ones added, and the ``total``."""
+    held = _shingles(items, shingle_words).select("item", "item_id", "key", _shingle()).distinct()
+    # Decimals add up exactly, so the order of rows cannot matter.
+    weight = F.log1p(item_count / F.count("*")).cast("decimal(18, 15)")
+    weighted = lookup(held, held.groupBy("shingle").agg(weight.alias("weight")), "shingle")
+    item = Window.partitionBy("item")
+    sums = {"with_lighter": item.orderBy("weight", "shingle"), "total": item}
+    return materialize(weighted.withColumns({name: F.sum("weight").over(rows) for name, rows in sums.items()}))
 
-    # The passage is a little longer than the item, since words may have been put into the copy.
-    slack = F.shiftright("item_words", 4)
-    start = F.greatest(F.col("first") - F.col("offset") - slack, F.lit(0))
-    passage = F.slice("words", start + 1, F.col("item_words") + 2 * slack)
-    return near.select("row", "item", start.alias("start"), passage.alias("passage")).distinct()
 
+def _shared_shingles(shingles: DataFrame, weights: DataFrame, batch_entries: int) -> DataFrame:
+    """``(row, shingle, places)`` for each shingle of a document whose hash is also that of an item's."""
+    keys, measured = materialize_measuring(weights.select("key").distinct(), keys=F.count("*"))
+    batches = max(1, math.ceil(measured["keys"] / batch_entries))
+    indexes = (keys.where(F.pmod("key", F.lit(batches)) == batch) for batch in range(batches))
+    met = stack(shingles.join(F.broadcast(index), "key").select("row", _shingle(), "place") for index in indexes)
+    return materialize(met.groupBy("row", "shingle").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
-def _with_window_shape(rows: DataFrame) -> DataFrame:
-    strided = rows.withColumn("stride", F.greatest(F.shiftright("size_class", 2), F.lit(1)))
-    return strided.withColumn("width", F.col("size_class") - F.col("stride") + 1)
 
+def _start_of_shortest_passage(places: str) -> Column:
+    """Where the shortest stretch begins that has one place from each of some sorted lists; the first, on a tie.
 
-def _windows(rows: DataFrame, largest_class: int, step: Column) -> DataFrame:
-    """One row for each window of the row's ``size_class``, with its ``first`` word and its ``fingerprint``."""
-    last = F.size("hashes") - F.col("width")
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, step))
-    placed = _with_window_shape(rows).withColumn("first", F.explode(starts))
-    return simhash.with_simhash(placed, max_width=largest_class - max(largest_class // 4, 1) + 1)
+    The start moves over all places in order. For each one that it leaves behind, the end must reach the next
+    place of the same list.
+    """
 
+    def with_next(own: Column) -> Column:
+        return F.transform(own, lambda place, n: F.struct(place.alias("place"), F.get(own, n + 1).alias("next")))
 
-def _with_block_keys(windows: DataFrame, fingerprint: str) -> DataFrame:
-    return windows.withColumn("key", F.explode(simhash.block_keys(F.col(fingerprint), F.col("size_class"))))
+    def stretch(first: Column, end: Column) -> Column:
+        return F.struct((end - first).alias("length"), first.cast("long").alias("first"))
 
+    def advance(so_far: Column, step: Column) -> Column:
+        best = F.least(so_far["best"], stretch(step["place"], so_far["end"]))
+        end = F.greatest(so_far["end"], F.coalesce(step["next"], F.lit(_BEYOND_ANY_TEXT)))
+        return F.struct(best.alias("best"), end.alias("end"))
 
-def _comparison() -> dict[str, Column]:
-    """The ``similarity`` of a passage's ``shingles`` to an item's ``weights``, and where their overlap begins."""
+    firsts = F.transform(places, lambda own: own[0].cast("long"))
+    outset = F.struct(stretch(F.array_min(firsts), F.array_max(firsts)).alias("best"), F.array_max(firsts).alias("end"))
+    steps = F.sort_array(F.flatten(F.transform(places, with_next)))
+    return F.aggregate(steps, outset, advance)["best"]["first"]
 
-    def total(weights: Column) -> Column:
-        return F.aggregate(F.map_values(weights), F.lit(0.0), lambda so_far, weight: so_far + F.zeroifnull(weight))
 
-    shared = F.array_intersect("shingles", F.map_keys("weights"))
-    present = F.map_from_entries(F.transform(shared, lambda shingle: F.struct(shingle, F.lit(1))))
-    held = F.map_zip_with("weights", present, lambda _, weight, once: weight * once)
-    return {
-        "similarity": F.round(total(held) / total(F.col("weights")), 9),
-        "first_word": F.col("start") + F.array_position("shingles", F.get(shared, 0)) - 1,
-    }
+def _share(weight: str) -> Column:
+    return F.round(F.col(weight).cast("double") / F.col("total").cast("double"), 9)
 
 
 def _words() -> Column:
     return F.regexp_extract_all(upper(lower(whole_text())), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+def _shingles(rows: DataFrame, longest: int) -> DataFrame:
+    """One row for each run of ``length`` of the row's ``words``, with its ``place`` and its hash as ``key``."""
+    last = F.size("words") - F.col("length")
+    placed = rows.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    words = (F.when(F.col("length") > n, F.get("words", F.col("place") + n)) for n in range(longest))
+    return placed.withColumn("key", F.xxhash64(*words))
 
 
-def _shingles(words: str, length: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+def _shingle() -> Column:
+    return F.array_join(F.slice("words", F.col("place") + 1, F.col("length")), " ").alias("shingle")
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

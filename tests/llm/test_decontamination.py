@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,23 @@ def leaks(spark, folder, **options):
     return tuples(found, "row.doc_id", "item_id", "first_word", "similarity")
 
 
+def leaks_by_brute_force(texts, items, min_similarity=0.8):
+    def shingles(text):
+        words = text.split()
+        return [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
+
+    holders = Counter(shingle for item in items for shingle in set(shingles(item)))
+    weights = [{each: math.log1p(len(items) / holders[each]) for each in shingles(item)} for item in items]
+    for doc_id, held in enumerate(map(shingles, texts)):
+        for item_id, own in enumerate(weights):
+            shared = own.keys() & held
+            similarity = round(sum(own[each] for each in shared) / sum(own.values()), 9)
+            if similarity >= min_similarity:
+                starts = [n for n in range(len(held)) if shared <= set(held[n:])]
+                first_word = min(starts, key=lambda n: max(held.index(each, n) for each in shared) - n)
+                yield doc_id, item_id, first_word, pytest.approx(similarity)
+
+
 @pytest.mark.parametrize("max_width", [1, 4, 7, 49])
 def test_a_fingerprint_is_the_majority_of_each_bit(spark, max_width):
     chance = random.Random(max_width)
@@ -65,6 +83,27 @@ def test_disguised_and_edited_copies_are_found_and_lookalikes_are_not(spark, cor
     assert verdicts[43:] == [(False, 0, None, 0.0)] * len(clean)
 
 
+def test_every_edited_copy_that_is_similar_enough_is_found(spark, corpus, any_size):
+    # The items and their damaged copies are made up for the test.
+    chance, items, texts = random.Random(1), [prose(size, size, "de") for size in (15, 24, 33, 40, 47, 59, 90)], []
+    for words in map(str.split, items):
+        for removed, added in [(1, 1), (2, 2), (3, 3), (4, 4), (3, 0), (0, 3), (0, 12), (0, 150)] * 5:
+            at = chance.randrange(len(words) - removed + 1)
+            copy = " ".join([*words[:at], prose(len(texts), added, "fr"), *words[at + removed :]])
+            texts.append(f"{prose(len(texts), chance.randrange(20))} {copy} {prose(-len(texts), 9)}")
+    expected = list(leaks_by_brute_force(texts, items))
+    assert len(texts) / 2 < len(expected) < len(texts)
+    assert leaks(spark, corpus(documents=numbered(texts), benchmark=numbered(items))) == expected
+
+
+def test_repeated_and_shared_shingles_count_as_by_brute_force(spark, corpus):
+    chance = random.Random(2)
+    texts = [" ".join(chance.choices("ab", k=chance.randint(1, 70))) for _ in range(60)]
+    items = [" ".join(chance.choices("ab", k=chance.randint(5, 20))) for _ in range(12)]
+    folder = corpus(documents=numbered(texts), benchmark=numbered(items))
+    assert leaks(spark, folder, min_similarity=0.6, batch_entries=10) == list(leaks_by_brute_force(texts, items, 0.6))
+
+
 def test_a_shared_template_weighs_less_than_what_is_an_items_own(spark, corpus):
     template, questions = prose(0, 50), [prose(n, 8, "fr") for n in range(10)]
     folder = corpus(
