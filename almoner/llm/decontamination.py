@@ -43,16 +43,20 @@ def find_leaks(
     in any case. Similarity is the share of the item's shingle weight that the passage holds, and a shingle weighs
     the less the more items have it, so a common question template counts for little. The passage may be of any
     length: it is the shortest with all the shingles that the document shares with the item, and the first of
-    equally short ones. Items shorter than one shingle, null too, match nothing.
+    equally short ones. An item shorter than a shingle is one shingle of its own length, so it matches wherever
+    all its words stand in a row. Items without words, null too, match nothing.
     """
-    worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= shingle_words).distinct()
+    worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0).distinct()
+    length = F.least(F.size("words"), F.lit(shingle_words))
     items, measured = materialize_measuring(
-        worded.withColumns({"item": F.xxhash64("item_id", "words"), "length": F.lit(shingle_words)}),
-        items=F.count("*"),
+        worded.withColumns({"item": F.xxhash64("item_id", "words"), "length": length}), items=F.count("*")
     )
     weights = _weighted_shingles(items, measured["items"], shingle_words)
+    lengths = sorted(row.length for row in items.select("length").distinct().collect())
     texts = docs.select(row_key().alias("row"), _words().alias("words"))
-    texts = (texts if measured["items"] else texts.limit(0)).withColumn("length", F.lit(shingle_words))
+    if not lengths:
+        texts, lengths = texts.limit(0), [shingle_words]
+    texts = texts.withColumn("length", F.explode(F.lit(lengths)))
     shared = _shared_shingles(_shingles(texts, shingle_words), weights, batch_entries)
 
     anchors = weights.where(_share("with_lighter") >= min_similarity).select("shingle", "item")

@@ -80,7 +80,7 @@ def test_disguised_and_edited_copies_are_found_and_lookalikes_are_not(spark, cor
     verdicts = [row[1:] for row in tuples(run_benchmark_leaks(spark, folder))]
     assert verdicts[:3] == [(True, 1, 7, 1.0)] * 3
     assert sum(contaminated for contaminated, *_ in verdicts[3:43]) >= 36
-    assert verdicts[43:] == [(False, 0, None, 0.0)] * len(clean)
+    assert verdicts[43:] == [(True, 1, 9, 1.0) if text == "word" else (False, 0, None, 0.0) for text in clean]
 
 
 def test_every_edited_copy_that_is_similar_enough_is_found(spark, corpus, any_size):
@@ -104,6 +104,14 @@ def test_repeated_and_shared_shingles_count_as_by_brute_force(spark, corpus):
     assert leaks(spark, folder, min_similarity=0.6, batch_entries=10) == list(leaks_by_brute_force(texts, items, 0.6))
 
 
+def test_an_item_shorter_than_a_shingle_is_matched_whole(spark, corpus):
+    items = ["one", "a b", "c d e", "f g h i", "j k l m n o", "?!", None]
+    holding = ["One", "x A, b", "c d e x", "x x x x x f g h i x", "j k l m n o"]
+    clean = ["ones", "b a", "ab", "c d x e", "f g h", "j k l m", "?!", None]
+    found = leaks(spark, corpus(documents=numbered(holding + clean), benchmark=numbered(items)))
+    assert found == [(n, n, first_word, 1.0) for n, first_word in enumerate([0, 1, 0, 5, 0])]
+
+
 def test_a_shared_template_weighs_less_than_what_is_an_items_own(spark, corpus):
     template, questions = prose(0, 50), [prose(n, 8, "fr") for n in range(10)]
     folder = corpus(
