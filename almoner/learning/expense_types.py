@@ -1,7 +1,8 @@
 """Telling an expense's type from its purpose and size, with a naive Bayes classifier.
 
 Types are free text, so there may be any number of them. The model is a table of counts per clue and type, and
-is applied by joins. An expense is scored against the types that its own clues put forward, not against all.
+is applied by joins. An expense is first scored against the types that its own clues put forward. Unless a bound on
+the score of all others rules them out, they are scored too, so the prediction is the likeliest of all types.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,9 @@ from almoner.sources.warehouse import open_database
 
 SMOOTHING = 0.01
 
+# More than a bound and a score can differ by through the order of their additions.
+_ROUNDING = 1e-6
+
 
 def classify_expense_types(db: Database) -> DataFrame:
     """Every expense's predicted type. A fifth of those with a type are ``held_out`` to judge the model by.
@@ -48,24 +52,62 @@ def classify_expense_types(db: Database) -> DataFrame:
 
 
 def _likeliest_types(cases: DataFrame, counts: DataFrame, types: DataFrame) -> DataFrame:
-    """``(case, type)``, chosen from each clue's favourite type and all the types of the most telling clue."""
-    clues, measured = materialize_measuring(
-        counts.groupBy("clue").agg(F.count("*").alias("types"), _type_with_most("count").alias("type")), clues=F.count(
-            "*"
-        )
+    """``(case, type)`` with the best score, for each case that has a known clue."""
+    vocabulary = counts.select("clue").distinct().count()
+    types = types.withColumn("per_clue", F.log(F.col("all_clues") + SMOOTHING * vocabulary))
+    unseen = _support(F.lit(0)) - F.col("per_clue")
+    best_unseen, best_unseen_with_prior = types.agg(F.max(unseen), F.max(F.log("examples") + unseen)).first()
+    clues = lookup(counts, types, "type").groupBy("clue")
+    clues = clues.agg(
+        F.count("*").alias("types"),
+        _type_with_most("count").alias("type"),
+        F.greatest(F.max(_support(F.col("count")) - F.col("per_clue")), F.lit(best_unseen)).alias("best_fit"),
     )
-    seen = materialize(lookup(cases, clues, "clue"))
-    most_telling = seen.groupBy("case").agg(F.min_by("clue", F.struct("types", "clue")).alias("clue"))
-    contenders = fan_out(most_telling, counts, "clue").select("case", "type").unionAll(seen.select("case", "type"))
+    seen = materialize(lookup(cases, materialize(clues), "clue"))
+
+    # A type off the shortlist was never seen with the most telling clue, and at most fits each other clue best.
+    telling = F.struct("types", "clue")
+    bound = F.lit(best_unseen_with_prior) + F.sum("best_fit") - F.min_by("best_fit", telling)
+    most_telling = materialize(seen.groupBy("case").agg(F.min_by("clue", telling).alias("clue"), bound.alias("bound")))
+    leaders = _best_on_shortlist(seen, most_telling, counts, types).join(most_telling, "case")
+    leaders = materialize(leaders.withColumn("is_sure", F.col("score") > F.col("bound") + _ROUNDING))
+    settled = _best_of_all(leaders.where(~F.col("is_sure")).select("case", "clues"), seen, counts, types)
+    return leaders.where("is_sure").select("case", "type").unionAll(settled.select("case", "type"))
+
 
+def _best_on_shortlist(seen: DataFrame, most_telling: DataFrame, counts: DataFrame, types: DataFrame) -> DataFrame:
+    """The best among each clue's favourite type and all the types of the most telling clue."""
+    contenders = fan_out(most_telling, counts, "clue").select("case", "type").unionAll(seen.select("case", "type"))
     evidence = materialize(contenders.distinct().join(seen.select("case", "clue"), "case"))
-    support = summable(F.log(F.zeroifnull("count") + SMOOTHING))
     weighed = lookup(evidence, counts, ["clue", "type"], "left").groupBy("case", "type")
-    weighed = weighed.agg(F.sum(support).alias("support"), F.count("*").alias("clues"))
-    per_clue = F.log(F.col("all_clues") + SMOOTHING * measured["clues"])
-    score = F.log("examples") + F.col("support") - F.col("clues") * per_clue
-    scored = lookup(weighed, types, "type", source=evidence).withColumn("score", score)
-    return scored.groupBy("case").agg(_type_with_most("score").alias("type"))
+    weighed = weighed.agg(F.sum(_support(F.zeroifnull("count"))).alias("support"), F.count("*").alias("clues"))
+    return _best(lookup(weighed, types, "type", source=evidence), "case", "clues")
+
+
+def _best_of_all(cases: DataFrame, seen: DataFrame, counts: DataFrame, types: DataFrame) -> DataFrame:
+    """The best of all types, for cases with their number of known ``clues``.
+
+    The score of a type that shares no clue with a case depends on that number alone. The best such score for each
+    number is found once, so a case meets only that one type besides those that it shares a clue with.
+    """
+    unseen = _support(F.lit(0))
+    sizes = F.lit([row.clues for row in cases.select("clues").distinct().collect()]).cast("array<long>")
+    unrelated = types.withColumn("clues", F.explode(sizes)).withColumn("support", F.col("clues") * unseen)
+    fallbacks = lookup(cases, _best(unrelated, "clues"), "clues").select("case", "clues", "type", F.lit(0))
+    related = fan_out(materialize(seen.select("case", "clue").join(cases, "case")), counts, "clue")
+    evidence = related.select("case", "clues", "type", "count").unionAll(fallbacks)
+    support = F.col("clues") * unseen + F.sum(_support(F.col("count")) - unseen)
+    weighed = materialize(evidence.groupBy("case", "clues", "type").agg(support.alias("support")))
+    return _best(lookup(weighed, types, "type"), "case", "clues")
+
+
+def _best(weighed: DataFrame, *keys: str) -> DataFrame:
+    scored = weighed.withColumn("score", F.log("examples") + F.col("support") - F.col("clues") * F.col("per_clue"))
+    return scored.groupBy(*keys).agg(_type_with_most("score").alias("type"), F.max("score").alias("score"))
+
+
+def _support(count: Column) -> Column:
+    return summable(F.log(count + SMOOTHING))
 
 
 def _type_with_most(measure: str) -> Column:

@@ -220,6 +220,14 @@ def test_each_of_many_expense_types_can_be_predicted(database, purpose):
     assert np.mean([known == guess for _, known, held, guess in predicted if held]) >= 0.98
 
 
+def test_an_expense_type_that_comes_second_for_every_clue_can_win(database, any_size):
+    colours = ["red", "green", "blue"]
+    examples = [(colour, colour) for colour in colours] * 100 + [("red green blue", "mixed")] * 60
+    examples += [("rare", "other")] * 10
+    expenses = [(number, 10, None, *row) for number, row in enumerate([("rare red green blue", None), *examples])]
+    assert tuples(classify_expense_types(database(expenses=expenses)))[0] == (0, None, False, "mixed")
+
+
 def test_every_word_of_many_bears_on_the_takings(database):
     times = ["2023-01-01"] * 3600 + ["2025-01-01"] * 1200
     events = [(number, word(number % 1200), None, None, time, 10 ** (number % 4)) for number, time in enumerate(times)]
