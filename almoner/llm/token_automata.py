@@ -4,19 +4,17 @@ A template is fixed wording with two kinds of region, in the markup of the SPDX
 
 - ``<<beginOptional>> ... <<endOptional>>`` may be left out. Such regions can nest.
 - ``<<var;name="...";match="...">>`` is replaceable. A ``match`` of plain phrases between bars allows just
-  those. Any other stands for up to ``MAX_REPLACED_WORDS`` words, and for none if it matches the empty text.
+  those. Any other stands for any number of words, up to the first place from which the rest of the template
+  follows, and for none only if it matches the empty text.
 
 Only words count, so case, punctuation, line breaks and comment marks make no difference.
 """
 
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-MAX_REPLACED_WORDS = 30
-
 _MARKUP = re.compile(r"(<<.*?>>)", re.DOTALL)
 _IN_WORDS = frozenset((string.ascii_letters + string.digits).encode()) | frozenset(range(128, 256))
 _FOLDED = bytes(byte if byte in _IN_WORDS else ord(" ") for byte in range(256)).lower()
@@ -35,10 +33,12 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class Automaton:
-    """A nondeterministic automaton without loops. No text that lacks a ``mandatory`` word can match."""
+    """A nondeterministic automaton that reads a text once. No text that lacks a ``mandatory`` word can match."""
 
     def __init__(self, template: str):
-        self._moves: list[dict[bytes | None, list[int]]] = [defaultdict(list)]
+        # For each state but the start, which is 0: the word that leads into it, and from which states.
+        self._entries: dict[int, tuple[bytes | None, set[int]]] = {}
+        self._loops: set[int] = set()
         self.mandatory: set[bytes] = set()
         reached, skipped = {0}, []
         for part in _MARKUP.split(template):
@@ -57,33 +57,49 @@ class Automaton:
         if skipped or not self.mandatory:
             raise ValueError("a template needs some mandatory wording, and an end to every optional region")
         self._accepting = reached
+        self._last_words = {self._entries[state][0] for state in reached}
 
     def matches(self, words: Sequence[bytes]) -> Iterator[Match]:
-        """Each place where the template stands, from its first fixed word and with as many of them as will match."""
-        ends = set()
-        for start in (place for place, word in enumerate(words) if word in self._moves[0]):
-            match = max(self._accepted(words, start), key=lambda found: found.fixed_words, default=None)
-            if match and start + match.length not in ends:
-                ends.add(start + match.length)
-                yield match
-
-    def _accepted(self, words: Sequence[bytes], start: int) -> Iterator[Match]:
-        fixed_by_state, place = {0: 0}, start
-        while fixed_by_state and place < len(words):
-            following = {}
-            for state, fixed in fixed_by_state.items():
-                for label, gain in ((words[place], 1), (_ANY_WORD, 0)):
-                    for target in self._moves[state].get(label, ()):
-                        following[target] = max(following.get(target, 0), fixed + gain)
-            fixed_by_state, place = following, place + 1
-            yield from (Match(start, place - start, following[state]) for state in self._accepting & following.keys())
+        """Each place where the template stands, from its first fixed word and with as many of them as will match.
+
+        Of such matches that end on the same word, the shortest is given.
+        """
+        by_end = {}
+        for match in self._accepted(words):
+            end = match.first_word + match.length
+            if end not in by_end or match.fixed_words > by_end[end].fixed_words:
+                by_end[end] = match
+        yield from sorted(by_end.values())
+
+    def _accepted(self, words: Sequence[bytes]) -> Iterator[Match]:
+        """The best match from each start, the last first. Reading backwards lets all starts share one pass."""
+        # For each state, the best way on to an accepting one: its fixed words, and its end negated.
+        ahead: dict[int, tuple[int, int]] = {}
+        open_ended = _ANY_WORD in self._last_words
+        for place in reversed(range(len(words))):
+            word = words[place]
+            if not (ahead or open_ended or word in self._last_words):
+                continue
+            before = {}
+            for state, (fixed, end) in [*ahead.items(), *((state, (0, -place - 1)) for state in self._accepting)]:
+                label, sources = self._entries[state]
+                if label is _ANY_WORD or label == word:
+                    way = (fixed + (label == word), end)
+                    for source in sources:
+                        before[source] = max(before.get(source, way), way)
+            # A region takes in one more word only if the rest of the template does not follow from here.
+            for state in self._loops & ahead.keys():
+                before.setdefault(state, ahead[state])
+            if 0 in before:
+                fixed, end = before.pop(0)
+                yield Match(place, -end - place, fixed)
+            ahead = before
 
     def _add_words(self, reached: set[int], labels: Sequence[bytes | None]) -> set[int]:
         for label in labels:
-            for state in reached:
-                self._moves[state][label].append(len(self._moves))
-            reached = {len(self._moves)}
-            self._moves.append(defaultdict(list))
+            state = len(self._entries) + 1
+            self._entries[state] = (label, reached)
+            reached = {state}
         return reached
 
     def _add_replaceable(self, reached: set[int], allowed: str) -> set[int]:
@@ -91,7 +107,6 @@ class Automaton:
             return set().union(*(self._add_words(reached, words_of(phrase.encode())) for phrase in allowed.split("|")))
         # Before the first fixed word the region needs no states, since a match may begin anywhere.
         passed, reached = reached if re.fullmatch(allowed, "") else reached & {0}, reached - {0}
-        for _ in range(MAX_REPLACED_WORDS if reached else 0):
-            reached = self._add_words(reached, [_ANY_WORD])
-            passed = passed | reached
-        return passed
+        region = self._add_words(reached, [_ANY_WORD]) if reached else set()
+        self._loops |= region
+        return passed | region

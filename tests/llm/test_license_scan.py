@@ -3,7 +3,7 @@ import re
 import pytest
 
 from almoner.llm.license_scan import find_licenses, run_license_scan, standard_templates
-from almoner.llm.token_automata import MAX_REPLACED_WORDS, Automaton, words_of
+from almoner.llm.token_automata import Automaton, words_of
 from tests.llm.samples import AWKWARD_TEXTS, jumbles, numbered, prose
 from tests.support import tuples
 
@@ -32,6 +32,10 @@ def filled_in(markup: str) -> str:
     return re.sub(r"<<\w+Optional>>", " ", re.sub(r'<<var;.*?match="(.*?)">>', choice, markup))
 
 
+def longest_markup(label: str) -> str:
+    return max((template.markup for template in standard_templates() if template.label == label), key=len)
+
+
 def test_mentions_equal_a_plain_search(spark, corpus, sample_texts):
     fragments = ["GNU General ", "public\n", "LICENSE", "mit", "MİT", "apache", "cc", "CC-BY", "by", " ", "_", "é", " "]
     rows = numbered([*AWKWARD_TEXTS, *jumbles(fragments, 1500), prose(1, 100_000) + " MIT license", *sample_texts])
@@ -68,10 +72,25 @@ def test_an_automaton_accepts_what_the_equivalent_regular_expression_does():
     assert [any(automaton.matches(words_of(text.encode()))) for text in texts] == expected and sum(expected) > 100
 
 
-def test_a_replaceable_region_has_a_limit():
+def test_a_replaceable_region_takes_any_number_of_words():
     template = 'from <<var;name="x";match=".+">> to'
-    assert accepts(template, f"from {'x ' * MAX_REPLACED_WORDS} to")
-    assert not accepts(template, f"from {'x ' * (MAX_REPLACED_WORDS + 1)} to") and not accepts(template, "from to")
+    assert all(accepts(template, f"from {'x ' * count} to") for count in (1, 30, 31, 5000))
+    assert not accepts(template, "from to") and not accepts(template, "to " + "from " * 100_000)
+
+
+def test_a_license_is_found_with_a_long_list_of_holders(spark, corpus):
+    labels = ["bsd-2-clause", "bsd-3-clause", "isc", "mit"]
+    # The holders are made up for the test.
+    texts = [filled_in(longest_markup(label)).replace("Example Org", "Example Org, " * 100) for label in labels]
+    assert tuples(run_license_scan(spark, corpus(documents=numbered(texts))), "doc_id", "labels") == numbered(labels)
+
+
+def test_a_region_does_not_swallow_a_neighbouring_license():
+    markup = longest_markup("mit")
+    second = words_of(filled_in(markup).encode())
+    first = words_of(filled_in(markup).replace("(including the next paragraph)", "").encode())
+    found = [(match.first_word, match.length) for match in Automaton(markup).matches(first + second)]
+    assert found == [(0, len(first)), (len(first), len(second))]
 
 
 @pytest.mark.parametrize(
