@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from almoner import open_database
 from almoner.changes.entries import run_add_donations
@@ -37,9 +38,16 @@ def measured(spark):
     first = mark()
     yield work
     jobs = [context.statusTracker().getJobInfo(number) for number in range(first + 1, mark())]
+    store, forgotten = context._jsc.sc().statusStore(), set()
     for stage in {stage for job in jobs for stage in job.stageIds}:
-        totals = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        try:
+            totals = store.lastStageAttempt(stage)
+        except Py4JJavaError:
+            forgotten.add(stage)
+            continue
         work.update(read=totals.inputRecords(), shuffled=totals.shuffleWriteRecords())
+    # A long session forgets its skipped stages first. They did no work, and no other stage may be missing.
+    assert all(len(forgotten & set(job.stageIds)) <= store.job(job.jobId).numSkippedStages() for job in jobs)
     work["jobs"] = len(jobs)
 
 
