@@ -11,10 +11,13 @@ from almoner.functions.logic import first_that_applies
 from almoner.model.tables import TABLES, Table
 from almoner.operators.frames import stack
 from almoner.session import concurrently
-from almoner.sources.scratch import materialize_if_large, scratch_scope
-from almoner.sources.sizes import has_small_input
+from almoner.sources.scratch import materialize, scratch_scope
+from almoner.sources.sizes import has_small_input, spread, will_be_broadcast
 from almoner.sources.warehouse import Update, Warehouse, open_database, open_output
 
+# Ids that agree in all but this many low bits share a digest.
+_BLOCK_BITS = 6
+
 
 def table_changes(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     """``(record_key, change, changed_columns, old, new)`` for each record that differs.
@@ -23,10 +26,14 @@ def table_changes(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     null, and text is compared exactly.
     """
     key = list(table.key if len(table.key) == 1 else table.columns)
-    if len(key) == 1 and not has_small_input(old):
-        old, new = _without_equal_rows(table, old, new)
-    content = F.struct(*table.columns)
-    sides = stack([old.select(*key, content.alias("old")), new.select(*key, content.alias("new"))])
+    if old.sameSemantics(new):
+        old, new = old.limit(0), new.limit(0)
+    elif len(key) == 1 and table.is_numbered and not has_small_input(old):
+        old, new = _without_equal_blocks(table, old, new)
+    # The rows are shuffled once and as they are, which takes far fewer bytes than with their sides as structs.
+    both = stack([old.withColumn("_new", F.lit(False)), new.withColumn("_new", F.lit(True))])
+    content, is_new = F.struct(*table.columns), F.col("_new")
+    sides = spread(both, *key).select(*key, F.when(~is_new, content).alias("old"), F.when(is_new, content).alias("new"))
     paired = sides.groupBy(*key).agg(*(F.any_value(side, ignoreNulls=True).alias(side) for side in ("old", "new")))
 
     differing = [F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in sorted(table.columns)]
@@ -46,12 +53,20 @@ def database_changes(old: Database, new: Database) -> dict[str, DataFrame]:
     return concurrently(old.spark, lambda name: table_changes(TABLES[name], old[name], new[name]), names)
 
 
-def _without_equal_rows(table: Table, old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Most rows of a large table stay as they are, so only a key and a digest of each are shuffled to find the rest."""
-    digest = F.unhex(F.sha1(F.to_json(F.struct(*(F.col(name).cast("string") for name in table.columns)))))
-    digests = stack([old, new]).groupBy(*table.key, digest).count()
-    changed = materialize_if_large(digests.where(F.col("count") == 1).select(*table.key))
-    return old.join(changed, list(table.key), "left_semi"), new.join(changed, list(table.key), "left_semi")
+def _without_equal_blocks(table: Table, old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Most rows of a large table stay as they are, so one digest per block of ids is shuffled to find the rest.
+
+    The digests of equal rows cancel out. If too many blocks differ to broadcast them, all rows are compared.
+    """
+    block = F.shiftright(table.key[0], _BLOCK_BITS)
+    digest = F.sha1(F.to_json(F.struct(*(F.col(name).cast("string") for name in table.columns))))
+    digests = stack([old, new]).select(block.alias("_block"), digest.alias("digest"))
+    high, low = (F.bit_xor(F.conv(F.substring("digest", start, 15), 16, 10).cast("long")) for start in (1, 16))
+    blocks = digests.groupBy("_block").agg(((high != 0) | (low != 0)).alias("differs"))
+    changed = materialize(blocks.where("differs").select("_block"))
+    if not will_be_broadcast(changed):
+        return old, new
+    return tuple(rows.join(changed, block.eqNullSafe(F.col("_block")), "left_semi") for rows in (old, new))
 
 
 def _published(warehouse: Warehouse, changes: Mapping[str, DataFrame]) -> DataFrame:

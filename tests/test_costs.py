@@ -10,8 +10,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from almoner import open_database
+from almoner.changes.differences import table_changes
 from almoner.changes.entries import run_add_donations
 from almoner.changes.loading import run_load_database
+from almoner.model.tables import TABLES
 from almoner.plans.campaigns.network import run_similar_campaigns
 from almoner.plans.views import register_report_views
 from almoner.plans.volunteers.schedules import run_available_volunteers
@@ -114,3 +116,13 @@ def test_donations_look_for_the_last_id_only_after_another_job_has_changed_the_d
     Warehouse(spark, output).publish(Update(append={"funds": open_database(spark, export(funds=[(50_000,)])).funds}))
     outcomes = run_add_donations(spark, export(requests=[third]), output)
     assert tuples(outcomes, "request_id", "deposit_id") == [(1, 20_001), (2, 20_002), (3, 50_001)]
+
+
+def test_comparing_versions_shuffles_little_of_what_stayed_the_same(spark, database):
+    donors = [(n, f"Donor {n}") for n in range(-100, 20_000)]
+    old = database(donors=[*donors, (30_000, "Ann"), (30_001, "Bob")]).donors
+    new = database(donors=[*donors[1:], (30_000, "Bob"), (30_001, "Ann"), (2**40, "New")]).donors
+    with settings(spark, LARGE_TABLES), measured(spark) as work:
+        changes = {row.record_key[0]: row.change for row in table_changes(TABLES["donors"], old, new).collect()}
+    assert changes == {"-100": "deleted", "30000": "updated", "30001": "updated", str(2**40): "inserted"}
+    assert work["shuffled"] < 2000
