@@ -13,7 +13,7 @@ from almoner.functions.logic import is_true
 from almoner.functions.tiers import volunteer_tier
 from almoner.operators.frames import stack
 from almoner.operators.skew import flag_matches, lookup
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_if_large
 from almoner.sources.warehouse import Update
 
 CAMPAIGN_MOVES = {"delete_campaign", "renumber_campaign"}
@@ -38,7 +38,7 @@ def resulting_tables(db: Database, applied: DataFrame, campaigns: Timeline, volu
         return applied.where(is_kind(*kinds))
 
     def without_deleted(rows: DataFrame, kind: str, key: str) -> DataFrame:
-        return rows.join(made_by(kind).select(key), key, "left_anti")
+        return rows.join(materialize_if_large(made_by(kind).select(key)), key, "left_anti")
 
     of_campaigns = ("campaigns", "funds", "incurs", "holds", "manages", "updates")
     kept = {
@@ -72,12 +72,12 @@ def resulting_tables(db: Database, applied: DataFrame, campaigns: Timeline, volu
 def _volunteers(db: Database, applied: DataFrame, timeline: Timeline) -> DataFrame:
     """Each volunteer as last saved, with the enrolments since then added to the counter."""
     saves = stack([as_newcomers(applied.where(is_kind(*REGISTER))), applied.where(is_kind("save_volunteer"))])
-    last_saved = saves.groupBy("volunteer").agg(F.max("request_id").alias("saved"))
+    last_saved = materialize_if_large(saves.groupBy("volunteer").agg(F.max("request_id").alias("saved")))
     latest = saves.join(last_saved.select(F.col("saved").alias("request_id")), "request_id")
     stored = db.volunteers.withColumn("volunteer", record_named("volunteer_id"))
     unsaved = stored.join(last_saved, "volunteer", "left_anti")
 
-    renumbered = applied.where(is_kind("renumber_volunteer")).select("volunteer").distinct()
+    renumbered = materialize_if_large(applied.where(is_kind("renumber_volunteer")).select("volunteer").distinct())
     tier = F.when(F.col("renumbered"), volunteer_tier(F.col("num_participated_in"))).otherwise(F.col("tier"))
     unsaved = flag_matches(unsaved, renumbered, "volunteer", "renumbered").withColumn("tier", tier)
     current = timeline.carry_new(stack([unsaved, assign_volunteer_tier(latest)]), "volunteer")

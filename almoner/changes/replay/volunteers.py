@@ -11,18 +11,20 @@ from almoner.changes.change import succeeded
 from almoner.changes.judging import accepted, decide, is_kind
 from almoner.changes.replay.timeline import AFTER_LOG, BEFORE_LOG, Timeline, flag_within, record_named, settle
 from almoner.database import Database
+from almoner.functions.logic import is_true
 from almoner.operators.frames import repeat_rows, stack
 from almoner.operators.ordering import position
 from almoner.operators.skew import flag_matches, lookup
 from almoner.plans.facts import restricted_to
 from almoner.session import together
-from almoner.sources.scratch import materialize, materialize_if_large
+from almoner.sources.scratch import materialize, materialize_apart, materialize_if_large
 
 KEY = "volunteer_id"
 REGISTER = ("register_volunteer", "setup_register")
 ENROLL = ("enroll_volunteer", "setup_enroll")
 SCHEDULE = ("schedule_volunteer", "setup_schedule")
-EDITS = ("save_volunteer", "renumber_volunteer", "delete_volunteer")
+MOVES = ("renumber_volunteer", "delete_volunteer")
+EDITS = ("save_volunteer", *MOVES)
 
 
 def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, holds: DataFrame) -> DataFrame:
@@ -36,18 +38,22 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
     known = ["bad_value", "no_parent", "no_event", "new_volunteer_id", "event_id", "campaign", "campaign_id", "until"]
     requests = materialize(requests.select("request_id", "kind", KEY, *known))
     asking = requests.where(is_kind(*SCHEDULE))
-    holds = materialize(restricted_to(holds, "event_id", asking))
-    named = requests.select("kind", F.explode(F.array(KEY, "new_volunteer_id")).alias(KEY))
+    rosters, stored_shifts, (moved, restless) = together(
+        db.spark,
+        lambda: materialize_if_large(db.flag_stored(rosters.drop("campaign_id"), KEY, source=db.participates_in)),
+        lambda: db.flag_stored(db.scheduled_for, KEY),
+        lambda: _changing_ids(db, requests),
+    )
+    ample, tight = _ample_and_tight(holds, rosters, stored_shifts, asking)
     rosters, stored_shifts, marked = together(
         db.spark,
-        lambda: _links_in_play(db, rosters, named, holds.select("campaign")),
-        lambda: _links_in_play(db, db.scheduled_for.distinct(), named, asking.select("event_id")),
-        lambda: _flag_entangled(requests, named.where(is_kind(*REGISTER, *EDITS)), holds),
+        lambda: _links_in_play(rosters, requests.where(is_kind(*ENROLL)), moved, tight, "campaign"),
+        lambda: _links_in_play(stored_shifts, asking, moved, tight, "event_id"),
+        lambda: _flag_entangled(requests, restless, ample, tight),
     )
 
-    def judge(requests: DataFrame, mentioned: DataFrame, guess: DataFrame) -> DataFrame:
-        timeline = Timeline(KEY, guess)
-        resolved = materialize(timeline.resolve(requests, mentioned)).withColumn("since", F.col("request_id"))
+    def judge(requests: DataFrame, guess: DataFrame, timeline: Timeline) -> DataFrame:
+        resolved = materialize(requests).withColumn("since", F.col("request_id"))
         enrolling, scheduling = resolved.where(is_kind(*ENROLL)), resolved.where(is_kind(*SCHEDULE))
         scheduled = accepted(guess).where(is_kind(*SCHEDULE)).withColumn("since", F.col("request_id"))
         enrolments, shifts = together(
@@ -59,31 +65,65 @@ def settle_volunteers(db: Database, requests: DataFrame, rosters: DataFrame, hol
             [
                 _judge_edits(resolved.where(is_kind(*REGISTER, *EDITS)), stack([enrolments, shifts])),
                 _judge_enrolments(enrolling, enrolments),
-                _judge_shifts(scheduling, shifts, _free_spells(holds, enrolments, shifts)),
+                _judge_shifts(scheduling, shifts, _free_spells(tight, enrolments, shifts)),
             ]
         )
 
     return settle(db, marked, KEY, judge)
 
 
-def _flag_entangled(requests: DataFrame, edited: DataFrame, holds: DataFrame) -> DataFrame:
-    """An enrolment stands alone if the log neither edits its volunteer nor staffs an event of its campaign."""
-    flagged = flag_matches(requests, edited.select(KEY).distinct(), KEY, "edited")
-    flagged = flag_matches(flagged, holds.select("campaign").distinct(), "campaign", "staffed", requests)
-    entangled = ~is_kind(*ENROLL) | F.col("edited") | F.col("staffed")
-    return materialize(flagged.select(*requests.columns, entangled.alias("entangled")))
+def _changing_ids(db: Database, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids that the log tries to renumber or delete, and those together with the ids that it may add."""
+    named = requests.select("kind", F.explode(F.array(KEY, "new_volunteer_id")).alias(KEY)).dropna()
+    moved = materialize(named.where(is_kind(*MOVES)).select(KEY).distinct())
+    added = named.where(is_kind(*REGISTER, "save_volunteer")).select(KEY).distinct().join(db.ids(KEY), KEY, "left_anti")
+    return moved, materialize(stack([moved, added]).distinct())
+
+
+def _ample_and_tight(
+    holds: DataFrame, rosters: DataFrame, stored_shifts: DataFrame, asking: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The holds links of the events to be staffed: those that always have somebody available, and the others.
+
+    Somebody stays free if the campaign starts with more volunteers than the event has shifts, stored or asked for.
+    """
+    from_start = rosters.where(F.col(f"{KEY}_stored") & (F.col("since") == BEFORE_LOG))
+    supply = from_start.groupBy("campaign").agg(F.count("*").alias("supply"))
+    shifts = stack([stored_shifts, asking]).groupBy("event_id")
+    demand = shifts.agg(F.count("*").alias("demand"), F.count("request_id").alias("asked")).where(F.col("asked") > 0)
+    sized = lookup(lookup(holds, demand, "event_id"), supply, "campaign", "left", holds)
+    flagged = sized.select(*holds.columns, is_true(F.col("supply") > F.col("demand")).alias("ample"))
+    parts = materialize_apart(flagged, "ample", ["true", "false"])
+    return parts["true"], parts["false"]
 
 
-def _links_in_play(db: Database, stored: DataFrame, mentioned: DataFrame, staffed: DataFrame) -> DataFrame:
+def _flag_entangled(requests: DataFrame, restless: DataFrame, ample: DataFrame, tight: DataFrame) -> DataFrame:
+    """Add ``entangled``, and to a request for a shift whether an ample campaign has it ``covered``.
+
+    A request stands alone if its volunteer's id never changes hands, it touches no event that may run out of
+    volunteers nor such an event's campaign, and no other request asks for the same shift.
+    """
+    asking, shift = requests.where(is_kind(*SCHEDULE)), [KEY, "event_id"]
+    repeated = materialize_if_large(asking.groupBy(*shift).count().where(F.col("count") > 1))
+    shifts = flag_matches(flag_within(asking, ample, "event_id", "covered"), repeated, shift, "repeated", asking)
+    shifts = flag_matches(shifts, tight.select("event_id").distinct(), "event_id", "tight", asking)
+    enrolling = flag_matches(requests.where(is_kind(*ENROLL)), tight.select("campaign").distinct(), "campaign", "tight")
+    flagged = stack([shifts, enrolling, requests.where(is_kind(*REGISTER, *EDITS))])
+    flagged = flag_matches(flagged, restless, KEY, "restless", requests)
+    entangled = is_true(is_kind(*REGISTER, *MOVES) | F.col("restless") | F.col("tight") | F.col("repeated"))
+    return materialize(flagged.select(*requests.columns, "covered", entangled.alias("entangled")))
+
+
+def _links_in_play(stored: DataFrame, asked: DataFrame, moved: DataFrame, tight: DataFrame, other: str) -> DataFrame:
     """The stored links that can bear on a request, so that a pass costs in proportion to the log and not the tables.
 
-    They are those of the volunteers that the log names, and of the campaigns or events that it tries to staff.
+    They are those that a request asks for again, those of the volunteers that the log tries to renumber or delete,
+    and those of the campaigns or events that may run out of volunteers.
     """
-    stored = materialize_if_large(stored)
-    flagged = flag_matches(stored, mentioned.select(KEY).distinct(), KEY, "named")
-    flagged = flag_matches(flagged, staffed.distinct(), staffed.columns, "staffed", stored)
-    in_play = flagged.where(F.col("named") | F.col("staffed")).select(stored.columns)
-    return materialize(db.flag_stored(in_play, KEY, source=stored))
+    flagged = flag_matches(stored, moved, KEY, "moved")
+    flagged = flag_matches(flagged, tight.select(other).distinct(), other, "tight", stored)
+    flagged = flag_matches(flagged, asked.select(KEY, other).distinct(), [KEY, other], "asked", stored)
+    return materialize(flagged.where(F.col("moved") | F.col("tight") | F.col("asked")).select(stored.columns))
 
 
 def _links(timeline: Timeline, stored: DataFrame, added: DataFrame, other: str) -> DataFrame:
@@ -110,6 +150,7 @@ def _free_spells(holds: DataFrame, enrolments: DataFrame, shifts: DataFrame) ->
     A volunteer is free from enrolling up to and including the request that schedules them. Of a large
     campaign only the earliest volunteers are needed: with one more than ever work at the event, one stays free.
     """
+    enrolments = materialize_if_large(restricted_to(enrolments, "campaign", holds))
     rosters = enrolments.groupBy("campaign").agg(F.count("*").alias("roster"))
     staff = shifts.groupBy("event_id").agg(F.count("*").alias("staff"))
     sized = lookup(lookup(holds, rosters, "campaign"), staff, "event_id", "left", holds).fillna(0, "staff")
@@ -167,7 +208,7 @@ def _judge_shifts(requests: DataFrame, shifts: DataFrame, free_spells: DataFrame
         flag_within(_with_first_link(requests, shifts, "event_id"), free_spells, "event_id", "staffable"),
         no_parent=F.col("no_parent"),
         unknown_event=F.col("no_event"),
-        nobody_available=~F.col("staffable"),
+        nobody_available=~F.col("covered") & ~F.col("staffable"),
         unknown_volunteer=F.col("record").isNull(),
         duplicate=F.col("linked") < F.col("request_id"),
     )

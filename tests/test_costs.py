@@ -3,23 +3,26 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from almoner import open_database
+from almoner import open_database, read_requests
 from almoner.changes.differences import table_changes
 from almoner.changes.entries import run_add_donations
 from almoner.changes.loading import run_load_database
+from almoner.changes.replay.stages import replay_requests
+from almoner.changes.replay.timeline import Timeline
 from almoner.model.tables import TABLES
 from almoner.plans.campaigns.network import run_similar_campaigns
 from almoner.plans.views import register_report_views
 from almoner.plans.volunteers.schedules import run_available_volunteers
 from almoner.sources.warehouse import Update, Warehouse
 from almoner.streaming import alerts, intake
-from tests.support import AS_IF_LARGE, EXPORTED, add_file, request_log, settings, tuples
+from tests.support import AS_IF_LARGE, EXPORTED, add_file, request_log, settings, statuses, tuples
 
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
 
@@ -126,3 +129,48 @@ def test_comparing_versions_shuffles_little_of_what_stayed_the_same(spark, datab
         changes = {row.record_key[0]: row.change for row in table_changes(TABLES["donors"], old, new).collect()}
     assert changes == {"-100": "deleted", "30000": "updated", "30001": "updated", str(2**40): "inserted"}
     assert work["shuffled"] < 2000
+
+
+def test_a_replay_leaves_stored_deposits_in_place_and_judges_plain_requests_once(spark, export):
+    people = range(1, 41)
+    plain = [
+        *[("add_donation", {"campaign_id": 1, "amount": "5"})] * 20,
+        *(("save_volunteer", {"volunteer_id": n}) for n in people),
+        *(("enroll_volunteer", {"volunteer_id": n, "campaign_id": 1}) for n in people[30:]),
+        *(("schedule_volunteer", {"volunteer_id": n, "event_id": 1}) for n in people[:20]),
+    ]
+    others = [
+        ("renumber_campaign", {"campaign_id": 1, "new_campaign_id": 9}, "blocked"),
+        ("delete_campaign", {"campaign_id": 0}, "deleted"),
+        ("enroll_volunteer", {"volunteer_id": 5, "campaign_id": 1}, "duplicate"),
+        ("schedule_volunteer", {"volunteer_id": 1, "event_id": 1}, "duplicate"),
+        ("schedule_volunteer", {"volunteer_id": 25, "event_id": 1}, "duplicate"),
+        ("schedule_volunteer", {"volunteer_id": 2, "event_id": 2}, "accepted"),
+        ("schedule_volunteer", {"volunteer_id": 3, "event_id": 2}, "nobody_available"),
+    ]
+    folder = export(
+        campaigns=[(0,), (1,), (2,)],
+        org_events=[(1,), (2,)],
+        volunteers=[(n,) for n in people],
+        funds=[(n, n % 2) for n in range(60_000)],
+        holds=[(1, 1), (2, 2)],
+        participates_in=[(2, 1), (2, 2), *((1, n) for n in people[:30])],
+        scheduled_for=[(25, 1), (1, 2)],
+        requests=request_log(*plain, *((kind, fields) for kind, fields, _ in others)),
+    )
+    resolve, judged = Timeline.resolve, []
+
+    def counting(timeline, requests, mentioned):
+        judged.append(requests.count())
+        return resolve(timeline, requests, mentioned)
+
+    large_deposits = {"spark.sql.autoBroadcastJoinThreshold": "128k"}
+    with settings(spark, large_deposits), patch.object(Timeline, "resolve", counting):
+        change = replay_requests(open_database(spark, folder), read_requests(spark, folder))
+        with measured(spark) as work:
+            assert len(change.update.replace["funds"].collect()) == 30_000
+    assert statuses(change.outcomes) == [
+        *("updated" if kind == "save_volunteer" else "accepted" for kind, _ in plain),
+        *(status for _, _, status in others),
+    ]
+    assert work["shuffled"] < 1000 and max(judged) < 10
