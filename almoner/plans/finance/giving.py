@@ -7,7 +7,7 @@ from almoner.database import Database
 from almoner.functions.logic import is_true
 from almoner.functions.money import total
 from almoner.functions.text import normalised
-from almoner.operators.skew import lookup
+from almoner.operators.skew import lookup, summarised
 from almoner.plans.facts import gifts
 from almoner.session import shuffle_partitions
 from almoner.sources.scratch import materialize
@@ -28,10 +28,12 @@ def giving_cube(db: Database) -> DataFrame:
     """
     attributes = ["deposit_year", "tier", "payment_method"]
     sums = [F.sum("deposit_count").alias("deposit_count"), total("total").alias("total")]
+    finest = ["donor_id", "deposit_year", "payment_method"]
+    deposits = db.funds.withColumn("deposit_year", F.year("deposit_date")).select(
+        *finest, F.lit(1).alias("deposit_count"), F.col("amount").alias("total")
+    )
     per_donor = (
-        db.funds.groupBy("donor_id", F.year("deposit_date").alias("deposit_year"), "payment_method")
-        .agg(F.count("*").alias("deposit_count"), F.sum("amount").alias("total"))
-        .repartition("donor_id")
+        summarised(deposits, "donor_id", lambda rows: rows.groupBy(*finest).agg(*sums))
         .join(db.donors.select("donor_id", "tier"), "donor_id", "left")
         .withColumns({"payment_method": normalised("payment_method"), "rollup_level": F.lit(0)})
     )

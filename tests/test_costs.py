@@ -17,9 +17,12 @@ from almoner.changes.loading import run_load_database
 from almoner.changes.replay.stages import replay_requests
 from almoner.changes.replay.timeline import Timeline
 from almoner.model.tables import TABLES
+from almoner.operators.skew import HOT_KEY_ROWS
 from almoner.plans.campaigns.network import run_similar_campaigns
+from almoner.plans.finance.giving import run_giving_cube
 from almoner.plans.views import register_report_views
 from almoner.plans.volunteers.schedules import run_available_volunteers
+from almoner.sources.sizes import TASK_BYTES
 from almoner.sources.warehouse import Update, Warehouse
 from almoner.streaming import alerts, intake
 from tests.support import AS_IF_LARGE, EXPORTED, add_file, request_log, settings, statuses, tuples
@@ -29,7 +32,10 @@ LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
 
 @contextmanager
 def measured(spark):
-    """Count the ``jobs`` that the block runs, and the rows that they have ``read`` and ``shuffled``."""
+    """Count the ``jobs`` that the block runs, and the rows that they have ``read`` and ``shuffled``.
+
+    ``widest`` is the most tasks that one stage had for reading a shuffle.
+    """
     context, work = spark.sparkContext, Counter()
 
     def mark() -> int:
@@ -51,6 +57,8 @@ def measured(spark):
             forgotten.add(stage)
             continue
         work.update(read=totals.inputRecords(), shuffled=totals.shuffleWriteRecords())
+        if totals.shuffleReadRecords():
+            work["widest"] = max(work["widest"], totals.numTasks())
     # A long session forgets its skipped stages first. They did no work, and no other stage may be missing.
     assert all(len(forgotten & set(job.stageIds)) <= store.job(job.jobId).numSkippedStages() for job in jobs)
     work["jobs"] = len(jobs)
@@ -174,3 +182,27 @@ def test_a_replay_leaves_stored_deposits_in_place_and_judges_plain_requests_once
         *(status for _, _, status in others),
     ]
     assert work["shuffled"] < 1000 and max(judged) < 10
+
+
+def assert_tasks_follow_the_deposits(spark, export, job):
+    """More deposits get more tasks, however few partitions the session has, and the rows stay the same."""
+
+    def widest(deposits: int) -> tuple[str, list, int]:
+        funds = [
+            (n, n % 17, n // 5 if n % 5 else 0, n % 90, f"2024-03-0{1 + n % 3}", "Card" if n % 2 else " card")
+            for n in range(deposits)
+        ]
+        campaigns = [{"campaign_id": n, "start_date": "2024-01-01", "end_date": "2026-01-01"} for n in range(17)]
+        folder = export(funds=funds, campaigns=campaigns, donors=[(n,) for n in range(deposits // 5)])
+        small_tasks = {TASK_BYTES: "16384", HOT_KEY_ROWS: "100", "spark.sql.shuffle.partitions": "3"}
+        with settings(spark, LARGE_TABLES | small_tasks), measured(spark) as work:
+            rows = tuples(job(spark, folder))
+        return folder, rows, work["widest"]
+
+    (folder, rows, fewer), (_, _, more) = widest(5000), widest(20_000)
+    assert rows and rows == tuples(job(spark, folder))
+    assert more >= 2 * fewer and more > 6
+
+
+def test_the_cube_takes_more_tasks_for_more_deposits(spark, export):
+    assert_tasks_follow_the_deposits(spark, export, run_giving_cube)
