@@ -12,9 +12,10 @@ from almoner.functions.logic import is_true
 from almoner.functions.money import or_zero, total
 from almoner.functions.times import day_of, hours
 from almoner.operators.frames import stack
-from almoner.operators.skew import cut_down
+from almoner.operators.skew import cut_down, summarised
 from almoner.plans.facts import daily_deposits
 from almoner.sources.scratch import materialize
+from almoner.sources.sizes import spread
 from almoner.sources.warehouse import Update, Upsert, Warehouse, open_output, stream_into
 from almoner.streaming.runner import follow
 
@@ -39,27 +40,29 @@ def first_day_covered(days: DataFrame, costs: DataFrame) -> DataFrame:
 
 def daily_spells(deposits: DataFrame) -> DataFrame:
     """Each donor's deposits of each day as one spell."""
-    return (
-        deposits.dropna(subset=["donor_id", "deposit_date"])
-        .groupBy("donor_id", day_of("deposit_date").alias("day"))
-        .agg(
-            F.min("deposit_date").alias("burst_start"),
-            F.max("deposit_date").alias("burst_end"),
-            F.count("*").alias("deposit_count"),
-            total("amount").alias("total"),
-        )
-        .drop("day")
+    single = deposits.dropna(subset=["donor_id", "deposit_date"]).select(
+        "donor_id",
+        F.col("deposit_date").alias("burst_start"),
+        F.col("deposit_date").alias("burst_end"),
+        F.lit(1).alias("deposit_count"),
+        F.col("amount").alias("total"),
     )
+    return summarised(single, "donor_id", lambda spells: _joined(spells.withColumn("spell", day_of("burst_start"))))
 
 
 def merge_spells(spells: DataFrame) -> DataFrame:
     """Join each donor's spells wherever they overlap or follow closely."""
     in_order = Window.partitionBy("donor_id").orderBy("burst_start", "burst_end")
     reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = is_true(F.col("burst_start") - reached > hours(BURST_GAP_HOURS))
+    flagged = spread(spells, "donor_id").withColumn("after_gap", after_gap)
+    return _joined(flagged.withColumn("spell", F.count_if("after_gap").over(in_order)))
+
+
+def _joined(spells: DataFrame) -> DataFrame:
+    """One row for each donor's rows with the same ``spell``."""
     return (
-        spells.withColumn("after_gap", is_true(F.col("burst_start") - reached > hours(BURST_GAP_HOURS)))
-        .withColumn("spell", F.count_if("after_gap").over(in_order))
-        .groupBy("donor_id", "spell")
+        spells.groupBy("donor_id", "spell")
         .agg(
             F.min("burst_start").alias("burst_start"),
             F.max("burst_end").alias("burst_end"),

@@ -206,3 +206,7 @@ def assert_tasks_follow_the_deposits(spark, export, job):
 
 def test_the_cube_takes_more_tasks_for_more_deposits(spark, export):
     assert_tasks_follow_the_deposits(spark, export, run_giving_cube)
+
+
+def test_bursts_take_more_tasks_for_more_deposits(spark, export):
+    assert_tasks_follow_the_deposits(spark, export, alerts.run_stream_giving_bursts)
