@@ -16,9 +16,10 @@ from almoner.database import Database
 from almoner.functions.times import instant
 from almoner.operators.frames import repeat_rows, stack
 from almoner.operators.ordering import position, serial_numbers
-from almoner.operators.skew import lookup
+from almoner.operators.skew import lookup, summarised
 from almoner.plans.facts import gifts
 from almoner.sources.scratch import materialize, materialize_if_large
+from almoner.sources.sizes import spread
 from almoner.sources.warehouse import open_database
 
 DEFAULT_CUTOFF = date(2025, 1, 1)
@@ -33,7 +34,9 @@ def recommend_campaigns(db: Database, cutoff: date, picks: int = 3) -> DataFrame
     Where a donor's own campaigns lead to too few, the most popular running ones make up the number.
     """
     earlier = gifts(db).where(F.col("deposit_date") < instant(cutoff))
-    first_gifts = earlier.groupBy("donor_id", "campaign_id").agg(F.min("deposit_date").alias("since"))
+    pair = ["donor_id", "campaign_id"]
+    dated = earlier.select(*pair, F.col("deposit_date").alias("since"))
+    first_gifts = summarised(dated, pair, lambda rows: rows.groupBy(*pair).agg(F.min("since").alias("since")))
     history = materialize(db.only_stored(first_gifts, "campaign_id", "donor_id", source=earlier))
     audiences = history.groupBy("campaign_id").agg(F.count("*").alias("audience"))
 
@@ -43,18 +46,20 @@ def recommend_campaigns(db: Database, cutoff: date, picks: int = 3) -> DataFrame
     supported = materialize_if_large(lookup(history, chart, "campaign_id"))
     latest = F.when(F.col("place").isNotNull(), F.struct("since", "campaign_id"))
     donors = materialize(
-        stack([history.select("donor_id").distinct(), supported])
+        spread(stack([history.select("donor_id"), supported]), "donor_id")
         .groupBy("donor_id")
         .agg(F.max_by("place", latest).alias("place"), (F.count("place") + picks).alias("depth"))
     )
 
-    votes = lookup(history, donors.dropna(), "donor_id").groupBy("campaign_id", "place").count()
+    ballots = lookup(history, donors.dropna(), "donor_id").select("campaign_id", "place", F.lit(1).alias("count"))
+    lead, tally = ["campaign_id", "place"], F.sum("count").alias("count")
+    votes = summarised(materialize_if_large(ballots), lead, lambda rows: rows.groupBy(*lead).agg(tally))
     followed = _strongest_leads(history, donors.drop("place"), materialize(votes), audiences)
     chart_lines = repeat_rows(donors.drop("place"), "depth", "line")
     popular = chart_lines.select("donor_id", (F.col("line") + 1).alias("place"))
 
     candidates = (
-        stack([followed, popular, supported.withColumn("supported", F.lit(True))])
+        spread(stack([followed, popular, supported.withColumn("supported", F.lit(True))]), "donor_id", "place")
         .groupBy("donor_id", "place")
         .agg(F.max("score").alias("score"), F.count("supported").alias("supported"))
         .where((F.col("supported") == 0) & (F.col("place") <= chart.count()))

@@ -16,6 +16,7 @@ from almoner.changes.entries import run_add_donations
 from almoner.changes.loading import run_load_database
 from almoner.changes.replay.stages import replay_requests
 from almoner.changes.replay.timeline import Timeline
+from almoner.learning.recommendations import run_recommend_campaigns
 from almoner.model.tables import TABLES
 from almoner.operators.skew import HOT_KEY_ROWS
 from almoner.plans.campaigns.network import run_similar_campaigns
@@ -210,3 +211,7 @@ def test_the_cube_takes_more_tasks_for_more_deposits(spark, export):
 
 def test_bursts_take_more_tasks_for_more_deposits(spark, export):
     assert_tasks_follow_the_deposits(spark, export, alerts.run_stream_giving_bursts)
+
+
+def test_recommendations_take_more_tasks_for_more_deposits(spark, export):
+    assert_tasks_follow_the_deposits(spark, export, run_recommend_campaigns)
