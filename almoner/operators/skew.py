stream_giving_bursts: store spells without copies in between

Symptom: 4,000,000 deposits made the job read 18,987,693 rows and shuffle 221 MB.
Evidence: Daily spells and merged spells were each written to scratch, read back three times in all, and shuffled by donor again in between.
Fix: Write merged spells straight to their table and take the bursts from there. A batch without history is merged by running sums in the tasks that grouped it; there are twice as many of those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 823 -> 688 s, shuffle 2.39 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.20 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3370 -> 2494 s, shuffle 14.42 -> 9.71 GB, spill 0.00 -> 0.00 GB, read 19.38 -> 13.19 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 751 -> 540 s, shuffle 2.00 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -63,15 +63,15 @@ def split_hot_groups(
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def summarised(rows: DataFrame, keys: Keys, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def summarised(rows: DataFrame, keys: Keys, summary: Callable[[DataFrame], DataFrame], weight: int = 1) -> DataFrame:
     """A ``summary`` that groups by the keys or more, for when there are nearly as many groups as rows.
 
     Spark would first hold all the groups of a whole file split in one task. Here only the rows of hot keys are
-    summed where they are read, so ``summary`` must also take rows that it has made.
+    summed where they are read, so ``summary`` must also take rows that it has made. ``weight`` is as in ``spread``.
     """
     ordinary, hot = split_hot_groups(rows, keys, rows)
     lighter = ordinary if hot is None else ordinary.unionByName(summary(hot))
-    return summary(spread(lighter, *_names(keys), source=rows))
+    return summary(spread(lighter, *_names(keys), source=rows, weight=weight))
 
 
 def with_group_values(rows: DataFrame, keys: Keys, source: DataFrame | None = None, **aggregates: Column) -> DataFrame:

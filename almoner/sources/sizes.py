@@ -44,17 +44,18 @@ def unshuffled_if_small(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if input_bytes(table) <= min(_broadcast_threshold(table), _ONE_TASK_BYTES) else table
 
 
-def spread(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, source: DataFrame | None = None, weight: int = 1) -> DataFrame:
     """Large rows partitioned by key, over as many tasks as the files behind them, or behind ``source``, call for.
 
     Grouping or joining by those keys then takes no further shuffle, and a task's share does not grow with the table.
+    ``weight`` multiplies the number of tasks, for rows that each will group or sort more than once.
     """
     source = rows if source is None else source
     if has_small_input(source):
         return rows
     size, share = input_bytes(source), int(rows.sparkSession.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES)))
     needed = size // share + 1 if size < _UNKNOWN_BYTES else 1
-    return rows.repartition(max(needed, shuffle_partitions(rows.sparkSession)), *keys)
+    return rows.repartition(weight * max(needed, shuffle_partitions(rows.sparkSession)), *keys)
 
 
 def will_be_broadcast(table: DataFrame) -> bool:

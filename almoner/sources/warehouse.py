@@ -105,7 +105,7 @@ class Update:
 
     append: Mapping[str, DataFrame | Written] = field(default_factory=dict)
     replace: Mapping[str, DataFrame | Written] = field(default_factory=dict)
-    upsert: Mapping[str, Upsert] = field(default_factory=dict)
+    upsert: Mapping[str, Upsert | Written] = field(default_factory=dict)
     issued_ids: Mapping[str, int] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
     last_ids: Mapping[str, int] = field(default_factory=dict)
@@ -183,6 +183,20 @@ class Warehouse:
         folders = [f"{folder}/{child}" for child in sorted(made)]
         return Written(rows.drop(folder_per).schema.jsonValue(), folders, folder_per)
 
+    def write_upsert(self, name: str, upsert: Upsert) -> Written:
+        """Write an upsert in key order, to be published in the next version.
+
+        Until then ``read`` gives its rows, so other tables can be derived from them without a copy in between.
+        Each removed key reads as a row whose other columns are null.
+        """
+        rows = conform(upsert.rows, TABLES[name].schema) if name in TABLES else upsert.rows
+        parts = [rows.withColumn("_removed", F.lit(False))]
+        if upsert.removed is not None:
+            parts.append(upsert.removed.select(*upsert.key, F.lit(True).alias("_removed")))
+        stamped = stack(parts).withColumn("_version", F.lit(self.version.number + 1).cast("long"))
+        layer = self.write(name, _in_key_order(stamped, upsert.key))
+        return Written(rows.schema.jsonValue(), layer.folders, upsert_key=list(upsert.key))
+
     def read(self, written: Written) -> DataFrame:
         """The rows that ``write`` put down, published or not."""
         return self._scan(written.folders, StructType.fromJson(written.schema))
@@ -272,18 +286,12 @@ class Warehouse:
             return self._on_top_of_export(name, added)
         return replace(base, folders=[*base.folders, *added.folders])
 
-    def _upserted(self, name: str, upsert: Upsert) -> Written:
-        rows = conform(upsert.rows, TABLES[name].schema) if name in TABLES else upsert.rows
-        parts = [rows.withColumn("_removed", F.lit(False))]
-        if upsert.removed is not None:
-            parts.append(upsert.removed.select(*upsert.key, F.lit(True).alias("_removed")))
-        stamped = stack(parts).withColumn("_version", F.lit(self.version.number + 1).cast("long"))
-        layer = self.write(name, _in_key_order(stamped, upsert.key))
-
-        table = self.version.tables.get(name) or self._on_top_of_export(name, Written(rows.schema.jsonValue()))
-        table = replace(table, layers=[*table.layers, *layer.folders], upsert_key=list(upsert.key))
+    def _upserted(self, name: str, upsert: Upsert | Written) -> Written:
+        layer = upsert if isinstance(upsert, Written) else self.write_upsert(name, upsert)
+        table = self.version.tables.get(name) or self._on_top_of_export(name, Written(layer.schema))
+        table = replace(table, layers=[*table.layers, *layer.folders], upsert_key=layer.upsert_key)
         if len(table.layers) > MAX_UPSERT_LAYERS:
-            folded = _in_key_order(self._newest_upserts(table), upsert.key)
+            folded = _in_key_order(self._newest_upserts(table), layer.upsert_key)
             table = replace(table, layers=self.write(name, folded).folders)
         return table
 

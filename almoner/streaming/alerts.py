@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.logic import is_true
-from almoner.functions.money import or_zero, total
+from almoner.functions.money import difference, or_zero, total
 from almoner.functions.times import day_of, hours
 from almoner.operators.frames import stack
 from almoner.operators.skew import cut_down, summarised
@@ -39,7 +39,7 @@ def first_day_covered(days: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def daily_spells(deposits: DataFrame) -> DataFrame:
-    """Each donor's deposits of each day as one spell."""
+    """Each donor's deposits of each day as one spell. Many come spread by donor, in tasks with room to merge them."""
     single = deposits.dropna(subset=["donor_id", "deposit_date"]).select(
         "donor_id",
         F.col("deposit_date").alias("burst_start"),
@@ -47,16 +47,43 @@ def daily_spells(deposits: DataFrame) -> DataFrame:
         F.lit(1).alias("deposit_count"),
         F.col("amount").alias("total"),
     )
-    return summarised(single, "donor_id", lambda spells: _joined(spells.withColumn("spell", day_of("burst_start"))))
+    return summarised(
+        single, "donor_id", lambda spells: _joined(spells.withColumn("spell", day_of("burst_start"))), weight=2
+    )
 
 
 def merge_spells(spells: DataFrame) -> DataFrame:
-    """Join each donor's spells wherever they overlap or follow closely."""
+    """Join each donor's spells wherever they overlap or follow closely.
+
+    The last row before each gap stands for the joined spell, whose sums are what the running sums have gained since
+    the gap before. That takes one sort and no grouping, and no shuffle if the spells come spread by donor.
+    """
     in_order = Window.partitionBy("donor_id").orderBy("burst_start", "burst_end")
-    reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = is_true(F.col("burst_start") - reached > hours(BURST_GAP_HOURS))
-    flagged = spread(spells, "donor_id").withColumn("after_gap", after_gap)
-    return _joined(flagged.withColumn("spell", F.count_if("after_gap").over(in_order)))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = spells.withColumns(
+        {
+            "first_start": F.first("burst_start").over(so_far),
+            "next_start": F.lead("burst_start").over(in_order),
+            "reached": F.max("burst_end").over(so_far),
+            "count_so_far": F.sum("deposit_count").over(so_far),
+            "total_so_far": F.sum("total").over(so_far),
+        }
+    )
+    goes_on = is_true(F.col("next_start") - F.col("reached") <= hours(BURST_GAP_HOURS))
+    ends = running.where(~goes_on).withColumns(
+        {
+            "start": F.coalesce(F.lag("next_start").over(in_order), "first_start"),
+            "count_before": F.lag("count_so_far", default=0).over(in_order),
+            "total_before": F.lag("total_so_far", default=0).over(in_order),
+        }
+    )
+    return ends.select(
+        "donor_id",
+        F.col("start").alias("burst_start"),
+        F.col("reached").alias("burst_end"),
+        (F.col("count_so_far") - F.col("count_before")).alias("deposit_count"),
+        or_zero(difference("total_so_far", "total_before")).alias("total"),
+    )
 
 
 def _joined(spells: DataFrame) -> DataFrame:
@@ -116,11 +143,15 @@ def run_stream_giving_bursts(
     warehouse = open_output(spark, data_dir, output_dir)
 
     def update_for(deposits: DataFrame) -> Update:
-        arrivals = materialize(daily_spells(deposits), spark)
-        spells = materialize(merge_spells(stack([_history_of(warehouse, SPELLS, arrivals, "donor_id"), arrivals])))
+        days = daily_spells(deposits)
+        if SPELLS in warehouse:
+            # These rows are used again to find their history. Without one, they are merged where they are.
+            arrivals = materialize(days, spark)
+            days = spread(stack([_history_of(warehouse, SPELLS, arrivals, "donor_id"), arrivals]), "donor_id")
+        spells = warehouse.write_upsert(SPELLS, Upsert(merge_spells(days), ["donor_id"]))
         # Spells only grow, so a donor who had a burst has one again to take the place of the old rows.
-        bursts = spells.where(F.col("deposit_count") >= BURST_MIN_DEPOSITS)
-        return Update(upsert={SPELLS: Upsert(spells, ["donor_id"]), BURSTS: Upsert(bursts, ["donor_id"])})
+        bursts = warehouse.read(spells).where(F.col("deposit_count") >= BURST_MIN_DEPOSITS)
+        return Update(upsert={SPELLS: spells, BURSTS: Upsert(bursts, ["donor_id"])})
 
     follow(warehouse, BURSTS, stream_into(warehouse, data_dir, "funds", files_per_batch), update_for, poll_every)
     return warehouse.table(BURSTS)

@@ -108,6 +108,15 @@ def test_one_more_deposit_reads_a_small_part_of_the_history(spark, export, outpu
     assert work["read"] < 10_000
 
 
+def test_a_first_batch_of_deposits_becomes_spells_without_copies_in_between(spark, export):
+    count = 20_000
+    folder = export(funds=[(n, None, n // 4, 5, f"2025-01-{1 + 3 * (n % 4):02}") for n in range(count)])
+    with settings(spark, LARGE_TABLES), measured(spark) as work:
+        assert tuples(alerts.run_stream_giving_bursts(spark, folder)) == []
+    # The deposits are read for hot keys and for the spells, and the written spells at most once for the bursts.
+    assert work["read"] <= 3 * count and work["shuffled"] < 2.1 * count
+
+
 def test_one_more_setup_step_reads_a_small_part_of_the_history(spark, export, output):
     *created, step = request_log(*[("create_campaign", {})] * 40_000, ("setup_event", {"parent_request_id": 7}))
     folder = export(requests=created)

@@ -1,5 +1,7 @@
 """Streams end at the same tables however their input is cut up and wherever they are stopped."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -97,6 +99,27 @@ def test_a_late_deposit_joins_two_bursts(spark, export, output):
     assert tuples(alerts.run_stream_giving_bursts(spark, folder, output), "deposit_count") == [(7,)]
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_bursts_keep_their_own_sums_among_odd_deposits(spark, export, output, any_size, files_per_batch):
+    deposits = [
+        *[(1, 1, 7, "2025-03-01")] * 2,
+        (2, 1, None, "2025-03-02 12:00"),
+        (3, 1, 100, "2025-03-04 00:00:00.000001"),
+        *((number, 1, None, "2025-04-01") for number in (4, 5, 6)),
+        *((number, 1, -2, f"2025-05-{number:02}") for number in (7, 8, 9, 10, 11)),
+        *[(12, 1, 50, None), (13, None, 50, "2025-03-01"), (14, 2, 50, "2025-05-11")] * 2,
+        *[(15, 3, "9999999999999.99", "2025-03-01")] * 3,
+    ]
+    folder = export(files=2, funds=[(number, None, *rest) for number, *rest in deposits])
+    found = tuples(alerts.run_stream_giving_bursts(spark, folder, output, files_per_batch))
+    assert [(*row[:4], str(row[4])) for row in found] == [
+        (1, datetime(2025, 3, 1), datetime(2025, 3, 2, 12), 3, "14.00"),
+        (1, datetime(2025, 4, 1), datetime(2025, 4, 1), 3, "0.00"),
+        (1, datetime(2025, 5, 7), datetime(2025, 5, 11), 5, "-10.00"),
+        (3, datetime(2025, 3, 1), datetime(2025, 3, 1), 3, "29999999999999.97"),
+    ]
+
+
 def test_a_late_step_withdraws_the_row_of_a_campaign_without_steps(spark, export, output):
     created, step = request_log(("create_campaign", {}), ("setup_event", {"parent_request_id": 1}))
     folder = export(requests=[created])
