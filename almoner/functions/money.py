@@ -1,4 +1,6 @@
-"""Money is decimal throughout, so every total is exact to the cent in any order of summing."""
+"""Money is decimal or whole cents, never a float, so every total is exact to the cent in any order of summing."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +8,8 @@ from pyspark.sql.types import DecimalType
 
 TOTAL = DecimalType(25, 2)
 
+_CENTS_PER_MILLION = 10**8
+
 
 def or_zero(amount: Column | str) -> Column:
     """The amount as a total, with null read as 0."""
@@ -22,6 +26,25 @@ def total_or_null(amount: Column | str) -> Column:
     return F.sum(amount).cast(TOTAL)
 
 
+def sum_in_parts(amount: str) -> list[Column]:
+    """The sum of a column of stored amounts as ``<amount>_millions`` and the remaining ``<amount>_cents``.
+
+    Whole numbers take less room in a shuffle than a total does. Cents alone could overflow after some nine
+    thousand amounts; the two parts hold at least ninety billion, however large.
+    """
+    cents, million = (F.col(amount) * 100).cast("long"), F.lit(_CENTS_PER_MILLION)
+    return [
+        F.sum(F.call_function("div", cents, million)).alias(f"{amount}_millions"),
+        F.sum(cents % million).alias(f"{amount}_cents"),
+    ]
+
+
+def total_of_parts(amount: str) -> Column:
+    """The ``total`` that the columns of ``sum_in_parts`` stand for."""
+    cents = F.col(f"{amount}_millions").cast(DecimalType(19)) * _CENTS_PER_MILLION + F.col(f"{amount}_cents")
+    return or_zero(cents * Decimal("0.01"))
+
+
 def difference(first: str, second: str) -> Column:
     """One money column minus another, as a total."""
     return (F.col(first) - F.col(second)).cast(TOTAL)

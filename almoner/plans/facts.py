@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.database import Database
-from almoner.functions.money import total
+from almoner.functions.money import sum_in_parts, total, total_of_parts
 from almoner.functions.times import day_of
 from almoner.model.tables import TABLES
 from almoner.operators.frames import stack
 from almoner.operators.skew import lookup
+from almoner.sources.sizes import spread
 
 # Which records a report is asked for: those whose ids are in a table, a single one, or with None all.
 Wanted = DataFrame | int | None
@@ -56,9 +57,16 @@ def cash_movements(db: Database) -> DataFrame:
     return deposits.unionByName(costs, allowMissingColumns=True)
 
 
-def flows_by(movements: DataFrame, *keys: Column | str) -> DataFrame:
-    """Total ``inflow`` and ``outflow`` per key, 0 where there is none."""
-    return movements.groupBy(*keys).agg(total("inflow").alias("inflow"), total("outflow").alias("outflow"))
+def flows_by(movements: DataFrame, *keys: Column | str, spread_by: str | None = None) -> DataFrame:
+    """Total ``inflow`` and ``outflow`` per key, 0 where there is none.
+
+    ``spread_by`` names a key for a later window or join. The sums are then moved there while they are still narrow.
+    """
+    sums = movements.groupBy(*keys).agg(*sum_in_parts("inflow"), *sum_in_parts("outflow"))
+    if spread_by:
+        sums = spread(sums, spread_by)
+    totals = [total_of_parts(flow).alias(flow) for flow in ("inflow", "outflow")]
+    return sums.select(*sums.columns[: len(keys)], *totals)
 
 
 def held_events(db: Database, *columns: str) -> DataFrame:

@@ -77,10 +77,11 @@ def reconcile_campaign_money(db: Database) -> DataFrame:
 def campaign_daily_ledger(db: Database) -> DataFrame:
     """Each campaign's inflow, outflow and closing balance for every day on which its money moved."""
     dated = cash_movements(db).dropna(subset=["campaign_id", "time"])
-    flows = flows_by(dated, "campaign_id", day_of("time").alias("ledger_date"))
-    days = flows.join(db.ids("campaign_id"), "campaign_id")
+    flows = flows_by(dated, "campaign_id", day_of("time").alias("ledger_date"), spread_by="campaign_id")
     to_date = Window.partitionBy("campaign_id").orderBy("ledger_date")
-    return days.withColumn("closing_balance", or_zero(F.sum(difference("inflow", "outflow")).over(to_date)))
+    days = flows.withColumn("closing_balance", or_zero(F.sum(difference("inflow", "outflow")).over(to_date)))
+    # Joining last lets the join use the order that the window has made.
+    return days.join(db.ids("campaign_id"), "campaign_id")
 
 
 def monthly_cash_flow(db: Database) -> DataFrame:

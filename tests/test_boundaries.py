@@ -134,6 +134,21 @@ def test_the_ledger_keeps_a_day_without_amounts_and_skips_undated_entries(report
     assert report("campaign_daily_ledger", **BOOKS) == [(1, *day) for day in days]
 
 
+def test_the_ledger_is_exact_for_huge_negative_and_odd_entries(report, any_size):
+    largest = Decimal("9999999999999.99")
+    funds = deposits(
+        *[(1, None, largest, "2025-01-01")] * 10_000,
+        *((1, None, amount, "2025-01-02") for amount in ("-1000000.01", "999999.99", None)),
+        *[(None, None, 5, "2025-01-02"), (9, None, 5, "2025-01-02"), (1, None, 5, None)],
+    )
+    books = {"expenses": [(1, -largest, "2025-01-03")], "incurs": [(1, None, 1)] * 2 + [(None, None, 1)]}
+    assert report("campaign_daily_ledger", campaigns=[(1,)], funds=funds, **books) == [
+        (1, date(2025, 1, 1), 10_000 * largest, 0, 10_000 * largest),
+        (1, date(2025, 1, 2), Decimal("-0.02"), 0, 10_000 * largest - Decimal("0.02")),
+        (1, date(2025, 1, 3), 0, -2 * largest, 10_002 * largest - Decimal("0.02")),
+    ]
+
+
 def test_empty_months_carry_the_balance_and_count_as_a_year_before(report):
     funds = deposits((None, None, 10, "2024-01-31 23:59"), (None, None, 7, "2025-01-01"))
     found = report("monthly_cash_flow", funds=funds, expenses=[(1, 4, "2025-02-01")])

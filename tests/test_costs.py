@@ -1,5 +1,6 @@
 """How much Spark reads and shuffles for a job, where that must follow the request and not the size of the tables."""
 
+import random
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -20,6 +21,7 @@ from almoner.learning.recommendations import run_recommend_campaigns
 from almoner.model.tables import TABLES
 from almoner.operators.skew import HOT_KEY_ROWS
 from almoner.plans.campaigns.network import run_similar_campaigns
+from almoner.plans.finance.balances import run_campaign_daily_ledger
 from almoner.plans.finance.giving import run_giving_cube
 from almoner.plans.views import register_report_views
 from almoner.plans.volunteers.schedules import run_available_volunteers
@@ -35,7 +37,7 @@ LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
 def measured(spark):
     """Count the ``jobs`` that the block runs, and the rows that they have ``read`` and ``shuffled``.
 
-    ``widest`` is the most tasks that one stage had for reading a shuffle.
+    ``widest`` is the most tasks that one stage had for reading a shuffle, and ``shuffled_bytes`` the shuffles' size.
     """
     context, work = spark.sparkContext, Counter()
 
@@ -58,6 +60,7 @@ def measured(spark):
             forgotten.add(stage)
             continue
         work.update(read=totals.inputRecords(), shuffled=totals.shuffleWriteRecords())
+        work.update(shuffled_bytes=totals.shuffleWriteBytes())
         if totals.shuffleReadRecords():
             work["widest"] = max(work["widest"], totals.numTasks())
     # A long session forgets its skipped stages first. They did no work, and no other stage may be missing.
@@ -149,6 +152,17 @@ def test_comparing_versions_shuffles_little_of_what_stayed_the_same(spark, datab
     assert work["shuffled"] < 2000
 
 
+def test_the_ledger_shuffles_few_bytes_for_a_day(spark, export):
+    draw = random.Random(0)
+    days = [(campaign, f"2025-01-{day:02}") for campaign in range(1000) for day in range(1, 31)]
+    draw.shuffle(days)
+    funds = [(n, campaign, None, draw.randint(1, 50_000) / 100, day) for n, (campaign, day) in enumerate(days)]
+    folder = export(campaigns=[(n,) for n in range(1000)], funds=funds)
+    with settings(spark, LARGE_TABLES), measured(spark) as work:
+        assert len(tuples(run_campaign_daily_ledger(spark, folder))) == len(days)
+    assert work["shuffled_bytes"] < 35 * len(days)
+
+
 def test_a_replay_leaves_stored_deposits_in_place_and_judges_plain_requests_once(spark, export):
     people = range(1, 41)
     plain = [
